@@ -1,0 +1,138 @@
+"""Standing tables that deliveries are merged into: profiles, alerts and verdicts.
+
+A merge writes only the rows that change, as one new version of a store, labelled with the name of
+the delivery. A merge that is stopped leaves no trace for readers, and one that is repeated is skipped.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskgrove.operators import profiles
+from riskgrove.operators.joins import narrowed_to
+from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
+from riskgrove.sources.store import WRITTEN_IN, Store
+
+VERDICTS = ("FRAUD", "CLEARED", "OPEN")
+
+
+class ProfileTable:
+    """Customer profiles that grow delivery by delivery, without rereading earlier transactions.
+
+    Besides each customer's summary it keeps one row per sender and receiver, which is what an exact
+    count of destinations needs.
+    """
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    def merge(self, transactions: DataFrame, delivery: str) -> None:
+        """Add transactions that no other delivery holds."""
+        if self.store.find(delivery):
+            return
+        pairs = profiles.sender_receiver_pairs(transactions)
+        seen = narrowed_to(self.store.appended("pairs", pairs.schema), pairs, pairs.columns)
+        with self.store.publish(delivery) as version:
+            unseen = version.write("pairs", pairs.distinct().join(seen, pairs.columns, "left_anti"))
+            changes = profiles.summarize_with_first_payments(transactions, unseen)
+            stored = narrowed_to(self.store.upserted("summaries", [CUSTOMER], changes.schema), transactions, [CUSTOMER])
+            version.upsert("summaries", profiles.add_summaries(changes, stored), [CUSTOMER])
+
+    def changed_by(self, delivery: str) -> DataFrame:
+        """The profiles of a merged delivery's customers, as that merge left them."""
+        version = self.store.find(delivery)
+        changed = version.read("summaries").where(f"{WRITTEN_IN} = {version.number}")
+        return profiles.features_of(changed).select(CUSTOMER, *CUSTOMER_FEATURES)
+
+    def read(self) -> DataFrame:
+        """The current profiles, with what the latest merge did to each: INSERTED, UPDATED or UNCHANGED."""
+        touched = f"{WRITTEN_IN} = {self.store.latest().number}"
+        action = f"IF({touched}, IF(is_known, 'UPDATED', 'INSERTED'), 'UNCHANGED') AS merge_action"
+        summaries = self.store.upserted("summaries", [CUSTOMER])
+        return profiles.features_of(summaries).selectExpr(CUSTOMER, action, *CUSTOMER_FEATURES)
+
+
+class AlertRegister:
+    """Every customer who was ever alerted, with how the latest run changed their standing. Nothing is deleted."""
+
+    _SCHEMA = f"{CUSTOMER} string, status string, previous_level string, current_level string, current_risk_score double"
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    def merge(self, graded: DataFrame, run: str) -> None:
+        """Upsert the outcome of a run that graded all customers."""
+        if self.store.find(run):
+            return
+        levels = graded.select(CUSTOMER, "risk_level")
+        previous = self.store.read("levels", self.store.versions()[-1:], levels.schema).toDF(CUSTOMER, "previous_level")
+        registered = self.read().selectExpr(CUSTOMER, "true AS is_registered")
+        status = """CASE
+            WHEN is_anomaly IS DISTINCT FROM 1 THEN 'DROPPED'
+            WHEN coalesce(previous_level, 'NORMAL') = 'NORMAL' THEN 'NEW'
+            WHEN previous_level != risk_level THEN 'REGRADED'
+            ELSE 'UNCHANGED'
+        END"""
+        entries = (
+            graded.join(registered, CUSTOMER, "full")
+            .where("is_anomaly = 1 OR is_registered")
+            .join(previous, CUSTOMER, "left")
+            .selectExpr(
+                CUSTOMER,
+                f"{status} AS status",
+                "previous_level",
+                "risk_level AS current_level",
+                "risk_score AS current_risk_score",
+            )
+        )
+        with self.store.publish(run) as version:
+            version.write("levels", levels)
+            version.upsert("register", entries, [CUSTOMER])
+
+    def read(self) -> DataFrame:
+        return self.store.upserted("register", [CUSTOMER], self._SCHEMA).drop(WRITTEN_IN)
+
+
+def _with_clean_verdict(reviews: DataFrame) -> DataFrame:
+    """Add ``clean_verdict``, which is null if a review names no customer or no known verdict."""
+    # The pattern ignores ASCII case only, whereas upper() would also turn other letters into ASCII ones.
+    is_usable = F.col(CUSTOMER).isNotNull() & F.col("verdict").rlike(rf"(?i)\A *(?:{'|'.join(VERDICTS)}) *\z")
+    return reviews.withColumn("clean_verdict", F.when(is_usable, F.upper(F.trim("verdict"))))
+
+
+def _latest_verdicts(candidates: DataFrame) -> DataFrame:
+    """Keep each customer's latest candidate (an undated one is the earliest) and add up ``n_reviews``."""
+    latest = F.max(F.struct("reviewed_at", "review_id", "verdict", "note")).alias("latest")
+    totals = candidates.groupBy(CUSTOMER).agg(latest, F.sum("n_reviews").alias("n_reviews"))
+    return totals.select(CUSTOMER, "latest.*", "n_reviews")
+
+
+def current_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each customer's latest usable review and number of usable reviews; copies of a review count once."""
+    usable = _with_clean_verdict(reviews).where("clean_verdict IS NOT NULL")
+    once = usable.selectExpr(CUSTOMER, "reviewed_at", "review_id", "clean_verdict AS verdict", "note").distinct()
+    return _latest_verdicts(once.selectExpr("*", "1L AS n_reviews"))
+
+
+class VerdictTable:
+    """Each customer's current verdict, from reviews that may arrive repeated and in any order."""
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    def merge(self, reviews: DataFrame) -> None:
+        """Apply the reviews that no earlier delivery held, and set the unusable ones aside."""
+        seen = self.store.appended("reviews", reviews.select("review_id").schema)
+        with self.store.publish("reviews") as version:
+            fresh = version.write("reviews", reviews.distinct().join(seen, "review_id", "left_anti"))
+            version.write("unusable", _with_clean_verdict(fresh).where("clean_verdict IS NULL").drop("clean_verdict"))
+            arriving = current_verdicts(fresh)
+            stored = self.store.upserted("verdicts", [CUSTOMER], arriving.schema).drop(WRITTEN_IN)
+            rivals = arriving.unionByName(stored.join(arriving, CUSTOMER, "left_semi"))
+            version.upsert("verdicts", _latest_verdicts(rivals), [CUSTOMER])
+
+    def read(self) -> DataFrame:
+        return self.store.upserted("verdicts", [CUSTOMER]).select(CUSTOMER, "review_id", "verdict", "note", "n_reviews")
+
+    def unusable(self) -> DataFrame:
+        """The reviews that were set aside."""
+        return self.store.appended("unusable")
