@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 isn't so when one of them is an aggregate on the join key. These joins salt the hot keys themselves.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from riskgrove.session import shuffle_partitions
 
 _SALT = "_salt"
-# The lowest frequency that DataFrame.freqItems accepts.
-_MIN_SUPPORT = 1e-4
+# Salts are hashed to partitions and collide there, so it takes many small ones to fill the partitions evenly.
+_SALTS_PER_PARTITION = 64
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -24,21 +25,27 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 class _HotKeys:
-    """The keys that would fill more than half of an average shuffle partition, found without a shuffle."""
+    """The keys that hold more than half of an average shuffle partition, each with salts in proportion to its rows.
+
+    There are fewer such keys than twice the partitions, and their salts add up to a fixed multiple of the partitions.
+    """
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
-        self.ways = shuffle_partitions(facts.sparkSession)
         key = f"xxhash64({', '.join(on)})"
-        frequent = facts.selectExpr(f"{key} AS key").freqItems(["key"], max(0.5 / self.ways, _MIN_SUPPORT)).first()[0]
-        self._is_hot = f"{key} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
+        counts = facts.groupBy(F.expr(key).alias("key")).count()
+        partitions = F.try_divide("count", counts.agg(F.sum("count")).scalar()) * shuffle_partitions(facts.sparkSession)
+        hot = counts.select(partitions.alias("partitions"), "key").where("partitions > 0.5").collect()
+        salts = {row.key: math.ceil(row.partitions * _SALTS_PER_PARTITION) for row in sorted(hot, reverse=True)}
+        listed, mapped = ", ".join(f"{k}L" for k in salts), ", ".join(f"{k}L, {n}" for k, n in salts.items())
+        self._n_salts = f"IF({key} IN ({listed}), map({mapped})[{key}], 1)" if salts else "1"
 
     def scatter(self, facts: DataFrame, spread_by: str) -> DataFrame:
-        """Deal the rows of hot keys over all salts. The salt is a hash, so a retried task deals alike."""
-        return facts.selectExpr("*", f"IF({self._is_hot}, int(pmod(xxhash64({spread_by}), {self.ways})), 0) AS {_SALT}")
+        """Deal the rows of each key over its salts. The salt is a hash, so a retried task deals alike."""
+        return facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {self._n_salts})) AS {_SALT}")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys once per salt."""
-        return lookup.selectExpr("*", f"explode(sequence(0, IF({self._is_hot}, {self.ways - 1}, 0))) AS {_SALT}")
+        """Repeat the rows of each key once per salt."""
+        return lookup.selectExpr("*", f"explode(sequence(0, {self._n_salts} - 1)) AS {_SALT}")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -76,7 +83,8 @@ def repeated_join(facts: DataFrame, on: Sequence[str], spread_by: str) -> Iterat
     """
     hot = _HotKeys(facts, on)
     keys = [*on, _SALT]
-    placed = hot.scatter(facts, spread_by).repartition(hot.ways, *keys).sortWithinPartitions(*keys).persist()
+    scattered = hot.scatter(facts, spread_by).repartition(shuffle_partitions(facts.sparkSession), *keys)
+    placed = scattered.sortWithinPartitions(*keys).persist()
     try:
         placed.count()
         yield lambda lookup: placed.join(hot.replicate(lookup), keys).drop(_SALT)
