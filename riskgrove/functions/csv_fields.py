@@ -5,6 +5,8 @@ mixes column orders and has to be refused when it is broken, so lines are read a
 apart with built-in string functions.
 """
 
+from collections.abc import Iterable
+
 # The spellings of a missing value, besides the empty field.
 MISSING_TOKENS = (
     "NA", "N/A", "n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "NaN", "nan", "-NaN", "-nan",
@@ -16,6 +18,7 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?+inf) *+\z"
+_PLAIN = {"int": "[0-9]{1,9}+", "tinyint": "[0-9]{1,2}+", "double": r"-?+[0-9]++\.?+[0-9]*+", "string": '[^",]*+'}
 
 
 def split_fields(line: str) -> str:
@@ -26,6 +29,11 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def is_plain_line(line: str, kinds: Iterable[str]) -> str:
+    """Whether a line is plainly good: one unquoted field of each type, with numbers in their simplest form."""
+    return rf"{line} RLIKE r'\A{','.join(_PLAIN[kind] for kind in kinds)}\z'"
+
+
 def unquote(field: str) -> str:
     """The text of a field, without its outer quotes and with inner ones undoubled."""
     inner = f"substring({field}, 2, length({field}) - 2)"

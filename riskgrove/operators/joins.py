@@ -24,7 +24,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-class _HotKeys:
+class HotKeys:
     """The keys that hold more than half of an average shuffle partition, each with salts in proportion to its rows.
 
     There are fewer such keys than twice the partitions, and their salts add up to a fixed multiple of the partitions.
@@ -37,7 +37,8 @@ class _HotKeys:
         hot = counts.select(partitions.alias("partitions"), "key").where("partitions > 0.5").collect()
         salts = {row.key: math.ceil(row.partitions * _SALTS_PER_PARTITION) for row in sorted(hot, reverse=True)}
         listed, mapped = ", ".join(f"{k}L" for k in salts), ", ".join(f"{k}L, {n}" for k, n in salts.items())
-        self._n_salts = f"IF({key} IN ({listed}), map({mapped})[{key}], 1)" if salts else "1"
+        self.condition = f"{key} IN ({listed})" if salts else "false"
+        self._n_salts = f"IF({self.condition}, map({mapped})[{key}], 1)" if salts else "1"
 
     def scatter(self, facts: DataFrame, spread_by: str) -> DataFrame:
         """Deal the rows of each key over its salts. The salt is a hash, so a retried task deals alike."""
@@ -61,7 +62,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_b
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    hot = _HotKeys(facts, on)
+    hot = HotKeys(facts, on)
     return hot.scatter(facts, spread_by).join(hot.replicate(lookup), [*on, _SALT], how).drop(_SALT)
 
 
@@ -81,7 +82,7 @@ def repeated_join(facts: DataFrame, on: Sequence[str], spread_by: str) -> Iterat
 
     An iteration that joins the same facts again and again then shuffles only its lookups.
     """
-    hot = _HotKeys(facts, on)
+    hot = HotKeys(facts, on)
     keys = [*on, _SALT]
     scattered = hot.scatter(facts, spread_by).repartition(shuffle_partitions(facts.sparkSession), *keys)
     placed = scattered.sortWithinPartitions(*keys).persist()

@@ -29,11 +29,11 @@ def _flows(transactions: DataFrame) -> DataFrame:
     return materialize(paid.groupBy("payer", "payee").agg(F.sum("amount").alias("amount")), "flows")
 
 
-def _at_both_ends(links: DataFrame, accounts: DataFrame, column: str) -> DataFrame:
+def _at_both_ends(links: DataFrame, accounts: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Look up a column of ``accounts`` as ``payer_<column>`` and ``payee_<column>``."""
     for end, other_end in (("payer", "payee"), ("payee", "payer")):
         lookup = accounts.selectExpr(f"account AS {end}", f"{column} AS {end}_{column}")
-        links = lookup_join(links, lookup, [end], spread_by=other_end)
+        links = lookup_join(links, lookup, [end], other_end, how)
     return links
 
 
@@ -116,33 +116,50 @@ def trace_fraud(transactions: DataFrame) -> DataFrame:
 
 
 def fraud_exposure(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Personalised PageRank along transfer amounts, restarting at the accounts that sent fraud."""
+    """Personalised PageRank along transfer amounts, restarting at the accounts that sent fraud.
+
+    What reaches an account that pays nobody only returns to the sources. All iterations but the
+    last therefore follow just the flows between paying accounts, which are a small part of the graph.
+    """
     flows = _flows(transactions)
-    sent = flows.selectExpr("stack(2, payer, amount, payee, 0D) AS (account, amount)")
-    accounts = (
-        sent.groupBy("account")
+    accounts = materialize(
+        flows.selectExpr("stack(2, payer, amount, payee, 0D) AS (account, amount)")
+        .groupBy("account")
         .agg(F.sum("amount").alias("sent"))
         .join(_fraud_accounts(transactions), "account", "left")
-        .selectExpr("account", "sent", "sent_fraud IS NOT NULL AS is_source")
+        .selectExpr("account", "sent", "sent_fraud IS NOT NULL AS is_source"),
+        "accounts",
+    )
+    sources = materialize(accounts.where("is_source"), "sources")
+    n_sources, paying_share = sources.selectExpr("count(*)", "avg(int(sent > 0))").first()
+    if not n_sources:
+        return accounts.selectExpr("account", "is_source", "0D AS exposure")
+    weighted = _at_both_ends(flows, accounts.where("sent > 0"), "sent", how="left").selectExpr(
+        "payer AS account",
+        "payee",
+        f"{number_sql(damping)} * (amount / payer_sent) AS share",
+        "payee_sent IS NOT NULL AS goes_on",
     )
-    accounts = materialize(accounts, "accounts")
-    sources = accounts.where("is_source")
-    n_sources = sources.count()
+    weighted = materialize(weighted, "shares")
 
     def restarts(total: float) -> DataFrame:
-        return sources.selectExpr("account", f"{number_sql(total / max(n_sources, 1))} AS exposure")
-
-    # An account may have two rows in this table: what it received, and its part of the restarts.
-    held = restarts(1.0)
-    weighted = lookup_join(flows.withColumnRenamed("payer", "account"), accounts, ["account"], spread_by="payee")
-    shares = weighted.selectExpr("account", "payee", f"{number_sql(damping)} * (amount / sent) AS share")
-    with repeated_join(shares, ["account"], spread_by="payee") as flows_from:
-        for _ in range(iterations if n_sources else 0):
-            received = flows_from(held).groupBy(F.col("payee").alias("account"))
-            received = received.agg(F.expr("sum(exposure * share) AS exposure"))
-            received, passed_on = checkpoint_and_measure(received, F.sum("exposure"))
-            held = received.union(restarts(1 - (passed_on or 0.0)))
-    exposure = held.groupBy("account").agg(F.sum("exposure").alias("exposure"))
+        return sources.selectExpr("account", f"{number_sql(total / n_sources)} AS exposure")
+
+    def passed_along(joined: DataFrame) -> DataFrame:
+        return joined.selectExpr("payee AS account", "exposure * share AS exposure")
+
+    def per_account(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("account").agg(F.sum("exposure").alias("exposure"))
+
+    # An account may have two rows in ``held``: what it received, and its part of the restarts.
+    held, returning = restarts(1.0), 1 - damping * paying_share
+    with repeated_join(weighted.where("goes_on"), ["account"], spread_by="payee") as flows_from:
+        for _ in range(iterations - 1):
+            received, total = checkpoint_and_measure(per_account(passed_along(flows_from(held))), F.sum("exposure"))
+            held = received.union(restarts(returning))
+            returning = 1 - damping * ((total or 0.0) + returning * paying_share)
+    last = passed_along(lookup_join(weighted, held, ["account"], spread_by="payee"))
+    exposure = per_account(last.union(restarts(returning)))
     return accounts.join(exposure, "account", "left").selectExpr("account", "is_source", "coalesce(exposure, 0) AS exposure")
 
 

@@ -1,17 +1,16 @@
 """The tables behind a run's summary, charts and dashboard. ``graded`` is the output of ``grading.grade``."""
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import finite_sql, finite_total, is_finite, share, to_cents
+from riskgrove.functions.numbers import finite_total, share, to_cents
 from riskgrove.functions.steps import day_no
 from riskgrove.operators.grading import alerts_of, by_risk
 from riskgrove.operators.ordering import with_rank
 from riskgrove.operators.quantiles import UNIT_RANGE, OrderStatistics
-from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
+from riskgrove.schema import CUSTOMER
 from riskgrove.workspace import with_group_values
 
 HISTOGRAM_BINS = 50
@@ -122,86 +121,42 @@ def cashout_box(graded: DataFrame) -> DataFrame:
     )
 
 
-def _pair_correlations(profiles: DataFrame, features: Sequence[str], diagonal: bool) -> DataFrame:
-    """Pearson coefficients of the lower triangle, each over the rows where both of its values are finite.
-
-    The feature pairs of a row are generated and aggregated within one stage, so only moments are shuffled.
-    """
-    n = len(features)
-    names = f"array({', '.join(map(repr, features))})"
-    pairs = ", ".join(str(a * n + b) for a in range(n) for b in range(a + diagonal))
-    values = ", ".join(f"double(`{name}`)" for name in features)
-    coefficient = finite_sql("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
-    moments = (
-        profiles.selectExpr(f"array({values}) AS features")
-        .selectExpr("features", f"explode(array({pairs})) AS pair")
-        .selectExpr("pair", f"features[int(pair DIV {n})] AS a", f"features[pair % {n}] AS b")
-        .where(is_finite("a", "b"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), F.expr(f"IF(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL) AS r"))
-    )
-    return (
-        profiles.sparkSession.sql(f"SELECT explode(array({pairs})) AS pair")
-        .join(F.broadcast(moments), "pair", "left")
-        .selectExpr(
-            f"{names}[int(pair DIV {n})] AS feature_a",
-            f"{names}[pair % {n}] AS feature_b",
-            "coalesce(n, 0) AS n_customers",
-            f"IF(abs(r) > 1 OR pair DIV {n} = pair % {n}, sign(r), r) AS correlation",
-        )
-    )
-
-
-def correlation_matrix(profiles: DataFrame, features: Sequence[str] = CUSTOMER_FEATURES) -> DataFrame:
-    """The correlation of every ordered pair of features; null where either is constant."""
-    mirrored = "array_distinct(array(array(feature_a, feature_b), array(feature_b, feature_a)))"
-    return (
-        _pair_correlations(profiles, features, diagonal=True)
-        .selectExpr(f"explode({mirrored}) AS names", "n_customers", "correlation")
-        .selectExpr("names[0] AS feature_a", "names[1] AS feature_b", "n_customers", "correlation")
-    )
-
-
-def redundant_pairs(profiles: DataFrame, features: Sequence[str] = CUSTOMER_FEATURES) -> DataFrame:
-    """Each pair of different features once, ranked by absolute correlation at the two decimals of a heat map."""
-    stronger = "size(filter(cells, other -> other.shown > shown))"
-    return (
-        _pair_correlations(profiles, features, diagonal=False)
-        .selectExpr("collect_list(struct(feature_a, feature_b, correlation, round(abs(correlation), 2) AS shown)) AS cells")
-        .selectExpr("cells", "inline(cells)")
-        .selectExpr("feature_a", "feature_b", "correlation", f"IF(shown IS NULL, NULL, 1 + {stronger}) AS redundancy_rank")
-    )
-
-
 def dashboard_totals(transactions: DataFrame, graded: DataFrame) -> DataFrame:
     """Totals by day (D), type (T) and sender's risk level (L), for all eight subsets of these dimensions.
 
-    Transactions are totalled per sender, day and type before they meet the levels, so a busy sender
-    is a few rows in the join. A customer has one level, so distinct customers add up across levels,
-    and only the four subsets of day and type need a distinct count.
+    Transactions are totalled per sender, day and type first, so a busy sender is a few rows from
+    there on. Marking a sender's first row of each day, of each type and overall turns the distinct
+    counts into sums, so the cube is built from a small table and not from eight copies of a large one.
     """
     per_sender = transactions.groupBy(CUSTOMER, day_no(), F.expr("coalesce(type, 'UNKNOWN') AS type")).agg(
         F.count("*").alias("n_transactions"),
         F.expr("count_if(isFraud = 1) AS n_fraud"),
         finite_total("amount").alias("total_amount"),
     )
-    levelled = per_sender.join(alerts_of(graded).select(CUSTOMER, "risk_level"), CUSTOMER, "left").withColumn(
-        "risk_level", F.expr(f"IF({CUSTOMER} IS NULL, 'UNKNOWN', coalesce(risk_level, 'NORMAL'))")
-    )
-    subsets = [[*dimensions, "risk_level"] for dimensions in (["day_no", "type"], ["day_no"], ["type"], [])]
-    per_level = levelled.groupingSets(subsets, "day_no", "type", "risk_level").agg(
-        F.count_distinct(CUSTOMER).alias("n_customers"),
-        *(F.sum(name).alias(name) for name in ("n_transactions", "n_fraud", "total_amount")),
+    by_day, by_type = (f"OVER (PARTITION BY {CUSTOMER} ORDER BY {order})" for order in ("day_no", "type"))
+    firsts = {
+        "first_of_both": "true",
+        "first_of_day": f"lag(day_no) {by_day} IS DISTINCT FROM day_no",
+        "first_of_all": f"lag(day_no) {by_day} IS NULL",
+        "first_of_type": f"lag(type) {by_type} IS DISTINCT FROM type",
+    }
+    dimensions, sums = ("day_no", "type", "risk_level"), ("n_transactions", "n_fraud", "total_amount")
+    marked = per_sender.join(alerts_of(graded).select(CUSTOMER, "risk_level"), CUSTOMER, "left").selectExpr(
+        "day_no",
+        "type",
+        f"IF({CUSTOMER} IS NULL, 'UNKNOWN', coalesce(risk_level, 'NORMAL')) AS risk_level",
+        *sums,
+        *(f"int({CUSTOMER} IS NOT NULL AND {is_first}) AS {name}" for name, is_first in firsts.items()),
     )
-    measures = ("n_transactions", "n_customers", "n_fraud", "total_amount")
-    return (
-        per_level.groupingSets([["day_no", "type", "risk_level"], ["day_no", "type"]], "day_no", "type", "risk_level")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .selectExpr(
-            "concat(nvl2(day_no, 'D', '-'), nvl2(type, 'T', '-'), nvl2(risk_level, 'L', '-')) AS grouped_by",
-            "coalesce(day_no, 0) AS day_no",
-            "coalesce(type, 'ALL') AS type",
-            "coalesce(risk_level, 'ALL') AS risk_level",
-            *measures,
-        )
+    added_up = [F.sum(name).alias(name) for name in (*sums, *firsts)]
+    cube = marked.groupBy(*dimensions).agg(*added_up).cube(*dimensions).agg(*added_up)
+    return cube.selectExpr(
+        "concat(nvl2(day_no, 'D', '-'), nvl2(type, 'T', '-'), nvl2(risk_level, 'L', '-')) AS grouped_by",
+        "coalesce(day_no, 0) AS day_no",
+        "coalesce(type, 'ALL') AS type",
+        "coalesce(risk_level, 'ALL') AS risk_level",
+        "n_transactions",
+        "nvl2(day_no, nvl2(type, first_of_both, first_of_day), nvl2(type, first_of_type, first_of_all)) AS n_customers",
+        "n_fraud",
+        "total_amount",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskgrove.functions.numbers import finite_total, is_finite, is_positive, share, to_cents
 from riskgrove.functions.steps import STEPS_PER_DAY, period_no
 from riskgrove.operators.grading import alerts_of
-from riskgrove.operators.joins import lookup_join
+from riskgrove.operators.joins import HotKeys, lookup_join
 from riskgrove.operators.profiles import with_sender
 from riskgrove.schema import CUSTOMER, KNOWN_TYPES, RECEIVER
 
@@ -116,8 +116,8 @@ def balance_mismatches(transactions: DataFrame) -> DataFrame:
 def balance_jumps(transactions: DataFrame, block_bits: int = 18) -> DataFrame:
     """Entries whose opening balance isn't the closing balance of the same account's previous entry.
 
-    An account's ledger is cut into pages of one step and one block of ``2 ** block_bits`` row
-    numbers, which bounds a page however busy the account is. Entries are compared within their
+    The ledger of a hot account is cut into pages of one step and one block of ``2 ** block_bits``
+    row numbers, which bounds a page however busy the account is. Entries are compared within their
     page, and only the first and last entry of each page meet to be compared across pages.
     """
     sides = f"""stack(2,
@@ -125,21 +125,30 @@ def balance_jumps(transactions: DataFrame, block_bits: int = 18) -> DataFrame:
         1, {RECEIVER}, oldbalanceDest, newbalanceDest
     ) AS (side_no, account, opening, closing)"""
     entries = (
-        transactions.selectExpr("row_no", "step", f"shiftright(row_no, {block_bits:d}) AS block", sides)
+        transactions.selectExpr("row_no", "step", sides)
         .where(is_finite("opening", "closing"))
         .where("account IS NOT NULL AND (opening != 0 OR closing != 0)")
     )
-    entry = F.struct("row_no", "closing")
+    is_paged = HotKeys(entries, ["account"]).condition
+    in_order = "ORDER BY step, row_no, side_no"
+    in_page = f"OVER (PARTITION BY account, page_step, page_block {in_order})"
+    paged = entries.selectExpr(
+        "*",
+        f"IF({is_paged}, step, NULL) AS page_step",
+        f"IF({is_paged}, shiftright(row_no, {block_bits:d}), NULL) AS page_block",
+    ).selectExpr(
+        "*",
+        f"lag(struct(row_no, closing)) {in_page} AS previous",
+        f"lead(row_no) {in_page} IS NULL AS is_last",
+    )
     gap = to_cents("opening - previous.closing")
-
-    page = Window.partitionBy("account", "step", "block").orderBy("row_no", "side_no")
-    paged = entries.withColumns({"previous": F.lag(entry).over(page), "next_row_no": F.lead("row_no").over(page)})
-    # Inner entries are settled. Those with a gap pass the second window on their own, under their row number.
-    unsettled = paged.selectExpr("*", "IF(previous IS NULL OR next_row_no IS NULL, NULL, row_no) AS inner_row_no")
-    page_ends = Window.partitionBy("account", "inner_row_no").orderBy("step", "row_no", "side_no")
+    # All other entries are settled. Those with a gap pass the second window on their own, under their row number.
+    is_page_end = "page_step IS NOT NULL AND (previous IS NULL OR is_last)"
+    across_pages = f"OVER (PARTITION BY account, settled_row_no {in_order})"
     return (
-        unsettled.where(F.isnull("inner_row_no") | (gap != 0))
-        .withColumn("previous", F.coalesce("previous", F.lag(entry).over(page_ends)))
+        paged.selectExpr("*", f"IF({is_page_end}, NULL, row_no) AS settled_row_no")
+        .where(F.isnull("settled_row_no") | (gap != 0))
+        .withColumn("previous", F.expr(f"coalesce(previous, lag(struct(row_no, closing)) {across_pages})"))
         .select(
             "row_no",
             F.expr("IF(side_no = 0, 'SENDER', 'RECEIVER') AS side"),

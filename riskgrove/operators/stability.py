@@ -1,4 +1,4 @@
-"""How much results move with the size of the forest, its random choices, a new model, and time."""
+"""How much results move with the size of the forest, its random choices, and a new model."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -12,14 +12,10 @@ from riskgrove.functions.numbers import number_sql
 from riskgrove.operators.forest import Forest
 from riskgrove.operators.grading import find_cuts, find_thresholds, grade
 from riskgrove.operators.model import Detector, grow_forest
-from riskgrove.operators.ordering import with_running_totals
-from riskgrove.operators.scaling import clean_features, fit_scaler
+from riskgrove.operators.scaling import fit_scaler
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES, RISK_LEVELS
 from riskgrove.session import run_together
-from riskgrove.workspace import materialize, with_group_values
-
-# Features are compared at this many decimals, so that rounding noise doesn't count as drift.
-DRIFT_DECIMALS = 6
+from riskgrove.workspace import materialize
 
 
 def _score_side_by_side(profiles: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
@@ -89,41 +85,3 @@ def compare_detectors(
     levels = f"array({', '.join(map(repr, RISK_LEVELS))})"
     rise = f"sign(array_position({levels}, new_level) - array_position({levels}, saved_level))"
     return compared.selectExpr("*", f"CASE {rise} WHEN 1 THEN 'UP' WHEN -1 THEN 'DOWN' ELSE 'SAME' END AS level_change")
-
-
-def drift_between_periods(profiles: DataFrame, period: str, features: Sequence[str] = CUSTOMER_FEATURES) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each feature between each period and the one before it.
-
-    Equal values are counted together and their running shares are spread over the cluster, so
-    neither a period nor a value that most customers share ends up in one task.
-
-    Args:
-        profiles: Stored profiles, with the number of their period in the integer column ``period``.
-    """
-    sizes = dict(profiles.groupBy(period).count().collect())
-    compared = {number: (size, sizes[number - 1]) for number, size in sizes.items() if number - 1 in sizes}
-    columns = ", ".join(f"`{name}`" for name in features)
-    counts = (
-        clean_features(profiles, [period], features)
-        .selectExpr(period, f"posexplode(array({columns})) AS (place, value)")
-        .groupBy(period, "place", F.expr(f"IF(value = rint(value), value, round(value, {DRIFT_DECIMALS})) AS value"))
-        .agg(F.count("*").alias("n"))
-        .selectExpr("place", "value", f"stack(2, {period}, n, 0L, {period} + 1, 0L, n) AS ({period}, now, before)")
-        .where(F.col(period).isin(list(compared)))
-        .groupBy(period, "place", "value")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    )
-    amounts = {"now_so_far": "now", "before_so_far": "before"}
-    cumulative = with_running_totals(counts, ["value"], amounts, by=[period, "place"])
-    return (
-        with_group_values(cumulative, period, compared, "n_customers bigint, n_previous_customers bigint")
-        .groupBy(period, "place", "n_customers", "n_previous_customers")
-        .agg(F.expr("max(abs(now_so_far / n_customers - before_so_far / n_previous_customers)) AS ks_distance"))
-        .selectExpr(
-            period,
-            f"array({', '.join(map(repr, features))})[place] AS feature",
-            "n_customers",
-            "n_previous_customers",
-            "ks_distance",
-        )
-    )

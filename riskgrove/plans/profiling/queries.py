@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.functions.steps import week_no
 from riskgrove.operators import profiles, scaling
-from riskgrove.operators.reports import correlation_matrix, rank_by_volume, redundant_pairs
-from riskgrove.operators.stability import drift_between_periods
+from riskgrove.operators.correlation import correlation_matrix, redundant_pairs
+from riskgrove.operators.drift import drift_between_periods
+from riskgrove.operators.reports import rank_by_volume
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
 from riskgrove.sources.models import load_scaler, save_scaler
 from riskgrove.sources.store import Store
@@ -105,4 +106,4 @@ def correlation_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature's distribution moves from one week to the next, as a signal for retraining."""
     weekly = profiles.customer_profiles(read_history(spark, data_dir).select("*", week_no()), by=["week_no"])
-    return drift_between_periods(materialize(weekly.drop(CUSTOMER), "weekly-profiles"), "week_no")
+    return drift_between_periods(materialize(weekly, "weekly-profiles"), "week_no")

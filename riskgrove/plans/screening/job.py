@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.operators import reports
+from riskgrove.operators.correlation import correlation_matrix
 from riskgrove.operators.model import train_model
 from riskgrove.operators.ordering import first_rows
 from riskgrove.operators.profiles import customer_profiles, to_single_precision
@@ -36,7 +37,7 @@ REPORTS = {
     "top_alerts": reports.riskiest_alerts,
     "frequency_volume": reports.frequency_against_volume,
     "cashout_boxplot": reports.cashout_box,
-    "feature_correlation": reports.correlation_matrix,
+    "feature_correlation": correlation_matrix,
 }
 _FILE_ORDER = ("file_id", "line_id")
 

@@ -107,18 +107,24 @@ def require_valid_headers(files: DataFrame) -> None:
         raise MissingColumnsError(failed.file_name, failed.missing_columns.split(","))
 
 
-def _bound_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-blank lines of the given files, with each column's text and its place in the line (-1 if absent)."""
+def _with_layout(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The non-blank lines of the given files, with each column's place in the line (-1 if it is absent)."""
     layouts = headers.selectExpr(
         "file_id",
         "size(names) AS n_names",
+        f"names = array({', '.join(map(repr, TRANSACTION_COLUMNS))}) AS has_usual_header",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in TRANSACTION_COLUMNS),
     )
-    placed = lookup_join(lines.where("trim(line_text) != ''"), layouts, ["file_id"], spread_by="line_id")
+    return lookup_join(lines.where("trim(line_text) != ''"), layouts, ["file_id"], spread_by="line_id")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, and each column's text under its own name."""
+    names = list(TRANSACTION_COLUMNS)
     return (
-        placed.selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
-        .selectExpr("*", *(f"{csv_fields.unquote(f'get(fields, {name}_at)')} AS {name}_text" for name in TRANSACTION_COLUMNS))
-        .selectExpr("*", *(f"{csv_fields.null_if_missing(f'{name}_text')} AS {name}" for name in TRANSACTION_COLUMNS))
+        lines.selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
+        .selectExpr("*", *(f"{csv_fields.unquote(f'get(fields, {name}_at)')} AS {name}_text" for name in names))
+        .selectExpr("*", *(f"{csv_fields.null_if_missing(f'{name}_text')} AS {name}" for name in names))
     )
 
 
@@ -141,7 +147,10 @@ def bad_lines(delivery: Delivery) -> DataFrame:
             is_bad = f"{name}_at >= 0 AND {csv_fields.is_bad_integer(name, kind)}"
             faults.append(fault(is_bad, 2, f"{name}_at", "BAD_INTEGER", f"'{name}'"))
 
-    fields = _bound_fields(delivery.lines, check_headers(delivery.files).where("status = 'OK'"))
+    lines = _with_layout(delivery.lines, check_headers(delivery.files).where("status = 'OK'"))
+    # One pattern clears most lines, and only the others are taken apart.
+    is_plain = csv_fields.is_plain_line("line_text", TRANSACTION_COLUMNS.values())
+    fields = _with_fields(lines.where(f"NOT (has_usual_header AND {is_plain})"))
     checked = fields.selectExpr("line_id", "file_id", "line_text", f"least({', '.join(faults)}) AS fault")
     # A filter would be pushed below the projections and split the line anew for every test; a generator isn't.
     kept = checked.selectExpr("line_id", "file_id", "line_text", "inline(IF(fault IS NULL, NULL, array(fault)))")
@@ -202,6 +211,6 @@ def require_loadable(verdicts: DataFrame) -> None:
 
 def typed_transactions(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``file_id``, ``line_id`` and the eleven typed fields of every line of the files that ``judge_files`` accepts."""
-    fields = _bound_fields(lines, verdicts.where("status = 'LOADED'"))
+    fields = _with_fields(_with_layout(lines, verdicts.where("status = 'LOADED'")))
     typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in TRANSACTION_COLUMNS.items())
     return fields.selectExpr("file_id", "line_id", *typed)

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.functions.steps import STEPS_PER_WEEK, step_at
+from riskgrove.operators.drift import drift_between_periods
 from riskgrove.operators.evaluation import ranking_metrics
 from riskgrove.operators.joins import narrowed_to
 from riskgrove.operators.model import Detector, RiskModel, calibrate, score_and_store, train_detector
 from riskgrove.operators.profiles import PROFILE_INPUTS, customer_profiles
-from riskgrove.operators.stability import drift_between_periods
 from riskgrove.schema import CUSTOMER, LABEL
 from riskgrove.sources.filesystem import SharedPath
 from riskgrove.sources.models import load_model, save_model

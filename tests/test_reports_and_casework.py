@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from riskgrove.operators import casework, evaluation, reports
+from riskgrove.operators.correlation import correlation_matrix
 from riskgrove.plans.scoring import queries
 from riskgrove.schema import CUSTOMER_FEATURES
 from riskgrove.workspace import local_table
@@ -29,12 +30,18 @@ def test_whiskers_stop_at_the_fences_but_never_inside_the_box(spark):
 
 def test_correlation_skips_incomplete_pairs_and_constant_features(spark):
     rows = [(1.0, 1.0, 0.1), (2.0, 3.0, 0.1), (4.0, 4.0, 0.1), (9.0, None, 0.1), (np.inf, 7.0, 5.0)]
-    matrix = reports.correlation_matrix(local_table(spark, rows, "a double, b double, c double"), ["a", "b", "c"])
+    matrix = correlation_matrix(local_table(spark, rows, "a double, b double, c double"), ["a", "b", "c"])
     cells = {row[:2]: row[2:] for row in matrix.collect()}
     assert len(cells) == 9 and cells["a", "b"] == cells["b", "a"] == pytest.approx((3, 13 / 14))
     assert (cells["a", "c"], cells["c", "c"]) == ((4, None), (5, 1))
 
 
+def test_correlation_over_many_batches_with_a_large_mean(spark):
+    rows = spark.range(90_000, numPartitions=3).selectExpr("1e9 + id / 100 AS a", "id + hash(id) / 1e5 AS b")
+    found = correlation_matrix(rows, ["a", "b"]).where("feature_a != feature_b").first()
+    assert found.correlation == pytest.approx(np.corrcoef(np.array(rows.collect()).T)[0, 1], abs=1e-9)
+
+
 def test_ties_count_half_in_the_area_under_the_curve(spark):
     labelled = local_table(spark, [(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0)], "score double, is_real_fraud int")
     assert_same_rows(evaluation.ranking_metrics(labelled), [(4, 2, 3.5 / 4, (1 + 2 / 3) / 2)])
