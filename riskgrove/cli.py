@@ -13,13 +13,23 @@ from riskgrove.errors import ScreeningError
 from riskgrove.plans.catalog import all_queries
 from riskgrove.plans.screening import job
 from riskgrove.session import build_session
-from riskgrove.sources.csv_files import Delivery, require_valid_headers
+from riskgrove.sources.csv_files import require_valid_headers
+from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
 from riskgrove.sources.tables import read_parquet
 from riskgrove.workspace import release_scratch
 
 log = logging.getLogger("riskgrove")
 
+_NUMERIC_SETTINGS = (
+    ("contamination_rate", float, "share of customers to flag"),
+    ("n_estimators", int, "number of trees"),
+    ("random_state", int, "fixes every random choice"),
+    ("n_rows_to_load", int, "use only the first rows"),
+    ("min_transactions_per_customer", int, "leave out customers with fewer rows"),
+    ("max_samples", int, "customers per tree"),
+)
+
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     require_valid_headers(Delivery.from_paths(spark, args.paths).files)
@@ -39,6 +49,15 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
         job.screen_table(job.stored_transactions(output), output, config)
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    job.screen_like(Store(spark, args.model).latest(), read_parquet(spark, args.table), Store(spark, args.output))
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    job.stored_transactions(Store(spark, args.output)).createOrReplaceTempView(job.TRANSACTIONS)
+    spark.sql(args.statement).show(args.show, truncate=False)
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query, output = all_queries()[args.query], Store(spark, args.output)
     keeps_state = "output_dir" in inspect.signature(query).parameters
@@ -48,6 +67,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options. Each command that needs Spark names its function as ``action``."""
     parser = argparse.ArgumentParser(prog="riskgrove", description="Screen payment customers for unusual behaviour.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults.conf")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -67,19 +87,24 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--table", metavar="PATH", help="Parquet table of transactions")
     source.add_argument("--loaded", action="store_true", help="the transactions that an earlier run stored in --output")
     screen.add_argument("--output", required=True, metavar="DIR")
-    for name, kind, meaning in (
-        ("contamination_rate", float, "share of customers to flag"),
-        ("n_estimators", int, "number of trees"),
-        ("random_state", int, "fixes every random choice"),
-        ("n_rows_to_load", int, "use only the first rows"),
-        ("min_transactions_per_customer", int, "leave out customers with fewer rows"),
-        ("max_samples", int, "customers per tree"),
-    ):
+    for name, kind, meaning in _NUMERIC_SETTINGS:
         option, default = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
         screen.add_argument(option, type=kind, default=default, metavar="N", help=f"{meaning} (default: {default})")
     screen.add_argument("--single-precision", action="store_true", help="round money to 32-bit floats first")
     screen.set_defaults(action=_screen)
 
+    score = commands.add_parser("score", help="screen a table with the model and cuts of an earlier screening")
+    score.add_argument("--model", required=True, metavar="DIR", help="the output folder of that screening")
+    score.add_argument("--table", required=True, metavar="PATH", help="Parquet table of transactions")
+    score.add_argument("--output", required=True, metavar="DIR")
+    score.set_defaults(action=_score)
+
+    sql = commands.add_parser("sql", help="query the table 'transactions' that a screening of files has stored")
+    sql.add_argument("statement")
+    sql.add_argument("--output", required=True, metavar="DIR", help="the output folder of that screening")
+    sql.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
+    sql.set_defaults(action=_run_sql)
+
     run = commands.add_parser("run", help="run one query and store its result")
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     run.add_argument("--data", required=True, metavar="DIR", help="folder of the service's Parquet tables")
@@ -100,6 +125,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command in a session of its own, and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

@@ -7,10 +7,29 @@ apart with built-in string functions.
 
 from collections.abc import Iterable
 
-# The spellings of a missing value, besides the empty field.
+from riskgrove.functions import sql
+
+# The spellings of a missing value.
 MISSING_TOKENS = (
-    "NA", "N/A", "n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "NaN", "nan", "-NaN", "-nan",
-    "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "#N/A",
+    "#NA",
+    "#N/A N/A",
+    "<NA>",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "NULL",
+    "null",
+    "None",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 # All quantifiers are possessive, so that matching is linear and long fields can't overflow the stack.
@@ -18,7 +37,12 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?+inf) *+\z"
-_PLAIN = {"int": "[0-9]{1,9}+", "tinyint": "[0-9]{1,2}+", "double": r"-?+[0-9]++\.?+[0-9]*+", "string": '[^",]*+'}
+_PLAIN_FIELD = {
+    "int": "[0-9]{1,9}+",
+    "tinyint": "[0-9]{1,2}+",
+    "double": r"-?+[0-9]++\.?+[0-9]*+",
+    "string": '[^",]*+',
+}
 
 
 def split_fields(line: str) -> str:
@@ -31,7 +55,8 @@ def split_fields(line: str) -> str:
 
 def is_plain_line(line: str, kinds: Iterable[str]) -> str:
     """Whether a line is plainly good: one unquoted field of each type, with numbers in their simplest form."""
-    return rf"{line} RLIKE r'\A{','.join(_PLAIN[kind] for kind in kinds)}\z'"
+    pattern = ",".join(_PLAIN_FIELD[kind] for kind in kinds)
+    return rf"{line} RLIKE r'\A{pattern}\z'"
 
 
 def unquote(field: str) -> str:
@@ -41,9 +66,9 @@ def unquote(field: str) -> str:
 
 
 def null_if_missing(text: str) -> str:
-    """The text, or null if it is empty or spells a missing value."""
-    tokens = ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS))
-    return f"IF({text} IN ({tokens}), NULL, {text})"
+    """The text, or null if it spells a missing value."""
+    is_missing = sql.is_in(text, map(sql.text, MISSING_TOKENS))
+    return f"IF({is_missing}, NULL, {text})"
 
 
 def is_bad_integer(text: str, kind: str) -> str:

@@ -1,21 +1,14 @@
 """Expressions for money that may be missing, NaN or infinite.
 
-Each function takes a column name or a SQL expression.
+Each function takes column names or SQL expressions. Those named ``*_sql`` also return SQL text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def number_sql(value: float | int | None) -> str:
-    """A SQL literal that keeps every bit of ``value``."""
-    if value is None:
-        return "double(NULL)"
-    return f"bigint('{value}')" if isinstance(value, int) else f"double('{value!r}')"
-
-
 def finite_sql(value: str, otherwise: str = "NULL") -> str:
-    """SQL for ``value`` where it is a finite number. Spark orders NaN above infinity, so one test covers both."""
+    """``value`` where it is a finite number. Spark orders NaN above infinity, so one test covers both."""
     return f"IF(abs({value}) < double('inf'), {value}, {otherwise})"
 
 
@@ -24,11 +17,6 @@ def finite(value: str) -> Column:
     return F.expr(finite_sql(value))
 
 
-def finite_or_zero(value: str) -> Column:
-    """``value`` as a double, or 0 where it is null, NaN or infinite."""
-    return F.expr(finite_sql(f"double({value})", "0"))
-
-
 def is_finite(*values: str) -> Column:
     """Whether all the values are finite numbers."""
     return F.expr(" AND ".join(f"{value} > double('-inf') AND {value} < double('inf')" for value in values))

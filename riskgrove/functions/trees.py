@@ -24,6 +24,7 @@ PATH_UNIT = 2.0**-40
 NOISE = 1e-12
 
 _WORD_BITS = 64
+# Leaves and rows are taken in portions whose masks stay in the processor's cache.
 _WORDS_PER_BLOCK = 128
 _ROWS_PER_CHUNK = 256
 
@@ -41,27 +42,38 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _draw_split(rows: np.ndarray, random: np.random.Generator) -> tuple[int, float] | tuple[None, None]:
+    """A random feature among those that vary, and a random cut that leaves rows on both sides."""
+    low, high = rows.min(axis=0), rows.max(axis=0)
+    (varying,) = (high - low > NOISE * np.abs(high)).nonzero()
+    if not len(varying):
+        return None, None
+    feature = int(varying[int(random.random() * len(varying))])
+    least, most = float(low[feature]), float(high[feature])
+    return feature, min(least + random.random() * (most - least), math.nextafter(most, least))
+
+
 def grow(sample: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
     """Split a sample at random until its rows are alone; yields (node_no, depth, n_rows, feature_index, cut)."""
-    max_depth = (max(len(sample), 2) - 1).bit_length()
+    max_depth = math.ceil(math.log2(max(len(sample), 2)))
     pending = [(1, 0, sample)]
     while pending:
         node_no, depth, rows = pending.pop()
-        feature = cut = None
-        if depth < max_depth and len(rows) > 1:
-            low, high = rows.min(axis=0), rows.max(axis=0)
-            varying = (high - low > NOISE * np.abs(high)).nonzero()[0]
-            if len(varying):
-                feature = int(varying[int(random.random() * len(varying))])
-                least, most = float(low[feature]), float(high[feature])
-                cut = min(least + random.random() * (most - least), math.nextafter(most, least))
-                left = rows[:, feature] <= cut
-                pending += [(2 * node_no, depth + 1, rows[left]), (2 * node_no + 1, depth + 1, rows[~left])]
+        may_split = depth < max_depth and len(rows) > 1
+        feature, cut = _draw_split(rows, random) if may_split else (None, None)
+        if feature is not None:
+            goes_left = rows[:, feature] <= cut
+            pending.append((2 * node_no, depth + 1, rows[goes_left]))
+            pending.append((2 * node_no + 1, depth + 1, rows[~goes_left]))
         yield node_no, depth, len(rows), feature, cut
 
 
 class Leaves(NamedTuple):
-    """The leaves of a forest in tree order. A row reaches a leaf if ``low < value <= high`` for every feature."""
+    """The leaves of a forest in tree order.
+
+    ``low``, ``high`` and ``cover`` have a column per feature. A row reaches a leaf if ``low < value <= high``
+    for every feature, and ``cover`` is the share of the training rows that a feature's splits let through.
+    """
 
     tree: np.ndarray
     path_length: np.ndarray
@@ -71,64 +83,83 @@ class Leaves(NamedTuple):
 
     @classmethod
     def of(cls, nodes: dict[str, np.ndarray], n_features: int) -> "Leaves":
-        """Descend all trees level by level. ``cover`` is the share of rows that a feature's splits let through."""
-        tree, node_no, n_rows, feature = (nodes[name] for name in ("tree", "node_no", "n_rows", "feature_index"))
-        at = np.flatnonzero(node_no == 1)
-        low, high, cover = (np.full((len(at), n_features), start) for start in (-np.inf, np.inf, 1.0))
-        levels = []
-        while len(at):
-            ends = feature[at] < 0
-            levels.append([values[ends] for values in (at, low, high, cover)])
-            at, low, high, cover = (values[~ends] for values in (at, low, high, cover))
-            left, cut = nodes["left"][at], nodes["cut"][at, None]
-            split = feature[at, None] == np.arange(n_features)
-            to_left = (n_rows[left] / np.maximum(n_rows[left] + n_rows[left + 1], 1))[:, None]
-            at = np.concatenate([left, left + 1])
-            low = np.concatenate([low, np.where(split, np.maximum(low, cut), low)])
-            high = np.concatenate([np.where(split, np.minimum(high, cut), high), high])
-            cover = np.concatenate([cover * np.where(split, side, 1) for side in (to_left, 1 - to_left)])
-        at, low, high, cover = (np.concatenate(values) for values in zip(*levels))
-        order = np.argsort(at)
-        sizes, size_no = np.unique(n_rows[at], return_inverse=True)
-        path_length = nodes["depth"][at] + np.array([expected_depth(int(size)) for size in sizes])[size_no]
-        return cls(*(values[order] for values in (tree[at], path_length, low, np.maximum(low, high), cover)))
+        """Descend all trees level by level, narrowing the bounds at each split."""
+        n_rows, is_leaf = nodes["n_rows"], nodes["feature_index"] < 0
+        low, high, cover = (np.full((len(n_rows), n_features), start) for start in (-np.inf, np.inf, 1.0))
+        level, found = np.flatnonzero(nodes["node_no"] == 1), []
+        while len(level):
+            found.append(level[is_leaf[level]])
+            parent = level[~is_leaf[level]]
+            feature, cut, left = nodes["feature_index"][parent], nodes["cut"][parent], nodes["left"][parent]
+            right = left + 1
+            for inherited in (low, high, cover):
+                inherited[left] = inherited[right] = inherited[parent]
+            high[left, feature] = np.minimum(high[left, feature], cut)
+            low[right, feature] = np.maximum(low[right, feature], cut)
+            left_share = n_rows[left] / np.maximum(n_rows[left] + n_rows[right], 1)
+            cover[left, feature] *= left_share
+            cover[right, feature] *= 1 - left_share
+            level = np.concatenate([left, right])
+
+        leaf = np.sort(np.concatenate(found))
+        sizes, size_no = np.unique(n_rows[leaf], return_inverse=True)
+        path_length = nodes["depth"][leaf] + np.array([expected_depth(int(size)) for size in sizes])[size_no]
+        return cls(nodes["tree"][leaf], path_length, low[leaf], np.maximum(low[leaf], high[leaf]), cover[leaf])
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return len(np.unique(self.tree))
+
+
+class _LeafBlock:
+    """Some leaves, each a ``bit`` of a ``word``. A word holds leaves of one tree, so a row reaches at most one."""
+
+    def __init__(self, leaves: Leaves, word: np.ndarray, bit: np.ndarray):
+        n_words, mask = word[-1] + 1, np.uint64(1) << bit.astype(np.uint64)
+        # The extra last entry of each word is read when none of its leaves is reached.
+        self._units = np.zeros((n_words, _WORD_BITS + 1), np.int64)
+        self._units[word, bit] = leaves.path_length / PATH_UNIT
+        # For each feature: its bounds in order, and the leaves that a value between two of them allows.
+        self._edges, self._allowed = [], []
+        for low, high in zip(leaves.low.T, leaves.high.T, strict=True):
+            edges = np.union1d(low, high)
+            switches = np.zeros((len(edges) + 1, n_words), np.uint64)
+            for bound in (low, high):
+                np.bitwise_xor.at(switches, (np.searchsorted(edges, bound, "right"), word), mask)
+            self._edges.append(edges)
+            self._allowed.append(np.bitwise_xor.accumulate(switches))
+
+    def path_units(self, rows: np.ndarray) -> np.ndarray:
+        """For each row, the summed path lengths of the leaves that it reaches, in ``PATH_UNIT``."""
+        places = [np.searchsorted(edges, values) for edges, values in zip(self._edges, rows.T, strict=True)]
+        word_starts = np.arange(0, self._units.size, _WORD_BITS + 1)
+        total = np.empty(len(rows), np.int64)
+        for start in range(0, len(rows), _ROWS_PER_CHUNK):
+            chunk = slice(start, start + _ROWS_PER_CHUNK)
+            reached = self._allowed[0].take(places[0][chunk], axis=0)
+            for allowed, place in zip(self._allowed[1:], places[1:], strict=True):
+                reached &= allowed.take(place[chunk], axis=0)
+            bit = np.bitwise_count(reached - np.uint64(1))
+            total[chunk] = self._units.take(word_starts + bit).sum(axis=1)
+        return total
 
 
 class PathLengths:
-    """Mean path length of rows. Each leaf is a bit; every feature's value rules out the leaves it can't reach."""
+    """Mean path length of rows. Instead of walking the trees, each feature rules out the leaves it can't reach."""
 
     def __init__(self, leaves: Leaves):
-        bit = (np.arange(len(leaves.tree)) - np.searchsorted(leaves.tree, leaves.tree)) % _WORD_BITS
+        place_in_tree = np.arange(len(leaves.tree)) - np.searchsorted(leaves.tree, leaves.tree)
+        bit = place_in_tree % _WORD_BITS
         block, word = np.divmod(np.cumsum(bit == 0) - 1, _WORDS_PER_BLOCK)
-        mask = np.uint64(1) << bit.astype(np.uint64)
-        self._n_trees = len(np.unique(leaves.tree))
+        self._n_trees = leaves.n_trees
         self._blocks = []
-        for own in (block == number for number in range(block[-1] + 1)):
-            # The extra last entry of each word is read when none of its leaves is reached.
-            units = np.zeros((word[own][-1] + 1, _WORD_BITS + 1), np.int64)
-            units[word[own], bit[own]] = leaves.path_length[own] / PATH_UNIT
-            tables = []
-            for low, high in zip(leaves.low[own].T, leaves.high[own].T):
-                edges = np.union1d(low, high)
-                flips = np.zeros((len(edges) + 1, len(units)), np.uint64)
-                for edge in (low, high):
-                    np.bitwise_xor.at(flips, (np.searchsorted(edges, edge, "right"), word[own]), mask[own])
-                tables.append((edges, np.bitwise_xor.accumulate(flips)))
-            self._blocks.append((tables, units))
+        for number in np.unique(block):
+            own = block == number
+            self._blocks.append(_LeafBlock(Leaves(*(values[own] for values in leaves)), word[own], bit[own]))
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(rows), np.int64)
-        for tables, units in self._blocks:
-            lookups = [(masks, np.searchsorted(edges, values)) for (edges, masks), values in zip(tables, rows.T)]
-            word_starts = np.arange(0, units.size, _WORD_BITS + 1)
-            for start in range(0, len(rows), _ROWS_PER_CHUNK):
-                chunk = slice(start, start + _ROWS_PER_CHUNK)
-                allowed = (masks.take(places[chunk], axis=0) for masks, places in lookups)
-                reached = next(allowed)
-                for more in allowed:
-                    reached &= more
-                total[chunk] += units.take(word_starts + np.bitwise_count(reached - np.uint64(1))).sum(axis=1)
-        return total * PATH_UNIT / self._n_trees
+        return sum(block.path_units(rows) for block in self._blocks) * PATH_UNIT / self._n_trees
 
 
 class ShapleyValues:
@@ -140,28 +171,30 @@ class ShapleyValues:
     """
 
     def __init__(self, leaves: Leaves):
-        worth = leaves.path_length / len(np.unique(leaves.tree))
+        worth = leaves.path_length / leaves.n_trees
         self.base = float(worth @ leaves.cover.prod(axis=1))
         constrained = (leaves.low > -np.inf) | (leaves.high < np.inf) | (leaves.cover < 1)
         sizes = constrained.sum(axis=1)
         self._leaves = []
         for size in np.unique(sizes[sizes > 0]):
             points, weights = np.polynomial.legendre.leggauss((size + 1) // 2)
+            # The axes are: the feature explained, the quadrature point, another feature, and the pattern.
             known = ((points + 1) / 2)[:, None, None]
             met = (np.arange(2**size) >> np.arange(size)[:, None]) & 1
-            others = ~np.eye(size, dtype=bool)[:, None, :, None]
+            is_other = ~np.eye(size, dtype=bool)[:, None, :, None]
             for leaf in np.flatnonzero(sizes == size):
                 features = np.flatnonzero(constrained[leaf])
                 low, high, cover = (values[leaf, features, None] for values in (leaves.low, leaves.high, leaves.cover))
-                through = np.where(others, known * met + (1 - known) * cover, 1).prod(axis=2)
-                self._leaves.append((features, low, high, worth[leaf] * (met - cover) * (weights / 2 @ through)))
+                through_others = np.where(is_other, known * met + (1 - known) * cover, 1).prod(axis=2)
+                shares = worth[leaf] * (met - cover) * (weights / 2 @ through_others)
+                self._leaves.append((features, low, high, shares))
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(rows.T)
         total = np.zeros_like(columns)
         bits = 2.0 ** np.arange(len(columns))
-        for features, low, high, table in self._leaves:
+        for features, low, high, shares in self._leaves:
             values = columns[features]
             pattern = bits[: len(features)] @ ((values > low) & (values <= high))
-            total[features] += table.take(pattern.astype(np.intp), axis=1)
+            total[features] += shares.take(pattern.astype(np.intp), axis=1)
         return total.T

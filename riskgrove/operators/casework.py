@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrove.config import DEFAULTS
+from riskgrove.functions import sql
 from riskgrove.functions.numbers import is_finite
 from riskgrove.operators.grading import alerts_of
+from riskgrove.operators.joins import measured, narrowed_to
 from riskgrove.operators.model import Detector
 from riskgrove.operators.ordering import top_per_group
 from riskgrove.operators.profiles import with_sender
@@ -18,44 +20,41 @@ def largest_transactions(transactions: DataFrame, graded: DataFrame, k: int = 5)
     The top rows are picked before the join, so a busy sender brings only ``k`` rows to it.
     """
     fields = ("row_no", "step", "type", "amount", RECEIVER)
+    alerts = measured(alerts_of(graded).select(CUSTOMER, "risk_level"))
     usable = with_sender(transactions).where(is_finite("amount")).select(CUSTOMER, *fields)
-    largest = top_per_group(usable, [CUSTOMER], [F.desc("amount"), "row_no"], k, "evidence_rank")
-    alerts = alerts_of(graded).select(CUSTOMER, "risk_level")
+    candidates = narrowed_to(usable, alerts, [CUSTOMER])
+    largest = top_per_group(candidates, [CUSTOMER], [F.desc("amount"), "row_no"], k, "evidence_rank")
     return largest.join(alerts, CUSTOMER).select(CUSTOMER, "evidence_rank", "risk_level", *fields)
 
 
 def explain_alerts(graded: DataFrame, detector: Detector, key: str = CUSTOMER) -> DataFrame:
     """Each feature's exact Shapley contribution to each alert's mean path length; negative is more suspicious."""
-    features = detector.scaler.features
+    names = sql.text_array(detector.scaler.features)
     return (
         alerts_of(graded)
-        .select(key, detector.forest.explain(detector.scaler.vector()).alias("shares"))
-        .selectExpr("*", f"posexplode(array({', '.join(map(repr, features))})) AS (place, feature)")
-        .selectExpr(key, "feature", "shares[place] AS contribution", f"shares[{len(features)}] AS base_path_length")
+        .select(key, detector.forest.explain(detector.scaler.vector()).alias("shapley"))
+        .selectExpr("*", f"posexplode({names}) AS (place, feature)")
+        .selectExpr(key, "feature", "shapley.contributions[place] AS contribution", "shapley.base_path_length")
     )
 
 
 def daily_queue(profiles_to_date: DataFrame, detector: Detector, capacity: int = 50) -> DataFrame:
-    """The riskiest active customers of each day, as many as can be investigated, and how often each was queued before."""
+    """As many of each day's riskiest active customers as can be investigated, and how often each was queued before."""
     scored = profiles_to_date.select("day_no", CUSTOMER, detector.score().alias("score"))
     queue = top_per_group(scored, ["day_no"], [F.desc("score"), CUSTOMER], capacity, "queue_rank")
     earlier_days = Window.partitionBy(CUSTOMER).orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
-    return queue.select("day_no", "queue_rank", CUSTOMER, "score", F.count("*").over(earlier_days).alias("times_queued_before"))
+    times_queued = F.count("*").over(earlier_days).alias("times_queued_before")
+    return queue.select("day_no", "queue_rank", CUSTOMER, "score", times_queued)
 
 
 def audit_sample(graded: DataFrame, per_level: int = 50, random_state: int = DEFAULTS.random_state) -> DataFrame:
     """A repeatable uniform sample from each risk level; ``weight`` is how many customers a drawn one stands for."""
-    lots = graded.selectExpr("risk_level", CUSTOMER, "risk_score", f"xxhash64('audit', {random_state:d}L, {CUSTOMER}) AS lot")
+    lot = f"xxhash64('audit', {sql.number(random_state)}, {CUSTOMER})"
+    lots = graded.selectExpr("risk_level", CUSTOMER, "risk_score", f"{lot} AS lot")
     level_sizes = graded.groupBy("risk_level").agg(F.count("*").alias("level_size"))
     return (
         top_per_group(lots, ["risk_level"], ["lot", CUSTOMER], per_level, "draw_no")
         .join(F.broadcast(level_sizes), "risk_level")
-        .selectExpr(
-            "risk_level",
-            "draw_no",
-            CUSTOMER,
-            "risk_score",
-            "level_size",
-            f"level_size / least(level_size, {per_level:d}) AS weight",
-        )
+        .select("risk_level", "draw_no", CUSTOMER, "risk_score", "level_size")
+        .withColumn("weight", F.expr(f"level_size / least(level_size, {per_level:d})"))
     )

@@ -1,61 +1,38 @@
 """Pearson correlations between features, each over the rows where both of its values are finite."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import finite_sql
+from riskgrove.functions import sql
+from riskgrove.functions.numbers import finite_sql, is_finite
 from riskgrove.schema import CUSTOMER_FEATURES
 from riskgrove.workspace import local_table
 
-_MOMENTS = ("n", "mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "aa", "ab", "bb")
 
+def _correlate(profiles: DataFrame, features: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row for each pair of places in ``features``.
 
-def _partial_moments(profiles: DataFrame, features: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per task and pair of features: the count, means, extremes and centred sums of products."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, mean, products = np.zeros(len(pairs)), np.zeros((len(pairs), 2)), np.zeros((len(pairs), 2, 2))
-        low, high = np.full_like(mean, np.inf), np.full_like(mean, -np.inf)
-        for batch in batches:
-            columns = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            finite = np.isfinite(columns)
-            for pair, (a, b) in enumerate(pairs):
-                values = columns[[a, b]].compress(finite[a] & finite[b], axis=1)
-                if more := values.shape[1]:
-                    low[pair] = np.minimum(low[pair], values.min(axis=1))
-                    high[pair] = np.maximum(high[pair], values.max(axis=1))
-                    centre = values.mean(axis=1)
-                    values -= centre[:, None]
-                    shift, weight = centre - mean[pair], more / (n[pair] + more)
-                    products[pair] += np.einsum("ik,jk->ij", values, values) + np.outer(shift, shift * n[pair] * weight)
-                    mean[pair] += shift * weight
-                    n[pair] += more
-        moments = [n, *mean.T, *low.T, *high.T, products[:, 0, 0], products[:, 0, 1], products[:, 1, 1]]
-        yield pa.record_batch([np.arange(len(pairs)), *moments], names=["pair", *_MOMENTS])
-
-    schema = ", ".join(["pair bigint", *(f"{name} double" for name in _MOMENTS)])
-    return profiles.selectExpr(*(f"double(`{name}`)" for name in features)).mapInArrow(measure, schema).where("n > 0")
-
-
-def _lower_triangle(profiles: DataFrame, features: Sequence[str], diagonal: bool) -> DataFrame:
-    pairs = [(a, b) for a in range(len(features)) for b in range(a + diagonal)]
-    aa, ab, bb = (f"sum({x}{y} + n * shift_{x} * shift_{y})" for x, y in ("aa", "ab", "bb"))
-    coefficient = finite_sql(f"try_divide({ab}, sqrt({aa}) * sqrt({bb}))")
-    both_vary = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
-    overall = "OVER (PARTITION BY pair)"
+    A profile is repeated once per pair, but only inside the stage that aggregates it: each task
+    shuffles one row per pair. A single aggregate over all pairs would be too wide for code generation.
+    """
+    values = sql.array(f"double({sql.identifier(name)})" for name in features)
+    places = sql.array(sql.struct(a=str(a), b=str(b)) for a, b in pairs)
+    # corr() raises an error on a constant column, and rounding can hide that a column is constant.
+    coefficient = finite_sql("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")
+    both_vary = "min(x) < max(x) AND min(y) < max(y)"
     measured = (
-        _partial_moments(profiles, features, pairs)
-        .selectExpr("*", *(f"mean_{x} - sum(n * mean_{x}) {overall} / sum(n) {overall} AS shift_{x}" for x in "ab"))
+        profiles.selectExpr(f"{values} AS feature_values")
+        .selectExpr("feature_values", f"posexplode({places}) AS (pair, place)")
+        .selectExpr("pair", "feature_values[place.a] AS x", "feature_values[place.b] AS y")
+        .where(is_finite("x", "y"))
         .groupBy("pair")
-        .agg(F.expr("bigint(sum(n)) AS n"), F.expr(f"IF({both_vary}, {coefficient}, NULL) AS r"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"IF({both_vary}, {coefficient}, NULL) AS r"))
     )
     names = [(pair, features[a], features[b]) for pair, (a, b) in enumerate(pairs)]
     return (
-        local_table(profiles.sparkSession, names, "pair bigint, feature_a string, feature_b string")
+        local_table(profiles.sparkSession, names, "pair int, feature_a string, feature_b string")
         .join(F.broadcast(measured), "pair", "left")
         .selectExpr(
             "feature_a",
@@ -68,9 +45,10 @@ def _lower_triangle(profiles: DataFrame, features: Sequence[str], diagonal: bool
 
 def correlation_matrix(profiles: DataFrame, features: Sequence[str] = CUSTOMER_FEATURES) -> DataFrame:
     """The correlation of every ordered pair of features; null where either is constant."""
+    lower_half = [(a, b) for a in range(len(features)) for b in range(a + 1)]
     mirrored = "array_distinct(array(array(feature_a, feature_b), array(feature_b, feature_a)))"
     return (
-        _lower_triangle(profiles, features, diagonal=True)
+        _correlate(profiles, features, lower_half)
         .selectExpr(f"explode({mirrored}) AS names", "n_customers", "correlation")
         .selectExpr("names[0] AS feature_a", "names[1] AS feature_b", "n_customers", "correlation")
     )
@@ -78,11 +56,8 @@ def correlation_matrix(profiles: DataFrame, features: Sequence[str] = CUSTOMER_F
 
 def redundant_pairs(profiles: DataFrame, features: Sequence[str] = CUSTOMER_FEATURES) -> DataFrame:
     """Each pair of different features once, ranked by absolute correlation at the two decimals of a heat map."""
-    cell = "struct(feature_a, feature_b, correlation, round(abs(correlation), 2) AS shown)"
-    rank = "IF(shown IS NULL, NULL, 1 + size(filter(cells, other -> other.shown > shown)))"
-    return (
-        _lower_triangle(profiles, features, diagonal=False)
-        .selectExpr(f"collect_list({cell}) AS cells")
-        .selectExpr("cells", "inline(cells)")
-        .selectExpr("feature_a", "feature_b", "correlation", f"{rank} AS redundancy_rank")
-    )
+    below_diagonal = [(a, b) for a in range(len(features)) for b in range(a)]
+    is_defined = F.isnotnull("correlation")
+    strongest_first = Window.partitionBy(is_defined).orderBy(F.round(F.abs("correlation"), 2).desc())
+    rank = F.when(is_defined, F.rank().over(strongest_first))
+    return _correlate(profiles, features, below_diagonal).drop("n_customers").withColumn("redundancy_rank", rank)

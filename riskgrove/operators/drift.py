@@ -7,9 +7,10 @@ each other cell counts as a single value, which leaves the largest gap as it is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskgrove.functions import sql
 from riskgrove.operators.joins import lookup_join
 from riskgrove.operators.ordering import with_running_totals
 from riskgrove.operators.scaling import clean_features
@@ -19,21 +20,47 @@ from riskgrove.workspace import materialize, with_group_values
 # Features are compared at six decimals, so that rounding noise doesn't count as drift.
 _ROUNDED = "IF(abs(raw) < 1e12, sign(raw) * floor(abs(raw) * 1e6 + 0.5) / 1e6, raw)"
 # Cells are 0.4% wide on a logarithmic scale, so the range of doubles bounds their number.
-_CELL = "floor(sign(value) * log1p(abs(value)) * 256)"
+_CELL_NO = "floor(sign(value) * log1p(abs(value)) * 256)"
 # More than the rounding error of a running share, so that no cell is ruled out by it.
 _SLACK = 1e-9
-_SIZES = ("n_customers", "n_previous_customers")
 
+# A curve is the running gap between one period's and the previous period's share of one feature.
+_CURVE = ["period", "place"]
+_CELL = [*_CURVE, "cell"]
 
-def _contested_cells(histogram: DataFrame, period: str) -> DataFrame:
-    """The cells within which the gap between the two shares could exceed the largest gap at any cell's edge."""
-    curve = f"PARTITION BY {period}, place"
+
+def _feature_values(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per profile and feature, with the feature's ``place``, its rounded ``value`` and that value's cell."""
+    row = sql.array(map(sql.identifier, features))
+    return (
+        clean_features(profiles, [CUSTOMER, "period"], features)
+        .selectExpr(CUSTOMER, "period", f"posexplode({row}) AS (place, raw)")
+        .selectExpr(CUSTOMER, *_CURVE, f"{_ROUNDED} AS value")
+        .selectExpr("*", f"{_CELL_NO} AS cell")
+    )
+
+
+def _counted_in_both_roles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the rows per key, as ``now`` in their own period and as ``before`` in the next."""
+    roles = "stack(2, period, count, 0L, period + 1, 0L, count) AS (period, now, before)"
+    return (
+        values.groupBy(*keys)
+        .count()
+        .selectExpr("* EXCEPT (period)", roles)
+        .groupBy(*keys)
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    )
+
+
+def _contested_cells(histogram: DataFrame) -> DataFrame:
+    """The cells, in both periods, within which a curve could exceed its largest value at any cell's edge."""
     return (
         histogram.selectExpr("*", "now / n_customers AS rise", "before / n_previous_customers AS fall")
-        .selectExpr("*", f"sum(rise - fall) OVER ({curve} ORDER BY cell) AS gap")
-        .selectExpr("*", f"max(abs(gap)) OVER ({curve}) AS largest")
+        .selectExpr("*", "sum(rise - fall) OVER (PARTITION BY period, place ORDER BY cell) AS gap")
+        .selectExpr("*", "max(abs(gap)) OVER (PARTITION BY period, place) AS largest")
         .where(f"greatest(gap + fall, rise - gap) > largest - {_SLACK}")
-        .selectExpr(period, "place", "cell", "true AS is_contested")
+        .selectExpr("explode(array(period - 1, period)) AS period", "place", "cell", "true AS is_contested")
+        .distinct()
     )
 
 
@@ -43,36 +70,23 @@ def drift_between_periods(profiles: DataFrame, period: str, features: Sequence[s
     Args:
         profiles: Stored customer profiles, with the number of their period in the integer column ``period``.
     """
-    sizes = dict(profiles.groupBy(period).count().collect())
+    profiles = profiles.withColumnRenamed(period, "period")
+    sizes = dict(profiles.groupBy("period").count().collect())
     compared = {number: (size, sizes[number - 1]) for number, size in sizes.items() if number - 1 in sizes}
-    cell = [period, "place", "cell"]
 
     def with_sizes(df: DataFrame) -> DataFrame:
-        return with_group_values(df, period, compared, ", ".join(f"{name} bigint" for name in _SIZES))
-
-    def in_both_roles(df: DataFrame, n: str) -> DataFrame:
-        """Let ``n`` count as ``now`` in a row's own period, and as ``before`` in the next."""
-        roles = f"stack(2, {period}, {n}, 0L, {period} + 1, 0L, {n}) AS ({period}, now, before)"
-        return df.selectExpr(f"* EXCEPT ({period})", roles)
-
-    def totals(df: DataFrame, *keys: str | Column) -> DataFrame:
-        return df.groupBy(*keys).agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-
-    columns, names = ", ".join(f"`{name}`" for name in features), ", ".join(map(repr, features))
-    values = (
-        clean_features(profiles, [CUSTOMER, period], features)
-        .selectExpr(CUSTOMER, period, f"posexplode(array({columns})) AS (place, raw)")
-        .selectExpr(CUSTOMER, period, "place", f"{_ROUNDED} AS value")
-        .selectExpr("*", f"{_CELL} AS cell")
-    )
-    histogram = with_sizes(totals(in_both_roles(values.groupBy(*cell).count(), "count"), *cell))
-    contested = materialize(_contested_cells(histogram, period), "cells")
-    marked = lookup_join(in_both_roles(values, "1L"), contested, cell, spread_by=CUSTOMER, how="left")
-    counts = totals(marked, *cell, F.expr("IF(is_contested, value, NULL) AS value"))
-    amounts = {"now_so_far": "now", "before_so_far": "before"}
+        return with_group_values(df, "period", compared, "n_customers bigint, n_previous_customers bigint")
+
+    values = _feature_values(profiles, features)
+    contested = materialize(_contested_cells(with_sizes(_counted_in_both_roles(values, _CELL))), "cells")
+    marked = lookup_join(values, contested, _CELL, spread_by=CUSTOMER, how="left")
+    lumped = marked.withColumn("value", F.expr("IF(is_contested, value, NULL)"))
+    steps = _counted_in_both_roles(lumped, [*_CELL, "value"])
+    curves = with_running_totals(steps, ["cell", "value"], {"now_so_far": "now", "before_so_far": "before"}, _CURVE)
     return (
-        with_sizes(with_running_totals(counts, ["cell", "value"], amounts, by=[period, "place"]))
-        .groupBy(period, "place", *_SIZES)
+        with_sizes(curves)
+        .groupBy(*_CURVE, "n_customers", "n_previous_customers")
         .agg(F.expr("max(abs(now_so_far / n_customers - before_so_far / n_previous_customers)) AS ks_distance"))
-        .selectExpr(period, f"array({names})[place] AS feature", *_SIZES, "ks_distance")
+        .withColumn("place", F.expr(f"{sql.text_array(features)}[place]"))
+        .withColumnsRenamed({"period": period, "place": "feature"})
     )

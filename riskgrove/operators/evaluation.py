@@ -9,10 +9,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import number_sql, share
+from riskgrove.functions import sql
+from riskgrove.functions.numbers import share
 from riskgrove.operators.grading import alerts_of, by_risk
 from riskgrove.operators.ordering import with_running_totals
 from riskgrove.operators.quantiles import UNIT_RANGE, OrderStatistics
+from riskgrove.operators.tallies import tally, with_precision_and_recall
 from riskgrove.schema import CUSTOMER, LABEL
 
 
@@ -26,10 +28,6 @@ def with_outcomes(flags: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("outcome", F.expr(outcome))
 
 
-def _count_fraudulent(labelled: DataFrame) -> int:
-    return labelled.where(f"{LABEL} = 1").count()
-
-
 def precision_of_alerts(labelled: DataFrame) -> DataFrame:
     """The fraudulent share of the alerts: one row, or none without alerts."""
     return (
@@ -42,13 +40,9 @@ def precision_of_alerts(labelled: DataFrame) -> DataFrame:
 def precision_curve(labelled: DataFrame) -> DataFrame:
     """Precision and recall after each alert of the ranked list."""
     alerts = alerts_of(labelled).select(CUSTOMER, "risk_score", LABEL)
-    return with_running_totals(alerts, by_risk(), {"k": "1", "n_true_positives": LABEL}).select(
-        "k",
-        CUSTOMER,
-        "n_true_positives",
-        share("n_true_positives", "k").alias("precision"),
-        share("n_true_positives", number_sql(_count_fraudulent(labelled))).alias("recall"),
-    )
+    curve = with_running_totals(alerts, by_risk(), {"k": "1", "n_true_positives": LABEL})
+    n_fraudulent = F.lit(labelled.where(f"{LABEL} = 1").count()).alias("n_fraudulent")
+    return with_precision_and_recall(curve.select("k", CUSTOMER, "n_true_positives", n_fraudulent), n_flagged="k")
 
 
 def verdict_precision_curve(graded: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -69,30 +63,29 @@ def ranking_metrics(labelled: DataFrame) -> DataFrame:
     """Exact area under the ROC curve and average precision of ``score``. Equal scores are counted together first."""
     ties = labelled.groupBy("score").agg(F.count("*").alias("n"), F.sum(LABEL).alias("fraud"))
     curve = with_running_totals(ties, [F.desc("score")], {"n_so_far": "n", "fraud_so_far": "fraud"})
+    pairs_in_order = "sum((n - fraud) * (fraud_so_far - fraud / 2))"
+    all_pairs = "double(sum(fraud)) * sum(n - fraud)"
     return curve.agg(
         F.expr("coalesce(sum(n), 0) AS n_customers"),
         F.expr("coalesce(sum(fraud), 0) AS n_fraud_customers"),
-        share("sum((n - fraud) * (fraud_so_far - fraud / 2))", "double(sum(fraud)) * sum(n - fraud)").alias("roc_auc"),
+        share(pairs_in_order, all_pairs).alias("roc_auc"),
         share("sum(fraud * (fraud_so_far / n_so_far))", "sum(fraud)").alias("average_precision"),
     )
 
 
 def sweep_contamination(labelled: DataFrame, rates_per_mille: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
     """Threshold, alert load, precision and recall at several contamination rates, sharing the same passes."""
-    scores = OrderStatistics(labelled, "score", within=UNIT_RANGE)
-    found = scores.quantiles(1 - Fraction(rate, 1000) for rate in rates_per_mille)
-    outcomes = ", ".join(
-        f"""struct(
-            {rate:d} AS rate_per_mille,
-            {threshold} AS threshold,
-            count_if(score > {threshold}) AS n_alerts,
-            count_if(score > {threshold} AND {LABEL} = 1) AS n_true_positives
-        )"""
-        for rate, threshold in zip(rates_per_mille, map(number_sql, found.get(None, [None] * len(rates_per_mille))))
-    )
-    return (
-        labelled.selectExpr(f"array({outcomes}) AS outcomes", f"sum({LABEL}) AS n_fraudulent")
-        .selectExpr("inline(outcomes)", "n_fraudulent")
-        .withColumns({"precision": share("n_true_positives", "n_alerts"), "recall": share("n_true_positives", "n_fraudulent")})
-        .drop("n_fraudulent")
+    levels = [1 - Fraction(rate, 1000) for rate in rates_per_mille]
+    found = OrderStatistics(labelled, "score", within=UNIT_RANGE).quantiles(levels)
+    thresholds = map(sql.number, found.get(None, [None] * len(levels)))
+    lines = (
+        {
+            "rate_per_mille": f"{rate:d}",
+            "threshold": threshold,
+            "n_alerts": f"count_if(score > {threshold})",
+            "n_true_positives": f"count_if(score > {threshold} AND {LABEL} = 1)",
+            "n_fraudulent": f"sum({LABEL})",
+        }
+        for rate, threshold in zip(rates_per_mille, thresholds, strict=True)
     )
+    return with_precision_and_recall(tally(labelled, lines), n_flagged="n_alerts")

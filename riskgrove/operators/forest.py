@@ -12,45 +12,50 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskgrove.config import ScreeningConfig
 from riskgrove.errors import ModelError
-from riskgrove.functions import trees
+from riskgrove.functions import sql, trees
 from riskgrove.operators.scaling import POPULATION, VECTOR
 
 NODE_SCHEMA = "tree_id bigint, node_no bigint, depth int, n_rows int, feature_index int, cut double"
-NODE_COLUMNS = tuple(field.split()[0] for field in NODE_SCHEMA.split(","))
+NODE_COLUMNS = ("tree_id", "node_no", "depth", "n_rows", "feature_index", "cut")
 # A tree has fewer than 2 * max_samples nodes whatever the data. This allows some 10,000 full default trees.
 MAX_NODES = 5_000_000
 
 
+def _lot(hash_column: str) -> str:
+    """A 64-bit hash as a number in [0, 1)."""
+    return f"shiftrightunsigned({hash_column}, 11) * {sql.number(2.0**-53)}"
+
+
 def draw_samples(rows: DataFrame, key: str, config: ScreeningConfig, by: Sequence[str] = ()) -> DataFrame:
     """Give each tree its own uniform sample without replacement, adding ``tree_id`` and ``slot``.
 
-    A tree takes the rows with the lowest hashes. Rows that have no chance of that are filtered out
-    during the scan, so what is shuffled depends on the size of the forest and not of the data.
+    A first hash thins the rows out to a pool as large as all samples together, and each tree takes
+    the rows of the pool with its own lowest hashes. Rows that have no chance of that are filtered
+    out during the scan, so what is shuffled depends on the size of the forest and not of the data.
 
     Args:
         rows: One row per ``key``, with the size of its group in ``population``.
         by: Columns naming groups that are sampled separately.
     """
     # So many candidates are expected per tree that falling short has a probability below 1e-25.
-    candidates = 2 * config.max_samples + 128
-    pool = max(config.n_estimators * config.max_samples, candidates)
-
-    def drawn(lot: str, expected: int, among: str) -> str:
-        return f"shiftrightunsigned({lot}, 11) < {2**53}D * {expected} / {among}"
-
-    slots = Window.partitionBy(*by, "tree_id").orderBy(F.expr("shiftrightunsigned(_tree_lot, 11)"), key)
+    n_candidates = 2 * config.max_samples + 128
+    pool_size = max(config.n_estimators * config.max_samples, n_candidates)
+    row_hash = f"xxhash64({sql.number(config.random_state)}, {sql.identifier(key)})"
+    slots = Window.partitionBy(*by, "tree_id").orderBy("_lot", key)
     return (
-        rows.selectExpr("*", f"xxhash64({config.random_state:d}L, `{key}`) AS _lot")
-        .where(drawn("_lot", pool, POPULATION))
+        rows.selectExpr("*", f"{row_hash} AS _hash")
+        .where(f"{_lot('_hash')} * {POPULATION} < {pool_size}")
         .selectExpr("*", f"explode(sequence(0L, {config.n_estimators - 1}L)) AS tree_id")
-        .selectExpr("*", "xxhash64(_lot, tree_id) AS _tree_lot")
-        .where(drawn("_tree_lot", candidates, f"least({POPULATION}, {pool})"))
+        .selectExpr("*", f"{_lot('xxhash64(_hash, tree_id)')} AS _lot")
+        .where(f"_lot * least({POPULATION}, {pool_size}) < {n_candidates}")
         .withColumn("slot", F.row_number().over(slots))
         .where(f"slot <= {config.max_samples:d}")
-        .drop("_lot", "_tree_lot")
+        .drop("_hash", "_lot")
     )
 
 
@@ -59,22 +64,22 @@ def grow_trees(rows: DataFrame, key: str, config: ScreeningConfig, by: Sequence[
 
     Args:
         rows: One row per ``key``, with its ``feature_vector`` and the size of its group in ``population``.
+        by: Columns naming groups that get separate forests.
     """
     random_state = config.random_state % 2**64
-    names = NODE_COLUMNS[1:]
-
-    def grow(sample: pa.Table) -> pa.Table:
-        vectors = trees.as_matrix(sample.column(VECTOR).combine_chunks())
-        nodes = list(trees.grow(vectors, np.random.default_rng([random_state, sample["tree_id"][0].as_py()])))
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64())
-        return pa.table(
-            {name: pa.repeat(sample[name][0], len(nodes)) for name in (*by, "tree_id")}
-            | {name: pa.array(values, kind) for name, values, kind in zip(names, zip(*nodes), kinds)}
-        )
-
-    schema = ", ".join([*(f"{name} {rows.schema[name].dataType.simpleString()}" for name in by), NODE_SCHEMA])
+    tree_key = [*by, "tree_id"]
+    schema = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(NODE_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def grow(tree: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        *group, tree_id = (value.as_py() for value in tree)
+        vectors = trees.as_matrix(sample[VECTOR].combine_chunks())
+        nodes = trees.grow(vectors, np.random.default_rng([random_state, tree_id]))
+        columns = zip(*((*group, tree_id, *node) for node in nodes), strict=True)
+        return pa.table(list(columns), schema=arrow_schema)
+
     samples = draw_samples(rows.select(*by, key, POPULATION, VECTOR), key, config, by)
-    return samples.select(*by, "tree_id", VECTOR).groupBy(*by, "tree_id").applyInArrow(grow, schema)
+    return samples.select(*tree_key, VECTOR).groupBy(*tree_key).applyInArrow(grow, schema)
 
 
 def collect_nodes(nodes: DataFrame) -> pa.Table:
@@ -97,15 +102,18 @@ class Forest:
         """A forest from its nodes in any order. The sample size defaults to the rows at the roots."""
         nodes = nodes.select(NODE_COLUMNS).sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
         roots = nodes.filter(pc.equal(nodes["node_no"], 1))
-        if not 0 < roots.num_rows == pc.count_distinct(nodes["tree_id"]).as_py():
+        n_trees = pc.count_distinct(nodes["tree_id"]).as_py()
+        if not n_trees or roots.num_rows != n_trees:
             raise ModelError("The forest is incomplete: it has no trees, or a tree has no root.")
         return cls(nodes.combine_chunks(), sample_size or pc.max(roots["n_rows"]).as_py())
 
     @classmethod
     def from_frame(cls, nodes: DataFrame, sample_size: int | None = None) -> "Forest":
+        """A forest from a table with one row per node."""
         return cls.of(collect_nodes(nodes.select(*NODE_COLUMNS)), sample_size)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The forest as a table with one row per node."""
         return spark.createDataFrame(self.nodes, NODE_SCHEMA)
 
     def first_trees(self, n: int) -> "Forest":
@@ -115,16 +123,26 @@ class Forest:
 
     def arrays(self) -> dict[str, np.ndarray]:
         """The nodes as tasks need them: a leaf has feature -1, and ``left`` is the place of a node's left child."""
-        node_no, depth, n_rows = (self.nodes[name].to_numpy() for name in ("node_no", "depth", "n_rows"))
-        feature = pc.if_else(self.nodes["cut"].is_valid(), self.nodes["feature_index"], None).fill_null(-1).to_numpy()
-        cut = np.fmin(self.nodes["cut"].fill_null(0.0).to_numpy(), np.inf)
+        nodes = self.nodes
+        node_no = nodes["node_no"].to_numpy()
+        feature = pc.if_else(nodes["cut"].is_valid(), nodes["feature_index"], None).fill_null(-1).to_numpy()
         tree = np.cumsum(node_no == 1)
-        place = tree * (2 * node_no.max() + 2) + node_no
-        left_child = (place + node_no)[feature >= 0]
-        if not np.isin([left_child, left_child + 1], place).all():
+        # Addresses rise with the nodes' order, and leave room in each tree for the children of its last node.
+        address = tree * (2 * node_no.max() + 2) + node_no
+        left_address = address + node_no
+        needed = left_address[feature >= 0]
+        if not np.isin([needed, needed + 1], address).all():
             raise ModelError("The forest is incomplete: an inner node lacks a child.")
-        left = np.searchsorted(place, place + node_no)
-        return dict(tree=tree, node_no=node_no, depth=depth, n_rows=n_rows, feature_index=feature, cut=cut, left=left)
+        return {
+            "tree": tree,
+            "node_no": node_no,
+            "depth": nodes["depth"].to_numpy(),
+            "n_rows": nodes["n_rows"].to_numpy(),
+            "feature_index": feature,
+            # As in SQL, every number is below a cut of NaN.
+            "cut": np.fmin(nodes["cut"].fill_null(0.0).to_numpy(), np.inf),
+            "left": np.searchsorted(address, left_address),
+        }
 
     def score(self, vector: Column) -> Column:
         """The isolation score in (0, 1] of a feature vector; higher is more suspicious."""
@@ -135,40 +153,44 @@ class Forest:
         return -F.log2(score) * trees.expected_depth(self.sample_size)
 
     def explain(self, vector: Column) -> Column:
-        """An array of each feature's Shapley value for the mean path length, followed by the base path length."""
+        """A struct of the ``base_path_length`` and each feature's Shapley ``contributions`` to the mean path length."""
         nodes = SparkSession.active().sparkContext.broadcast(self.arrays())
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf("struct<base_path_length: double, contributions: array<double>>")
         def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             explainer = None
             for rows in map(trees.as_matrix, batches):
                 explainer = explainer or trees.ShapleyValues(trees.Leaves.of(nodes.value, rows.shape[1]))
-                values = np.column_stack([explainer(rows), np.full(len(rows), explainer.base)])
-                yield pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+                fields = pa.repeat(explainer.base, len(rows)), pa.array(list(explainer(rows)))
+                yield pa.StructArray.from_arrays(fields, names=["base_path_length", "contributions"])
 
         return shapley_values(vector)
 
 
 def score_by_group(forests: Mapping[Hashable, Forest], group: Column, vector: Column) -> Column:
-    """Score each feature vector with the forest of its group, in one pass over Arrow batches."""
+    """Score each feature vector with the forest of its group.
+
+    Several such columns in one projection share a single pass over the Arrow batches.
+    """
     models = SparkSession.active().sparkContext.broadcast(
         {name: (forest.arrays(), trees.expected_depth(forest.sample_size)) for name, forest in forests.items()}
     )
+    # Each task fills its own copy of this, with the forests that its rows need.
+    scorers = {}
 
     @F.arrow_udf("double")
-    def relative_path_length(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scorers = {}
-        for groups, vectors in batches:
-            rows, groups = trees.as_matrix(vectors), groups.dictionary_encode()
-            # A forest grown on one row can't tell rows apart; they keep the neutral length of 1.
-            lengths = np.ones(len(rows))
-            for index, name in enumerate(groups.dictionary.to_pylist()):
-                nodes, expected = models.value[name]
-                if expected:
-                    if name not in scorers:
-                        scorers[name] = trees.PathLengths(trees.Leaves.of(nodes, rows.shape[1]))
-                    own = groups.indices.to_numpy() == index
-                    lengths[own] = scorers[name](rows[own]) / expected
-            yield pa.array(lengths)
+    def relative_path_length(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows, groups = trees.as_matrix(vectors), groups.dictionary_encode()
+        lengths = np.ones(len(rows))
+        for index, name in enumerate(groups.dictionary.to_pylist()):
+            nodes, expected_length = models.value[name]
+            if not expected_length:
+                # A forest grown on one row can't tell rows apart; they keep the neutral length of 1.
+                continue
+            if name not in scorers:
+                scorers[name] = trees.PathLengths(trees.Leaves.of(nodes, rows.shape[1]))
+            own = groups.indices.to_numpy() == index
+            lengths[own] = scorers[name](rows[own]) / expected_length
+        return pa.array(lengths)
 
     return F.pow(0.5, relative_path_length(group, vector))

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import number_sql
+from riskgrove.functions import sql
 from riskgrove.operators.ordering import with_rank
 from riskgrove.operators.quantiles import UNIT_RANGE, OrderStatistics
 from riskgrove.schema import CUSTOMER
@@ -28,6 +28,7 @@ class Cuts:
     high_cut: float | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The cuts as a table of one row."""
         schema = "n_customers bigint, threshold double, n_alerts bigint, low_cut double, high_cut double"
         return local_table(spark, [astuple(self)], schema)
 
@@ -37,9 +38,9 @@ def threshold_quantile(contamination_rate: float) -> Fraction:
     return 1 - Fraction(str(contamination_rate))
 
 
-def find_cuts_by(scored: DataFrame, contamination_rate: float, by: str | None, score: str = "score") -> dict[Hashable, Cuts]:
+def find_cuts_by(scored: DataFrame, contamination_rate: float, by: str | None) -> dict[Hashable, Cuts]:
     """The exact cuts of each of a few groups of stored scores. Ties at the threshold are not alerts."""
-    scores = OrderStatistics(scored, score, by, within=UNIT_RANGE)
+    scores = OrderStatistics(scored, "score", by, within=UNIT_RANGE)
     level = threshold_quantile(contamination_rate)
     # Zooming in on where the level cuts lie barring ties lets them share the threshold's passes.
     zoomed = scores.quantiles([level, *(level + (1 - level) * q for q in LEVEL_QUANTILES)])
@@ -54,9 +55,9 @@ def find_cuts_by(scored: DataFrame, contamination_rate: float, by: str | None, s
     return cuts
 
 
-def find_cuts(scored: DataFrame, contamination_rate: float, score: str = "score") -> Cuts:
+def find_cuts(scored: DataFrame, contamination_rate: float) -> Cuts:
     """The exact cuts of all stored scores together."""
-    return find_cuts_by(scored, contamination_rate, None, score).get(None, Cuts())
+    return find_cuts_by(scored, contamination_rate, by=None).get(None, Cuts())
 
 
 def find_thresholds(scored: DataFrame, contamination_rate: float, by: str) -> dict[Hashable, float]:
@@ -67,10 +68,10 @@ def find_thresholds(scored: DataFrame, contamination_rate: float, by: str) -> di
 
 def grade(scored: DataFrame, cuts: Cuts, score: str = "score") -> DataFrame:
     """Add ``is_anomaly``, ``risk_score`` (the score above the threshold) and ``risk_level``."""
-    risk = f"({score} - {number_sql(cuts.threshold)})"
+    risk = f"({score} - {sql.number(cuts.threshold)})"
     level = f"""CASE
-        WHEN {risk} >= {number_sql(cuts.high_cut)} THEN 'HIGH'
-        WHEN {risk} >= {number_sql(cuts.low_cut)} THEN 'MEDIUM'
+        WHEN {risk} >= {sql.number(cuts.high_cut)} THEN 'HIGH'
+        WHEN {risk} >= {sql.number(cuts.low_cut)} THEN 'MEDIUM'
         ELSE 'LOW'
     END"""
     return scored.selectExpr(

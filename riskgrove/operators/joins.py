@@ -5,51 +5,90 @@ isn't so when one of them is an aggregate on the join key. These joins salt the
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.session import shuffle_partitions
+from riskgrove.functions import sql
+from riskgrove.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from riskgrove.workspace import materialize
 
 _SALT = "_salt"
 # Salts are hashed to partitions and collide there, so it takes many small ones to fill the partitions evenly.
 _SALTS_PER_PARTITION = 64
+# Hot keys are sought in a sample of about this size, or of this share of the rows if that is more.
+_SAMPLE_BYTES = 8 << 20
+_SMALLEST_SAMPLE = 0.001
+# A lookup whose estimate is up to this many times the broadcast limit may well turn out to fit.
+_WORTH_MEASURING = 100
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the size of ``df`` is within the session's limit for broadcasts."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store a filtered or grouped lookup if its true size may allow a broadcast. Estimates ignore both steps."""
+    limit = broadcast_limit(lookup.sparkSession)
+    return materialize(lookup, "lookup") if limit < estimated_bytes(lookup) <= _WORTH_MEASURING * limit else lookup
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
+
+
+@dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than half of an average shuffle partition, each with salts in proportion to its rows.
+    """The keys that hold more than half of an average shuffle partition.
+
+    There are fewer such keys than twice the partitions, and their salts add up to a fixed multiple
+    of the partitions. Which keys count as hot changes how work is spread, but never a result.
 
-    There are fewer such keys than twice the partitions, and their salts add up to a fixed multiple of the partitions.
+    Attributes:
+        on: The key columns.
+        salts: For the hash of each hot key, a number of salts in proportion to its rows.
     """
 
-    def __init__(self, facts: DataFrame, on: Sequence[str]):
-        key = f"xxhash64({', '.join(on)})"
-        counts = facts.groupBy(F.expr(key).alias("key")).count()
-        partitions = F.try_divide("count", counts.agg(F.sum("count")).scalar()) * shuffle_partitions(facts.sparkSession)
-        hot = counts.select(partitions.alias("partitions"), "key").where("partitions > 0.5").collect()
-        salts = {row.key: math.ceil(row.partitions * _SALTS_PER_PARTITION) for row in sorted(hot, reverse=True)}
-        listed, mapped = ", ".join(f"{k}L" for k in salts), ", ".join(f"{k}L, {n}" for k, n in salts.items())
-        self.condition = f"{key} IN ({listed})" if salts else "false"
-        self._n_salts = f"IF({self.condition}, map({mapped})[{key}], 1)" if salts else "1"
+    on: Sequence[str]
+    salts: Mapping[int, int]
+
+    @classmethod
+    def find(cls, facts: DataFrame, on: Sequence[str]) -> "HotKeys":
+        """Count the keys of a sample, so that the search shuffles next to nothing."""
+        fraction = max(_SAMPLE_BYTES / max(estimated_bytes(facts), _SAMPLE_BYTES), _SMALLEST_SAMPLE)
+        counts = facts.sample(fraction, seed=0).groupBy(F.expr(f"{_key_hash(on)} AS key")).count()
+        row_share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
+        filled = counts.select((row_share * shuffle_partitions(facts.sparkSession)).alias("partitions"), "key")
+        hottest_first = sorted(filled.where("partitions > 0.5").collect(), reverse=True)
+        return cls(on, {row.key: math.ceil(row.partitions * _SALTS_PER_PARTITION) for row in hottest_first})
+
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row has a hot key."""
+        return sql.is_in(_key_hash(self.on), map(sql.number, self.salts))
+
+    def _n_salts(self) -> str:
+        if not self.salts:
+            return "1"
+        entries = ", ".join(f"{sql.number(key)}, {n_salts}" for key, n_salts in self.salts.items())
+        return f"IF({self.condition}, map({entries})[{_key_hash(self.on)}], 1)"
 
     def scatter(self, facts: DataFrame, spread_by: str) -> DataFrame:
         """Deal the rows of each key over its salts. The salt is a hash, so a retried task deals alike."""
-        return facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {self._n_salts})) AS {_SALT}")
+        return facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {self._n_salts()})) AS {_SALT}")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of each key once per salt."""
-        return lookup.selectExpr("*", f"explode(sequence(0, {self._n_salts} - 1)) AS {_SALT}")
+        return lookup.selectExpr("*", f"explode(sequence(0, {self._n_salts()} - 1)) AS {_SALT}")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` that has few rows per key.
 
     A lookup of checked size is broadcast. A larger one is joined by shuffle, with the hot keys of
@@ -62,7 +101,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_b
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    hot = HotKeys(facts, on)
+    hot = HotKeys.find(facts, on)
     return hot.scatter(facts, spread_by).join(hot.replicate(lookup), [*on, _SALT], how).drop(_SALT)
 
 
@@ -73,7 +112,9 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataF
     Otherwise the table is returned whole, and the join that follows drops them.
     """
     keys = wanted.select(*on)
-    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi") if fits_broadcast(keys) else table
+    if not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
 
 
 @contextmanager
@@ -82,7 +123,7 @@ def repeated_join(facts: DataFrame, on: Sequence[str], spread_by: str) -> Iterat
 
     An iteration that joins the same facts again and again then shuffles only its lookups.
     """
-    hot = HotKeys(facts, on)
+    hot = HotKeys.find(facts, on)
     keys = [*on, _SALT]
     scattered = hot.scatter(facts, spread_by).repartition(shuffle_partitions(facts.sparkSession), *keys)
     placed = scattered.sortWithinPartitions(*keys).persist()

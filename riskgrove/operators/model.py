@@ -45,7 +45,9 @@ class RiskModel:
         return grade(profiles.withColumn("score", self.detector.score()), self.cuts)
 
 
-def grow_forest(profiles: DataFrame, scaler: Scaler, config: ScreeningConfig = DEFAULTS, key: str = CUSTOMER) -> DataFrame:
+def grow_forest(
+    profiles: DataFrame, scaler: Scaler, config: ScreeningConfig = DEFAULTS, key: str = CUSTOMER
+) -> DataFrame:
     """The nodes of a forest grown on the standardised profiles that ``scaler`` was fitted on."""
     rows = profiles.select(key, F.lit(scaler.n_rows).alias(POPULATION), scaler.vector().alias(VECTOR))
     return grow_trees(rows, key, config)
@@ -97,16 +99,18 @@ def train_detectors(
     """Train a separate detector for each of a few groups, however large, in the same two passes."""
     scalers = fit_scalers(rows, features, by)
     nodes = collect_nodes(grow_trees(with_group_vectors(rows, scalers, by, features), key, config, [by]))
-    return {
-        group: Detector(scaler, Forest.of(nodes.filter(pc.equal(nodes[by], group)))) for group, scaler in scalers.items()
-    }
+    forests = {group: Forest.of(nodes.filter(pc.field(by) == group)) for group in scalers}
+    return {group: Detector(scaler, forests[group]) for group, scaler in scalers.items()}
 
 
-def score_groups(rows: DataFrame, by: str, detectors: Mapping[Hashable, Detector], features: Sequence[str]) -> DataFrame:
+def score_groups(
+    rows: DataFrame, by: str, detectors: Mapping[Hashable, Detector], features: Sequence[str]
+) -> DataFrame:
     """Add each row's ``score`` under its group's detector, and the ``population`` that was trained on."""
-    vectors = with_group_vectors(rows, {group: d.scaler for group, d in detectors.items()}, by, features)
-    score = score_by_group({group: d.forest for group, d in detectors.items()}, F.col(by), F.col(VECTOR))
-    return vectors.withColumn("score", score).drop(VECTOR)
+    scalers = {group: detector.scaler for group, detector in detectors.items()}
+    forests = {group: detector.forest for group, detector in detectors.items()}
+    vectors = with_group_vectors(rows, scalers, by, features)
+    return vectors.withColumn("score", score_by_group(forests, F.col(by), F.col(VECTOR))).drop(VECTOR)
 
 
 def screen_groups(

@@ -9,7 +9,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import is_positive, number_sql
+from riskgrove.functions import sql
+from riskgrove.functions.numbers import is_positive
 from riskgrove.operators.joins import lookup_join, repeated_join
 from riskgrove.operators.profiles import fraudulent_customers
 from riskgrove.operators.rules import transfers_between_accounts
@@ -41,6 +42,22 @@ def _fraud_accounts(transactions: DataFrame) -> DataFrame:
     return fraudulent_customers(transactions).selectExpr(f"{CUSTOMER} AS account", "true AS sent_fraud")
 
 
+def _choose_leaders(links: DataFrame) -> DataFrame:
+    """Each account's ``leader``: the one with the lowest hash among itself and its neighbours."""
+    payer, payee = (sql.struct(lot=f"xxhash64({end})", name=end) for end in ("payer", "payee"))
+    choices = links.selectExpr("explode(array(payer, payee)) AS account", f"least({payer}, {payee}) AS choice")
+    return choices.groupBy("account").agg(F.expr("min(choice).name AS leader"))
+
+
+def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        _at_both_ends(links, leaders, "leader")
+        .where("payer_leader != payee_leader")
+        .selectExpr("least(payer_leader, payee_leader) AS payer", "greatest(payer_leader, payee_leader) AS payee")
+        .distinct()
+    )
+
+
 def connected_accounts(links: DataFrame) -> DataFrame:
     """Give all accounts that ``payer``-``payee`` links connect the same ``leader``.
 
@@ -51,18 +68,11 @@ def connected_accounts(links: DataFrame) -> DataFrame:
     passes = []
     links = materialize(links.select("payer", "payee").distinct(), "links")
     while not links.isEmpty():
-        lower_end = f"least({', '.join(f'struct(xxhash64({end}) AS lot, {end} AS name)' for end in links.columns)})"
-        choices = links.selectExpr("explode(array(payer, payee)) AS account", f"{lower_end} AS choice")
-        leaders = materialize(choices.groupBy("account").agg(F.expr("min(choice).name AS leader")), "leaders")
-        passes.append(leaders)
-        contracted = (
-            _at_both_ends(links, leaders, "leader")
-            .where("payer_leader != payee_leader")
-            .selectExpr("least(payer_leader, payee_leader) AS payer", "greatest(payer_leader, payee_leader) AS payee")
-        )
-        links = materialize(contracted.distinct(), "links")
+        passes.append(materialize(_choose_leaders(links), "leaders"))
+        links = materialize(_links_between_leaders(links, passes[-1]), "links")
     log.info("Networks settled after %d passes", len(passes))
 
+    # Going back from the last and smallest pass, every leader is replaced by the one that it went on to join.
     final = passes.pop() if passes else links.toDF("account", "leader")
     for leaders in reversed(passes):
         onward = lookup_join(leaders, final.toDF("leader", "successor"), ["leader"], spread_by="account", how="left")
@@ -115,6 +125,31 @@ def trace_fraud(transactions: DataFrame) -> DataFrame:
     return reached.drop("improved")
 
 
+def _accounts_on(flows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each account on a flow, with the money that it ``sent`` and whether it ``is_source`` of suspicion."""
+    return (
+        flows.selectExpr("stack(2, payer, amount, payee, 0D) AS (account, amount)")
+        .groupBy("account")
+        .agg(F.sum("amount").alias("sent"))
+        .join(_fraud_accounts(transactions), "account", "left")
+        .selectExpr("account", "sent", "sent_fraud IS NOT NULL AS is_source")
+    )
+
+
+def _shares_passed_on(flows: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of an account's exposure that each of its payees gets, and whether it ``goes_on`` from there."""
+    return _at_both_ends(flows, accounts.where("sent > 0"), "sent", how="left").selectExpr(
+        "payer AS account",
+        "payee",
+        f"{sql.number(damping)} * (amount / payer_sent) AS share",
+        "payee_sent IS NOT NULL AS goes_on",
+    )
+
+
+def _received(held_with_shares: DataFrame) -> DataFrame:
+    return held_with_shares.groupBy(F.expr("payee AS account")).agg(F.expr("sum(exposure * share) AS exposure"))
+
+
 def fraud_exposure(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank along transfer amounts, restarting at the accounts that sent fraud.
 
@@ -122,62 +157,44 @@ def fraud_exposure(transactions: DataFrame, iterations: int = 20, damping: float
     last therefore follow just the flows between paying accounts, which are a small part of the graph.
     """
     flows = _flows(transactions)
-    accounts = materialize(
-        flows.selectExpr("stack(2, payer, amount, payee, 0D) AS (account, amount)")
-        .groupBy("account")
-        .agg(F.sum("amount").alias("sent"))
-        .join(_fraud_accounts(transactions), "account", "left")
-        .selectExpr("account", "sent", "sent_fraud IS NOT NULL AS is_source"),
-        "accounts",
-    )
+    accounts = materialize(_accounts_on(flows, transactions), "accounts")
     sources = materialize(accounts.where("is_source"), "sources")
     n_sources, paying_share = sources.selectExpr("count(*)", "avg(int(sent > 0))").first()
     if not n_sources:
         return accounts.selectExpr("account", "is_source", "0D AS exposure")
-    weighted = _at_both_ends(flows, accounts.where("sent > 0"), "sent", how="left").selectExpr(
-        "payer AS account",
-        "payee",
-        f"{number_sql(damping)} * (amount / payer_sent) AS share",
-        "payee_sent IS NOT NULL AS goes_on",
-    )
-    weighted = materialize(weighted, "shares")
+    shares = materialize(_shares_passed_on(flows, accounts, damping), "shares")
 
     def restarts(total: float) -> DataFrame:
-        return sources.selectExpr("account", f"{number_sql(total / n_sources)} AS exposure")
-
-    def passed_along(joined: DataFrame) -> DataFrame:
-        return joined.selectExpr("payee AS account", "exposure * share AS exposure")
-
-    def per_account(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("account").agg(F.sum("exposure").alias("exposure"))
+        return sources.selectExpr("account", f"{sql.number(total / n_sources)} AS exposure")
 
     # An account may have two rows in ``held``: what it received, and its part of the restarts.
     held, returning = restarts(1.0), 1 - damping * paying_share
-    with repeated_join(weighted.where("goes_on"), ["account"], spread_by="payee") as flows_from:
+    with repeated_join(shares.where("goes_on"), ["account"], spread_by="payee") as with_shares:
         for _ in range(iterations - 1):
-            received, total = checkpoint_and_measure(per_account(passed_along(flows_from(held))), F.sum("exposure"))
+            received, total = checkpoint_and_measure(_received(with_shares(held)), F.sum("exposure"))
             held = received.union(restarts(returning))
             returning = 1 - damping * ((total or 0.0) + returning * paying_share)
-    last = passed_along(lookup_join(weighted, held, ["account"], spread_by="payee"))
-    exposure = per_account(last.union(restarts(returning)))
-    return accounts.join(exposure, "account", "left").selectExpr("account", "is_source", "coalesce(exposure, 0) AS exposure")
 
+    last = _received(lookup_join(shares, held, ["account"], spread_by="payee"))
+    exposure = f"coalesce(exposure, 0) + IF(is_source, {sql.number(returning / n_sources)}, 0)"
+    return accounts.join(last, "account", "left").selectExpr("account", "is_source", f"{exposure} AS exposure")
 
-def circles(transactions: DataFrame) -> DataFrame:
-    """Directed circles of two or three accounts, each with the smallest amount among its legs.
 
-    A circle of three is sought only from its least connected account (Suri and Vassilvitskii,
-    "Counting triangles and the curse of the last reducer", WWW 2011). The payers and payees of a
-    hub are therefore never combined with each other, and still every circle is found, once.
-    """
-    flows = _flows(transactions)
-    twos = (
+def _circles_of_two(flows: DataFrame) -> DataFrame:
+    return (
         flows.groupBy(F.least("payer", "payee").alias("first"), F.greatest("payer", "payee").alias("second"))
         .agg(F.count("*").alias("n_legs"), F.min("amount").alias("amount"))
         .where("n_legs = 2")
         .selectExpr("array(first, second, second) AS circle", "2 AS n_accounts", "amount")
     )
 
+
+def _circles_of_three(flows: DataFrame) -> DataFrame:
+    """Each circle is sought only from its least connected account, the ``pivot``.
+
+    The payers and payees of a hub are therefore never combined with each other, and still every circle
+    is found, once (Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer", WWW 2011).
+    """
     relays = (
         flows.selectExpr("stack(2, payer, true, payee, false) AS (account, pays)")
         .groupBy("account")
@@ -190,12 +207,18 @@ def circles(transactions: DataFrame) -> DataFrame:
     leaving = legs.where("rises").selectExpr("payer AS pivot", "payee AS payer", "amount AS amount_out")
     arriving = legs.where("NOT rises").selectExpr("payee AS pivot", "payer AS payee", "amount AS amount_in")
     closed = lookup_join(leaving.join(arriving, "pivot"), legs, ["payer", "payee"], spread_by="pivot")
-    threes = closed.selectExpr(
+    return closed.selectExpr(
         "least(array(pivot, payer, payee), array(payer, payee, pivot), array(payee, pivot, payer)) AS circle",
         "3 AS n_accounts",
         "least(amount_out, amount, amount_in) AS amount",
     )
-    return twos.union(threes).selectExpr(
+
+
+def circles(transactions: DataFrame) -> DataFrame:
+    """Directed circles of two or three accounts, each with the smallest amount among its legs."""
+    flows = _flows(transactions)
+    found = _circles_of_two(flows).union(_circles_of_three(flows))
+    return found.selectExpr(
         "circle[0] AS first_account",
         "circle[1] AS second_account",
         "circle[2] AS last_account",

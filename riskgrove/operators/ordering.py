@@ -5,7 +5,6 @@ into slices, each slice counts for itself, and only one subtotal per slice is ca
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +12,13 @@ from pyspark.sql import functions as F
 from riskgrove.operators.quantiles import OrderStatistics
 from riskgrove.workspace import local_table, materialize, with_group_values
 
+Order = Sequence[Column | str]
+
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """Store ``df`` sorted. Range boundaries are drawn at random, so they must be fixed before they are used twice."""
     placed = df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{PLACE_IN_PARTITION} AS _place")
     return materialize(placed, "sorted")
@@ -25,21 +26,36 @@ def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def number_rows(df: DataFrame, part: str, place: str, name: str) -> DataFrame:
     """Number rows from 1 that lie in ordered parts, such as files, and have consecutive places within each."""
-    parts = sorted(df.groupBy(part).agg(F.min(place), F.count("*")).collect())
-    starts = accumulate((n_rows for _, _, n_rows in parts), initial=1)
-    shifts = {which: [start - first_place] for (which, first_place, _), start in zip(parts, starts)}
+    shifts, next_number = {}, 1
+    for which, first_place, n_rows in sorted(df.groupBy(part).agg(F.min(place), F.count("*")).collect()):
+        shifts[which] = [next_number - first_place]
+        next_number += n_rows
     shifted = with_group_values(df, part, shifts, "_shift bigint")
     return shifted.selectExpr(f"* EXCEPT ({part}, {place}, _shift)", f"{place} + _shift AS {name}")
 
 
-def with_rank(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_rank(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows from 1 in the given order, which must have no ties."""
     return number_rows(_sorted_slices(df, order), "_slice", "_place", name)
 
 
-def with_running_totals(
-    df: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
+def _carried_over(slices: DataFrame, amounts: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """For each group and slice, as ``<name>_before``, the totals of the group's earlier slices.
+
+    Groups are contiguous, so there are fewer of these rows than slices and groups together.
+    """
+    sums = (F.expr(f"sum({amount}) AS {name}_before") for name, amount in amounts.items())
+    subtotals = slices.groupBy("_slice", *by).agg(*sums)
+    so_far, carried = {}, []
+    for slice_no, *values in sorted(subtotals.collect()):
+        group, own = tuple(values[: len(by)]), values[len(by) :]
+        before = so_far.get(group, [0] * len(own))
+        carried.append((slice_no, *group, *before))
+        so_far[group] = [total + more for total, more in zip(before, own, strict=True)]
+    return local_table(slices.sparkSession, carried, subtotals.schema)
+
+
+def with_running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add running totals up to and including each row.
 
     Args:
@@ -48,28 +64,20 @@ def with_running_totals(
         by: Columns, never null, that name a few large groups. Totals start again in each.
     """
     slices = _sorted_slices(df, [*by, *order])
-    # Groups are contiguous, so there are fewer subtotals than slices and groups together.
-    subtotals = slices.groupBy(*by, "_slice").agg(*(F.expr(f"sum({sql}) AS _{name}") for name, sql in amounts.items()))
-    running, carried = {}, []
-    for row in sorted(subtotals.collect(), key=lambda row: row["_slice"]):
-        group, own = row[: len(by)], row[len(by) + 1 :]
-        before = running.get(group, [0] * len(own))
-        carried.append((*group, row["_slice"], *before))
-        running[group] = [total + more for total, more in zip(before, own)]
-
-    so_far = Window.partitionBy(*by, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    totals = ((F.sum(F.expr(sql)).over(so_far) + F.col(f"_{name}")).alias(name) for name, sql in amounts.items())
-    offsets = F.broadcast(local_table(df.sparkSession, carried, subtotals.schema))
-    return slices.join(offsets, [*by, "_slice"]).select(*df.columns, *totals)
-
-
-def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
+    in_slice = Window.partitionBy("_slice", *by).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(F.expr(amount)).over(in_slice) + F.col(f"{name}_before") for name, amount in amounts.items()}
+    carried = F.broadcast(_carried_over(slices, amounts, by))
+    return slices.join(carried, ["_slice", *by]).withColumns(totals).select(*df.columns, *totals)
+
+
+def top_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark applies the limit before the shuffle too, so a group of any size sends at most ``k`` rows
     per task. It does so for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"{name} <= {k:d}")
+    ranking = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(ranking)).where(f"{name} <= {k:d}")
 
 
 def first_rows(df: DataFrame, n: int | None, order: Sequence[str]) -> DataFrame:
@@ -78,17 +86,25 @@ def first_rows(df: DataFrame, n: int | None, order: Sequence[str]) -> DataFrame:
     The key of the last row wanted is looked up, and the rest is a filter that reaches the scan.
     ``orderBy().limit()`` would gather all ``n`` rows in one task.
     """
-    return df if n is None else df.where(_is_among_first(df, n, order))
-
-
-def _is_among_first(df: DataFrame, n: int, order: Sequence[str]) -> Column:
-    if n <= 0:
-        return F.lit(False)
-    ranks = OrderStatistics(df, order[0])
-    if n >= ranks.sizes.get(None, 0):
-        return F.lit(True)
-    column, (last,) = F.col(order[0]), ranks.values_at({None: [n - 1]})[None]
-    if len(order) == 1:
-        return column <= last
-    (before,) = ranks.counts_up_to({None: [last - 1]})[None]
-    return (column < last) | ((column == last) & _is_among_first(df.where(column == last), n - before, order[1:]))
+    return leading_extracts(df, [n], order)[n]
+
+
+def leading_extracts(df: DataFrame, sizes: Sequence[int | None], order: Sequence[str]) -> dict[int | None, DataFrame]:
+    """``first_rows`` for each of several sizes, all found in the same passes."""
+    wanted = [n for n in sizes if n is not None and n > 0]
+    conditions = {None: F.lit(True), **(_is_among_first(df, wanted, order) if wanted else {})}
+    return {n: df.where(conditions.get(n, F.lit(False))) for n in sizes}
+
+
+def _is_among_first(df: DataFrame, sizes: Sequence[int], order: Sequence[str]) -> dict[int, Column]:
+    leading, *tie_breakers = order
+    ranks = OrderStatistics(df, leading)
+    conditions = dict.fromkeys(sizes, F.lit(True))
+    cutting = [n for n in sizes if n < ranks.sizes.get(None, 0)]
+    for n, last in zip(cutting, ranks.values_at({None: [n - 1 for n in cutting]})[None], strict=True):
+        conditions[n] = F.col(leading) <= last
+        if tie_breakers:
+            n_tied = n - ranks.counts_up_to({None: [last - 1]})[None][0]
+            among_tied = _is_among_first(df.where(F.col(leading) == last), [n_tied], tie_breakers)[n_tied]
+            conditions[n] &= (F.col(leading) < last) | among_tied
+    return conditions

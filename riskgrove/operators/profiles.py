@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import finite, finite_sql
 from riskgrove.functions.steps import day_no
-from riskgrove.operators.joins import lookup_join
+from riskgrove.operators.joins import lookup_join, measured
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES, LABEL, MONEY_COLUMNS, RECEIVER
 
 PROFILE_INPUTS = (CUSTOMER, RECEIVER, "type", "amount", "oldbalanceOrg", "newbalanceOrig")
 
+# What a summary adds up. Each measure has a count, <measure>_n, and a sum in two parts, _coarse and _fine.
 _MEASURES = {"amount": "amount", "balance": "oldbalanceOrg", "outflow": "oldbalanceOrg - newbalanceOrig"}
 _ADDITIVE = (
     "total_transactions",
@@ -26,6 +27,7 @@ _ADDITIVE = (
     "transfer_count",
     *(f"{measure}_{part}" for measure in _MEASURES for part in ("n", "coarse", "fine")),
 )
+# amount_m2 is the sum of the squared deviations from the mean amount.
 SUMMARY_COLUMNS = (*_ADDITIVE, "amount_min", "amount_max", "amount_m2", "unique_destinations")
 
 # An amount that moves by more than this, just over half a cent, no longer shows the same cents.
@@ -66,14 +68,11 @@ def _with_measures(transactions: DataFrame) -> DataFrame:
 
 def _summary_aggregates(unique_destinations: str) -> list[Column]:
     return [
-        F.expr(aggregate)
-        for aggregate in (
-            *(f"sum({name}) AS {name}" for name in _ADDITIVE),
-            "min(amount_value) AS amount_min",
-            "max(amount_value) AS amount_max",
-            "coalesce(var_pop(amount_value) * sum(amount_n), 0) AS amount_m2",
-            f"{unique_destinations} AS unique_destinations",
-        )
+        *(F.expr(f"sum({name}) AS {name}") for name in _ADDITIVE),
+        F.expr("min(amount_value) AS amount_min"),
+        F.expr("max(amount_value) AS amount_max"),
+        F.expr("coalesce(var_pop(amount_value) * sum(amount_n), 0) AS amount_m2"),
+        F.expr(f"{unique_destinations} AS unique_destinations"),
     ]
 
 
@@ -87,7 +86,9 @@ def summarize(transactions: DataFrame, by: Sequence[str] = (), extra: Sequence[C
     return _with_measures(transactions).groupBy(CUSTOMER, *by).agg(*aggregates, *extra)
 
 
-def summarize_with_first_payments(transactions: DataFrame, first_payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summarize_with_first_payments(
+    transactions: DataFrame, first_payments: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Like ``summarize``, but ``unique_destinations`` counts the customer's rows in ``first_payments``.
 
     The caller decides which receivers are new, so these summaries can be added to earlier ones.
@@ -228,7 +229,7 @@ def active_customers(transactions: DataFrame, min_transactions: int) -> DataFram
 
 def eligible_transactions(transactions: DataFrame, min_transactions: int) -> DataFrame:
     """The transactions of active customers, each with its sender's number of transactions."""
-    active = active_customers(transactions, min_transactions)
+    active = measured(active_customers(transactions, min_transactions))
     joined = lookup_join(with_sender(transactions), active, [CUSTOMER], spread_by="row_no")
     return joined.select(*transactions.columns, "sender_transactions")
 

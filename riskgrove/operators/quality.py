@@ -55,7 +55,11 @@ def find_duplicates(transactions: DataFrame) -> DataFrame:
     """One row per group of transactions that differ only in ``row_no``."""
     return (
         transactions.groupBy(*TRANSACTION_COLUMNS)
-        .agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count("*").alias("n_copies"))
+        .agg(
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
+            F.count("*").alias("n_copies"),
+        )
         .where("n_copies > 1")
         .select("first_row_no", "last_row_no", "n_copies", "step", CUSTOMER, "amount")
     )

@@ -11,18 +11,56 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import number_sql
+from riskgrove.functions import sql
 
 Number = float | int
 UNIT_RANGE = (0.0, 1.0)
 
 
 class _Cell(NamedTuple):
+    """A cell of a histogram: its least and greatest value, and its number of rows."""
+
     low: Number
     high: Number
     n_rows: int
 
 
+class _Histogram:
+    """What is known so far about one group. A question that it can't answer yet returns the cell that hides it."""
+
+    def __init__(self):
+        self.cells: list[_Cell] = []
+        self._starts = [0]
+
+    @property
+    def n_rows(self) -> int:
+        return self._starts[-1]
+
+    def add(self, cells: Iterable[_Cell]) -> None:
+        self.cells = sorted([*self.cells, *cells])
+        self._starts = list(accumulate((cell.n_rows for cell in self.cells), initial=0))
+
+    def value_at(self, rank: int) -> Number | _Cell:
+        index = bisect_right(self._starts, rank) - 1
+        cell, rank_in_cell = self.cells[index], rank - self._starts[index]
+        if rank_in_cell == 0 or cell.low == cell.high:
+            return cell.low
+        return cell.high if rank_in_cell == cell.n_rows - 1 else cell
+
+    def interpolated_at(self, position: Fraction) -> float | _Cell:
+        below, above = self.value_at(math.floor(position)), self.value_at(math.ceil(position))
+        for neighbour in (below, above):
+            if isinstance(neighbour, _Cell):
+                return neighbour
+        return below + float(position % 1) * (above - below)
+
+    def count_up_to(self, value: Number) -> int | _Cell:
+        n_begun = bisect_right(self.cells, value, key=lambda cell: cell.low)
+        if n_begun and value < self.cells[n_begun - 1].high:
+            return self.cells[n_begun - 1]
+        return self._starts[n_begun]
+
+
 class OrderStatistics:
     """Finds the values at given ranks by zooming in on a histogram.
 
@@ -36,6 +74,7 @@ class OrderStatistics:
         column: A double or integer column without nulls, NaN or infinities.
         by: A column with a few groups, each ranked on its own. Without it, the one group is None.
         within: Bounds of the values, if known; they save a pass.
+        cells: The number of cells that a range is split into.
     """
 
     def __init__(
@@ -48,81 +87,69 @@ class OrderStatistics:
     ):
         self._rows = df.selectExpr(f"{by or 'int(NULL)'} AS cohort", f"{column} AS value")
         self._n_cells = cells
-        self._cells: dict[Hashable, list[_Cell]] = defaultdict(list)
-        self._starts: dict[Hashable, list[int]] = {}
-        self._count(self._cell_no(*within) if within else F.lit(0))
+        self._histograms: dict[Hashable, _Histogram] = defaultdict(_Histogram)
+        self._count(F.expr(self._cell_no(*within)) if within else F.lit(0))
 
     @property
     def sizes(self) -> dict[Hashable, int]:
         """The number of rows in each group that has any."""
-        return {group: starts[-1] for group, starts in self._starts.items()}
+        return {group: histogram.n_rows for group, histogram in self._histograms.items()}
 
     def values_at(self, ranks: Mapping[Hashable, Sequence[int]]) -> dict[Hashable, list[Number]]:
         """The values at the given zero-based ranks of each group, in ascending order of value."""
-
-        def look(group, rank):
-            starts = self._starts[group]
-            index = bisect_right(starts, rank) - 1
-            cell = self._cells[group][index]
-            if rank == starts[index] or cell.low == cell.high:
-                return cell.low
-            return cell.high if rank == starts[index + 1] - 1 else cell
-
-        return self._resolve(ranks, look)
+        return self._answer(_Histogram.value_at, ranks)
 
     def counts_up_to(self, values: Mapping[Hashable, Sequence[Number]]) -> dict[Hashable, list[int]]:
         """How many rows of each group are at or below each of the given values."""
-
-        def look(group, value):
-            cells = self._cells[group]
-            index = bisect_right(cells, value, key=lambda cell: cell.low)
-            return cells[index - 1] if index and value < cells[index - 1].high else self._starts[group][index]
-
-        return self._resolve(values, look)
+        return self._answer(_Histogram.count_up_to, values)
 
     def quantiles(
-        self, levels: Iterable[Fraction], skip: Mapping[Hashable, int] | None = None
+        self, levels: Sequence[Fraction], skip: Mapping[Hashable, int] | None = None
     ) -> dict[Hashable, list[float]]:
         """The quantiles of each group that has rows left after its ``skip`` lowest ones.
 
         The quantile q of m values lies at zero-based position q * (m - 1), interpolated linearly.
         Levels are fractions, so that a whole position is recognised as such.
         """
-        levels = list(levels)
-        spans = {group: ((skip or {}).get(group, 0), size - 1) for group, size in self.sizes.items()}
-        positions = {g: [first + q * (last - first) for q in levels] for g, (first, last) in spans.items() if first <= last}
-        around = self.values_at(
-            {g: [rank for p in wanted for rank in (math.floor(p), math.ceil(p))] for g, wanted in positions.items()}
-        )
-        return {
-            g: [low + float(p % 1) * (high - low) for p, low, high in zip(wanted, around[g][::2], around[g][1::2])]
-            for g, wanted in positions.items()
-        }
-
-    def _resolve(self, questions: Mapping[Hashable, Sequence], look: Callable) -> dict[Hashable, list]:
-        """Answer all questions with ``look``, which returns a cell if that cell has to be split first."""
+        positions = {}
+        for group, size in self.sizes.items():
+            first = skip[group] if skip else 0
+            if first < size:
+                positions[group] = [first + level * (size - 1 - first) for level in levels]
+        return self._answer(_Histogram.interpolated_at, positions)
+
+    def _answer(self, question: Callable, arguments: Mapping[Hashable, Sequence]) -> dict[Hashable, list]:
+        """Ask each group's histogram, splitting cells until all the answers are known."""
         while True:
-            answers = {group: [look(group, item) for item in items] for group, items in questions.items()}
+            answers = {
+                group: [question(self._histograms[group], argument) for argument in asked]
+                for group, asked in arguments.items()
+            }
             coarse = {(group, cell) for group, found in answers.items() for cell in found if isinstance(cell, _Cell)}
             if not coarse:
                 return answers
-            finer = []
-            for index, (group, cell) in enumerate(coarse):
-                self._cells[group].remove(cell)
-                inside = F.col("cohort").eqNullSafe(group) & F.expr(
-                    f"value >= {number_sql(cell.low)} AND value <= {number_sql(cell.high)}"
-                )
-                finer.append(F.when(inside, self._cell_no(cell.low, cell.high) * len(coarse) + index))
-            self._count(F.coalesce(*finer))
-
-    def _cell_no(self, low: Number, high: Number) -> Column:
+            self._split(coarse)
+
+    def _split(self, coarse: set[tuple[Hashable, _Cell]]) -> None:
+        """Replace the given cells by finer ones, all in one pass."""
+        finer = []
+        for index, (group, cell) in enumerate(coarse):
+            self._histograms[group].cells.remove(cell)
+            in_range = F.expr(f"value >= {sql.number(cell.low)} AND value <= {sql.number(cell.high)}")
+            cell_no = F.expr(f"({self._cell_no(cell.low, cell.high)}) * {len(coarse)} + {index}")
+            finer.append(F.when(F.equal_null("cohort", F.lit(group)) & in_range, cell_no))
+        self._count(F.coalesce(*finer))
+
+    def _cell_no(self, low: Number, high: Number) -> str:
         if isinstance(low, int):
+            # Shifting keeps every bit of integers that are too large for a double.
             shift = ((high - low) // self._n_cells).bit_length()
-            return F.expr(f"shiftright(bigint(value), {shift}) - {number_sql(low >> shift)}")
-        return F.expr(f"floor((value - {number_sql(low)}) / {number_sql(high - low)} * {self._n_cells})")
+            return f"shiftright(bigint(value), {shift}) - {sql.number(low >> shift)}"
+        return f"floor((value - {sql.number(low)}) / {sql.number(high - low)} * {self._n_cells})"
 
     def _count(self, cell_no: Column) -> None:
-        histogram = (
+        """Add the cells that ``cell_no`` names. Rows for which it is null are passed over."""
+        counted = (
             self._rows.withColumn("cell", cell_no)
             .where("cell IS NOT NULL")
             .groupBy("cohort", "cell")
@@ -130,8 +157,8 @@ class OrderStatistics:
             .drop("cell")
             .toArrow()
         )
-        for group, *cell in zip(*(column.to_pylist() for column in histogram.columns)):
-            self._cells[group].append(_Cell(*cell))
-        for group, cells in self._cells.items():
-            cells.sort()
-            self._starts[group] = list(accumulate((cell.n_rows for cell in cells), initial=0))
+        cells = defaultdict(list)
+        for group, *cell in zip(*counted.to_pydict().values(), strict=True):
+            cells[group].append(_Cell(*cell))
+        for group, found in cells.items():
+            self._histograms[group].add(found)

@@ -1,12 +1,11 @@
-"""The tables behind a run's summary, charts and dashboard. ``graded`` is the output of ``grading.grade``."""
+"""The tables behind a run's summary and charts. ``graded`` is the output of ``grading.grade``."""
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import finite_total, share, to_cents
-from riskgrove.functions.steps import day_no
+from riskgrove.functions.numbers import share, to_cents
 from riskgrove.operators.grading import alerts_of, by_risk
 from riskgrove.operators.ordering import with_rank
 from riskgrove.operators.quantiles import UNIT_RANGE, OrderStatistics
@@ -20,15 +19,24 @@ SHORT_ID_LENGTH = 6
 WHISKER_REACH = 1.5
 
 
+def with_volume(profiles: DataFrame) -> DataFrame:
+    """Add ``volume``, the total in cents, so that rounding noise doesn't decide an order.
+
+    It is a column and not a sort expression, which Spark would round anew for every comparison.
+    """
+    return profiles.withColumn("volume", to_cents("total_amount"))
+
+
 def by_volume() -> list[Column]:
-    """Largest total first. Totals are compared in cents, so that rounding noise doesn't decide the order."""
-    return [to_cents("total_amount").desc_nulls_last(), F.asc(CUSTOMER)]
+    """The order of rows that have their ``volume``: largest first, ties by name."""
+    return [F.desc_nulls_last("volume"), F.asc(CUSTOMER)]
 
 
 def rank_by_volume(profiles: DataFrame) -> DataFrame:
     """All customers, numbered by the money that they moved."""
-    ranked = with_rank(profiles.select(CUSTOMER, "total_transactions", "total_amount"), by_volume(), "volume_rank")
-    return ranked.select(CUSTOMER, "volume_rank", "total_transactions", "total_amount")
+    figures = ("total_transactions", "total_amount")
+    ranked = with_rank(with_volume(profiles.select(CUSTOMER, *figures)), by_volume(), "volume_rank")
+    return ranked.select(CUSTOMER, "volume_rank", *figures)
 
 
 def level_counts() -> list[Column]:
@@ -47,65 +55,70 @@ def summarize_risk(graded: DataFrame) -> DataFrame:
 
 
 def riskiest_alerts(graded: DataFrame, k: int = TOP_ALERTS) -> DataFrame:
-    """The ``k`` riskiest alerts, with their names shortened for display."""
+    """The ``k`` riskiest alerts, with their names shortened for display. Only these ``k`` rows are ranked."""
     top = alerts_of(graded).orderBy(*by_risk()).limit(k)
-    in_order = f"sort_array(collect_list(struct(-risk_score, {CUSTOMER}, risk_score, risk_level)))"
-    return top.selectExpr(f"posexplode({in_order}) AS (place, alert)").selectExpr(
-        "place + 1 AS alert_rank",
-        f"alert.{CUSTOMER}",
-        f"concat('...', right(alert.{CUSTOMER}, {SHORT_ID_LENGTH})) AS short_id",
-        "alert.risk_score",
-        "alert.risk_level",
+    return top.select(
+        F.row_number().over(Window.partitionBy("is_anomaly").orderBy(*by_risk())).alias("alert_rank"),
+        CUSTOMER,
+        F.concat(F.lit("..."), F.right(CUSTOMER, F.lit(SHORT_ID_LENGTH))).alias("short_id"),
+        "risk_score",
+        "risk_level",
+    )
+
+
+def _score_ranges(graded: DataFrame, bins: int) -> DataFrame:
+    """One row per cohort with its ``size`` and the range of its bins. That of a single value is one unit wide."""
+    extremes = graded.groupBy("is_anomaly").agg(
+        F.count("*").alias("size"),
+        F.min("risk_score").alias("least"),
+        F.max("risk_score").alias("most"),
+    )
+    return extremes.selectExpr(
+        "is_anomaly",
+        "size",
+        "least = most AS is_single",
+        "IF(is_single, least - 0.5, least) AS low",
+        "IF(is_single, most + 0.5, most) AS high",
+        f"IF(is_single, 1, most - least) / {bins:d} AS width",
     )
 
 
 def risk_histogram(graded: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """A density histogram of ``risk_score`` for the normal and the flagged customers, each over its own range."""
-    extremes = graded.groupBy("is_anomaly").agg(F.min("risk_score"), F.max("risk_score"), F.count("*")).collect()
-    ranges = {}
-    for cohort, low, high, size in extremes:
-        margin = 0.5 if low == high else 0.0
-        ranges[cohort] = (low - margin, high + margin, (high - low + 2 * margin) / bins, low == high, size)
-    range_schema = "low double, high double, width double, is_single boolean, size bigint"
 
     def edge(number: str) -> str:
         return f"IF({number} = {bins}, high, low + ({number}) * width)"
 
     # The quotient can be off by one next to an edge, so it is checked against the edges that are reported.
     nudged = f"guess - int(risk_score < {edge('guess')}) + int(risk_score >= {edge('guess + 1')})"
-    counts = (
-        with_group_values(graded, "is_anomaly", ranges, range_schema)
+    ranges = _score_ranges(graded, bins)
+    placed = (
+        graded.join(F.broadcast(ranges), "is_anomaly")
         .selectExpr("*", f"least(int((risk_score - low) / width), {bins - 1}) AS guess")
-        .selectExpr("is_anomaly", f"IF(is_single, {bins // 2}, least({nudged}, {bins - 1})) AS bin")
-        .groupBy("is_anomaly", "bin")
-        .count()
-        .groupBy("is_anomaly")
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS filled"))
+        .selectExpr(*ranges.columns, f"IF(is_single, {bins // 2}, least({nudged}, {bins - 1})) AS bin", "1 AS n")
     )
-    return (
-        with_group_values(counts, "is_anomaly", ranges, range_schema)
-        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
-        .selectExpr("*", "coalesce(try_element_at(filled, bin), 0) AS n")
-        .selectExpr(
-            "is_anomaly",
-            "bin",
-            f"{edge('bin')} AS bin_low",
-            f"{edge('bin + 1')} AS bin_high",
-            "n",
-            "n / (size * width) AS density",
-        )
+    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0 AS n")
+    counted = placed.union(every_bin).groupBy(*ranges.columns, "bin").agg(F.sum("n").alias("n"))
+    return counted.selectExpr(
+        "is_anomaly",
+        "bin",
+        f"{edge('bin')} AS bin_low",
+        f"{edge('bin + 1')} AS bin_high",
+        "n",
+        "n / (size * width) AS density",
     )
 
 
 def frequency_against_volume(graded: DataFrame) -> DataFrame:
     """Each customer's number of transactions and ln(1 + total amount), which is null for totals of -1 or less."""
-    return graded.select(CUSTOMER, "is_anomaly", "total_transactions", F.log1p("total_amount").alias("log_total_amount"))
+    log_total = F.log1p("total_amount").alias("log_total_amount")
+    return graded.select(CUSTOMER, "is_anomaly", "total_transactions", log_total)
 
 
 def cashout_box(graded: DataFrame) -> DataFrame:
     """Exact quartiles, whiskers and outliers of ``cashout_ratio`` for the normal and the flagged customers."""
     ratios = OrderStatistics(graded, "cashout_ratio", by="is_anomaly", within=UNIT_RANGE)
-    quartiles = ratios.quantiles(Fraction(quarter, 4) for quarter in (1, 2, 3))
+    quartiles = ratios.quantiles([Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)])
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
     return (
         with_group_values(graded, "is_anomaly", quartiles, "q1 double, median double, q3 double")
@@ -119,44 +132,3 @@ def cashout_box(graded: DataFrame) -> DataFrame:
         )
         .select("is_anomaly", "n_customers", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
     )
-
-
-def dashboard_totals(transactions: DataFrame, graded: DataFrame) -> DataFrame:
-    """Totals by day (D), type (T) and sender's risk level (L), for all eight subsets of these dimensions.
-
-    Transactions are totalled per sender, day and type first, so a busy sender is a few rows from
-    there on. Marking a sender's first row of each day, of each type and overall turns the distinct
-    counts into sums, so the cube is built from a small table and not from eight copies of a large one.
-    """
-    per_sender = transactions.groupBy(CUSTOMER, day_no(), F.expr("coalesce(type, 'UNKNOWN') AS type")).agg(
-        F.count("*").alias("n_transactions"),
-        F.expr("count_if(isFraud = 1) AS n_fraud"),
-        finite_total("amount").alias("total_amount"),
-    )
-    by_day, by_type = (f"OVER (PARTITION BY {CUSTOMER} ORDER BY {order})" for order in ("day_no", "type"))
-    firsts = {
-        "first_of_both": "true",
-        "first_of_day": f"lag(day_no) {by_day} IS DISTINCT FROM day_no",
-        "first_of_all": f"lag(day_no) {by_day} IS NULL",
-        "first_of_type": f"lag(type) {by_type} IS DISTINCT FROM type",
-    }
-    dimensions, sums = ("day_no", "type", "risk_level"), ("n_transactions", "n_fraud", "total_amount")
-    marked = per_sender.join(alerts_of(graded).select(CUSTOMER, "risk_level"), CUSTOMER, "left").selectExpr(
-        "day_no",
-        "type",
-        f"IF({CUSTOMER} IS NULL, 'UNKNOWN', coalesce(risk_level, 'NORMAL')) AS risk_level",
-        *sums,
-        *(f"int({CUSTOMER} IS NOT NULL AND {is_first}) AS {name}" for name, is_first in firsts.items()),
-    )
-    added_up = [F.sum(name).alias(name) for name in (*sums, *firsts)]
-    cube = marked.groupBy(*dimensions).agg(*added_up).cube(*dimensions).agg(*added_up)
-    return cube.selectExpr(
-        "concat(nvl2(day_no, 'D', '-'), nvl2(type, 'T', '-'), nvl2(risk_level, 'L', '-')) AS grouped_by",
-        "coalesce(day_no, 0) AS day_no",
-        "coalesce(type, 'ALL') AS type",
-        "coalesce(risk_level, 'ALL') AS risk_level",
-        "n_transactions",
-        "nvl2(day_no, nvl2(type, first_of_both, first_of_day), nvl2(type, first_of_type, first_of_all)) AS n_customers",
-        "n_fraud",
-        "total_amount",
-    )

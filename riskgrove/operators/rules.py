@@ -1,17 +1,13 @@
 """Explicit rules for known laundering patterns, which put a name to what the forest finds odd."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import finite_total, is_finite, is_positive, share, to_cents
+from riskgrove.functions.numbers import finite_total, is_positive, share
 from riskgrove.functions.steps import STEPS_PER_DAY, period_no
-from riskgrove.operators.grading import alerts_of
-from riskgrove.operators.joins import HotKeys, lookup_join
+from riskgrove.operators.joins import lookup_join
 from riskgrove.operators.profiles import with_sender
-from riskgrove.schema import CUSTOMER, KNOWN_TYPES, RECEIVER
+from riskgrove.schema import CUSTOMER, RECEIVER
 
 REPORTING_LIMIT = 10_000
 
@@ -102,64 +98,6 @@ def mostly_cashouts(transactions: DataFrame, min_transactions: int = 3, above_ra
     )
 
 
-def balance_mismatches(transactions: DataFrame) -> DataFrame:
-    """Transactions whose sender's balance didn't move by the amount. Two zero balances mean unrecorded."""
-    expected = "IF(type = 'CASH_IN', oldbalanceOrg + amount, oldbalanceOrg - amount)"
-    return (
-        transactions.where(F.col("type").isin(*KNOWN_TYPES) & is_finite("amount", "oldbalanceOrg", "newbalanceOrig"))
-        .where("oldbalanceOrg != 0 OR newbalanceOrig != 0")
-        .select("row_no", CUSTOMER, "type", "amount", to_cents(f"newbalanceOrig - {expected}").alias("gap"))
-        .where("gap != 0")
-    )
-
-
-def balance_jumps(transactions: DataFrame, block_bits: int = 18) -> DataFrame:
-    """Entries whose opening balance isn't the closing balance of the same account's previous entry.
-
-    The ledger of a hot account is cut into pages of one step and one block of ``2 ** block_bits``
-    row numbers, which bounds a page however busy the account is. Entries are compared within their
-    page, and only the first and last entry of each page meet to be compared across pages.
-    """
-    sides = f"""stack(2,
-        0, {CUSTOMER}, oldbalanceOrg, newbalanceOrig,
-        1, {RECEIVER}, oldbalanceDest, newbalanceDest
-    ) AS (side_no, account, opening, closing)"""
-    entries = (
-        transactions.selectExpr("row_no", "step", sides)
-        .where(is_finite("opening", "closing"))
-        .where("account IS NOT NULL AND (opening != 0 OR closing != 0)")
-    )
-    is_paged = HotKeys(entries, ["account"]).condition
-    in_order = "ORDER BY step, row_no, side_no"
-    in_page = f"OVER (PARTITION BY account, page_step, page_block {in_order})"
-    paged = entries.selectExpr(
-        "*",
-        f"IF({is_paged}, step, NULL) AS page_step",
-        f"IF({is_paged}, shiftright(row_no, {block_bits:d}), NULL) AS page_block",
-    ).selectExpr(
-        "*",
-        f"lag(struct(row_no, closing)) {in_page} AS previous",
-        f"lead(row_no) {in_page} IS NULL AS is_last",
-    )
-    gap = to_cents("opening - previous.closing")
-    # All other entries are settled. Those with a gap pass the second window on their own, under their row number.
-    is_page_end = "page_step IS NOT NULL AND (previous IS NULL OR is_last)"
-    across_pages = f"OVER (PARTITION BY account, settled_row_no {in_order})"
-    return (
-        paged.selectExpr("*", f"IF({is_page_end}, NULL, row_no) AS settled_row_no")
-        .where(F.isnull("settled_row_no") | (gap != 0))
-        .withColumn("previous", F.expr(f"coalesce(previous, lag(struct(row_no, closing)) {across_pages})"))
-        .select(
-            "row_no",
-            F.expr("IF(side_no = 0, 'SENDER', 'RECEIVER') AS side"),
-            "account",
-            F.col("previous.row_no").alias("previous_row_no"),
-            gap.alias("gap"),
-        )
-        .where("gap != 0")
-    )
-
-
 def cashouts_after_transfers(transactions: DataFrame, max_hours: int = STEPS_PER_DAY) -> DataFrame:
     """Link each withdrawal to the latest transfer that its account received at most ``max_hours`` before.
 
@@ -193,62 +131,3 @@ def cashouts_after_transfers(transactions: DataFrame, max_hours: int = STEPS_PER
             F.when(is_positive("amount", "transfer.amount"), share("amount", "transfer.amount")).alias("cashed_share"),
         )
     )
-
-
-def pattern_matches(transactions: DataFrame) -> dict[str, DataFrame]:
-    """The rows found by each of the four pattern rules, under its default settings."""
-    return {
-        "SMURFING": smurfing(transactions),
-        "LAYERING": fan_out(transactions),
-        "CASHOUT": mostly_cashouts(transactions),
-        "BALANCE": balance_mismatches(transactions),
-    }
-
-
-def _memberships(sets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per customer who appears in any of the sets, with a boolean column per set."""
-    tagged = (with_sender(rows).selectExpr(CUSTOMER, f"'{name}' AS found_by") for name, rows in sets.items())
-    flags = (F.expr(f"bool_or(found_by = '{name}') AS {name}") for name in sets)
-    return reduce(DataFrame.union, tagged).groupBy(CUSTOMER).agg(*flags)
-
-
-def name_patterns(transactions: DataFrame, graded: DataFrame) -> DataFrame:
-    """Each alert with the patterns that its customer shows."""
-    flags = {
-        "SMURFING": "is_smurfing",
-        "LAYERING": "is_layering",
-        "CASHOUT": "is_cashout_structuring",
-        "BALANCE": "is_balance_manipulation",
-    }
-    return (
-        alerts_of(graded)
-        .join(_memberships(pattern_matches(transactions)), CUSTOMER, "left")
-        .selectExpr(CUSTOMER, "risk_score", "risk_level", *(f"{rule} IS TRUE AS {flag}" for rule, flag in flags.items()))
-        .selectExpr("*", f"{' + '.join(f'int({flag})' for flag in flags.values())} AS n_patterns")
-    )
-
-
-def backtest(transactions: DataFrame, graded: DataFrame) -> DataFrame:
-    """Precision, recall and sole finds of the forest, each pattern rule and the source system's own flag."""
-    detectors = {
-        "FOREST": alerts_of(graded),
-        **pattern_matches(transactions),
-        "SOURCE_FLAG": transactions.where("isFlaggedFraud = 1"),
-    }
-    n_finders = " + ".join(f"int({name})" for name in detectors)
-    tallies = ", ".join(
-        f"""struct(
-            '{name}' AS detector,
-            count_if({name}) AS n_flagged,
-            count_if({name} AND fraudulent) AS n_true_positives,
-            count_if({name} AND fraudulent AND {n_finders} = 1) AS n_found_alone
-        )"""
-        for name in detectors
-    )
-    return (
-        _memberships({**detectors, "fraudulent": transactions.where("isFraud = 1")})
-        .selectExpr(f"array({tallies}) AS tallies", "count_if(fraudulent) AS n_fraudulent")
-        .selectExpr("inline(tallies)", "n_fraudulent")
-        .withColumns({"precision": share("n_true_positives", "n_flagged"), "recall": share("n_true_positives", "n_fraudulent")})
-        .drop("n_fraudulent")
-    )

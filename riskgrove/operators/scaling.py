@@ -5,11 +5,13 @@ import math
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.errors import NoCustomersError
-from riskgrove.functions.numbers import finite_sql, number_sql
+from riskgrove.functions import sql
+from riskgrove.functions.numbers import finite_sql
+from riskgrove.operators.tallies import tally
 from riskgrove.workspace import local_table, with_group_values
 
 log = logging.getLogger(__name__)
@@ -22,7 +24,7 @@ _OVERFLOW_UNIT = 2.0**600
 
 
 def _cleaned(feature: str) -> str:
-    return finite_sql(f"double(`{feature}`)", "0")
+    return finite_sql(f"double({sql.identifier(feature)})", otherwise="0")
 
 
 def _standardised(feature: str, mean: str, scale: str) -> str:
@@ -31,7 +33,7 @@ def _standardised(feature: str, mean: str, scale: str) -> str:
 
 def clean_features(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The keys, and the features as doubles with 0 in place of null, NaN and infinities."""
-    return df.selectExpr(*keys, *(f"{_cleaned(name)} AS `{name}`" for name in features))
+    return df.selectExpr(*keys, *(f"{_cleaned(name)} AS {sql.identifier(name)}" for name in features))
 
 
 @dataclass(frozen=True)
@@ -48,97 +50,119 @@ class Scaler:
         """Cleans but doesn't scale, for a forest whose cuts are in the features' own units."""
         return cls(tuple(features), 0, (0.0,) * len(features), (1.0,) * len(features))
 
-    def _expressions(self) -> list[str]:
-        return [
-            _standardised(name, number_sql(mean), number_sql(scale))
-            for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
-        ]
+    def _per_feature(self) -> list[tuple[str, float, float]]:
+        return list(zip(self.features, self.means, self.scales, strict=True))
+
+    def _expressions(self) -> dict[str, str]:
+        return {
+            name: _standardised(name, sql.number(mean), sql.number(scale)) for name, mean, scale in self._per_feature()
+        }
 
     def vector(self) -> Column:
         """A row's standardised features as one array."""
-        return F.expr(f"array({', '.join(self._expressions())})")
+        return F.expr(sql.array(self._expressions().values()))
 
     def transform(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The keys, and each feature standardised under its own name."""
-        return df.selectExpr(*keys, *(f"{sql} AS `{name}`" for sql, name in zip(self._expressions(), self.features)))
+        scaled = (f"{value} AS {sql.identifier(name)}" for name, value in self._expressions().items())
+        return df.selectExpr(*keys, *scaled)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(name, self.n_rows, mean, scale) for name, mean, scale in zip(self.features, self.means, self.scales)]
+        """The scaler as a table with one row per feature."""
+        rows = [(name, self.n_rows, mean, scale) for name, mean, scale in self._per_feature()]
         return local_table(spark, rows, "feature string, n_customers bigint, mean double, scale double")
 
 
-def _moments(df: DataFrame, features: Sequence[str], by: str | None, unit: float) -> dict[Hashable, tuple]:
-    """For each group: its size, and the mean and scale of every feature, worked out in multiples of ``unit``."""
-    unit_sql = number_sql(unit)
-    values = [f"x{index}" for index in range(len(features))]
-    moments = ", ".join(
-        f"IF(min({x}) = max({x}), array(min({x}) * {unit_sql}, 1), array(avg({x}) * {unit_sql}, stddev_pop({x}) * {unit_sql}))"
-        for x in values
-    )
-    cleaned = (f"{_cleaned(name)} / {unit_sql} AS {x}" for name, x in zip(features, values))
-    groups = df.selectExpr(*([by] if by else []), *cleaned).groupBy(*([by] if by else []))
-    rows = groups.agg(F.expr("count(*) AS n_rows"), F.expr(f"array({moments}) AS moments")).collect()
-    return {row[by] if by else None: (row.n_rows, row.moments) for row in rows if row.n_rows}
+def _mean_and_scale(value: str, unit: str) -> str:
+    """Aggregate: mean and scale of a value that is given in multiples of ``unit``."""
+    constant = sql.struct(mean=f"min({value}) * {unit}", scale="1D")
+    varying = sql.struct(mean=f"avg({value}) * {unit}", scale=f"stddev_pop({value}) * {unit}")
+    return f"IF(min({value}) = max({value}), {constant}, {varying})"
+
+
+def _moments(df: DataFrame, features: Sequence[str], by: str | None, unit: float) -> dict[Hashable, Row]:
+    """For each group: its ``n_rows``, and in ``moments`` the mean and scale of every feature."""
+    keys, unit_sql = [by] if by else [], sql.number(unit)
+    values = df.selectExpr(*keys, *(f"{_cleaned(name)} / {unit_sql} AS {sql.identifier(name)}" for name in features))
+    moments = sql.array(_mean_and_scale(sql.identifier(name), unit_sql) for name in features)
+    rows = values.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), F.expr(f"{moments} AS moments")).collect()
+    return {row[by] if by else None: row for row in rows if row.n_rows}
+
+
+def _has_overflowed(moments: Row) -> bool:
+    return not (math.isfinite(moments.mean) and math.isfinite(moments.scale))
 
 
 def fit_scalers(df: DataFrame, features: Sequence[str], by: str | None) -> dict[Hashable, Scaler]:
     """Fit a scaler for each of a few groups in one pass, and in a second only if squares overflow."""
-    scalers, rescaled = {}, None
-    for group, (n_rows, moments) in _moments(df, features, by, 1.0).items():
-        for index, pair in enumerate(moments):
-            if not all(map(math.isfinite, pair)):
-                rescaled = rescaled or _moments(df, features, by, _OVERFLOW_UNIT)
-                moments[index] = rescaled[group][1][index]
-        means, scales = zip(*moments)
-        scalers[group] = Scaler(tuple(features), n_rows, means, tuple(scale or 1.0 for scale in scales))
+    direct = rescaled = _moments(df, features, by, unit=1.0)
+    if any(_has_overflowed(moments) for group in direct.values() for moments in group.moments):
+        rescaled = _moments(df, features, by, _OVERFLOW_UNIT)
+    scalers = {}
+    for name, group in direct.items():
+        attempts = zip(group.moments, rescaled[name].moments, strict=True)
+        means, scales = zip(*(second if _has_overflowed(first) else first for first, second in attempts), strict=True)
+        scalers[name] = Scaler(tuple(features), group.n_rows, means, tuple(scale or 1.0 for scale in scales))
     return scalers
 
 
 def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
-    """Fit one scaler on all rows."""
+    """Fit one scaler on all rows; raises ``NoCustomersError`` if there are none."""
     scalers = fit_scalers(df, features, by=None)
     if not scalers:
         raise NoCustomersError()
     return scalers[None]
 
 
-def with_group_vectors(df: DataFrame, scalers: Mapping[Hashable, Scaler], by: str, features: Sequence[str]) -> DataFrame:
+def with_group_vectors(
+    df: DataFrame, scalers: Mapping[Hashable, Scaler], by: str, features: Sequence[str]
+) -> DataFrame:
     """Add ``feature_vector`` under each row's own group's scaler, and the ``population`` it was fitted on."""
     fitted = {group: (scaler.n_rows, scaler.means, scaler.scales) for group, scaler in scalers.items()}
     joined = with_group_values(df, by, fitted, f"{POPULATION} bigint, _means array<double>, _scales array<double>")
     values = (_standardised(name, f"_means[{index}]", f"_scales[{index}]") for index, name in enumerate(features))
-    return joined.selectExpr("* EXCEPT (_means, _scales)", f"array({', '.join(values)}) AS {VECTOR}")
+    return joined.selectExpr("* EXCEPT (_means, _scales)", f"{sql.array(values)} AS {VECTOR}")
+
+
+def nonfinite_counts(features: Sequence[str]) -> dict[str, str]:
+    """SQL aggregates: the cells of the given features, and those of them that are missing or infinite."""
+    columns = [sql.identifier(name) for name in features]
+    return {
+        "n_cells": f"count(*) * {len(columns)}",
+        "n_nan": sql.total(f"count_if({column} IS NULL OR isnan({column}))" for column in columns),
+        "n_inf": sql.total(f"count_if(abs({column}) = double('inf'))" for column in columns),
+    }
+
+
+def warn_of_nonfinite(counts: Mapping[str, int]) -> None:
+    """Warn if the given ``nonfinite_counts`` show that cleaning replaces any value."""
+    if counts["n_nan"] or counts["n_inf"]:
+        log.warning("%(n_nan)d missing and %(n_inf)d infinite feature values of %(n_cells)d are replaced by 0", counts)
 
 
 def audit_nonfinite(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, per feature and for ``ALL``, the cells that cleaning sets to zero, and warn if there are any."""
-    counts = ", ".join(
-        f"array(count(*), count_if(nanvl(double(`{name}`), NULL) IS NULL), count_if(abs(`{name}`) = double('inf')))"
-        for name in features
-    )
-    per_feature = df.selectExpr(f"array({counts})").first()[0]
-    n_cells, n_nan, n_inf = map(sum, zip(*per_feature))
-    if n_nan or n_inf:
-        log.warning("%d missing and %d infinite feature values of %d are replaced by 0", n_nan, n_inf, n_cells)
-    rows = [(name, *cells) for name, cells in zip(features, per_feature)] + [("ALL", n_cells, n_nan, n_inf)]
-    return local_table(df.sparkSession, rows, "feature string, n_cells bigint, n_nan bigint, n_inf bigint")
+    scopes = {**{name: [name] for name in features}, "ALL": features}
+    audit = tally(df, ({"feature": sql.text(name), **nonfinite_counts(scope)} for name, scope in scopes.items()))
+    lines = audit.collect()
+    warn_of_nonfinite(lines[-1].asDict())
+    return local_table(df.sparkSession, lines, audit.schema)
 
 
 def describe_matrix(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Shape, constant columns, and the mean and deviation of all cells of a standardised matrix pooled."""
-
-    def over_features(aggregate: str) -> str:
-        return " + ".join(aggregate.format(x=f"`{name}`") for name in features)
-
-    n = len(features)
+    columns = [sql.identifier(name) for name in features]
+    n_constant = sql.count_true(f"min({column}) = max({column})" for column in columns)
+    squares = sql.total(f"{column} * {column}" for column in columns)
     return scaled.selectExpr(
         "count(*) AS n_customers",
-        f"{over_features('int(min({x}) = max({x}))')} AS n_constant_features",
-        f"({over_features('avg({x})')}) / {n} AS mean",
-        f"({over_features('avg({x} * {x})')}) / {n} AS mean_square",
+        f"{len(columns)} AS n_features",
+        f"{n_constant} AS n_constant_features",
+        f"avg({sql.total(columns)}) / {len(columns)} AS mean",
+        f"avg({squares}) / {len(columns)} AS mean_square",
     ).selectExpr(
         "n_customers",
-        f"{n} AS n_features",
+        "n_features",
         "n_constant_features",
         "round(mean, 4) AS cell_mean",
         "round(sqrt(greatest(mean_square - mean * mean, 0)), 4) AS cell_std",

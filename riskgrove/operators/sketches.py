@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.config import DEFAULTS
-from riskgrove.functions.numbers import finite_sql, number_sql
+from riskgrove.functions import sql
+from riskgrove.functions.numbers import finite_sql
 from riskgrove.functions.steps import day_no
 from riskgrove.operators.profiles import with_sender
+from riskgrove.operators.tallies import tally
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES, RECEIVER
 
 # Approximate percentiles are off by at most 1 / RANK_ACCURACY of the rows.
@@ -24,7 +26,7 @@ def _distinct_sketch(name: str) -> Column:
 
 def flag_by_approximate_cut(scored: DataFrame, contamination_rate: float = DEFAULTS.contamination_rate) -> DataFrame:
     """Add a ``threshold`` of bounded rank error, found in one pass over stored scores, and ``is_anomaly``."""
-    threshold = number_sql(scored.agg(F.percentile_approx("score", 1 - contamination_rate, RANK_ACCURACY)).first()[0])
+    threshold = sql.number(scored.agg(F.percentile_approx("score", 1 - contamination_rate, RANK_ACCURACY)).first()[0])
     return scored.selectExpr("*", f"{threshold} AS threshold", f"int(score > {threshold}) AS is_anomaly")
 
 
@@ -32,35 +34,43 @@ def feature_percentiles(
     profiles: DataFrame, features: Sequence[str] = CUSTOMER_FEATURES, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Approximate percentiles of each feature's finite values."""
-    levels = f"array({', '.join(number_sql(percent / 100) for percent in percents)})"
-    values = profiles.selectExpr(*(f"{finite_sql(f'double(`{name}`)')} AS `{name}`" for name in features))
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count(`{name}`) AS n_values,"
-        f" percentile_approx(`{name}`, {levels}, {RANK_ACCURACY}) AS estimates)"
-        for name in features
+    levels = sql.array(sql.number(percent / 100) for percent in percents)
+    values = {name: finite_sql(f"double({sql.identifier(name)})") for name in features}
+    lines = (
+        {
+            "feature": sql.text(name),
+            "n_values": f"count({value})",
+            "estimates": f"percentile_approx({value}, {levels}, {RANK_ACCURACY})",
+        }
+        for name, value in values.items()
     )
     return (
-        values.selectExpr(f"array({summaries}) AS summaries")
-        .selectExpr("inline(summaries)")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (place, pct)")
+        tally(profiles, lines)
+        .selectExpr("*", f"posexplode({sql.array(map(str, percents))}) AS (place, pct)")
         .selectExpr("feature", "pct", "n_values", "estimates[place] AS estimate")
     )
 
 
+def _if_frequent(transactions: DataFrame, name: str, min_share: float) -> str:
+    """SQL for the account in column ``name`` if it may hold ``min_share`` of the named rows, else null."""
+    hashes = transactions.where(f"{name} IS NOT NULL").selectExpr(f"xxhash64({name}) AS account")
+    (candidates,) = hashes.freqItems(["account"], min_share / 2).first()
+    is_candidate = sql.is_in(f"xxhash64({name})", map(sql.number, candidates))
+    return f"IF({is_candidate}, {name}, NULL)"
+
+
 def busiest_accounts(transactions: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The senders and the receivers that hold at least ``min_share`` of the rows of their side.
 
     A frequent-items sketch names a bounded list of candidates, among them all such accounts. Only
     these are then counted, so neither pass shuffles the long tail of accounts.
     """
-    sides = {"SENDER": CUSTOMER, "RECEIVER": RECEIVER}
-    entries = []
-    for side, name in sides.items():
-        hashes = transactions.where(f"{name} IS NOT NULL").selectExpr(f"xxhash64({name}) AS account")
-        candidates = ", ".join(f"{value}L" for value in hashes.freqItems(["account"], min_share / 2).first()[0]) or "NULL"
-        entries.append(f"'{side}', {name} IS NOT NULL, IF(xxhash64({name}) IN ({candidates}), {name}, NULL)")
+    sides = f"""stack(2,
+        'SENDER', {CUSTOMER} IS NOT NULL, {_if_frequent(transactions, CUSTOMER, min_share)},
+        'RECEIVER', {RECEIVER} IS NOT NULL, {_if_frequent(transactions, RECEIVER, min_share)}
+    ) AS (side, is_named, account)"""
     return (
-        transactions.selectExpr(f"stack({len(sides)}, {', '.join(entries)}) AS (side, is_named, account)")
+        transactions.selectExpr(sides)
         .where("is_named")
         .groupBy("side", "account")
         .agg(F.count("*").alias("rows_estimate"))

@@ -5,28 +5,33 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
-from riskgrove.functions.numbers import number_sql
+from riskgrove.functions import sql
 from riskgrove.operators.forest import Forest
-from riskgrove.operators.grading import find_cuts, find_thresholds, grade
+from riskgrove.operators.grading import Cuts, find_cuts_by, find_thresholds, grade
 from riskgrove.operators.model import Detector, grow_forest
 from riskgrove.operators.scaling import fit_scaler
+from riskgrove.operators.tallies import tally
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES, RISK_LEVELS
 from riskgrove.session import run_together
 from riskgrove.workspace import materialize
 
 
-def _score_side_by_side(profiles: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
+def _score_side_by_side(profiles: DataFrame, detectors: Mapping[str, Detector], keep: Sequence[str]) -> DataFrame:
     """Store one score column per detector, all from a single pass, so that comparing them needs no join."""
-    return materialize(profiles.select(CUSTOMER, *(d.score().alias(name) for name, d in detectors.items())), "scores")
+    scores = (detector.score().alias(name) for name, detector in detectors.items())
+    return materialize(profiles.select(*keep, *scores), "scores")
+
+
+def _by_model(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    return scored.unpivot([], list(names), "model", "score")
 
 
 def _flags(scored: DataFrame, names: Sequence[str], contamination_rate: float) -> dict[str, str]:
     """For each score column, the SQL condition for lying above its own threshold."""
-    thresholds = find_thresholds(scored.unpivot([], list(names), "model", "score"), contamination_rate, by="model")
-    return {name: f"{name} > {number_sql(thresholds.get(name))}" for name in names}
+    thresholds = find_thresholds(_by_model(scored, names), contamination_rate, by="model")
+    return {name: f"{name} > {sql.number(thresholds.get(name))}" for name in names}
 
 
 def compare_forest_sizes(
@@ -36,21 +41,20 @@ def compare_forest_sizes(
     contamination_rate: float = DEFAULTS.contamination_rate,
 ) -> DataFrame:
     """How closely the first trees of a forest reproduce the alerts and scores of all of it."""
-    detectors = {f"first_{n}": replace(detector, forest=detector.forest.first_trees(n)) for n in sizes}
-    detectors["whole"] = detector
-    scored = _score_side_by_side(profiles, detectors)
-    flagged = _flags(scored, list(detectors), contamination_rate)
-    comparisons = ", ".join(
-        f"""struct(
-            {n:d} AS n_trees,
-            count_if({flagged[name]}) AS n_alerts,
-            count_if({flagged[name]} AND {flagged["whole"]}) AS n_shared_alerts,
-            avg(abs({name} - whole)) AS mean_score_gap,
-            max(abs({name} - whole)) AS max_score_gap
-        )"""
-        for n, name in zip(sizes, detectors)
+    smaller = {f"first_{n}": replace(detector, forest=detector.forest.first_trees(n)) for n in sizes}
+    scored = _score_side_by_side(profiles, {**smaller, "whole": detector}, keep=())
+    is_flagged = _flags(scored, scored.columns, contamination_rate)
+    lines = (
+        {
+            "n_trees": f"{n_trees:d}",
+            "n_alerts": f"count_if({is_flagged[name]})",
+            "n_shared_alerts": f"count_if({is_flagged[name]} AND {is_flagged['whole']})",
+            "mean_score_gap": f"avg(abs({name} - whole))",
+            "max_score_gap": f"max(abs({name} - whole))",
+        }
+        for n_trees, name in zip(sizes, smaller, strict=True)
     )
-    return scored.selectExpr(f"array({comparisons}) AS sizes").selectExpr("inline(sizes)")
+    return tally(scored, lines)
 
 
 def compare_random_states(profiles: DataFrame, n_forests: int = 5, config: ScreeningConfig = DEFAULTS) -> DataFrame:
@@ -63,14 +67,14 @@ def compare_random_states(profiles: DataFrame, n_forests: int = 5, config: Scree
 
     names = [f"score_{offset}" for offset in range(n_forests)]
     detectors = run_together(profiles.sparkSession, (partial(train, offset) for offset in range(n_forests)))
-    scored = _score_side_by_side(profiles, dict(zip(names, detectors)))
-    flags = _flags(scored, names, config.contamination_rate).values()
+    scored = _score_side_by_side(profiles, dict(zip(names, detectors, strict=True)), keep=[CUSTOMER])
+    is_flagged = _flags(scored, names, config.contamination_rate)
     return scored.selectExpr(
         CUSTOMER,
-        f"array_min(array({', '.join(names)})) AS min_score",
-        f"({' + '.join(names)}) / {n_forests} AS mean_score",
-        f"array_max(array({', '.join(names)})) AS max_score",
-        f"{' + '.join(f'int({flag})' for flag in flags)} AS n_flags",
+        f"array_min({sql.array(names)}) AS min_score",
+        f"{sql.total(names)} / {n_forests} AS mean_score",
+        f"array_max({sql.array(names)}) AS max_score",
+        f"{sql.count_true(is_flagged.values())} AS n_flags",
     )
 
 
@@ -78,10 +82,16 @@ def compare_detectors(
     profiles: DataFrame, saved: Detector, new: Detector, contamination_rate: float = DEFAULTS.contamination_rate
 ) -> DataFrame:
     """Each customer's risk score and level under two detectors, each with its own cuts, and the change of level."""
-    scored = compared = _score_side_by_side(profiles, {"saved": saved, "new": new})
-    for name in ("saved", "new"):
-        graded = grade(compared, find_cuts(scored, contamination_rate, score=name), score=name).drop(name, "is_anomaly")
+    detectors = {"saved": saved, "new": new}
+    compared = _score_side_by_side(profiles, detectors, keep=[CUSTOMER])
+    cuts = find_cuts_by(_by_model(compared, list(detectors)), contamination_rate, by="model")
+    for name in detectors:
+        graded = grade(compared, cuts.get(name, Cuts()), score=name).drop(name, "is_anomaly")
         compared = graded.withColumnsRenamed({"risk_score": f"{name}_risk_score", "risk_level": f"{name}_level"})
-    levels = f"array({', '.join(map(repr, RISK_LEVELS))})"
-    rise = f"sign(array_position({levels}, new_level) - array_position({levels}, saved_level))"
-    return compared.selectExpr("*", f"CASE {rise} WHEN 1 THEN 'UP' WHEN -1 THEN 'DOWN' ELSE 'SAME' END AS level_change")
+    levels = sql.text_array(RISK_LEVELS)
+    change = f"""CASE
+        WHEN new_level = saved_level THEN 'SAME'
+        WHEN array_position({levels}, new_level) > array_position({levels}, saved_level) THEN 'UP'
+        ELSE 'DOWN'
+    END"""
+    return compared.selectExpr("*", f"{change} AS level_change")

@@ -9,7 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import finite_sql, number_sql
+from riskgrove.functions import sql
+from riskgrove.functions.numbers import finite_sql
 from riskgrove.schema import KNOWN_TYPES, MONEY_COLUMNS
 from riskgrove.workspace import materialize
 
@@ -31,18 +32,22 @@ def _inputs() -> dict[str, str]:
         "sender_adds_up": f"abs(abs({before} - {after}) - {amount}) < 0.005",
         "receiver_adds_up": f"abs(abs({receiver_before} - {receiver_after}) - {amount}) < 0.005",
     }
-    return {"size": size, "size_squared": f"pow({size}, 2)"} | {name: f"double({test})" for name, test in signs.items()}
+    indicators = {name: f"double({test})" for name, test in signs.items()}
+    return {"size": size, "size_squared": f"pow({size}, 2)", **indicators}
 
 
 def fit_fraud_probability(training: DataFrame, regularization: float = 1e-4) -> Column:
     """Fit the model on labelled transactions, and return it as a plain expression that is never null."""
     inputs = _inputs()
-    described = training.selectExpr("double(isFraud) AS label", *(f"{sql} AS {name}" for name, sql in inputs.items()))
+    columns = (f"{value} AS {name}" for name, value in inputs.items())
+    described = training.selectExpr("double(isFraud) AS label", *columns)
     cells = materialize(described.groupBy(*described.columns).count().orderBy(*described.columns), "cells")
     lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(highest or 0.0)
     vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cells)
     model = LogisticRegression(weightCol="count", regParam=regularization).fit(vectors)
-    terms = (f"{number_sql(float(weight))} * {sql}" for weight, sql in zip(model.coefficients.toArray(), inputs.values()))
-    return F.expr(f"1 / (1 + exp(-({number_sql(model.intercept)} + {' + '.join(terms)})))")
+    weights = map(sql.number, model.coefficients.toArray())
+    terms = (f"{weight} * {value}" for weight, value in zip(weights, inputs.values(), strict=True))
+    log_odds = sql.total([sql.number(model.intercept), *terms])
+    return F.expr(f"1 / (1 + exp(-{log_odds}))")

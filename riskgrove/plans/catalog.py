@@ -3,28 +3,34 @@
 import inspect
 import re
 from collections.abc import Callable
-from importlib import import_module
-from pathlib import Path
+from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
-_PLANS = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
+def _areas() -> list[Traversable]:
+    """The subpackages that hold queries. They are found as resources, which also works in a zipped package."""
+    folders = (entry for entry in resources.files(__package__).iterdir() if entry.is_dir())
+    return sorted((folder for folder in folders if (folder / "queries.py").is_file()), key=lambda folder: folder.name)
+
+
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query under its function's name."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_PLANS.glob("*/queries.py"))]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in _PLANS.glob("*/*.sql")}
+    """Every public function of the ``queries`` modules, under its name."""
+    queries = {}
+    for area in _areas():
+        module = import_module(f"{__package__}.{area.name}.queries")
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
+                queries[name] = member
+    return queries
+
+
+def _sql_files() -> dict[str, Traversable]:
+    files = (file for area in _areas() for file in area.iterdir())
+    return {file.name.removesuffix(".sql"): file for file in files if file.name.endswith(".sql")}
 
 
 def stated_in_sql() -> list[str]:

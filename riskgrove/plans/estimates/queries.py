@@ -16,7 +16,7 @@ def approx_contamination_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_destinations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate each customer's receivers over history and feed. The history is read once; later runs use its sketches."""
+    """Estimate each customer's receivers over history and feed. Only the first run reads the history."""
     store = Store.at(spark, output_dir, "destinations")
     if not store.versions():
         store.replace("sketches", sketches.destination_sketches(read_history(spark, data_dir)))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskgrove.operators import evaluation
 from riskgrove.operators.profiles import customer_labels, customer_profiles
 from riskgrove.operators.stability import compare_forest_sizes
+from riskgrove.operators.verdicts import current_verdicts
 from riskgrove.plans.in_service import graded_history, scored_history
 from riskgrove.schema import CUSTOMER, LABEL
 from riskgrove.sources.models import read_detector_in_service
-from riskgrove.sources.registers import current_verdicts
 from riskgrove.sources.tables import REVIEWS, read_history, read_table
 
 
@@ -46,4 +46,5 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_size_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trees are needed, by comparing smaller forests with the whole one."""
-    return compare_forest_sizes(customer_profiles(read_history(spark, data_dir)), read_detector_in_service(spark, data_dir))
+    profiles = customer_profiles(read_history(spark, data_dir))
+    return compare_forest_sizes(profiles, read_detector_in_service(spark, data_dir))

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.operators.model import calibrate
 from riskgrove.operators.profiles import PROFILE_INPUTS
+from riskgrove.registers.alerts import AlertRegister
+from riskgrove.registers.models import ModelRegistry
+from riskgrove.registers.profiles import ProfileTable
+from riskgrove.registers.verdicts import VerdictTable
 from riskgrove.schema import CUSTOMER, FEED_COLUMNS
-from riskgrove.sources.csv_files import FILE_SCHEMA
+from riskgrove.sources.deliveries import FILE_SCHEMA
 from riskgrove.sources.models import load_model, read_detector_in_service, save_model
-from riskgrove.sources.registers import AlertRegister, ProfileTable, VerdictTable
 from riskgrove.sources.store import Store
 from riskgrove.sources.tables import FILE_LINES, FILES, REVIEWS, read_feed, read_history, read_table
 from riskgrove.streaming import detectors, ingest, monitors, promotion
@@ -92,23 +95,29 @@ def _history_profiles(spark: SparkSession, data_dir: str, store: Store) -> Profi
     return profiles
 
 
-def feature_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed") -> DataFrame:
+def feature_table_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
+) -> DataFrame:
     """Merge the feed into the stored profiles of the history, without reading the history's transactions again."""
     profiles = _history_profiles(spark, data_dir, Store.at(spark, output_dir, "profiles"))
     profiles.merge(read_feed(spark, data_dir, PROFILE_INPUTS), delivery)
     return profiles.read()
 
 
-def alert_register_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed") -> DataFrame:
+def alert_register_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
+) -> DataFrame:
     """Regrade everybody after the feed is merged in, and show in the register what is new, regraded or gone."""
     store = Store.at(spark, output_dir, "register")
     register, detector = AlertRegister(store), read_detector_in_service(spark, data_dir)
     profiles = _history_profiles(spark, data_dir, store.child("profiles"))
     if not store.find(_HISTORY):
-        register.merge(calibrate(detector, profiles.changed_by(_HISTORY), keep=[CUSTOMER])[1], _HISTORY)
+        _, graded = calibrate(detector, profiles.changed_by(_HISTORY), keep=[CUSTOMER])
+        register.merge(graded, _HISTORY)
     if not store.find(delivery):
         profiles.merge(read_feed(spark, data_dir, PROFILE_INPUTS), delivery)
-        register.merge(calibrate(detector, profiles.read(), keep=[CUSTOMER])[1], delivery)
+        _, graded = calibrate(detector, profiles.read(), keep=[CUSTOMER])
+        register.merge(graded, delivery)
     return register.read()
 
 
@@ -124,11 +133,11 @@ def automatic_model_promotion(
     data_dir: str,
     output_dir: str | None = None,
     feed_dir: str | None = None,
-    policy: promotion.Policy = promotion.Policy(),
+    policy: promotion.Policy = promotion.DEFAULT_POLICY,
 ) -> DataFrame:
     """Score what the feed has brought, then keep, replace or roll back the model; returns all decisions so far."""
     store = Store.at(spark, output_dir, "promotion")
-    registry, history = promotion.ModelRegistry(store.child("registry")), read_history(spark, data_dir)
+    registry, history = ModelRegistry(store.child("registry")), read_history(spark, data_dir)
     promotion.install(registry, read_detector_in_service(spark, data_dir), history, policy)
     promotion.serve(stream_feed(spark, feed_dir or data_dir), history, registry, store).awaitTermination()
     promotion.supervise(registry, history, store.appended("transactions"), read_table(spark, data_dir, REVIEWS), policy)

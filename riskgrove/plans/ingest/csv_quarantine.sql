@@ -9,7 +9,8 @@ WITH cells AS (
     UNION ALL
     SELECT line_id, 2, place, 'BAD_INTEGER', name FROM cells
     WHERE name IN ('step', 'isFraud', 'isFlaggedFraud')
-      AND (regexp_full_match(cell, ' *[+-]?[0-9]+ *') AND try_cast(cell AS DOUBLE) BETWEEN -bound AND bound - 1) IS NOT TRUE
+      AND (regexp_full_match(cell, ' *[+-]?[0-9]+ *')
+           AND try_cast(cell AS DOUBLE) BETWEEN -bound AND bound - 1) IS NOT TRUE
     UNION ALL
     SELECT line_id, 3, place, 'BAD_NUMBER', name FROM cells
     WHERE name IN ('amount', 'oldbalanceOrg', 'newbalanceOrig', 'oldbalanceDest', 'newbalanceDest')

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.operators import quality
-from riskgrove.operators.ordering import first_rows
+from riskgrove.operators.ordering import leading_extracts
 from riskgrove.operators.profiles import customer_profiles
 from riskgrove.session import run_together
 from riskgrove.sources import csv_files
-from riskgrove.sources.csv_files import Delivery
 from riskgrove.sources.database import DatabaseTable
+from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
-from riskgrove.sources.tables import FILES, RUN_CONFIGS, read_history, read_table, replace_table
+from riskgrove.sources.tables import FILES, read_history, read_run_configs, read_table, replace_table
 from riskgrove.workspace import local_table
 
 _EXTRACT_SCHEMA = "row_cap bigint, n_rows bigint, last_row_no bigint, max_step int, n_customers bigint, n_fraud bigint"
@@ -36,7 +36,6 @@ def csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     delivery = Delivery.from_tables(spark, data_dir)
     with Store.at(spark, output_dir, "quarantine").publish("check") as version:
         verdicts = csv_files.check_delivery(delivery, version)
-    csv_files.report_refusals(verdicts)
     return csv_files.typed_transactions(delivery.lines, verdicts).drop("line_id")
 
 
@@ -59,15 +58,16 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_cap_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store an extract of the history's first rows for each configured row cap, and describe each extract."""
-    history, output = read_history(spark, data_dir), Store.at(spark, output_dir, "extracts")
-    caps = read_table(spark, data_dir, RUN_CONFIGS).select("n_rows_to_load").where("n_rows_to_load > 0").distinct()
+    output = Store.at(spark, output_dir, "extracts")
+    caps = {settings.n_rows_to_load or 0 for settings in read_run_configs(spark, data_dir)}
+    extracts = leading_extracts(read_history(spark, data_dir), [cap for cap in caps if cap > 0], ["row_no"])
 
-    def extract(cap: int) -> DataFrame:
-        stored = output.child(f"first_{cap}").replace("transactions", first_rows(history, cap, ["row_no"]))
+    def store_and_describe(cap: int) -> DataFrame:
+        stored = output.child(f"first_{cap}").replace("transactions", extracts[cap])
         last = F.max("row_no").alias("last_row_no"), F.max("step").alias("max_step")
         return stored.agg(F.lit(cap).alias("row_cap"), *last, *quality.load_figures())
 
-    described = run_together(spark, (partial(extract, cap) for (cap,) in caps.toLocalIterator()))
+    described = run_together(spark, (partial(store_and_describe, cap) for cap in extracts))
     return reduce(DataFrame.unionByName, described, local_table(spark, [], _EXTRACT_SCHEMA))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
-from riskgrove.functions.numbers import number_sql
+from riskgrove.functions import sql
 from riskgrove.functions.steps import STEPS_PER_WEEK, week_no
 from riskgrove.operators import model, stability
 from riskgrove.operators.forest import draw_samples
@@ -58,7 +58,7 @@ def model_save_and_score_feed(
         "total_transactions",
         "is_known IS NULL AS is_new_customer",
         "score",
-        *(f"{number_sql(getattr(reloaded.cuts, name))} AS {name}" for name in ("threshold", "low_cut", "high_cut")),
+        *(f"{sql.number(getattr(reloaded.cuts, name))} AS {name}" for name in ("threshold", "low_cut", "high_cut")),
         "risk_score",
         "risk_level",
     )
@@ -98,7 +98,9 @@ def receiver_anomaly_scores(spark: SparkSession, data_dir: str, config: Screenin
     return graded.drop("is_anomaly")
 
 
-def supervised_fraud_baseline(spark: SparkSession, data_dir: str, last_training_step: int = 3 * STEPS_PER_WEEK) -> DataFrame:
+def supervised_fraud_baseline(
+    spark: SparkSession, data_dir: str, last_training_step: int = 3 * STEPS_PER_WEEK
+) -> DataFrame:
     """Learn fraud from the labels of the first weeks, and give every later transaction a probability."""
     history = read_history(spark, data_dir)
     is_training = F.col("step") <= last_training_step

@@ -1,7 +1,7 @@
 """Screening each period with a model of the period before it."""
 
 import logging
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from riskgrove.operators.grading import find_cuts_by
 from riskgrove.operators.model import RiskModel, score_groups, train_detectors
 from riskgrove.operators.scaling import POPULATION
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
-from riskgrove.session import run_together
 from riskgrove.sources.models import load_model, save_model
 from riskgrove.sources.store import Store
 from riskgrove.workspace import local_table, materialize, with_group_values
@@ -31,22 +30,36 @@ def _label(week: int) -> str:
     return f"week{week}"
 
 
-def _train_weeks(profiles: DataFrame, weeks: tuple[int, ...], models: Store, config: ScreeningConfig) -> None:
+def _train_weeks(
+    profiles: DataFrame, weeks: Sequence[int], store: Store, config: ScreeningConfig
+) -> dict[int, RiskModel]:
+    """Train the given weeks' models in the same passes, and publish each as its own version."""
     rows = profiles.where(F.col("week_no").isin(*weeks))
     detectors = train_detectors(rows, "week_no", CUSTOMER, CUSTOMER_FEATURES, config)
-    scores = materialize(score_groups(rows, "week_no", detectors, CUSTOMER_FEATURES).select("week_no", "score"), "scores")
-    cuts = find_cuts_by(scores, config.contamination_rate, "week_no")
-    for week in weeks:
-        with models.publish(_label(week)) as version:
-            save_model(RiskModel(detectors[week], cuts[week]), version)
+    scored = score_groups(rows, "week_no", detectors, CUSTOMER_FEATURES).select("week_no", "score")
+    cuts = find_cuts_by(materialize(scored, "scores"), config.contamination_rate, "week_no")
+    models = {week: RiskModel(detectors[week], cuts[week]) for week in weeks}
+    for week, model in models.items():
+        with store.publish(_label(week)) as version:
+            save_model(model, version)
         log.info("Stored the model of week %d in %s", week, version.folder)
+    return models
 
 
-def _screen_weeks_after(profiles: DataFrame, weeks: tuple[int, ...], models: Store) -> DataFrame:
-    loaded = run_together(models.spark, (partial(load_model, models.find(_label(week))) for week in weeks))
-    serving = {week + 1: model for week, model in zip(weeks, loaded)}
-    scored = score_groups(profiles, "week_no", {week: m.detector for week, m in serving.items()}, CUSTOMER_FEATURES)
-    thresholds = {week: [model.cuts.threshold] for week, model in serving.items()}
+def _load_or_train(
+    profiles: DataFrame, weeks: Sequence[int], store: Store, config: ScreeningConfig
+) -> dict[int, RiskModel]:
+    finished = {week: version for week in weeks if (version := store.find(_label(week)))}
+    models = {week: load_model(version) for week, version in finished.items()}
+    if unfinished := [week for week in weeks if week not in finished]:
+        models |= _train_weeks(profiles, unfinished, store, config)
+    return models
+
+
+def _screen_weeks_after(profiles: DataFrame, models: Mapping[int, RiskModel]) -> DataFrame:
+    detectors = {week + 1: model.detector for week, model in models.items()}
+    thresholds = {week + 1: [model.cuts.threshold] for week, model in models.items()}
+    scored = score_groups(profiles, "week_no", detectors, CUSTOMER_FEATURES)
     return with_group_values(scored, "week_no", thresholds, "threshold double").selectExpr(
         "week_no",
         CUSTOMER,
@@ -69,8 +82,8 @@ def screen_week_by_week(profiles: DataFrame, models: Store, config: ScreeningCon
     """
     active = {row.week_no for row in profiles.select("week_no").distinct().collect()}
     weeks = sorted(week for week in active if week + 1 in active)
-    finished = {version.label for version in models.versions()}
-    for unfinished in batched((week for week in weeks if _label(week) not in finished), WEEKS_AT_ONCE):
-        _train_weeks(profiles, unfinished, models, config)
-    screened = (_screen_weeks_after(profiles, some, models) for some in batched(weeks, WEEKS_AT_ONCE))
-    return reduce(DataFrame.unionByName, screened, local_table(models.spark, [], _SCHEMA))
+    screened = local_table(models.spark, [], _SCHEMA)
+    for some_weeks in batched(weeks, WEEKS_AT_ONCE):
+        trained = _load_or_train(profiles, some_weeks, models, config)
+        screened = screened.unionByName(_screen_weeks_after(profiles, trained))
+    return screened

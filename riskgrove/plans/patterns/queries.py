@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskgrove.operators import networks, rules
+from riskgrove.operators import balances, findings, networks, rules
 from riskgrove.plans.in_service import graded_history
 from riskgrove.schema import CUSTOMER
 from riskgrove.sources.tables import read_history
@@ -25,12 +25,12 @@ def cashout_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transactions whose sender's balance didn't change by the amount moved."""
-    return rules.balance_mismatches(read_history(spark, data_dir))
+    return balances.balance_mismatches(read_history(spark, data_dir))
 
 
 def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find balances that jump between one transaction of an account and its next."""
-    return rules.balance_jumps(read_history(spark, data_dir))
+    return balances.balance_jumps(read_history(spark, data_dir))
 
 
 def pass_through_cashouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def pass_through_cashouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the patterns that each alert of the forest in service shows."""
-    return rules.name_patterns(read_history(spark, data_dir), graded_history(spark, data_dir, [CUSTOMER]))
+    return findings.name_patterns(read_history(spark, data_dir), graded_history(spark, data_dir, [CUSTOMER]))
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the forest, the pattern rules and the source system's flag against the fraud labels."""
-    return rules.backtest(read_history(spark, data_dir), graded_history(spark, data_dir, [CUSTOMER]))
+    return findings.backtest(read_history(spark, data_dir), graded_history(spark, data_dir, [CUSTOMER]))
 
 
 def transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:

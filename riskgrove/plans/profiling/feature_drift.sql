@@ -1,6 +1,7 @@
 -- uses: cells_of_profiles_of_history_by_week
 WITH samples AS (
-    SELECT period AS week_no, feature, round(cleaned, 6) AS x, true AS is_current FROM cells_of_profiles_of_history_by_week
+    SELECT period AS week_no, feature, round(cleaned, 6) AS x, true AS is_current
+    FROM cells_of_profiles_of_history_by_week
     UNION ALL
     SELECT period + 1, feature, round(cleaned, 6), false FROM cells_of_profiles_of_history_by_week
 ), counted AS (

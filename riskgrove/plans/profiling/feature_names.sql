@@ -1,3 +1,4 @@
 SELECT unnest(range(11)) AS feature_index,
        unnest(['total_transactions', 'avg_amount', 'max_amount', 'total_amount', 'std_amount', 'avg_balance_before',
-               'avg_balance_delta', 'cashout_count', 'transfer_count', 'cashout_ratio', 'unique_destinations']) AS feature
+               'avg_balance_delta', 'cashout_count', 'transfer_count', 'cashout_ratio',
+               'unique_destinations']) AS feature

@@ -6,4 +6,5 @@ SELECT count(DISTINCT nameOrig) AS n_customers,
        round(stddev_pop((cleaned - mean) / scale), 4) AS cell_std
 FROM cells_of_profiles_of_history
 JOIN scaler_fit USING (feature)
-JOIN (SELECT feature, count(DISTINCT cleaned) AS n_values FROM cells_of_profiles_of_history GROUP BY feature) USING (feature)
+JOIN (SELECT feature, count(DISTINCT cleaned) AS n_values FROM cells_of_profiles_of_history GROUP BY feature)
+    USING (feature)

@@ -2,7 +2,8 @@
 WITH overall AS (
     SELECT count(*) AS n_customers, quantile_cont(score, 0.99) AS threshold FROM $input
 ), alerts AS (
-    SELECT score - (SELECT threshold FROM overall) AS risk_score FROM $input WHERE score > (SELECT threshold FROM overall)
+    SELECT score - (SELECT threshold FROM overall) AS risk_score
+    FROM $input WHERE score > (SELECT threshold FROM overall)
 )
 SELECT n_customers, threshold,
        (SELECT count(*) FROM alerts) AS n_alerts,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.config import DEFAULTS
 from riskgrove.operators import casework, reports
+from riskgrove.operators.dashboard import dashboard_totals
 from riskgrove.operators.grading import alerts_of, by_risk, find_cuts
 from riskgrove.operators.model import calibrate
 from riskgrove.operators.ordering import with_rank
@@ -28,7 +29,9 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(CUSTOMER, detector.forest.path_length_of("score").alias("mean_path_length"), "score")
 
 
-def score_cuts(spark: SparkSession, data_dir: str, contamination_rate: float = DEFAULTS.contamination_rate) -> DataFrame:
+def score_cuts(
+    spark: SparkSession, data_dir: str, contamination_rate: float = DEFAULTS.contamination_rate
+) -> DataFrame:
     """Find the exact score at which alerts begin, and the risk scores at which MEDIUM and HIGH begin."""
     return find_cuts(scored_history(spark, data_dir, keep=[]), contamination_rate).to_frame(spark)
 
@@ -61,7 +64,8 @@ def score_histogram(spark: SparkSession, data_dir: str, bins: int = reports.HIST
 
 def frequency_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each customer by number of transactions and logarithmic volume, marked normal or flagged."""
-    return reports.frequency_against_volume(graded_history(spark, data_dir, [CUSTOMER, "total_transactions", "total_amount"]))
+    graded = graded_history(spark, data_dir, [CUSTOMER, "total_transactions", "total_amount"])
+    return reports.frequency_against_volume(graded)
 
 
 def cashout_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def cashout_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the dashboard's table of totals and subtotals by day, type and sender's risk level."""
-    totals = reports.dashboard_totals(read_history(spark, data_dir), graded_history(spark, data_dir, [CUSTOMER]))
+    totals = dashboard_totals(read_history(spark, data_dir), graded_history(spark, data_dir, [CUSTOMER]))
     return Store.at(spark, output_dir, "dashboard").replace("dashboard", totals)
 
 

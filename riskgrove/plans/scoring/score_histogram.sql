@@ -9,7 +9,8 @@ WITH ranges AS (
 )
 SELECT bins.is_anomaly, bin, bin_low, bin_high,
        count(*) FILTER (
-           CASE WHEN is_single THEN bin = 25 ELSE risk_score >= bin_low AND (risk_score < bin_high OR bin = 49) END) AS n,
+           CASE WHEN is_single THEN bin = 25
+                ELSE risk_score >= bin_low AND (risk_score < bin_high OR bin = 49) END) AS n,
        n / (size * width) AS density
 FROM bins JOIN scored_customers USING (is_anomaly)
 GROUP BY bins.is_anomaly, bin, bin_low, bin_high, size, width

@@ -4,7 +4,6 @@ Everything that a run delivers is published together as one version of the outpu
 see either the earlier run or the whole new one. A run that was stopped is simply started again.
 """
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
@@ -16,32 +15,50 @@ from pyspark.sql import functions as F
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.operators import reports
 from riskgrove.operators.correlation import correlation_matrix
-from riskgrove.operators.model import train_model
+from riskgrove.operators.grading import find_cuts, grade
+from riskgrove.operators.model import Detector, RiskModel, score_and_store, train_detector
 from riskgrove.operators.ordering import first_rows
 from riskgrove.operators.profiles import customer_profiles, to_single_precision
-from riskgrove.operators.scaling import audit_nonfinite
+from riskgrove.operators.scaling import nonfinite_counts, warn_of_nonfinite
 from riskgrove.schema import CUSTOMER_FEATURES, LABEL, REQUIRED_COLUMNS
 from riskgrove.session import run_together
 from riskgrove.sources import exports
-from riskgrove.sources.csv_files import Delivery, check_delivery, require_loadable, typed_transactions
-from riskgrove.sources.filesystem import SharedPath
-from riskgrove.sources.models import save_model
+from riskgrove.sources.csv_files import check_delivery, require_loadable, typed_transactions
+from riskgrove.sources.deliveries import Delivery
+from riskgrove.sources.models import load_model, save_model
 from riskgrove.sources.store import Store, Version
 from riskgrove.sources.tables import require_columns
+from riskgrove.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 TRANSACTIONS = "transactions"
+SUMMARY = "summary.json"
 REPORTS = {
+    "cashout_boxplot": reports.cashout_box,
+    "feature_correlation": correlation_matrix,
     "score_histogram": reports.risk_histogram,
     "top_alerts": reports.riskiest_alerts,
     "frequency_volume": reports.frequency_against_volume,
-    "cashout_boxplot": reports.cashout_box,
-    "feature_correlation": correlation_matrix,
 }
 _FILE_ORDER = ("file_id", "line_id")
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """The costly part of a run, which doesn't depend on the contamination rate.
+
+    Attributes:
+        transactions: The rows that were profiled.
+        detector: The scaler and forest that gave the scores.
+        scored: A stored table of every customer with features, fraud label and score.
+    """
+
+    transactions: DataFrame
+    detector: Detector
+    scored: DataFrame
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What a run found.
@@ -57,6 +74,32 @@ class Outcome:
     published: Version
 
 
+def screen_files(delivery: Delivery, output: Store, config: ScreeningConfig = DEFAULTS) -> Outcome:
+    """Load CSV files and screen their customers."""
+    transactions = load_files(delivery, output, config.n_rows_to_load)
+    return grade_and_publish(train_and_score(transactions, config), output, config)
+
+
+def screen_table(
+    transactions: DataFrame, output: Store, config: ScreeningConfig = DEFAULTS, with_reports: bool = True
+) -> Outcome:
+    """Screen the customers of a table. A row cap needs ``row_no``, or ``file_id`` and ``line_id``."""
+    order = _FILE_ORDER if set(_FILE_ORDER) <= set(transactions.columns) else ("row_no",)
+    needed = REQUIRED_COLUMNS if config.n_rows_to_load is None else (*REQUIRED_COLUMNS, *order)
+    require_columns(transactions, needed, "The transactions table")
+    loaded = first_rows(transactions, config.n_rows_to_load, order)
+    return grade_and_publish(train_and_score(loaded, config), output, config, with_reports)
+
+
+def screen_like(earlier_run: Version, transactions: DataFrame, output: Store) -> Outcome:
+    """Screen a whole table with the model, cuts and settings of an earlier run. Nothing is trained."""
+    require_columns(transactions, REQUIRED_COLUMNS, "The transactions table")
+    model = load_model(earlier_run)
+    config = ScreeningConfig(**earlier_run.read_json(SUMMARY)["config"] | {"n_rows_to_load": None})
+    scored = score_and_store(model.detector, _labelled_profiles(transactions, config))
+    return _publish(Scoring(transactions, model.detector, scored), model, output, config, with_reports=True)
+
+
 def load_files(delivery: Delivery, output: Store, n_rows_to_load: int | None = None) -> DataFrame:
     """Replace the stored transactions with the files that load. The others are reported and quarantined."""
     with output.child("quarantine").publish("check") as version:
@@ -71,63 +114,69 @@ def stored_transactions(output: Store) -> DataFrame:
     return output.child(TRANSACTIONS).latest().read(TRANSACTIONS)
 
 
-def screen_files(delivery: Delivery, output: Store, config: ScreeningConfig = DEFAULTS) -> Outcome:
-    """Load CSV files and screen their customers."""
-    transactions = load_files(delivery, output, config.n_rows_to_load)
-    return _screen(transactions, output, config, with_reports=True)
+def train_and_score(transactions: DataFrame, config: ScreeningConfig) -> Scoring:
+    """Profile the customers of all the given transactions, train on them and score them."""
+    profiles = materialize(_labelled_profiles(transactions, config), "profiles")
+    detector = train_detector(profiles, config)
+    return Scoring(transactions, detector, score_and_store(detector, profiles))
 
 
-def screen_table(
-    transactions: DataFrame, output: Store, config: ScreeningConfig = DEFAULTS, with_reports: bool = True
-) -> Outcome:
-    """Screen the customers of a table. A row cap needs ``row_no``, or ``file_id`` and ``line_id``."""
-    order = _FILE_ORDER if set(_FILE_ORDER) <= set(transactions.columns) else ("row_no",)
-    needed = REQUIRED_COLUMNS if config.n_rows_to_load is None else (*REQUIRED_COLUMNS, *order)
-    require_columns(transactions, needed, "The transactions table")
-    return _screen(first_rows(transactions, config.n_rows_to_load, order), output, config, with_reports)
+def grade_and_publish(scoring: Scoring, output: Store, config: ScreeningConfig, with_reports: bool = True) -> Outcome:
+    """Cut the scores at the contamination rate, and publish exports, report tables, model and summary."""
+    model = RiskModel(scoring.detector, find_cuts(scoring.scored, config.contamination_rate))
+    return _publish(scoring, model, output, config, with_reports)
+
 
+def _labelled_profiles(transactions: DataFrame, config: ScreeningConfig) -> DataFrame:
+    rows = to_single_precision(transactions) if config.single_precision else transactions
+    return customer_profiles(rows, config.min_transactions_per_customer, labelled=True)
 
-def _screen(transactions: DataFrame, output: Store, config: ScreeningConfig, with_reports: bool) -> Outcome:
-    if config.single_precision:
-        transactions = to_single_precision(transactions)
-    profiles = customer_profiles(transactions, config.min_transactions_per_customer, labelled=True)
-    model, graded = train_model(profiles, config)
 
+def _publish(scoring: Scoring, model: RiskModel, output: Store, config: ScreeningConfig, with_reports: bool) -> Outcome:
+    graded = grade(scoring.scored, model.cuts)
     with output.publish("run") as run:
 
         def write_report(name: str, build: Callable[[DataFrame], DataFrame]) -> None:
             run.write(f"reports/{name}", build(graded))
 
-        summary, *_ = run_together(
-            output.spark,
-            [
-                partial(_summarize, transactions, graded),
-                partial(exports.write_full_results, graded, run.path(exports.FULL_RESULTS)),
-                partial(exports.write_alerts, graded, run.path(exports.ALERTS)),
-                *(partial(write_report, *report) for report in REPORTS.items() if with_reports),
-                partial(save_model, model, run),
-            ],
-        )
-        record = json.dumps({"config": asdict(config), **summary}, indent=1)
-        SharedPath(output.spark, run.path("summary.json")).write_text(record)
+        steps = [
+            partial(exports.write_full_results, graded, run.path(exports.FULL_RESULTS)),
+            partial(exports.write_alerts, graded, run.path(exports.ALERTS)),
+            *(partial(write_report, name, build) for name, build in REPORTS.items() if with_reports),
+            partial(save_model, model, run),
+            partial(_load_figures, scoring.transactions),
+            partial(_customer_figures, graded),
+        ]
+        *_, load_figures, customer_figures = run_together(output.spark, steps, at_once=len(steps))
+        summary = load_figures | customer_figures
+        run.write_json(SUMMARY, {"config": asdict(config), **summary})
     _log_summary(summary, run)
     return Outcome(graded, summary, run)
 
 
-def _summarize(transactions: DataFrame, graded: DataFrame) -> dict:
-    load = transactions.selectExpr("count(*) AS n_rows", "count_if(isFraud = 1) AS n_fraud", "avg(isFraud) AS fraud_rate")
-    alerts = graded.agg(
+def _load_figures(transactions: DataFrame) -> dict:
+    figures = transactions.agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(isFraud = 1) AS n_fraud"),
+        F.expr("avg(isFraud) AS fraud_rate"),
+    )
+    return {"columns": transactions.columns, **figures.first().asDict()}
+
+
+def _customer_figures(graded: DataFrame) -> dict:
+    figures = graded.agg(
+        *(F.expr(f"{count} AS {name}") for name, count in nonfinite_counts(CUSTOMER_FEATURES).items()),
         *reports.level_counts(),
         F.expr(f"count_if(is_anomaly = 1 AND {LABEL} = 1) AS n_true_positives"),
         F.expr(f"avg(IF(is_anomaly = 1, {LABEL}, NULL)) AS precision"),
     )
-    replaced = audit_nonfinite(graded, CUSTOMER_FEATURES).where("feature = 'ALL'").select("n_nan", "n_inf")
-    return {"columns": transactions.columns} | load.first().asDict() | replaced.first().asDict() | alerts.first().asDict()
+    return figures.first().asDict()
 
 
 def _log_summary(summary: dict, run: Version) -> None:
     log.info("Loaded %(n_rows)d transactions, %(n_fraud)d of them labelled as fraud", summary)
-    log.info("Screened %(n_customers)d customers; %(n_nan)d missing and %(n_inf)d infinite features were set to 0", summary)
+    log.info("Screened %(n_customers)d customers", summary)
+    warn_of_nonfinite(summary)
     log.info("Raised %(n_alerts)d alerts: %(n_high)d HIGH, %(n_medium)d MEDIUM, %(n_low)d LOW", summary)
     if summary["n_alerts"]:
         log.info("Precision %(precision).4f: %(n_true_positives)d alerted customers have a fraud label", summary)

@@ -1,25 +1,15 @@
 """Whole screening runs."""
 
-import logging
-from functools import partial
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
-from riskgrove.errors import ConfigError, NoCustomersError
 from riskgrove.operators.grading import with_alert_rank
-from riskgrove.operators.ordering import first_rows
+from riskgrove.plans.screening.configured import screen_per_configuration
 from riskgrove.plans.screening.job import screen_files, screen_table
-from riskgrove.schema import CUSTOMER, LABEL, RESULT_COLUMNS
-from riskgrove.session import run_together
-from riskgrove.sources.csv_files import Delivery
+from riskgrove.schema import LABEL, RESULT_COLUMNS
+from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
-from riskgrove.sources.tables import RUN_CONFIGS, RUN_SETTINGS, read_history, read_table
-from riskgrove.workspace import local_table
-
-log = logging.getLogger(__name__)
-
-_RUN_FIGURES = ("n_rows", "n_customers", "n_alerts", "n_high", "n_medium", "n_low", "n_true_positives")
+from riskgrove.sources.tables import read_history, read_run_configs
 
 
 def screening_run(
@@ -41,23 +31,5 @@ def screening_run_stored_table(
 
 def screening_config_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen the history once per stored configuration, each into its own folder, and summarise the runs."""
-    history, output = read_history(spark, data_dir), Store.at(spark, output_dir, "screenings")
-    configurations = read_table(spark, data_dir, RUN_CONFIGS).toLocalIterator()
-    runs = run_together(spark, (partial(_run_configured, history, output, row) for row in configurations), at_once=4)
-    return local_table(spark, runs, "config_id bigint, status string, " + ", ".join(f"{n} bigint" for n in _RUN_FIGURES))
-
-
-def _run_configured(history: DataFrame, output: Store, settings: Row) -> tuple:
-    """Run one configuration. One that can't run still reports what it would have loaded, and stops no other."""
-    try:
-        config = ScreeningConfig(**{name: settings[name] for name in RUN_SETTINGS})
-        outcome = screen_table(history, output.child(f"config_{settings.config_id}"), config, with_reports=False)
-        status, figures = "DONE", outcome.summary
-    except (ConfigError, NoCustomersError) as error:
-        log.warning("Configuration %d was not run: %s", settings.config_id, error)
-        status = "INVALID" if isinstance(error, ConfigError) else "NO_CUSTOMERS"
-        senders = first_rows(history, settings.n_rows_to_load, ["row_no"]).groupBy(CUSTOMER).count()
-        is_active = f"{CUSTOMER} IS NOT NULL AND count >= {settings.min_transactions_per_customer:d}"
-        loaded = senders.selectExpr("coalesce(sum(count), 0) AS n_rows", f"count_if({is_active}) AS n_customers")
-        figures = loaded.first().asDict()
-    return settings.config_id, status, *map(figures.get, _RUN_FIGURES)
+    output = Store.at(spark, output_dir, "screenings")
+    return screen_per_configuration(read_history(spark, data_dir), read_run_configs(spark, data_dir), output)

@@ -1,14 +1,15 @@
-"""The Spark session that the jobs are tuned for, and ways to share it."""
+"""The Spark session that the jobs are tuned for, and what they need to know about any session."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# None of these changes a result.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One screening run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the stage's number in its name, a generated class is compiled once for all the queries that need it.
+    "spark.sql.codegen.useIdInClassName": "false",
     # With one session per application there is nothing to isolate, and generated code is loaded faster without.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column makes building a plan several times slower.
@@ -44,6 +47,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    if size[-1].isdigit():
+        return int(size)
+    return int(size[:-1]) * 1024 ** ("kmgtp".index(size[-1]) + 1)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that ``df.explain("cost")`` prints, which PySpark offers no public way to read."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -6,76 +6,21 @@ spread over many tasks.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.errors import LoadError, MissingColumnsError
-from riskgrove.functions import csv_fields
+from riskgrove.functions import csv_fields, sql
 from riskgrove.operators.joins import lookup_join
-from riskgrove.operators.ordering import PLACE_IN_PARTITION
 from riskgrove.schema import OPTIONAL_COLUMN, REQUIRED_COLUMNS, TRANSACTION_COLUMNS
-from riskgrove.sources.filesystem import SharedPath, escape_glob
+from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Version
-from riskgrove.sources.tables import FILE_LINES, FILES, read_table
-from riskgrove.workspace import local_table
 
 log = logging.getLogger(__name__)
 
-FILE_SCHEMA = "file_id bigint, file_name string, header_line string"
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """CSV files as two tables.
-
-    Attributes:
-        files: ``file_id``, ``file_name`` and ``header_line``, which is null for a file that never came.
-        lines: ``file_id``, ``line_text`` and ``line_id``, which rises with a line's place in its file.
-    """
-
-    files: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Delivery":
-        """Files that a collector has already landed line by line."""
-        return cls(read_table(spark, data_dir, FILES), read_table(spark, data_dir, FILE_LINES))
-
-    @classmethod
-    def from_paths(cls, spark: SparkSession, patterns: Iterable[str]) -> "Delivery":
-        """Plain or compressed files, given as files, folders or glob patterns. Only their headers are read now."""
-        found = {pattern: SharedPath(spark, pattern).data_files() for pattern in map(str, patterns)}
-        absent = [pattern for pattern, paths in found.items() if not paths]
-        return cls.from_files(spark, chain.from_iterable(found.values()), absent)
-
-    @classmethod
-    def from_files(
-        cls, spark: SparkSession, paths: Iterable[str], absent: Iterable[str] = (), first_file_id: int = 1
-    ) -> "Delivery":
-        """Existing files by their full paths, numbered in the order given, and the names of ``absent`` ones."""
-        headers = {path: SharedPath(spark, path).first_line() for path in paths} | dict.fromkeys(absent)
-        rows = [(file_id, *header) for file_id, header in enumerate(headers.items(), first_file_id)]
-        files = local_table(spark, rows, FILE_SCHEMA)
-        return cls(files, _read_lines(spark, {path: file_id for file_id, path, header in rows if header}))
-
-
-def _read_lines(spark: SparkSession, file_ids: Mapping[str, int]) -> DataFrame:
-    if not file_ids:
-        return local_table(spark, [], "line_id bigint, file_id bigint, line_text string")
-    # With a separator that no line can hold, the reader only drops each file's header and its blank lines.
-    text = spark.read.schema("line_text string").csv(list(map(escape_glob, file_ids)), header=True, sep="\r", quote="")
-    lines = text.selectExpr(
-        f"shiftleft(_metadata.file_block_start, 20) + ({PLACE_IN_PARTITION}) AS line_id",
-        "_metadata.file_path AS uri",
-        "line_text",
-    )
-    uris = [(SharedPath(spark, path).uri(), file_id) for path, file_id in file_ids.items()]
-    numbered = lookup_join(lines, local_table(spark, uris, "uri string, file_id bigint"), ["uri"], spread_by="line_id")
-    return numbered.select("line_id", "file_id", "line_text")
+# Why a line can be bad, gravest first.
+_REASONS = ("MALFORMED", "BAD_INTEGER", "BAD_NUMBER")
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -84,12 +29,12 @@ def check_headers(files: DataFrame) -> DataFrame:
     Adds ``status`` (OK, NOT_FOUND or MISSING_COLUMNS), ``missing_columns``, ``has_flag_column`` and
     ``names``. Names must match exactly; their order, repeats and extra columns don't matter.
     """
-    required = ", ".join(f"'{name}'" for name in REQUIRED_COLUMNS)
+    required = sql.text_array(REQUIRED_COLUMNS)
     names = f"transform(coalesce({csv_fields.split_fields('header')}, array()), name -> {csv_fields.unquote('name')})"
     return (
         files.selectExpr("file_id", "file_name", r"regexp_replace(header_line, r'\A\x{FEFF}', '') AS header")
         .selectExpr("file_id", "file_name", f"IF(header IS NULL, NULL, {names}) AS names")
-        .selectExpr("*", f"array_join(array_except(array({required}), names), ',') AS missing_columns")
+        .selectExpr("*", f"array_join(array_except({required}, names), ',') AS missing_columns")
         .selectExpr(
             "*",
             f"array_contains(names, '{OPTIONAL_COLUMN}') AS has_flag_column",
@@ -112,7 +57,7 @@ def _with_layout(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.selectExpr(
         "file_id",
         "size(names) AS n_names",
-        f"names = array({', '.join(map(repr, TRANSACTION_COLUMNS))}) AS has_usual_header",
+        f"names = {sql.text_array(TRANSACTION_COLUMNS)} AS has_usual_header",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in TRANSACTION_COLUMNS),
     )
     return lookup_join(lines.where("trim(line_text) != ''"), layouts, ["file_id"], spread_by="line_id")
@@ -120,38 +65,43 @@ def _with_layout(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, and each column's text under its own name."""
-    names = list(TRANSACTION_COLUMNS)
+    unquoted = {name: csv_fields.unquote(f"get(fields, {name}_at)") for name in TRANSACTION_COLUMNS}
+    present = {name: csv_fields.null_if_missing(f"{name}_text") for name in TRANSACTION_COLUMNS}
     return (
         lines.selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
-        .selectExpr("*", *(f"{csv_fields.unquote(f'get(fields, {name}_at)')} AS {name}_text" for name in names))
-        .selectExpr("*", *(f"{csv_fields.null_if_missing(f'{name}_text')} AS {name}" for name in names))
+        .selectExpr("*", *(f"{text} AS {name}_text" for name, text in unquoted.items()))
+        .selectExpr("*", *(f"{text} AS {name}" for name, text in present.items()))
     )
 
 
+def _first_fault() -> str:
+    """SQL for the gravest, and among those the leftmost, fault of a line that has its fields; null if it has none."""
+    checks = [("MALFORMED", "0", "string(NULL)", "fields IS NULL OR size(fields) > n_names")]
+    for name, kind in TRANSACTION_COLUMNS.items():
+        if kind == "double":
+            checks.append(("BAD_NUMBER", f"{name}_at", sql.text(name), csv_fields.is_bad_number(name)))
+        elif kind != "string":
+            is_bad = f"{name}_at >= 0 AND {csv_fields.is_bad_integer(name, kind)}"
+            checks.append(("BAD_INTEGER", f"{name}_at", sql.text(name), is_bad))
+
+    faults = []
+    for reason, place, column, is_bad in checks:
+        fault = sql.struct(rank=str(_REASONS.index(reason)), place=place, reason=sql.text(reason), column_name=column)
+        faults.append(f"IF({is_bad}, {fault}, NULL)")
+    return f"least({', '.join(faults)})"
+
+
 def bad_lines(delivery: Delivery) -> DataFrame:
     """The lines that stop a file with a good header from loading.
 
     ``reason`` is the first that applies of MALFORMED (surplus fields or broken quoting), BAD_INTEGER
     and BAD_NUMBER, and ``column_name`` is the leftmost column with that fault.
     """
-
-    def fault(condition: str, precedence: int, place: str, reason: str, column: str) -> str:
-        found = f"struct({precedence} AS precedence, {place} AS place, '{reason}' AS reason, {column} AS column_name)"
-        return f"IF({condition}, {found}, NULL)"
-
-    faults = [fault("fields IS NULL OR size(fields) > n_names", 1, "0", "MALFORMED", "string(NULL)")]
-    for name, kind in TRANSACTION_COLUMNS.items():
-        if kind == "double":
-            faults.append(fault(csv_fields.is_bad_number(name), 3, f"{name}_at", "BAD_NUMBER", f"'{name}'"))
-        elif kind != "string":
-            is_bad = f"{name}_at >= 0 AND {csv_fields.is_bad_integer(name, kind)}"
-            faults.append(fault(is_bad, 2, f"{name}_at", "BAD_INTEGER", f"'{name}'"))
-
     lines = _with_layout(delivery.lines, check_headers(delivery.files).where("status = 'OK'"))
     # One pattern clears most lines, and only the others are taken apart.
     is_plain = csv_fields.is_plain_line("line_text", TRANSACTION_COLUMNS.values())
     fields = _with_fields(lines.where(f"NOT (has_usual_header AND {is_plain})"))
-    checked = fields.selectExpr("line_id", "file_id", "line_text", f"least({', '.join(faults)}) AS fault")
+    checked = fields.selectExpr("line_id", "file_id", "line_text", f"{_first_fault()} AS fault")
     # A filter would be pushed below the projections and split the line anew for every test; a generator isn't.
     kept = checked.selectExpr("line_id", "file_id", "line_text", "inline(IF(fault IS NULL, NULL, array(fault)))")
     return kept.select("line_id", "file_id", "reason", "column_name", "line_text")
@@ -187,25 +137,20 @@ def judge_files(files: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def check_delivery(delivery: Delivery, version: Version) -> DataFrame:
-    """Check every file, store the ``bad_lines`` and the verdicts on the ``files``, and return the verdicts."""
-    return version.write("files", judge_files(delivery.files, version.write("bad_lines", bad_lines(delivery))))
+    """Check every file, store the ``bad_lines`` and the verdicts on the ``files``, and return the verdicts.
 
-
-def report_refusals(verdicts: DataFrame) -> int:
-    """Log every refused file with its cause, and return how many files load."""
-    n_loaded = 0
-    notes = verdicts.selectExpr("concat(file_name, ': ', cause) AS refusal").groupBy("refusal").count()
-    for refusal, n_files in notes.toLocalIterator():
-        if refusal is None:
-            n_loaded = n_files
-        else:
-            log.warning("Refused %s", refusal)
-    return n_loaded
+    Each refused file is logged with its cause.
+    """
+    quarantined = version.write("bad_lines", bad_lines(delivery))
+    verdicts = version.write("files", judge_files(delivery.files, quarantined))
+    for refused in verdicts.where("status != 'LOADED'").select("file_name", "cause").toLocalIterator():
+        log.warning("Refused %s: %s", refused.file_name, refused.cause)
+    return verdicts
 
 
 def require_loadable(verdicts: DataFrame) -> None:
-    """Report the refused files, and raise ``LoadError`` if no other is left."""
-    if not report_refusals(verdicts):
+    """Raise ``LoadError`` if every file was refused."""
+    if verdicts.where("status = 'LOADED'").isEmpty():
         raise LoadError("No transaction file could be loaded, so there are no customers to screen.")
 
 

@@ -20,14 +20,17 @@ BATCH_SIZE = 10_000
 # Many databases refuse NaN and infinities. They are stored as null, and this column has one mark per money column.
 _MARKS = "nonfinite_marks"
 _MARK_VALUES = {"N": "NaN", "+": "inf", "-": "-inf"}
+_NO_MARK = "."
+_BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table of transactions with ``row_no``.
+    """A table of transactions with a unique ``row_no``.
 
     Attributes:
         url: JDBC address, which every executor must be able to reach.
+        name: The table's name in the database.
         options: Further JDBC options, such as the user.
         max_connections: Limits the tasks that talk to the database at once.
     """
@@ -49,7 +52,8 @@ class DatabaseTable:
         if not is_local(spark):
             raise ConfigError(f"Set {URL_SETTING} to a database that all executors can reach.")
         log.warning("%s is not set; using a temporary database inside this process", URL_SETTING)
-        return cls("jdbc:derby:memory:riskgrove;create=true")
+        # Derby inserts into one page at a time, so further connections would only wait for each other.
+        return cls("jdbc:derby:memory:riskgrove;create=true", max_connections=4)
 
     def _options(self, spark: SparkSession) -> dict:
         connections = min(self.max_connections, shuffle_partitions(spark))
@@ -61,37 +65,45 @@ class DatabaseTable:
         n_rows = transactions.count()
         writer = _encode(transactions).write.format("jdbc").mode("overwrite")
         writer.options(**self._options(spark), batchsize=BATCH_SIZE).save()
-        stored = self.read(spark)
-        if (n_stored := stored.count()) != n_rows:
+        stored, n_stored = self._scan(spark)
+        if n_stored > n_rows:
+            stored = self.read(spark)
+            n_stored = stored.count()
+        if n_stored != n_rows:
             raise LoadError(f"Table {self.name} holds {n_stored} rows after a load of {n_rows}.")
         log.info("Table %s now holds %d rows", self.name, n_stored)
         return stored
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Read the table in parallel ranges of ``row_no``."""
+        """Each stored row once. A task that is lost just after its commit runs again, and stores its rows twice."""
+        stored, _ = self._scan(spark)
+        return stored.distinct()
+
+    def _scan(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        """The table in parallel ranges of ``row_no``, and its number of rows. The database works out both bounds."""
         options = {**self._options(spark), "fetchsize": BATCH_SIZE}
-        row_no = spark.read.format("jdbc").options(**options).load().select("row_no")
-        low, high = row_no.agg(F.min("row_no"), F.max("row_no")).first()
-        ranges = {"partitionColumn": "row_no", "lowerBound": low or 0, "upperBound": high or 0}
-        stored = spark.read.format("jdbc").options(**options, **ranges).load()
-        # A task that is lost just after its commit is run again, and then its rows are stored twice.
-        return _decode(stored).distinct()
+        row_no = "`row_no`" if self.url.startswith(_BACKTICK_DIALECTS) else '"row_no"'
+        extent = f"(SELECT COUNT(*) AS n, MIN({row_no}) AS low, MAX({row_no}) AS high FROM {self.name}) extent"
+        n_rows, low, high = spark.read.format("jdbc").load(**options | {"dbtable": extent}).first()
+        ranges = {"partitionColumn": "row_no", "lowerBound": int(low or 0), "upperBound": int(high or 0)}
+        return _decode(spark.read.format("jdbc").load(**options, **ranges)), int(n_rows)
 
 
 def _encode(transactions: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN double('{value}') THEN '{mark}'" for mark, value in _MARK_VALUES.items())
-    marks = ", ".join(f"CASE {name} {cases} ELSE '.' END" for name in MONEY_COLUMNS)
+    marks = F.concat(*(F.expr(f"CASE {name} {cases} ELSE '{_NO_MARK}' END") for name in MONEY_COLUMNS))
     return transactions.select(
         "row_no",
         *(finite(name).alias(name) if name in MONEY_COLUMNS else name for name in TRANSACTION_COLUMNS),
-        F.expr(f"nullif(concat({marks}), '{'.' * len(MONEY_COLUMNS)}') AS {_MARKS}"),
+        F.nullif(marks, F.lit(_NO_MARK * len(MONEY_COLUMNS))).alias(_MARKS),
     )
 
 
 def _decode(stored: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN '{mark}' THEN double('{value}')" for mark, value in _MARK_VALUES.items())
     money = {
-        name: f"CASE substring({_MARKS}, {place}, 1) {cases} ELSE {name} END" for place, name in enumerate(MONEY_COLUMNS, 1)
+        name: f"CASE substring({_MARKS}, {place}, 1) {cases} ELSE {name} END"
+        for place, name in enumerate(MONEY_COLUMNS, 1)
     }
     typed = (f"CAST({money.get(name, name)} AS {kind}) AS {name}" for name, kind in TRANSACTION_COLUMNS.items())
-    return stored.selectExpr("row_no", *typed)
+    return stored.selectExpr("bigint(row_no) AS row_no", *typed)

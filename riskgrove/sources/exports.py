@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from riskgrove.operators.grading import alerts_of, by_risk
 from riskgrove.operators.ordering import number_rows
-from riskgrove.operators.reports import by_volume
+from riskgrove.operators.reports import by_volume, with_volume
 from riskgrove.schema import CUSTOMER, RESULT_COLUMNS
 
 ALERTS = "alerts"
@@ -32,7 +32,7 @@ def write_alerts(graded: DataFrame, path: str) -> None:
 
 def write_full_results(graded: DataFrame, path: str) -> None:
     """Export every customer, largest volume first."""
-    graded.select(*RESULT_COLUMNS).orderBy(*by_volume()).write.csv(path, **_DIALECT)
+    with_volume(graded).orderBy(*by_volume()).select(*RESULT_COLUMNS).write.csv(path, **_DIALECT)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,5 +40,6 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     # A quoted name may span lines. In this mode each part file is read by one task, in order.
     records = spark.read.schema(schema).csv(path, multiLine=True, mode="FAILFAST", **_DIALECT)
     placed = records.selectExpr("*", "_metadata.file_name AS part", "monotonically_increasing_id() AS position")
+    numbered = number_rows(placed, "part", "position", "record_no").select("record_no", *schema.names)
     # The reader can't tell an empty name from a missing one, and no customer's name is missing.
-    return number_rows(placed, "part", "position", "record_no").fillna({CUSTOMER: ""}).select("record_no", *schema.names)
+    return numbered.fillna({CUSTOMER: ""})

@@ -28,6 +28,7 @@ class SharedPath:
         return self._path.toUri().toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
     def _entries(self):
@@ -61,6 +62,7 @@ class SharedPath:
             stream.close()
 
     def read_text(self) -> str:
+        """The whole content of a small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

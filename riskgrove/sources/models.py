@@ -4,9 +4,10 @@ A model is one published version of a store: its trees as a Parquet table, and i
 scaler and cuts as JSON.
 """
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, fields
+from json import JSONDecodeError
 
 from pyspark.sql import SparkSession
 
@@ -17,65 +18,63 @@ from riskgrove.operators.grading import Cuts
 from riskgrove.operators.model import Detector, RiskModel
 from riskgrove.operators.scaling import Scaler
 from riskgrove.schema import CUSTOMER_FEATURES
-from riskgrove.sources.filesystem import SharedPath
 from riskgrove.sources.store import Version
 from riskgrove.sources.tables import FOREST, read_table
 
-_SCALER, _MODEL, _TREES = "scaler.json", "model.json", "trees"
+_SCALER, _MANIFEST, _TREES = "scaler.json", "model.json", "trees"
 
 
-def _part(version: Version, name: str) -> SharedPath:
-    return SharedPath(version.store.spark, version.path(name))
+def _incomplete(version: Version, fault: str) -> ModelError:
+    return ModelError(f"The model in {version.folder} is incomplete: {fault}.")
 
 
-def _existing_part(version: Version, name: str) -> SharedPath:
-    part = _part(version, name)
-    if not part.exists():
-        raise ModelError(f"The model in {version.folder} is incomplete: {name} is missing.")
-    return part
+@contextmanager
+def _record(version: Version, name: str) -> Iterator[dict]:
+    """Yield a JSON part of a model. If it is absent, cut short or lacks a field that the block reads, say so."""
+    if not version.has(name):
+        raise _incomplete(version, f"{name} is missing")
+    try:
+        yield version.read_json(name)
+    except (JSONDecodeError, KeyError, TypeError) as error:
+        raise _incomplete(version, f"{name} is damaged ({error!r})") from error
 
 
 def save_scaler(scaler: Scaler, version: Version) -> None:
-    _part(version, _SCALER).write_text(json.dumps(asdict(scaler), indent=1))
+    """Write a scaler into a version that is being published."""
+    version.write_json(_SCALER, asdict(scaler))
 
 
 def load_scaler(version: Version, features: Sequence[str] = CUSTOMER_FEATURES) -> Scaler:
     """Load a scaler, refusing one that is damaged or that expects other features or another order."""
-    text = _existing_part(version, _SCALER).read_text()
-    try:
-        saved = json.loads(text)
+    with _record(version, _SCALER) as saved:
         scaler = Scaler(tuple(saved["features"]), saved["n_rows"], tuple(saved["means"]), tuple(saved["scales"]))
-    except (ValueError, KeyError, TypeError) as error:
-        raise ModelError(f"The scaler in {version.folder} is incomplete: {error!r}") from error
     if scaler.features != tuple(features):
-        raise ModelError(f"The model in {version.folder} expects the features {scaler.features}, not {tuple(features)}.")
+        raise ModelError(f"The model in {version.folder} expects the features {scaler.features}, not {features}.")
     if not len(scaler.means) == len(scaler.scales) == len(features):
-        raise ModelError(f"The scaler in {version.folder} is incomplete: a feature lacks its mean or scale.")
+        raise _incomplete(version, "a feature lacks its mean or scale")
     return scaler
 
 
 def save_model(model: RiskModel, version: Version) -> None:
+    """Write a model into a version that is being published."""
     forest = model.detector.forest
     save_scaler(model.detector.scaler, version)
     version.write(_TREES, forest.to_frame(version.store.spark))
     manifest = {"n_nodes": forest.nodes.num_rows, "sample_size": forest.sample_size, "cuts": asdict(model.cuts)}
-    _part(version, _MODEL).write_text(json.dumps(manifest, indent=1))
+    version.write_json(_MANIFEST, manifest)
 
 
 def load_model(version: Version, features: Sequence[str] = CUSTOMER_FEATURES) -> RiskModel:
     """Load a model, refusing one that is incomplete or that expects other features."""
     scaler = load_scaler(version, features)
-    text = _existing_part(version, _MODEL).read_text()
-    try:
-        manifest = json.loads(text)
+    with _record(version, _MANIFEST) as manifest:
         n_nodes, sample_size = manifest["n_nodes"], manifest["sample_size"]
-        cuts = Cuts(**{name: manifest["cuts"][name] for name in asdict(Cuts())})
-    except (ValueError, KeyError, TypeError) as error:
-        raise ModelError(f"The model in {version.folder} is incomplete: {error!r}") from error
-    _existing_part(version, _TREES)
+        cuts = Cuts(*(manifest["cuts"][field.name] for field in fields(Cuts)))
+    if not version.has(_TREES):
+        raise _incomplete(version, "its trees are missing")
     forest = Forest.from_frame(version.read(_TREES, NODE_SCHEMA), sample_size)
     if forest.nodes.num_rows != n_nodes:
-        raise ModelError(f"The model in {version.folder} is incomplete: it has {forest.nodes.num_rows} of {n_nodes} nodes.")
+        raise _incomplete(version, f"it has {forest.nodes.num_rows} of {n_nodes} nodes")
     return RiskModel(Detector(scaler, forest), cuts)
 
 

@@ -6,6 +6,7 @@ leaves the store as it was, and one that is repeated can tell from the version's
 work is done. Superseded versions stay on disk as the audit trail. A store has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -37,21 +38,40 @@ class Version:
     label: str
     folder: str
 
+    @property
+    def is_snapshot(self) -> bool:
+        """Whether this version repeats the earlier rows of its upserted tables, and so holds them in full."""
+        return self.number > 0 and self.number % SNAPSHOT_EVERY == 0
+
     def path(self, name: str) -> str:
+        """Where a table or file of this version lies."""
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether this version holds such a table or file."""
+        return SharedPath(self.store.spark, self.path(name)).exists()
+
+    def write_json(self, name: str, record: dict) -> None:
+        """Write a small record, such as the figures of a run, as one file."""
+        SharedPath(self.store.spark, self.path(name)).write_text(json.dumps(record, indent=1))
+
+    def read_json(self, name: str) -> dict:
+        """The record that ``write_json`` wrote."""
+        return json.loads(SharedPath(self.store.spark, self.path(name)).read_text())
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a Parquet table of this version, and return the stored rows."""
         df.write.parquet(self.path(table))
         return self.read(table, df.schema)
 
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
+        """The rows that this version wrote. A ``schema`` saves the job that would infer it."""
         return self.store.read(table, [self], schema)
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Write and return rows that replace any earlier ones with their keys. Every version of the store must call it."""
+        """Write and return rows that replace earlier ones with their keys. Every version of the store must call it."""
         rows = changes.withColumn(WRITTEN_IN, F.lit(self.number).cast("bigint"))
-        if self.number and self.number % SNAPSHOT_EVERY == 0:
+        if self.is_snapshot:
             rows = _last_written(rows.unionByName(self.store.upserted(table, keys, changes.schema)), keys)
         return self.write(table, rows).where(f"{WRITTEN_IN} = {self.number}").drop(WRITTEN_IN)
 
@@ -76,12 +96,14 @@ class Store:
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
         markers = SharedPath(self.spark, f"{self.root}/_published")
+        # Markers are only ever added, so the names need fetching only if their number has changed.
         if markers.count_names() != len(self._names):
             self._names = markers.names()
         names = map(_FOLDER_NAME.fullmatch, self._names)
         return [Version(self, int(name[1]), name[2], f"{self.root}/{name[0]}") for name in names if name]
 
     def latest(self) -> Version:
+        """The version published last; raises ``FileNotFoundError`` if there is none."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
@@ -128,8 +150,11 @@ class Store:
     def upserted(self, table: str, keys: Sequence[str], schema: Schema | None = None) -> DataFrame:
         """A table kept by ``Version.upsert``: the last row written for each key, with ``written_in``."""
         versions = self.versions()
-        recent = [v for v in versions if v.number // SNAPSHOT_EVERY == versions[-1].number // SNAPSHOT_EVERY]
-        rows = self.read(table, recent, schema and StructType([*as_struct(schema), StructField(WRITTEN_IN, LongType())]))
+        last_snapshot = max((version.number for version in versions if version.is_snapshot), default=0)
+        recent = [version for version in versions if version.number >= last_snapshot]
+        if schema:
+            schema = StructType([*as_struct(schema), StructField(WRITTEN_IN, LongType())])
+        rows = self.read(table, recent, schema)
         return _last_written(rows, keys) if len(recent) > 1 else rows
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskgrove.errors import MissingColumnsError
 from riskgrove.schema import FEED_COLUMNS, REQUIRED_COLUMNS
@@ -20,7 +20,8 @@ REVIEWS = "case_reviews"
 RUN_CONFIGS = "run_configs"
 FOREST = "saved_forest"
 
-RUN_SETTINGS = ("contamination_rate", "n_estimators", "random_state", "n_rows_to_load", "min_transactions_per_customer")
+TRAINING_SETTINGS = ("n_rows_to_load", "min_transactions_per_customer", "n_estimators", "random_state")
+RUN_SETTINGS = (*TRAINING_SETTINGS, "contamination_rate")
 _REQUIRED = {
     HISTORY: REQUIRED_COLUMNS,
     FEED: tuple(FEED_COLUMNS),
@@ -59,10 +60,15 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    """Columns of the feed's messages, each message once. Redeliveries are exact copies, so ``distinct`` removes them."""
+    """Columns of the feed's messages, each message once. Redeliveries are exact copies."""
     return read_table(spark, data_dir, FEED).select("txn_id", *columns).distinct()
 
 
+def read_run_configs(spark: SparkSession, data_dir: str) -> list[Row]:
+    """The hand-edited settings of screening runs. Each row stands for a whole Spark job, so there are few."""
+    return read_table(spark, data_dir, RUN_CONFIGS).select("config_id", *RUN_SETTINGS).collect()
+
+
 def replace_table(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Replace a stored table with a fresh load, and make it available to SQL under ``name``."""
     stored = store.replace(name, rows)

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskgrove.functions.steps import STEPS_PER_DAY, step_at
 from riskgrove.schema import CUSTOMER
-from riskgrove.sources.csv_files import Delivery, check_delivery, report_refusals, typed_transactions
+from riskgrove.sources.csv_files import check_delivery, typed_transactions
+from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store, Version
 from riskgrove.streaming.runner import first_deliveries, start
 
 
-def land_feed(feed: DataFrame, store: Store, every: str | None = None, late_after: int = STEPS_PER_DAY) -> StreamingQuery:
+def land_feed(
+    feed: DataFrame, store: Store, every: str | None = None, late_after: int = STEPS_PER_DAY
+) -> StreamingQuery:
     """Append each message once to ``accepted`` or, if it lacks its step or sender, to ``rejected``.
 
     A message that arrives more than ``late_after`` hours after its step has ended is accepted as LATE.
@@ -41,13 +44,14 @@ def _land_files(
     def write(batch: DataFrame, version: Version) -> None:
         delivery = open_files(batch, version)
         verdicts = check_delivery(delivery, version)
-        report_refusals(verdicts)
         version.write("transactions", typed_transactions(delivery.lines, verdicts))
 
     return start(arrivals, store, write, every=every)
 
 
-def land_announced_files(files: DataFrame, lines: Callable[[], DataFrame], store: Store, every: str | None = None) -> StreamingQuery:
+def land_announced_files(
+    files: DataFrame, lines: Callable[[], DataFrame], store: Store, every: str | None = None
+) -> StreamingQuery:
     """Check each file of a stream of announcements, and append the good ones to ``transactions``.
 
     Args:
@@ -57,17 +61,19 @@ def land_announced_files(files: DataFrame, lines: Callable[[], DataFrame], store
     return _land_files(files, lambda batch, version: Delivery(version.write("arrivals", batch), lines()), store, every)
 
 
-def land_folder(spark: SparkSession, folder: str, store: Store, every: str | None = None, max_files: int = 1000) -> StreamingQuery:
+def land_folder(
+    spark: SparkSession, folder: str, store: Store, every: str | None = None, max_files: int = 1000
+) -> StreamingQuery:
     """Check each CSV file that is moved into ``folder``, and append the good ones to ``transactions``."""
     # Only the paths are streamed, at most max_files per batch; the content is read in parallel splits.
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    paths = spark.readStream.format("binaryFile").schema(schema).load(folder, maxFilesPerTrigger=max_files).select("path")
+    files = spark.readStream.format("binaryFile").schema(schema).load(folder, maxFilesPerTrigger=max_files)
 
     def open_files(batch: DataFrame, version: Version) -> Delivery:
         arrived = sorted(row.path for row in batch.collect())
         return Delivery.from_files(spark, arrived, first_file_id=version.number * max_files + 1)
 
-    return _land_files(paths, open_files, store, every)
+    return _land_files(files.select("path"), open_files, store, every)
 
 
 def landed_files(store: Store) -> DataFrame:

@@ -6,9 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskgrove.functions.numbers import finite, finite_total
 from riskgrove.operators.model import RiskModel
-from riskgrove.operators.profiles import PROFILE_INPUTS, features_of, sender_receiver_pairs, summarize_with_first_payments
+from riskgrove.operators.profiles import (
+    PROFILE_INPUTS,
+    features_of,
+    sender_receiver_pairs,
+    summarize_with_first_payments,
+)
+from riskgrove.registers.profiles import ProfileTable
 from riskgrove.schema import CUSTOMER, RECEIVER
-from riskgrove.sources.registers import ProfileTable
 from riskgrove.sources.store import WRITTEN_IN, Store, Version
 from riskgrove.streaming.runner import first_deliveries, start
 

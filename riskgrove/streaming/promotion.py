@@ -7,9 +7,7 @@ drift, retrains, and promotes or rolls back by publishing one small record. Scor
 Profiles always cover the trailing week, so that counts and totals are comparable over time.
 """
 
-import json
-import logging
-from dataclasses import asdict, astuple, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +20,12 @@ from riskgrove.operators.evaluation import ranking_metrics
 from riskgrove.operators.joins import narrowed_to
 from riskgrove.operators.model import Detector, RiskModel, calibrate, score_and_store, train_detector
 from riskgrove.operators.profiles import PROFILE_INPUTS, customer_profiles
+from riskgrove.operators.verdicts import current_verdicts
+from riskgrove.registers.models import Decision, ModelRegistry
 from riskgrove.schema import CUSTOMER, LABEL
-from riskgrove.sources.filesystem import SharedPath
-from riskgrove.sources.models import load_model, save_model
-from riskgrove.sources.registers import current_verdicts
 from riskgrove.sources.store import Store, Version
 from riskgrove.streaming.runner import first_deliveries, start
-from riskgrove.workspace import local_table, materialize
-
-log = logging.getLogger(__name__)
+from riskgrove.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -41,6 +36,7 @@ class Policy:
         max_drift: Retrain once a feature is further than this (Kolmogorov-Smirnov) from the model's baseline.
         margin: A model counts as worse than another if its ROC AUC on the verdicts is lower by more than this.
         min_verdicts: Models are compared only with this many confirmed and this many cleared customers.
+        training: How new models are trained.
     """
 
     max_drift: float = 0.05
@@ -48,69 +44,12 @@ class Policy:
     min_verdicts: int = 3
     training: ScreeningConfig = DEFAULTS
 
+    def calls_for_retraining(self, drift: float | None) -> bool:
+        """Whether the drift could be measured and is over the limit."""
+        return drift is not None and drift > self.max_drift
 
-@dataclass(frozen=True)
-class Decision:
-    """One entry of the registry's log.
-
-    ``action`` is INSTALLED, KEPT (no drift), DEFERRED (drift, but too few verdicts to judge a new
-    model), PROMOTED, REJECTED (the retrained model is worse) or ROLLED_BACK. The ``rival`` is the
-    model that the one in service was compared with.
-    """
-
-    as_of_step: int
-    action: str
-    model_in_service: int
-    fallback_model: int | None = None
-    max_drift: float | None = None
-    drifted_feature: str | None = None
-    n_verdicts: int | None = None
-    incumbent_auc: float | None = None
-    rival_model: int | None = None
-    rival_auc: float | None = None
-
-
-_DECISION_SCHEMA = """
-    decision_no int, as_of_step bigint, action string, model_in_service int, fallback_model int, max_drift double,
-    drifted_feature string, n_verdicts bigint, incumbent_auc double, rival_model int, rival_auc double
-"""
-
-
-class ModelRegistry:
-    """Numbered models, each with the profiles that it was calibrated on, and the log that says which one serves."""
-
-    def __init__(self, store: Store):
-        self._spark = store.spark
-        self._models, self._log = store.child("models"), store.child("decisions")
 
-    def add(self, model: RiskModel, baseline: DataFrame) -> int:
-        with self._models.publish("model") as version:
-            save_model(model, version)
-            version.write("baseline", baseline)
-        return version.number
-
-    def model(self, number: int) -> RiskModel:
-        return load_model(self._models.versions()[number])
-
-    def baseline(self, number: int) -> DataFrame:
-        return self._models.versions()[number].read("baseline")
-
-    def record(self, decision: Decision) -> Decision:
-        with self._log.publish(decision.action) as version:
-            SharedPath(self._spark, version.path("decision.json")).write_text(json.dumps(asdict(decision)))
-        log.info("%s", decision)
-        return decision
-
-    def _decision(self, version: Version) -> Decision:
-        return Decision(**json.loads(SharedPath(self._spark, version.path("decision.json")).read_text()))
-
-    def standing(self) -> Decision | None:
-        """The latest decision, if any."""
-        return next(map(self._decision, reversed(self._log.versions())), None)
-
-    def decisions(self) -> DataFrame:
-        rows = [(version.number, *astuple(self._decision(version))) for version in self._log.versions()]
-        return local_table(self._spark, rows, _DECISION_SCHEMA)
+DEFAULT_POLICY = Policy()
 
 
 def _week_up_to(step: int, history: DataFrame, landed: DataFrame | None = None) -> DataFrame:
@@ -124,7 +63,7 @@ def _latest_arrival(landed: DataFrame, standing: Decision) -> int:
     return max(landed.agg(F.max("arrival_step")).first()[0] or 0, standing.as_of_step)
 
 
-def install(registry: ModelRegistry, detector: Detector, history: DataFrame, policy: Policy = Policy()) -> None:
+def install(registry: ModelRegistry, detector: Detector, history: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
     """Start an empty registry with an existing detector, calibrated on the history's last week."""
     if registry.standing() is None:
         last_step = history.agg(F.max("step")).first()[0] or 0
@@ -133,8 +72,10 @@ def install(registry: ModelRegistry, detector: Detector, history: DataFrame, pol
         registry.record(Decision(last_step, "INSTALLED", registry.add(model, baseline)))
 
 
-def serve(feed: DataFrame, history: DataFrame, registry: ModelRegistry, store: Store, every: str | None = None) -> StreamingQuery:
-    """Land the feed in ``transactions``, and upsert each batch's customers into ``risk`` with the model that graded them."""
+def serve(
+    feed: DataFrame, history: DataFrame, registry: ModelRegistry, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Land the feed in ``transactions``, and upsert each batch's customers into ``risk`` with their model's number."""
     messages = feed.select("txn_id", "step", step_at("received_at").alias("arrival_step"), *PROFILE_INPUTS)
 
     def write(batch: DataFrame, version: Version) -> None:
@@ -156,8 +97,39 @@ def _largest_drift(baseline: DataFrame, profiles: DataFrame) -> tuple[float | No
     return tuple(largest) if largest else (None, None)
 
 
+def _with_verdicts(profiles: DataFrame, reviews: DataFrame, step: int) -> DataFrame:
+    """The profiles of the customers whose case was decided by the end of ``step``, labelled by its verdict."""
+    known = reviews.where(F.isnull("reviewed_at") | (step_at("reviewed_at") <= step))
+    decided = current_verdicts(known).where("verdict != 'OPEN'")
+    return profiles.join(decided.selectExpr(CUSTOMER, f"int(verdict = 'FRAUD') AS {LABEL}"), CUSTOMER)
+
+
+def _auc(model: RiskModel, judged: DataFrame) -> float:
+    return ranking_metrics(score_and_store(model.detector, judged, keep=[LABEL])).first().roc_auc
+
+
+def _compare_models(
+    registry: ModelRegistry, kept: Decision, profiles: DataFrame, judged: DataFrame, policy: Policy
+) -> Decision:
+    """Hold the model in service against the one that it replaced and, after drift, against a new one."""
+    kept = replace(kept, incumbent_auc=_auc(registry.model(kept.model_in_service), judged))
+    if (fallback := kept.fallback_model) is not None:
+        kept = replace(kept, rival_model=fallback, rival_auc=_auc(registry.model(fallback), judged))
+        if kept.incumbent_auc < kept.rival_auc - policy.margin:
+            return replace(kept, action="ROLLED_BACK", model_in_service=fallback, fallback_model=None)
+    if not policy.calls_for_retraining(kept.max_drift):
+        return kept
+
+    detector = train_detector(profiles, policy.training)
+    challenger, _ = calibrate(detector, profiles, policy.training.contamination_rate, keep=())
+    tried = replace(kept, rival_model=registry.add(challenger, profiles), rival_auc=_auc(challenger, judged))
+    if tried.rival_auc < tried.incumbent_auc - policy.margin:
+        return replace(tried, action="REJECTED")
+    return replace(tried, action="PROMOTED", model_in_service=tried.rival_model, fallback_model=kept.model_in_service)
+
+
 def supervise(
-    registry: ModelRegistry, history: DataFrame, landed: DataFrame, reviews: DataFrame, policy: Policy = Policy()
+    registry: ModelRegistry, history: DataFrame, landed: DataFrame, reviews: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> Decision:
     """Decide, on the trailing week and the verdicts known by its end, which model serves from now on.
 
@@ -165,35 +137,15 @@ def supervise(
         landed: The ``transactions`` that ``serve`` has stored so far.
     """
     standing = registry.standing()
-    serving, fallback = standing.model_in_service, standing.fallback_model
     now = _latest_arrival(landed, standing)
     profiles = materialize(customer_profiles(_week_up_to(now, history, landed)), "profiles")
-    drift, feature = _largest_drift(registry.baseline(serving), profiles)
-    has_drifted = drift is not None and drift > policy.max_drift
-
-    verdicts = current_verdicts(reviews.where(F.isnull("reviewed_at") | (step_at("reviewed_at") <= now)))
-    decided = verdicts.where("verdict != 'OPEN'").selectExpr(CUSTOMER, f"int(verdict = 'FRAUD') AS {LABEL}")
-    judged = materialize(profiles.join(decided, CUSTOMER), "judged")
+    drift, feature = _largest_drift(registry.baseline(standing.model_in_service), profiles)
+    judged = materialize(_with_verdicts(profiles, reviews, now), "judged")
     n_verdicts, n_confirmed = judged.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
 
-    def auc(model: RiskModel) -> float:
-        return ranking_metrics(score_and_store(model.detector, judged, keep=[LABEL])).first().roc_auc
-
-    kept = Decision(now, "KEPT", serving, fallback, drift, feature, n_verdicts)
-    if min(n_confirmed, n_verdicts - n_confirmed) < max(policy.min_verdicts, 1):
-        return registry.record(replace(kept, action="DEFERRED") if has_drifted else kept)
-
-    kept = replace(kept, incumbent_auc=auc(registry.model(serving)))
-    if fallback is not None:
-        kept = replace(kept, rival_model=fallback, rival_auc=auc(registry.model(fallback)))
-        if kept.incumbent_auc < kept.rival_auc - policy.margin:
-            return registry.record(replace(kept, action="ROLLED_BACK", model_in_service=fallback, fallback_model=None))
-    if not has_drifted:
-        return registry.record(kept)
-
-    detector = train_detector(profiles, policy.training)
-    challenger, _ = calibrate(detector, profiles, policy.training.contamination_rate, keep=())
-    tried = replace(kept, rival_model=registry.add(challenger, profiles), rival_auc=auc(challenger))
-    if tried.rival_auc < tried.incumbent_auc - policy.margin:
-        return registry.record(replace(tried, action="REJECTED"))
-    return registry.record(replace(tried, action="PROMOTED", model_in_service=tried.rival_model, fallback_model=serving))
+    decision = Decision(now, "KEPT", standing.model_in_service, standing.fallback_model, drift, feature, n_verdicts)
+    if min(n_confirmed, n_verdicts - n_confirmed) >= max(policy.min_verdicts, 1):
+        decision = _compare_models(registry, decision, profiles, judged, policy)
+    elif policy.calls_for_retraining(drift):
+        decision = replace(decision, action="DEFERRED")
+    return registry.record(decision)

@@ -26,7 +26,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, schema: str, ma
     """A Parquet table as a stream of its files, including those that are added later."""
     read_table(spark, data_dir, table)
     # A glob pattern matches the table whether it is a folder or a single file.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{data_dir}/{{{table}.parquet}}")
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, max_files: int = 1000) -> DataFrame:

@@ -28,16 +28,12 @@ _own_folders: set[str] = set()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not is_local(spark):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and not is_local(spark):
             raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="riskgrove-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskgrove-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -69,6 +65,7 @@ def checkpoint_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, f
 
 
 def as_struct(schema: Schema) -> StructType:
+    """A schema that may be given as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 

@@ -30,7 +30,8 @@ def sql_rows(data_dir, query: str) -> list[tuple]:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, (float, int)):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
 
 

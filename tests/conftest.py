@@ -1,3 +1,5 @@
+"""The session and the data folders that all tests share."""
+
 import os
 from pathlib import Path
 
@@ -6,6 +8,9 @@ import pytest
 from riskgrove.session import build_session
 from tests import tables
 
+# Small tables take the paths of large ones if nothing is broadcast by size and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,8 +43,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: nothing is broadcast by size, and no partitions are merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

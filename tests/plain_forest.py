@@ -27,7 +27,8 @@ def _outcome(tree: dict, node_no: int, row, known):
         return _outcome(tree, 2 * node_no + taken, row, known)
     outcomes = [_outcome(tree, 2 * node_no + side, row, known) for side in (0, 1)]
     left, right = (tree[2 * node_no + side]["n_rows"] for side in (0, 1))
-    return np.where(known[node["feature_index"]], outcomes[taken], (left * outcomes[0] + right * outcomes[1]) / (left + right))
+    averaged = (left * outcomes[0] + right * outcomes[1]) / (left + right)
+    return np.where(known[node["feature_index"]], outcomes[taken], averaged)
 
 
 def mean_path_length(trees: list[dict], row) -> float:

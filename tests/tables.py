@@ -26,7 +26,9 @@ SCHEMAS = {
     "txn_feed": FEED_COLUMNS,
     "txn_files": dict(file_id="bigint", file_name="string", header_line="string"),
     "txn_file_lines": dict(line_id="bigint", file_id="bigint", line_text="string"),
-    "case_reviews": dict(review_id="bigint", nameOrig="string", reviewed_at="timestamp", verdict="string", note="string"),
+    "case_reviews": dict(
+        review_id="bigint", nameOrig="string", reviewed_at="timestamp", verdict="string", note="string"
+    ),
     "run_configs": dict(
         config_id="bigint",
         contamination_rate="double",
@@ -35,10 +37,14 @@ SCHEMAS = {
         n_rows_to_load="bigint",
         min_transactions_per_customer="int",
     ),
-    "saved_forest": dict(tree_id="bigint", node_no="bigint", depth="int", n_rows="int", feature_index="int", cut="double"),
+    "saved_forest": dict(
+        tree_id="bigint", node_no="bigint", depth="int", n_rows="int", feature_index="int", cut="double"
+    ),
 }
 HEADER = ",".join(TRANSACTION_COLUMNS)
-ODD_NAMES = ["", " ", " C1", "C1 ", "c1", "Ｃ1", "C𝟚", "é", "é", 'C,"old"', '"', "a\\", "two\nlines", "cr\r\nlf", "#7", "NA"]
+ODD_NAMES = ["", " ", " C1", "C1 ", "c1", "Ｃ1", "C𝟚", "é", "é"]
+ODD_NAMES += ['C,"old"', '"', "a\\", "two\nlines", "cr\r\nlf", "#7", "NA"]
+ODD_MONEY = [None, nan, inf, -inf, 0.0, -0.0, -1.0, -250.75, 123_456_789.12]
 
 
 def txn(sender="A", receiver="X", kind="PAYMENT", amount=100.0, step=1, **others) -> dict:
@@ -109,7 +115,7 @@ def _awkward_transactions(draw: random.Random, n: int, steps: range) -> list[dic
             isFlaggedFraud=draw.choice([0] * 20 + [1, None]),
         )
         if draw.random() < 0.12:
-            row[draw.choice(MONEY_COLUMNS)] = draw.choice([None, nan, inf, -inf, 0.0, -0.0, -1.0, -250.75, 123_456_789.12])
+            row[draw.choice(MONEY_COLUMNS)] = draw.choice(ODD_MONEY)
         rows += [row] * draw.choice([1] * 30 + [2, 3])
     return rows
 
@@ -118,8 +124,10 @@ def _awkward_files() -> tuple[list, list]:
     """One file per oddity, so that each is judged on its own."""
     numbers = ["1e3", " 2.5 ", "+.5", "5.", "-1E-2", "inf", " -inf", "1e999", '"7"', "NA", '"null"', '""', "-1.#IND"]
     numbers += ["+inf", "Inf", "Infinity", " NA", " ", "1d", "0x10", "1_0", "1e", ".", "\t1", "１", '"1,5"', "1 2"]
-    integers = ["+7", " 007 ", "-0", '"3"', "127", "128", "-128", "-129", "2147483647", "2147483648", "1.0", "1e1", "", "NaN", "٣"]
-    texts = [" a ", '"a,b"', '"a""b"', 'a"b', ' "a"', '"a"b', '"a', '"a" ', '""""', "None", "none", '"#N/A N/A"', "ü𝟚\\"]
+    integers = ["+7", " 007 ", "-0", '"3"', "127", "128", "-128", "-129", "2147483647", "2147483648"]
+    integers += ["1.0", "1e1", "", "NaN", "٣"]
+    texts = [" a ", '"a,b"', '"a""b"', 'a"b', ' "a"', '"a"b', '"a', '"a" ', '""""']
+    texts += ["None", "none", '"#N/A N/A"', "ü𝟚\\"]
     bodies = [[line(amount=text)] for text in numbers] + [[line(nameOrig=text)] for text in texts]
     bodies += [[line(**{column: text})] for text in integers for column in ("step", "isFlaggedFraud")]
     bodies += [
@@ -158,7 +166,8 @@ def write_awkward(folder, forest_dir) -> str:
     history = _awkward_transactions(draw, 2000, range(1, 500)) + _awkward_transactions(draw, 100, range(700, 721))
     history += [
         txn("NO_AMOUNTS", None, None, None, oldbalanceOrg=nan),
-        *(txn("BOTH_INFINITIES", amount=value, step=step, oldbalanceOrg=value) for step, value in [(1, inf), (30, -inf)]),
+        txn("BOTH_INFINITIES", amount=inf, step=1, oldbalanceOrg=inf),
+        txn("BOTH_INFINITIES", amount=-inf, step=30, oldbalanceOrg=-inf),
         *(txn("ALWAYS_THE_SAME", amount=0.1, step=step) for step in range(1, 200, 9)),
         *(txn("FOUR_OF_FIVE", kind=kind) for kind in ["CASH_OUT"] * 4 + ["DEBIT"]),
     ]
@@ -167,13 +176,15 @@ def write_awkward(folder, forest_dir) -> str:
     feed = []
     for txn_id, row in enumerate(_awkward_transactions(draw, 1200, range(721, 889)) + [txn("NEWCOMER", step=800)]):
         row = row | {"step": None} if draw.random() < 0.03 else row
-        feed += [message(txn_id, hours_late=draw.choice([0, 0, 3, 24, 24.0001, 90]), **row)] * draw.choice([1] * 9 + [3])
+        delivered = message(txn_id, hours_late=draw.choice([0, 0, 3, 24, 24.0001, 90]), **row)
+        feed += [delivered] * draw.choice([1] * 9 + [3])
     draw.shuffle(feed)
 
     verdicts = ["FRAUD", "CLEARED", "OPEN", " fraud ", "Cleared", "\tOPEN", "FRAUDULENT", "", None]
     names = [*ODD_NAMES, None, "HUB", "STRANGER", "C0", "C1"]
+    hours = [None, 730, 730, 900]
     reviews = [
-        review(number, draw.choice(names), draw.choice(verdicts), draw.choice([None, 730, 730, 900]), draw.choice([None, "seen"]))
+        review(number, draw.choice(names), draw.choice(verdicts), draw.choice(hours), draw.choice([None, "seen"]))
         for number in range(90)
     ]
     forest = read(forest_dir, "saved_forest")

@@ -8,14 +8,16 @@ import pytest
 from riskgrove.errors import LoadError, MissingColumnsError
 from riskgrove.plans.ingest.queries import csv_load
 from riskgrove.plans.screening.job import load_files
-from riskgrove.sources.csv_files import Delivery, bad_lines, require_valid_headers
+from riskgrove.sources.csv_files import bad_lines, require_valid_headers
+from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
 from tests import tables
 from tests.tables import HEADER, frame, line
 
 
 def one_file(lines: list[str], header: str = HEADER) -> dict:
-    return {"txn_files": [(1, "a.csv", header)], "txn_file_lines": [(number, 1, text) for number, text in enumerate(lines)]}
+    numbered = [(number, 1, text) for number, text in enumerate(lines)]
+    return {"txn_files": [(1, "a.csv", header)], "txn_file_lines": numbered}
 
 
 def test_reasons_and_columns(spark):
@@ -39,7 +41,8 @@ def test_reasons_and_columns(spark):
 
 
 def test_values_are_typed_and_text_is_left_alone(spark, tmp_path):
-    lines = [line(step=" 7", type=" debit ", amount="1234567.89", nameOrig='"a,""b"""', oldbalanceOrg="-inf", nameDest='"NA"')]
+    numbers = {"step": " 7", "amount": "1234567.89", "oldbalanceOrg": "-inf"}
+    lines = [line(type=" debit ", nameOrig='"a,""b"""', nameDest='"NA"', **numbers)]
     loaded = csv_load(spark, tables.write(tmp_path, **one_file(lines))).first()
     assert loaded[:8] == (1, 7, " debit ", 1234567.89, 'a,"b"', -inf, 0, None)
 
@@ -73,7 +76,11 @@ def test_a_folder_of_mixed_files(spark, tmp_path, caplog):
     loaded = load_files(Delivery.from_paths(spark, [folder, tmp_path / "late.csv"]), output)
     assert [row.nameOrig for row in loaded.orderBy("file_id").collect()] == ["ação", "reordered", "packed"]
     assert [row.line_text for row in output.child("quarantine").latest().read("bad_lines").collect()] == [HEADER]
-    for refusal in ("d.csv: 1 unreadable line(s), first BAD_INTEGER in step", "e.csv: the header lacks step,", "late.csv: the file"):
+    for refusal in (
+        "d.csv: 1 unreadable line(s), first BAD_INTEGER in step",
+        "e.csv: the header lacks step,",
+        "late.csv: the file",
+    ):
         assert refusal in caplog.text
 
 

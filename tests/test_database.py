@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskgrove.errors import ConfigError
+from riskgrove.errors import ConfigError, LoadError
 from riskgrove.sources import database
 from riskgrove.sources.database import DatabaseTable
 from riskgrove.sources.tables import read_history
@@ -26,6 +26,15 @@ def test_rows_that_a_retried_task_wrote_twice_count_once(spark):
     assert_same_rows(TABLE.read(spark), rows)
 
 
+def test_a_load_notices_repeated_and_lost_rows(spark, monkeypatch):
+    rows, encode = frame(spark, [txn(), txn()]), database._encode
+    monkeypatch.setattr(database, "_encode", lambda df: encode(df.union(df.limit(1))))
+    assert_same_rows(TABLE.replace(rows), rows)
+    monkeypatch.setattr(database, "_encode", lambda df: encode(df.limit(1)))
+    with pytest.raises(LoadError, match="holds 1 rows after a load of 2"):
+        TABLE.replace(rows)
+
+
 def test_a_cluster_must_name_its_database(spark, configure, monkeypatch):
     monkeypatch.setattr(database, "is_local", lambda session: False)
     with pytest.raises(ConfigError):

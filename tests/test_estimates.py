@@ -1,3 +1,5 @@
+"""Sketches against exact counts, and the supervised model against held-out weeks."""
+
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,7 +22,8 @@ def data_dir(request):
 
 def test_approximate_cut(spark, medium_dir):
     rows = queries.approx_contamination_cut(spark, medium_dir).collect()
-    assert_same_rows([row[:2] for row in rows], [(name, score) for name, _, score in sql_rows(medium_dir, "forest_score")])
+    scores = [(name, score) for name, _, score in sql_rows(medium_dir, "forest_score")]
+    assert_same_rows([row[:2] for row in rows], scores)
     (threshold,) = {row.threshold for row in rows}
     assert all(row.is_anomaly == (row.score > threshold) for row in rows)
     assert sum(row.is_anomaly for row in rows) == pytest.approx(0.01 * len(rows), abs=0.0005 * len(rows) + 1)
@@ -32,7 +35,8 @@ def test_approximate_cut_of_many_scores(spark):
 
 
 def test_feature_percentiles(spark, data_dir):
-    columns = dict(zip(CUSTOMER_FEATURES, np.array([row[1:] for row in sql_rows(data_dir, "customer_features")], float).T))
+    matrix = np.array([row[1:] for row in sql_rows(data_dir, "customer_features")], float)
+    columns = dict(zip(CUSTOMER_FEATURES, matrix.T))
     rows = queries.approx_feature_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 66
     for feature, percent, n, estimate in rows:
@@ -50,7 +54,8 @@ def test_busiest_accounts(spark, data_dir):
     expected = []
     for side, column in (("SENDER", "nameOrig"), ("RECEIVER", "nameDest")):
         counts = Counter(row[column] for row in tables.read(data_dir, "wallet_txns") if row[column] is not None)
-        expected += [(side, name, counts.total(), n) for name, n in counts.most_common(500) if 500 * n >= counts.total()]
+        side_rows = counts.total()
+        expected += [(side, name, side_rows, n) for name, n in counts.items() if 500 * n >= side_rows]
     assert_same_rows(queries.approx_busiest_accounts(spark, data_dir), expected)
 
 
@@ -74,7 +79,8 @@ def test_destinations(spark, data_dir):
 
 
 def test_destination_sketches_are_bounded(spark):
-    sketched = sketches.destination_sketches(spark.range(500_000).selectExpr("'hub' AS nameOrig", "string(id) AS nameDest"))
+    payments = spark.range(500_000).selectExpr("'hub' AS nameOrig", "string(id) AS nameDest")
+    sketched = sketches.destination_sketches(payments)
     assert len(sketched.first().destinations) < 17_000
     assert sketches.estimate_destinations(sketched).first().destinations_estimate == pytest.approx(500_000, rel=0.03)
 
@@ -101,7 +107,8 @@ def test_supervised_baseline_beats_the_amount_on_later_weeks(spark, medium_dir,
     assert 0.5 < np.mean(probabilities) / np.mean([row["isFraud"] for row in training]) < 2
 
     fewer = tables.write(tmp_path, wallet_txns=[row | {"isFraud": 1} for row in later[:50]] + training[::-1])
-    assert all(row.fraud_probability == predicted[row.row_no] for row in supervised_fraud_baseline(spark, fewer).collect())
+    again = supervised_fraud_baseline(spark, fewer).collect()
+    assert all(row.fraud_probability == predicted[row.row_no] for row in again)
 
 
 @pytest.mark.parametrize("labels, probability", [([], 0.0), ([0, 0], 0.0), ([1], 1.0)])

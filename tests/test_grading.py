@@ -1,3 +1,5 @@
+"""Thresholds, levels and ties on scores worked by hand."""
+
 import pytest
 
 from riskgrove.operators.grading import Cuts, find_cuts, grade

@@ -1,3 +1,5 @@
+"""Saving and reloading models, and refusing damaged ones."""
+
 from pathlib import Path
 
 import pytest

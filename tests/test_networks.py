@@ -23,7 +23,8 @@ def data_dir(request):
 
 def transfers_and_fraudsters(data_dir):
     history = tables.read(data_dir, "wallet_txns")
-    transfers = [row for row in history if row["type"] == "TRANSFER" and len({row["nameOrig"], row["nameDest"], None}) == 3]
+    between_two = [row for row in history if len({row["nameOrig"], row["nameDest"]} - {None}) == 2]
+    transfers = [row for row in between_two if row["type"] == "TRANSFER"]
     return transfers, {row["nameOrig"] for row in history if row["isFraud"]}
 
 
@@ -49,23 +50,31 @@ def test_trails(spark, data_dir):
     ends, frontier, hops = {}, {(row["nameDest"], row["step"]) for row in transfers if row["isFraud"]}, 1
     while frontier:
         ends |= dict.fromkeys(frontier, hops)
-        onward = {(r["nameDest"], r["step"]) for name, step in frontier for r in transfers if r["nameOrig"] == name and r["step"] >= step}
+        onward = {
+            (row["nameDest"], row["step"])
+            for name, step in frontier
+            for row in transfers
+            if row["nameOrig"] == name and row["step"] >= step
+        }
         frontier, hops = onward - ends.keys(), hops + 1
     by_account = defaultdict(list)
     for (name, step), n_hops in ends.items():
         by_account[name].append((n_hops, step))
-    assert_same_rows(queries.layering_trace(spark, data_dir), [(name, *map(min, zip(*found))) for name, found in by_account.items()])
+    expected = [(name, *map(min, zip(*found))) for name, found in by_account.items()]
+    assert_same_rows(queries.layering_trace(spark, data_dir), expected)
 
 
 def test_a_longer_but_earlier_trail_opens_further_ones(spark):
-    legs = [("F", "B", 50, 1), ("F", "A", 10, 1), ("A", "B", 10, 0), ("B", "C", 20, 0), ("C", "F", 30, 0), ("C", "D", 19, 0)]
+    legs = [("F", "B", 50, 1), ("F", "A", 10, 1), ("A", "B", 10, 0)]
+    legs += [("B", "C", 20, 0), ("C", "F", 30, 0), ("C", "D", 19, 0)]
     rows = [txn(payer, payee, "TRANSFER", step=step, isFraud=fraud) for payer, payee, step, fraud in legs]
     assert_same_rows(networks.trace_fraud(frame(spark, rows)), [("A", 1, 10), ("B", 1, 10), ("C", 3, 20), ("F", 4, 30)])
 
 
 def test_exposure(spark, data_dir):
     transfers, fraudsters = transfers_and_fraudsters(data_dir)
-    flows = [(row["nameOrig"], row["nameDest"], row["amount"]) for row in transfers if 0 < (row["amount"] or 0) < math.inf]
+    paid = [row for row in transfers if 0 < (row["amount"] or 0) < math.inf]
+    flows = [(row["nameOrig"], row["nameDest"], row["amount"]) for row in paid]
     accounts = {name for flow in flows for name in flow[:2]}
     sources, sent = accounts & fraudsters, Counter()
     for payer, _, amount in flows:
@@ -77,11 +86,13 @@ def test_exposure(spark, data_dir):
         for payer, payee, amount in flows:
             following[payee] += 0.85 * exposure[payer] * amount / sent[payer]
         exposure = following
-    assert_same_rows(queries.fraud_exposure_rank(spark, data_dir), [(name, name in sources, x) for name, x in exposure.items()])
+    expected = [(name, name in sources, held) for name, held in exposure.items()]
+    assert_same_rows(queries.fraud_exposure_rank(spark, data_dir), expected)
 
 
 def test_no_exposure_without_sources(spark):
-    assert_same_rows(networks.fraud_exposure(frame(spark, [txn("A", "B", "TRANSFER")])), [("A", False, 0.0), ("B", False, 0.0)])
+    exposure = networks.fraud_exposure(frame(spark, [txn("A", "B", "TRANSFER")]))
+    assert_same_rows(exposure, [("A", False, 0.0), ("B", False, 0.0)])
 
 
 def test_sources_that_pay_nobody_keep_all_exposure(spark):
@@ -91,7 +102,9 @@ def test_sources_that_pay_nobody_keep_all_exposure(spark):
 
 def test_circles_through_a_hub_with_many_payers_and_payees(spark, as_if_large):
     spokes = spark.range(60_000).selectExpr(
-        "IF(id % 2 = 0, concat('in', id), 'hub') AS nameOrig", "IF(id % 2 = 0, 'hub', concat('out', id)) AS nameDest", "9D AS amount"
+        "IF(id % 2 = 0, concat('in', id), 'hub') AS nameOrig",
+        "IF(id % 2 = 0, 'hub', concat('out', id)) AS nameDest",
+        "9D AS amount",
     )
     closing = frame(spark, [txn("out1", "in0", amount=4), txn("out3", "hub", amount=20)]).select(*spokes.columns)
     assert_same_rows(

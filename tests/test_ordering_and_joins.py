@@ -1,8 +1,11 @@
+"""Ranks, running totals and salted joins against their plain Spark forms."""
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskgrove.operators.joins import fits_broadcast, lookup_join, narrowed_to, repeated_join
-from riskgrove.operators.ordering import first_rows, with_rank, with_running_totals
+from riskgrove.operators.joins import HotKeys, fits_broadcast, lookup_join, measured, narrowed_to, repeated_join
+from riskgrove.operators.ordering import first_rows, leading_extracts, with_rank, with_running_totals
+from riskgrove.session import broadcast_limit
 from tests.compare import assert_same_rows
 
 
@@ -28,6 +31,11 @@ def test_first_rows_by_two_columns(rows, n):
     assert_same_rows(first_rows(rows, n, ["kind", "id"]), in_order if n is None else in_order[: max(n, 0)])
 
 
+def test_several_extracts_at_once(rows):
+    extracts = leading_extracts(rows, [None, -2, 1, 700, 700, 5000], ["id"])
+    assert {n: extract.count() for n, extract in extracts.items()} == {None: 2000, -2: 0, 1: 1, 700: 700, 5000: 2000}
+
+
 @pytest.fixture
 def facts(spark):
     """A third of the rows share one key."""
@@ -62,3 +70,22 @@ def test_only_small_sides_are_broadcast(spark, facts, lookup):
     assert fits_broadcast(lookup) and not fits_broadcast(huge)
     assert narrowed_to(facts, huge, ["key"]) is facts
     assert_same_rows(narrowed_to(facts, lookup, ["key"]), facts.join(lookup, "key", "left_semi"))
+
+
+def test_hot_keys_are_found_in_a_sample(spark):
+    hot = HotKeys.find(spark.range(20_000_000).selectExpr("IF(id % 3 = 0, 7, id) AS key"), ["key"])
+    assert spark.range(100).toDF("key").where(hot.condition).collect() == [(7,)]
+    assert list(hot.salts.values()) == [pytest.approx(64 * 8 / 3, rel=0.02)]
+
+
+def test_a_selective_lookup_is_broadcast_once_its_size_is_known(spark):
+    selective = spark.range(5_000_000).where("id % 1000 = 0")
+    assert not fits_broadcast(selective) and fits_broadcast(measured(selective))
+    hopeless = spark.range(10**12)
+    assert measured(hopeless) is hopeless
+
+
+@pytest.mark.parametrize("setting, n_bytes", [("-1", -1), ("100", 100), ("2k", 2048), ("10MB", 10 << 20)])
+def test_broadcast_limit_in_any_unit(spark, configure, setting, n_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": setting})
+    assert broadcast_limit(spark) == n_bytes

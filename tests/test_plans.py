@@ -43,7 +43,9 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
 
 
-@pytest.mark.parametrize("query", ["customers_by_volume", "precision_at_k", "export_full_results", "balance_continuity"])
+@pytest.mark.parametrize(
+    "query", ["customers_by_volume", "precision_at_k", "export_full_results", "balance_continuity"]
+)
 def test_global_orders_use_no_single_partition(plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query))
 

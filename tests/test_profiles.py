@@ -1,3 +1,5 @@
+"""Customer features on rows worked by hand, and their numerical accuracy."""
+
 import math
 import random
 import statistics
@@ -72,7 +74,8 @@ def test_deviation_survives_a_large_mean(spark):
     amounts = [1e9 + cents / 100 for cents in (1, 2, 4, 8)]
     rows = frame(spark, [txn(amount=amount, step=1 + 24 * day) for day, amount in enumerate(amounts)])
     to_date = profiles.profiles_to_date(rows).orderBy("day_no").collect()
-    assert [row.std_amount for row in to_date] == pytest.approx([statistics.pstdev(amounts[:n]) for n in (1, 2, 3, 4)], abs=1e-6)
+    expected = [statistics.pstdev(amounts[:n]) for n in (1, 2, 3, 4)]
+    assert [row.std_amount for row in to_date] == pytest.approx(expected, abs=1e-6)
 
 
 def test_equal_amounts_have_a_deviation_of_exactly_zero(spark):

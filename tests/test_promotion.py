@@ -6,6 +6,7 @@ from riskgrove.config import ScreeningConfig
 from riskgrove.operators.forest import NODE_COLUMNS, Forest
 from riskgrove.operators.model import Detector
 from riskgrove.operators.scaling import Scaler
+from riskgrove.registers.models import ModelRegistry
 from riskgrove.schema import CUSTOMER_FEATURES
 from riskgrove.sources.store import Store
 from riskgrove.streaming import promotion
@@ -19,13 +20,14 @@ ORDINARY, LARGE = ["C48", "C49", "C50"], ["L1", "L2", "L3"]
 
 
 def suspicious_of_small_amounts() -> Detector:
-    nodes = [(0, 1, 0, 256, CUSTOMER_FEATURES.index("max_amount"), 1e5), (0, 2, 1, 1, None, None), (0, 3, 1, 255, None, None)]
+    root = (0, 1, 0, 256, CUSTOMER_FEATURES.index("max_amount"), 1e5)
+    nodes = [root, (0, 2, 1, 1, None, None), (0, 3, 1, 255, None, None)]
     return Detector(Scaler.identity(CUSTOMER_FEATURES), Forest.of(pa.table(list(zip(*nodes)), names=NODE_COLUMNS)))
 
 
 def test_life_of_a_model(spark, tmp_path):
     history = frame(spark, [txn(f"C{n}", amount=100.0 + n, step=100) for n in range(100)])
-    store, registry = Store(spark, tmp_path / "scores"), promotion.ModelRegistry(Store(spark, tmp_path / "registry"))
+    store, registry = Store(spark, tmp_path / "scores"), ModelRegistry(Store(spark, tmp_path / "registry"))
 
     def deliver(messages):
         feed = stream_feed(spark, tables.write(tmp_path / "data", txn_feed=messages))

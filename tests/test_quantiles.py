@@ -1,3 +1,5 @@
+"""Exact quantiles against sorting."""
+
 from fractions import Fraction
 
 import numpy as np
@@ -30,7 +32,8 @@ def test_groups_are_ranked_apart_even_with_a_dominant_value(spark):
     ranks = OrderStatistics(values, "x", by="kind", cells=16)
     rows = values.collect()
     for kind, found in ranks.quantiles(LEVELS).items():
-        assert found == pytest.approx(np.quantile([row.x for row in rows if row.kind == kind], [float(q) for q in LEVELS]))
+        own = [row.x for row in rows if row.kind == kind]
+        assert found == pytest.approx(np.quantile(own, [float(q) for q in LEVELS]))
     assert ranks.sizes == {"a": 20_000, "b": 10_000}
 
 

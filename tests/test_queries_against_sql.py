@@ -1,31 +1,45 @@
-"""Every query whose result is stated in SQL must give that result."""
+"""Every query whose result is stated in SQL must give that result, on typical, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from riskgrove.errors import LoadError, NoCustomersError
 from riskgrove.plans.catalog import all_queries, stated_in_sql
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 QUERIES = all_queries()
-NEED_CUSTOMERS = {"scaler_fit", "scaler_transform", "scaled_summary", "scaler_apply_to_feed"}
+NEED_CUSTOMERS = ["scaler_fit", "scaler_transform", "scaled_summary", "scaler_apply_to_feed"]
+TABLES = {"typical": "small_dir", "awkward": "awkward_dir", "empty": "empty_dir"}
+CASES = [(name, kind) for name in stated_in_sql() for kind in TABLES if kind != "empty" or name not in NEED_CUSTOMERS]
 
 
-@pytest.mark.parametrize("name", stated_in_sql())
-def test_on_typical_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases side by side, each in its own session. Alone, a small query leaves most cores idle."""
+    folders = {kind: request.getfixturevalue(fixture) for kind, fixture in TABLES.items()}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
 
+    def compare(name: str, kind: str) -> None:
+        session = spark.newSession()
+        session.conf.set("spark.riskgrove.jdbc.url", f"jdbc:derby:memory:{kind};create=true")
+        if kind == "awkward":
+            for setting, value in AS_IF_LARGE.items():
+                session.conf.set(setting, value)
+        assert_matches_sql(QUERIES[name](session, folders[kind]), name, folders[kind])
 
-@pytest.mark.parametrize("name", stated_in_sql())
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["kind"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in stated_in_sql() if name not in NEED_CUSTOMERS])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name, kind", CASES)
+def test_result_equals_its_sql(comparisons, name, kind):
+    assert comparisons[name, kind].result() is None
 
 
-@pytest.mark.parametrize("name", [*sorted(NEED_CUSTOMERS), "forest_fit", "forest_train_predict", "screening_run"])
+@pytest.mark.parametrize("name", [*NEED_CUSTOMERS, "forest_fit", "forest_train_predict", "screening_run"])
 def test_fitting_on_empty_tables_fails_clearly(spark, empty_dir, name):
     with pytest.raises((NoCustomersError, LoadError), match="no customers"):
         QUERIES[name](spark, empty_dir)

@@ -1,6 +1,10 @@
+"""Standing tables must not depend on how deliveries are cut, ordered or repeated."""
+
 from riskgrove.operators.profiles import customer_profiles
 from riskgrove.plans.incremental import queries
-from riskgrove.sources.registers import AlertRegister, ProfileTable, VerdictTable
+from riskgrove.registers.alerts import AlertRegister
+from riskgrove.registers.profiles import ProfileTable
+from riskgrove.registers.verdicts import VerdictTable
 from riskgrove.sources.store import Store
 from riskgrove.workspace import local_table
 from tests import tables

@@ -1,3 +1,5 @@
+"""Report tables on rows worked by hand, and explanations against all subsets of features."""
+
 from collections import defaultdict
 
 import numpy as np

@@ -1,6 +1,8 @@
+"""The edges of the pattern rules."""
+
 import pytest
 
-from riskgrove.operators import rules
+from riskgrove.operators import balances, rules
 from riskgrove.sources.tables import read_history
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -37,7 +39,18 @@ def test_withdrawals_find_the_latest_transfer_of_the_last_day(spark):
 
 @pytest.mark.parametrize("block_bits", [0, 3, 30])
 def test_balance_jumps_do_not_depend_on_the_page_size(spark, tmp_path, block_bits):
-    balances = [dict(oldbalanceOrg=1 + (n % 7 == 0), newbalanceOrig=1, oldbalanceDest=1 + (n % 5 == 0), newbalanceDest=1) for n in range(300)]
-    rows = [txn("A", "AB"[n % 3 == 0], step=1 + n // 100 - (n % 11 == 0), **money) for n, money in enumerate(balances)]
+    rows = [
+        txn(
+            "A",
+            "B" if n % 3 == 0 else "A",
+            step=1 + n // 100 - (n % 11 == 0),
+            oldbalanceOrg=1 + (n % 7 == 0),
+            newbalanceOrig=1,
+            oldbalanceDest=1 + (n % 5 == 0),
+            newbalanceDest=1,
+        )
+        for n in range(300)
+    ]
     data_dir = tables.write(tmp_path, wallet_txns=rows)
-    assert_matches_sql(rules.balance_jumps(read_history(spark, data_dir), block_bits), "balance_continuity", data_dir)
+    jumps = balances.balance_jumps(read_history(spark, data_dir), block_bits)
+    assert_matches_sql(jumps, "balance_continuity", data_dir)

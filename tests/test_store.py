@@ -1,3 +1,5 @@
+"""Published versions and scratch tables."""
+
 from pathlib import Path
 
 import pytest
@@ -49,7 +51,8 @@ def test_upserts_across_snapshots(spark, store, monkeypatch):
         changes = {number: "new", number // 2: None if number == 4 else f"changed by {number}"}
         expected |= changes
         with store.publish("changes") as version:
-            written = version.upsert("rows", workspace.local_table(spark, changes.items(), "id int, text string"), ["id"])
+            rows = workspace.local_table(spark, changes.items(), "id int, text string")
+            written = version.upsert("rows", rows, ["id"])
         assert dict(written.collect()) == changes
         assert_same_rows(store.upserted("rows", ["id"]).select("id", "text"), expected.items())
     assert all("v00000003" in path or "v00000004" in path for path in store.upserted("rows", ["id"]).inputFiles())

@@ -61,7 +61,8 @@ def test_three_deliveries_with_crashes(spark, awkward_dir, tmp_path, monkeypatch
 def test_a_late_message_joins_two_bursts(spark, tmp_path):
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "out")
     tables.write(data_dir, txn_feed=[message(n, step=step) for n, step in enumerate([1] * 5 + [13] * 5)])
-    assert_same_rows(queries.stream_smurfing_bursts(spark, data_dir, output_dir), [("A", 1, 1, 5, 500.0), ("A", 13, 13, 5, 500.0)])
+    apart = queries.stream_smurfing_bursts(spark, data_dir, output_dir)
+    assert_same_rows(apart, [("A", 1, 1, 5, 500.0), ("A", 13, 13, 5, 500.0)])
     tables.write(data_dir, txn_feed=[message(99, step=7, hours_late=500), message(0, step=1)])
     assert_same_rows(queries.stream_smurfing_bursts(spark, data_dir, output_dir), [("A", 1, 13, 11, 1100.0)])
 
@@ -74,11 +75,12 @@ def test_streamed_files_end_up_as_the_batch_load(spark, small_dir, tmp_path):
 def test_files_dropped_into_a_folder(spark, tmp_path):
     inbox, store = Path(tmp_path / "in box"), Store(spark, tmp_path / "out")
     inbox.mkdir()
-    for name, lines in (("first day.csv", [line(), line(isFraud=1)]), ("bad.csv", [line(amount="abc")]), ("c.csv", [line()])):
+    arrivals = {"first day.csv": [line(), line(isFraud=1)], "bad.csv": [line(amount="abc")], "c.csv": [line()]}
+    for name, lines in arrivals.items():
         (inbox / name).write_text("\n".join([HEADER, *lines]))
         ingest.land_folder(spark, str(inbox), store).awaitTermination()
     files = ingest.landed_files(store).orderBy("file_id").drop("file_id")
-    assert [tuple(row) for row in files.collect()] == [("LOADED", 0, 2, 1), ("BAD_VALUES", 1, 0, 0), ("LOADED", 0, 1, 0)]
+    assert list(map(tuple, files.collect())) == [("LOADED", 0, 2, 1), ("BAD_VALUES", 1, 0, 0), ("LOADED", 0, 1, 0)]
 
 
 def test_a_stream_that_keeps_running(spark, tmp_path):

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskgrove.config import ScreeningConfig
 from riskgrove.errors import ConfigError
@@ -39,7 +38,8 @@ def predictions(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"contamination_rate": rate} for rate in (0, 0.51, math.nan)] + [{"n_estimators": 0}, {"max_samples": 0}]
+    "settings",
+    [{"contamination_rate": rate} for rate in (0, 0.51, math.nan)] + [{"n_estimators": 0}, {"max_samples": 0}],
 )
 def test_settings_out_of_range(settings):
     with pytest.raises(ConfigError):
@@ -73,7 +73,8 @@ def test_every_tree_has_its_own_uniform_sample(spark, medium_dir):
     assert all(sorted(slots.values()) == list(range(1, 257)) for slots in samples.values())
     middle = sorted(sent)[len(sent) // 2]
     for belongs in (lambda name: sent[name] <= 1, lambda name: sent[name] <= 5, lambda name: name < middle):
-        assert np.mean([belongs(row.nameOrig) for row in drawn]) == pytest.approx(np.mean(list(map(belongs, sent))), abs=0.01)
+        share_of_all = np.mean([belongs(name) for name in sent])
+        assert np.mean([belongs(row.nameOrig) for row in drawn]) == pytest.approx(share_of_all, abs=0.01)
 
 
 def test_samples_of_a_population_far_larger_than_the_forest(spark):
@@ -121,13 +122,15 @@ def test_saved_model_grades_the_feed(spark, medium_dir, predictions, matrix):
     threshold = np.quantile([row.score for row in predictions], 0.99)
     low, high = np.quantile([row.risk_score for row in predictions if row.risk_score > 0], [0.25, 0.75])
     for row in graded:
-        assert (row.threshold, row.low_cut, row.high_cut, row.risk_score) == pytest.approx((threshold, low, high, row.score - threshold))
+        assert (row.threshold, row.low_cut, row.high_cut) == pytest.approx((threshold, low, high))
+        assert row.risk_score == pytest.approx(row.score - threshold)
         assert row.risk_level == RISK_LEVELS[sum([row.risk_score > 0, row.risk_score >= low, row.risk_score >= high])]
 
 
 def test_comparison_with_the_forest_in_service(spark, medium_dir, predictions):
     compared = by_name(queries.retrained_model_comparison(spark, medium_dir))
-    assert_same_rows([row[:3] for row in compared], [(row[0], *row[-2:]) for row in sql_rows(medium_dir, "scored_customers")])
+    in_service = [(row[0], *row[-2:]) for row in sql_rows(medium_dir, "scored_customers")]
+    assert_same_rows([row[:3] for row in compared], in_service)
     assert [row.new_risk_score for row in compared] == [row.risk_score for row in predictions]
     assert [row.new_level for row in compared] == levels_of([row.risk_score for row in predictions])
     for row in compared:
@@ -170,7 +173,8 @@ def test_each_week_is_screened_by_the_week_before(spark, awkward_dir):
     # The fourth week has no transactions, so the fifth has no model.
     assert {row.week_no for row in weekly} == {1, 2, 3, 5} and {row.week_no for row in screened} == {2, 3}
     for week in (2, 3):
-        before, now = (cleaned([row for row in weekly if row.week_no == w], CUSTOMER_FEATURES) for w in (week - 1, week))
+        before = cleaned([row for row in weekly if row.week_no == week - 1], CUSTOMER_FEATURES)
+        now = cleaned([row for row in weekly if row.week_no == week], CUSTOMER_FEATURES)
         rows = [row for row in screened if row.week_no == week]
         assert_near_limit([row.score for row in rows], before, now)
         assert {row.n_training_customers for row in rows} == {len(before)} and len({row.threshold for row in rows}) == 1
@@ -190,6 +194,7 @@ def test_weekly_retraining_goes_on_after_a_stop(spark, awkward_dir, tmp_path, mo
         queries.weekly_retraining(spark, awkward_dir, str(tmp_path))
     (first,) = Store(spark, tmp_path).versions()
 
-    assert_same_rows(queries.weekly_retraining(spark, awkward_dir, str(tmp_path)), queries.weekly_retraining(spark, awkward_dir))
+    resumed = queries.weekly_retraining(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(resumed, queries.weekly_retraining(spark, awkward_dir))
     versions = Store(spark, tmp_path).versions()
     assert [version.label for version in versions] == ["week1", "week2"] and versions[0].folder == first.folder

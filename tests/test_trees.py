@@ -1,3 +1,5 @@
+"""The routines that run inside tasks, against their direct versions."""
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -28,7 +30,8 @@ def test_expected_depth():
 def test_only_varying_features_are_split_and_all_of_them_equally_often():
     sample = np.random.default_rng(0).uniform(size=(4, 5)) * [1, 0, 1e6, 0, 1e-6]
     roots = [node for node in grown(sample, 3000) if node["node_no"] == 1]
-    assert np.bincount([node["feature_index"] for node in roots]) / 3000 == pytest.approx([1 / 3, 0, 1 / 3, 0, 1 / 3], abs=0.03)
+    shares = np.bincount([node["feature_index"] for node in roots]) / 3000
+    assert shares == pytest.approx([1 / 3, 0, 1 / 3, 0, 1 / 3], abs=0.03)
     cuts = [(node["cut"] - sample[:, 0].min()) / np.ptp(sample[:, 0]) for node in roots if node["feature_index"] == 0]
     assert np.quantile(cuts, [0, 0.25, 0.5, 0.75, 1]) == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.05)
 
