@@ -26,36 +26,29 @@ NODE_COLUMNS = ("tree_id", "node_no", "depth", "n_rows", "feature_index", "cut")
 MAX_NODES = 5_000_000
 
 
-def _lot(hash_column: str) -> str:
-    """A 64-bit hash as a number in [0, 1)."""
-    return f"shiftrightunsigned({hash_column}, 11) * {sql.number(2.0**-53)}"
-
-
 def draw_samples(rows: DataFrame, key: str, config: ScreeningConfig, by: Sequence[str] = ()) -> DataFrame:
     """Give each tree its own uniform sample without replacement, adding ``tree_id`` and ``slot``.
 
-    A first hash thins the rows out to a pool as large as all samples together, and each tree takes
-    the rows of the pool with its own lowest hashes. Rows that have no chance of that are filtered
-    out during the scan, so what is shuffled depends on the size of the forest and not of the data.
+    The rows are dealt at random into piles that are well over a sample in size, and a tree takes the
+    lowest lots of one pile. Too few piles are made up for by further deals. Surplus piles are dropped
+    during the scan, so what is shuffled depends on the size of the forest and not of the data.
 
     Args:
         rows: One row per ``key``, with the size of its group in ``population``.
         by: Columns naming groups that are sampled separately.
     """
-    # So many candidates are expected per tree that falling short has a probability below 1e-25.
-    n_candidates = 2 * config.max_samples + 128
-    pool_size = max(config.n_estimators * config.max_samples, n_candidates)
-    row_hash = f"xxhash64({sql.number(config.random_state)}, {sql.identifier(key)})"
+    # A pile of this expected size falls short of a sample with a probability below 1e-25.
+    pile_size = 2 * config.max_samples + 128
+    n_piles = f"greatest({POPULATION} DIV {pile_size}, 1)"
+    lot = f"xxhash64({sql.number(config.random_state)}, {sql.identifier(key)}, _first_tree)"
     slots = Window.partitionBy(*by, "tree_id").orderBy("_lot", key)
     return (
-        rows.selectExpr("*", f"{row_hash} AS _hash")
-        .where(f"{_lot('_hash')} * {POPULATION} < {pool_size}")
-        .selectExpr("*", f"explode(sequence(0L, {config.n_estimators - 1}L)) AS tree_id")
-        .selectExpr("*", f"{_lot('xxhash64(_hash, tree_id)')} AS _lot")
-        .where(f"_lot * least({POPULATION}, {pool_size}) < {n_candidates}")
+        rows.selectExpr("*", f"explode(sequence(0L, {config.n_estimators - 1}L, {n_piles})) AS _first_tree")
+        .selectExpr("*", f"{lot} AS _lot", f"_first_tree + pmod({lot}, {n_piles}) AS tree_id")
+        .where(f"tree_id < {config.n_estimators:d}")
         .withColumn("slot", F.row_number().over(slots))
         .where(f"slot <= {config.max_samples:d}")
-        .drop("_hash", "_lot")
+        .drop("_first_tree", "_lot")
     )
 
 
