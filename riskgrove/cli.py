@@ -17,6 +17,7 @@ from riskgrove.sources.csv_files import require_valid_headers
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
 from riskgrove.sources.tables import read_parquet
+from riskgrove.streaming.ingest import land_folder
 from riskgrove.workspace import release_scratch
 
 log = logging.getLogger("riskgrove")
@@ -43,6 +44,8 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
         job.screen_files(Delivery.from_paths(spark, args.csv), output, config)
     elif args.file_tables:
         job.screen_files(Delivery.from_tables(spark, args.file_tables), output, config)
+    elif args.watched:
+        job.screen_table(Store(spark, args.watched).appended(job.TRANSACTIONS), output, config)
     elif args.table:
         job.screen_table(read_parquet(spark, args.table), output, config)
     else:
@@ -58,6 +61,10 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.sql(args.statement).show(args.show, truncate=False)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    land_folder(spark, args.folder, Store(spark, args.output), args.every).awaitTermination()
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query, output = all_queries()[args.query], Store(spark, args.output)
     keeps_state = "output_dir" in inspect.signature(query).parameters
@@ -66,6 +73,20 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Stored in %s", output.latest().path(args.query))
 
 
+def _add_screen_options(screen: argparse.ArgumentParser) -> None:
+    source = screen.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", nargs="+", metavar="PATH", help="CSV files, folders or glob patterns")
+    source.add_argument("--file-tables", metavar="DIR", help="data folder with txn_files and txn_file_lines")
+    source.add_argument("--table", metavar="PATH", help="Parquet table of transactions")
+    source.add_argument("--watched", metavar="DIR", help="the output folder of the watch command")
+    source.add_argument("--loaded", action="store_true", help="the transactions that an earlier run stored in --output")
+    screen.add_argument("--output", required=True, metavar="DIR")
+    for name, kind, meaning in _NUMERIC_SETTINGS:
+        option, default = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
+        screen.add_argument(option, type=kind, default=default, metavar="N", help=f"{meaning} (default: {default})")
+    screen.add_argument("--single-precision", action="store_true", help="round money to 32-bit floats first")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options. Each command that needs Spark names its function as ``action``."""
     parser = argparse.ArgumentParser(prog="riskgrove", description="Screen payment customers for unusual behaviour.")
@@ -81,16 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     validate.set_defaults(action=_validate)
 
     screen = commands.add_parser("screen", help="run the whole screening and publish alerts, reports and model")
-    source = screen.add_mutually_exclusive_group(required=True)
-    source.add_argument("--csv", nargs="+", metavar="PATH", help="CSV files, folders or glob patterns")
-    source.add_argument("--file-tables", metavar="DIR", help="data folder with txn_files and txn_file_lines")
-    source.add_argument("--table", metavar="PATH", help="Parquet table of transactions")
-    source.add_argument("--loaded", action="store_true", help="the transactions that an earlier run stored in --output")
-    screen.add_argument("--output", required=True, metavar="DIR")
-    for name, kind, meaning in _NUMERIC_SETTINGS:
-        option, default = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
-        screen.add_argument(option, type=kind, default=default, metavar="N", help=f"{meaning} (default: {default})")
-    screen.add_argument("--single-precision", action="store_true", help="round money to 32-bit floats first")
+    _add_screen_options(screen)
     screen.set_defaults(action=_screen)
 
     score = commands.add_parser("score", help="screen a table with the model and cuts of an earlier screening")
@@ -105,6 +117,12 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     sql.set_defaults(action=_run_sql)
 
+    watch = commands.add_parser("watch", help="check and load CSV files as they are moved into a folder")
+    watch.add_argument("folder")
+    watch.add_argument("--output", required=True, metavar="DIR")
+    watch.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default it stops once caught up")
+    watch.set_defaults(action=_watch)
+
     run = commands.add_parser("run", help="run one query and store its result")
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     run.add_argument("--data", required=True, metavar="DIR", help="folder of the service's Parquet tables")

@@ -33,8 +33,10 @@ def finite_total(value: str) -> Column:
 
 
 def to_cents(value: str) -> Column:
-    """``value`` rounded to the nearest cent. Decimal rounding is slow, so what is plainly zero skips it."""
-    return F.expr(f"IF(abs({value}) < 0.004, 0, round({value}, 2))")
+    """``value`` rounded to the nearest cent. Slow decimal rounding is kept for huge values and near half cents."""
+    cents = f"({value}) * 100"
+    is_clear = f"abs({cents}) < 1e13 AND abs({cents} - rint({cents})) < 0.49"
+    return F.expr(f"IF({is_clear}, rint({cents}) / 100, round({value}, 2))")
 
 
 def share(part: str, whole: str) -> Column:

@@ -51,6 +51,7 @@ def audit_sample(graded: DataFrame, per_level: int = 50, random_state: int = DEF
     """A repeatable uniform sample from each risk level; ``weight`` is how many customers a drawn one stands for."""
     lot = f"xxhash64('audit', {sql.number(random_state)}, {CUSTOMER})"
     lots = graded.selectExpr("risk_level", CUSTOMER, "risk_score", f"{lot} AS lot")
+    # There are four levels, which bounds this broadcast.
     level_sizes = graded.groupBy("risk_level").agg(F.count("*").alias("level_size"))
     return (
         top_per_group(lots, ["risk_level"], ["lot", CUSTOMER], per_level, "draw_no")

@@ -19,18 +19,21 @@ PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
-    """Store ``df`` sorted. Range boundaries are drawn at random, so they must be fixed before they are used twice."""
-    placed = df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{PLACE_IN_PARTITION} AS _place")
-    return materialize(placed, "sorted")
+    """Sort ``df``, noting where each row lands. Range boundaries are random, so store this before using it twice."""
+    return df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{PLACE_IN_PARTITION} AS _place")
 
 
 def number_rows(df: DataFrame, part: str, place: str, name: str) -> DataFrame:
-    """Number rows from 1 that lie in ordered parts, such as files, and have consecutive places within each."""
+    """Number rows from 1 that lie in ordered parts, such as files, and have consecutive places within each.
+
+    The rows are stored first, since places that come from Spark's partitions can differ from one pass to the next.
+    """
+    placed = materialize(df, "placed")
     shifts, next_number = {}, 1
-    for which, first_place, n_rows in sorted(df.groupBy(part).agg(F.min(place), F.count("*")).collect()):
+    for which, first_place, n_rows in sorted(placed.groupBy(part).agg(F.min(place), F.count("*")).collect()):
         shifts[which] = [next_number - first_place]
         next_number += n_rows
-    shifted = with_group_values(df, part, shifts, "_shift bigint")
+    shifted = with_group_values(placed, part, shifts, "_shift bigint")
     return shifted.selectExpr(f"* EXCEPT ({part}, {place}, _shift)", f"{place} + _shift AS {name}")
 
 
@@ -63,7 +66,7 @@ def with_running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str],
         amounts: For each new column, the SQL expression to add up; whole numbers, never null.
         by: Columns, never null, that name a few large groups. Totals start again in each.
     """
-    slices = _sorted_slices(df, [*by, *order])
+    slices = materialize(_sorted_slices(df, [*by, *order]), "sorted")
     in_slice = Window.partitionBy("_slice", *by).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.sum(F.expr(amount)).over(in_slice) + F.col(f"{name}_before") for name, amount in amounts.items()}
     carried = F.broadcast(_carried_over(slices, amounts, by))

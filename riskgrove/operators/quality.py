@@ -48,6 +48,7 @@ def profile_columns(transactions: DataFrame) -> DataFrame:
         )
     )
     names = local_table(transactions.sparkSession, enumerate(TRANSACTION_COLUMNS), "place int, column_name string")
+    # The counts are one row per column. The join adds the rows of zeros for an empty table.
     return names.join(F.broadcast(counts), "place", "left").drop("place").fillna(0)
 
 

@@ -67,7 +67,7 @@ def riskiest_alerts(graded: DataFrame, k: int = TOP_ALERTS) -> DataFrame:
 
 
 def _score_ranges(graded: DataFrame, bins: int) -> DataFrame:
-    """One row per cohort with its ``size`` and the range of its bins. That of a single value is one unit wide."""
+    """Each of the two cohorts with its ``size`` and the range of its bins; that of a single value is 1 wide."""
     extremes = graded.groupBy("is_anomaly").agg(
         F.count("*").alias("size"),
         F.min("risk_score").alias("least"),

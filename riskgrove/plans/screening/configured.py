@@ -1,21 +1,18 @@
 """Screening one table under several stored configurations."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 
-from riskgrove.config import ScreeningConfig
+from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.errors import ConfigError, NoCustomersError
 from riskgrove.operators.ordering import leading_extracts
-from riskgrove.plans.screening.job import grade_and_publish, train_and_score
-from riskgrove.schema import CUSTOMER
+from riskgrove.plans.screening.job import screen_profiles, stored_profiles
 from riskgrove.session import run_together
 from riskgrove.sources.store import Store
-from riskgrove.sources.tables import RUN_SETTINGS, TRAINING_SETTINGS
+from riskgrove.sources.tables import RUN_SETTINGS
 from riskgrove.workspace import local_table
 
 log = logging.getLogger(__name__)
@@ -27,36 +24,28 @@ _SCHEMA = "config_id bigint, status string, " + ", ".join(f"{name} bigint" for n
 def screen_per_configuration(history: DataFrame, configurations: Sequence[Row], output: Store) -> DataFrame:
     """Publish a run per configuration in its own folder, and return each one's ``status`` and figures.
 
-    Configurations that differ only in their contamination rate share their profiles, forest and scores.
+    Profiling is the costliest step of a run, so it is done once per row cap and shared.
     """
+    spark = history.sparkSession
     extracts = leading_extracts(history, [settings.n_rows_to_load for settings in configurations], ["row_no"])
-    groups = defaultdict(list)
-    for settings in configurations:
-        groups[tuple(settings[name] for name in TRAINING_SETTINGS)].append(settings)
-    runs = (partial(_run_alike, extracts[alike[0].n_rows_to_load], alike, output) for alike in groups.values())
-    return local_table(output.spark, chain.from_iterable(run_together(output.spark, runs)), _SCHEMA)
+    profiled = run_together(spark, (partial(stored_profiles, extract, DEFAULTS) for extract in extracts.values()))
+    profiles = dict(zip(extracts, profiled, strict=True))
+    runs = (
+        partial(_run, settings, extracts[settings.n_rows_to_load], profiles[settings.n_rows_to_load], output)
+        for settings in configurations
+    )
+    return local_table(spark, run_together(spark, runs), _SCHEMA)
 
 
-def _run_alike(extract: DataFrame, configurations: Sequence[Row], output: Store) -> list[tuple]:
+def _run(settings: Row, extract: DataFrame, all_profiles: DataFrame, output: Store) -> tuple:
     """A configuration that can't run still reports what it would have loaded, and stops no other."""
-    scoring, lines = None, []
-    for settings in configurations:
-        try:
-            config = ScreeningConfig(**{name: settings[name] for name in RUN_SETTINGS})
-            scoring = scoring or train_and_score(extract, config)
-        except (ConfigError, NoCustomersError) as error:
-            log.warning("Configuration %d was not run: %s", settings.config_id, error)
-            status = "INVALID" if isinstance(error, ConfigError) else "NO_CUSTOMERS"
-            figures = _extract_figures(extract, settings.min_transactions_per_customer)
-        else:
-            folder = output.child(f"config_{settings.config_id}")
-            status, figures = "DONE", grade_and_publish(scoring, folder, config, with_reports=False).summary
-        lines.append((settings.config_id, status, *map(figures.get, _FIGURES)))
-    return lines
-
-
-def _extract_figures(extract: DataFrame, min_transactions: int) -> dict:
-    senders = extract.groupBy(CUSTOMER).count()
-    is_active = f"{CUSTOMER} IS NOT NULL AND count >= {min_transactions:d}"
-    figures = senders.selectExpr("coalesce(sum(count), 0) AS n_rows", f"count_if({is_active}) AS n_customers")
-    return figures.first().asDict()
+    profiles = all_profiles.where(f"total_transactions >= {settings.min_transactions_per_customer:d}")
+    folder = output.child(f"config_{settings.config_id}")
+    try:
+        config = ScreeningConfig(**{name: settings[name] for name in RUN_SETTINGS})
+        status, figures = "DONE", screen_profiles(extract, profiles, folder, config, with_reports=False).summary
+    except (ConfigError, NoCustomersError) as error:
+        log.warning("Configuration %d was not run: %s", settings.config_id, error)
+        status = "INVALID" if isinstance(error, ConfigError) else "NO_CUSTOMERS"
+        figures = {"n_rows": extract.count(), "n_customers": profiles.count()}
+    return settings.config_id, status, *map(figures.get, _FIGURES)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.operators import reports
 from riskgrove.operators.correlation import correlation_matrix
-from riskgrove.operators.grading import find_cuts, grade
-from riskgrove.operators.model import Detector, RiskModel, score_and_store, train_detector
+from riskgrove.operators.grading import grade
+from riskgrove.operators.model import RiskModel, calibrate, score_and_store, train_detector
 from riskgrove.operators.ordering import first_rows
 from riskgrove.operators.profiles import customer_profiles, to_single_precision
 from riskgrove.operators.scaling import nonfinite_counts, warn_of_nonfinite
@@ -44,21 +44,6 @@ REPORTS = {
 _FILE_ORDER = ("file_id", "line_id")
 
 
-@dataclass(frozen=True)
-class Scoring:
-    """The costly part of a run, which doesn't depend on the contamination rate.
-
-    Attributes:
-        transactions: The rows that were profiled.
-        detector: The scaler and forest that gave the scores.
-        scored: A stored table of every customer with features, fraud label and score.
-    """
-
-    transactions: DataFrame
-    detector: Detector
-    scored: DataFrame
-
-
 @dataclass(frozen=True)
 class Outcome:
     """What a run found.
@@ -77,7 +62,7 @@ class Outcome:
 def screen_files(delivery: Delivery, output: Store, config: ScreeningConfig = DEFAULTS) -> Outcome:
     """Load CSV files and screen their customers."""
     transactions = load_files(delivery, output, config.n_rows_to_load)
-    return grade_and_publish(train_and_score(transactions, config), output, config)
+    return screen_profiles(transactions, stored_profiles(transactions, config), output, config)
 
 
 def screen_table(
@@ -88,7 +73,7 @@ def screen_table(
     needed = REQUIRED_COLUMNS if config.n_rows_to_load is None else (*REQUIRED_COLUMNS, *order)
     require_columns(transactions, needed, "The transactions table")
     loaded = first_rows(transactions, config.n_rows_to_load, order)
-    return grade_and_publish(train_and_score(loaded, config), output, config, with_reports)
+    return screen_profiles(loaded, stored_profiles(loaded, config), output, config, with_reports)
 
 
 def screen_like(earlier_run: Version, transactions: DataFrame, output: Store) -> Outcome:
@@ -97,7 +82,7 @@ def screen_like(earlier_run: Version, transactions: DataFrame, output: Store) ->
     model = load_model(earlier_run)
     config = ScreeningConfig(**earlier_run.read_json(SUMMARY)["config"] | {"n_rows_to_load": None})
     scored = score_and_store(model.detector, _labelled_profiles(transactions, config))
-    return _publish(Scoring(transactions, model.detector, scored), model, output, config, with_reports=True)
+    return _publish(transactions, grade(scored, model.cuts), model, output, config, with_reports=True)
 
 
 def load_files(delivery: Delivery, output: Store, n_rows_to_load: int | None = None) -> DataFrame:
@@ -105,7 +90,10 @@ def load_files(delivery: Delivery, output: Store, n_rows_to_load: int | None = N
     with output.child("quarantine").publish("check") as version:
         verdicts = check_delivery(delivery, version)
     require_loadable(verdicts)
-    rows = first_rows(typed_transactions(delivery.lines, verdicts), n_rows_to_load, _FILE_ORDER)
+    rows = typed_transactions(delivery.lines, verdicts)
+    if n_rows_to_load is not None:
+        # The ids of lines depend on how their file was split, so they are fixed before the passes that find the cap.
+        rows = first_rows(materialize(rows, "loaded"), n_rows_to_load, _FILE_ORDER)
     return output.child(TRANSACTIONS).replace(TRANSACTIONS, rows)
 
 
@@ -114,17 +102,17 @@ def stored_transactions(output: Store) -> DataFrame:
     return output.child(TRANSACTIONS).latest().read(TRANSACTIONS)
 
 
-def train_and_score(transactions: DataFrame, config: ScreeningConfig) -> Scoring:
-    """Profile the customers of all the given transactions, train on them and score them."""
-    profiles = materialize(_labelled_profiles(transactions, config), "profiles")
-    detector = train_detector(profiles, config)
-    return Scoring(transactions, detector, score_and_store(detector, profiles))
+def stored_profiles(transactions: DataFrame, config: ScreeningConfig) -> DataFrame:
+    """The customers' features and fraud labels, stored for the several passes of training."""
+    return materialize(_labelled_profiles(transactions, config), "profiles")
 
 
-def grade_and_publish(scoring: Scoring, output: Store, config: ScreeningConfig, with_reports: bool = True) -> Outcome:
-    """Cut the scores at the contamination rate, and publish exports, report tables, model and summary."""
-    model = RiskModel(scoring.detector, find_cuts(scoring.scored, config.contamination_rate))
-    return _publish(scoring, model, output, config, with_reports)
+def screen_profiles(
+    transactions: DataFrame, profiles: DataFrame, output: Store, config: ScreeningConfig, with_reports: bool = True
+) -> Outcome:
+    """Train on the ``stored_profiles`` of the transactions, grade them and publish the run."""
+    model, graded = calibrate(train_detector(profiles, config), profiles, config.contamination_rate)
+    return _publish(transactions, graded, model, output, config, with_reports)
 
 
 def _labelled_profiles(transactions: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -132,8 +120,14 @@ def _labelled_profiles(transactions: DataFrame, config: ScreeningConfig) -> Data
     return customer_profiles(rows, config.min_transactions_per_customer, labelled=True)
 
 
-def _publish(scoring: Scoring, model: RiskModel, output: Store, config: ScreeningConfig, with_reports: bool) -> Outcome:
-    graded = grade(scoring.scored, model.cuts)
+def _publish(
+    transactions: DataFrame,
+    graded: DataFrame,
+    model: RiskModel,
+    output: Store,
+    config: ScreeningConfig,
+    with_reports: bool,
+) -> Outcome:
     with output.publish("run") as run:
 
         def write_report(name: str, build: Callable[[DataFrame], DataFrame]) -> None:
@@ -144,7 +138,7 @@ def _publish(scoring: Scoring, model: RiskModel, output: Store, config: Screenin
             partial(exports.write_alerts, graded, run.path(exports.ALERTS)),
             *(partial(write_report, name, build) for name, build in REPORTS.items() if with_reports),
             partial(save_model, model, run),
-            partial(_load_figures, scoring.transactions),
+            partial(_load_figures, transactions),
             partial(_customer_figures, graded),
         ]
         *_, load_figures, customer_figures = run_together(output.spark, steps, at_once=len(steps))

@@ -159,6 +159,5 @@ class Store:
 
 
 def _last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    latest = rows.groupBy(*keys).agg(F.max_by(values, WRITTEN_IN).alias("_row"))
-    return latest.select(*keys, "_row.*").select(*rows.columns)
+    latest = (F.expr(f"max_by({name}, {WRITTEN_IN}) AS {name}") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)

@@ -11,7 +11,7 @@ from riskgrove.schema import CUSTOMER
 from riskgrove.sources.csv_files import check_delivery, typed_transactions
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store, Version
-from riskgrove.streaming.runner import first_deliveries, start
+from riskgrove.streaming.runner import arriving_files, first_deliveries, start
 
 
 def land_feed(
@@ -67,7 +67,7 @@ def land_folder(
     """Check each CSV file that is moved into ``folder``, and append the good ones to ``transactions``."""
     # Only the paths are streamed, at most max_files per batch; the content is read in parallel splits.
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(folder, maxFilesPerTrigger=max_files)
+    files = arriving_files(spark, schema, max_files).load(folder, format="binaryFile")
 
     def open_files(batch: DataFrame, version: Version) -> Delivery:
         arrived = sorted(row.path for row in batch.collect())

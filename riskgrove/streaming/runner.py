@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from riskgrove.schema import FEED_SCHEMA
 from riskgrove.sources.store import Store, Version
@@ -22,12 +22,18 @@ _STATE_DEFAULTS = {
 }
 
 
+def arriving_files(spark: SparkSession, schema: str, max_files: int) -> DataStreamReader:
+    """A reader of up to ``max_files`` files per batch. By default Spark would skip a file that is a week old."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, schema: str, max_files: int = 1000) -> DataFrame:
     """A Parquet table as a stream of its files, including those that are added later."""
+    # A stream would wait for an absent table and read absent columns as null; opening it as a batch fails at once.
     read_table(spark, data_dir, table)
     # A glob pattern matches the table whether it is a folder or a single file.
     pattern = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    return arriving_files(spark, schema, max_files).parquet(pattern)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, max_files: int = 1000) -> DataFrame:

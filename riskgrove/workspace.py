@@ -77,7 +77,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
 
 
 def with_group_values(df: DataFrame, by: str, values: Mapping[Hashable, Sequence], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, holding one fitted tuple per value of ``by``. Other groups are left out."""
+    """Add the columns of ``schema``, holding one fitted tuple per value of ``by``. Other groups are left out.
+
+    ``values`` has an entry per model, period or partition and never per row, which bounds the broadcast.
+    """
     fields = StructType([df.schema[by], *as_struct(schema)])
     table = local_table(df.sparkSession, [(group, *row) for group, row in values.items()], fields)
     return df.join(F.broadcast(table), by)

@@ -62,6 +62,17 @@ def test_scoring_new_transactions_reuses_the_earlier_cuts(spark, tmp_path):
     assert [record["risk_level"] for record in after] == ["HIGH", "NORMAL"]
 
 
+def test_watched_files_are_screened_together(spark, tmp_path):
+    inbox, landed, output = tmp_path / "inbox", tmp_path / "landed", tmp_path / "out"
+    inbox.mkdir()
+    for day in (1, 2):
+        (inbox / f"day{day}.csv").write_text("\n".join([HEADER, line(nameOrig="regular"), line(nameOrig=f"C{day}")]))
+        assert command(spark, "watch", inbox, "--output", landed) == 0
+    assert command(spark, "screen", "--watched", landed, "--output", output, "--n-estimators", 5) == 0
+    summary = summary_of(Store(spark, output).latest())
+    assert (summary["n_rows"], summary["n_customers"]) == (4, 3)
+
+
 def test_a_zipped_package_runs_without_any_spark_settings(spark, tmp_path):
     """In this process only the submitting Python can import the package, and no checkpoint folder is set."""
     package = Path(riskgrove.__file__).parent

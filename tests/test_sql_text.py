@@ -3,8 +3,10 @@
 from math import inf
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskgrove.functions import sql
+from riskgrove.functions.numbers import to_cents
 from riskgrove.operators.tallies import tally
 
 
@@ -20,6 +22,11 @@ def test_any_name_can_be_quoted(spark):
     assert spark.range(7, 8).toDF(name).selectExpr(sql.identifier(name)).first()[0] == 7
 
 
+def test_cents_equal_decimal_rounding_at_every_size(spark):
+    amounts = spark.range(300_000).selectExpr("hash(id) % 2000 / 1000 + pow(10, id % 18) * (id % 7 - 3) AS x")
+    assert amounts.where(to_cents("x") != F.round("x", 2)).count() == 0
+
+
 def test_a_tally_has_its_lines_even_without_rows(spark):
     lines = [{"above": str(limit), "n": f"count_if(id > {limit})"} for limit in (0, 7)]
     assert dict(tally(spark.range(10), lines).collect()) == {0: 9, 7: 2}

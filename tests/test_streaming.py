@@ -1,5 +1,6 @@
 """Streams must reach the batch result whatever the batches, and across restarts and replayed batches."""
 
+import os
 import shutil
 from contextlib import contextmanager
 from pathlib import Path
@@ -78,6 +79,9 @@ def test_files_dropped_into_a_folder(spark, tmp_path):
     arrivals = {"first day.csv": [line(), line(isFraud=1)], "bad.csv": [line(amount="abc")], "c.csv": [line()]}
     for name, lines in arrivals.items():
         (inbox / name).write_text("\n".join([HEADER, *lines]))
+        if name == "c.csv":
+            # A file that is moved in keeps the time at which it was written, however long ago.
+            os.utime(inbox / name, (1e9, 1e9))
         ingest.land_folder(spark, str(inbox), store).awaitTermination()
     files = ingest.landed_files(store).orderBy("file_id").drop("file_id")
     assert list(map(tuple, files.collect())) == [("LOADED", 0, 2, 1), ("BAD_VALUES", 1, 0, 0), ("LOADED", 0, 1, 0)]
