@@ -24,6 +24,8 @@ _SAMPLE_BYTES = 8 << 20
 _SMALLEST_SAMPLE = 0.001
 # A lookup whose estimate is up to this many times the broadcast limit may well turn out to fit.
 _WORTH_MEASURING = 100
+# Adaptive execution can't merge cached partitions, so a small table is given few from the start.
+_SMALLEST_PARTITION_BYTES = 1 << 20
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -125,8 +127,8 @@ def repeated_join(facts: DataFrame, on: Sequence[str], spread_by: str) -> Iterat
     """
     hot = HotKeys.find(facts, on)
     keys = [*on, _SALT]
-    scattered = hot.scatter(facts, spread_by).repartition(shuffle_partitions(facts.sparkSession), *keys)
-    placed = scattered.sortWithinPartitions(*keys).persist()
+    n_partitions = min(shuffle_partitions(facts.sparkSession), 1 + estimated_bytes(facts) // _SMALLEST_PARTITION_BYTES)
+    placed = hot.scatter(facts, spread_by).repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         placed.count()
         yield lambda lookup: placed.join(hot.replicate(lookup), keys).drop(_SALT)

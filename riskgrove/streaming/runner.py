@@ -1,6 +1,7 @@
 """Reading tables as streams, and writing streams to stores exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,23 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str] = ("txn_id",)) -> Da
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as it takes a starting stream to copy them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        # Every partition of state is a database that each batch commits, and Spark can't merge small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start(
     stream: DataFrame,
     store: Store,
@@ -85,12 +103,5 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    conf = stream.sparkSession.conf
-    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
+    with _state_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{store.root}/_checkpoint")
-    finally:
-        for name in unset:
-            conf.unset(name)

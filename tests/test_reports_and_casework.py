@@ -44,6 +44,15 @@ def test_correlation_over_many_batches_with_a_large_mean(spark):
     assert found.correlation == pytest.approx(np.corrcoef(np.array(rows.collect()).T)[0, 1], abs=1e-9)
 
 
+def test_correlation_with_every_pattern_of_gaps(spark):
+    values = {"a": "id", "b": "id % 977", "c": "id * id", "d": "hash(id)"}
+    gapped = (f"IF(hash(id, '{name}') % 4 = 0, NULL, double({value})) AS {name}" for name, value in values.items())
+    rows = spark.range(50_000, numPartitions=2).selectExpr(*gapped)
+    expected = rows.toPandas().corr()
+    for cell in correlation_matrix(rows, list(values)).collect():
+        assert cell.correlation == pytest.approx(expected[cell.feature_a][cell.feature_b], abs=1e-10)
+
+
 def test_ties_count_half_in_the_area_under_the_curve(spark):
     labelled = local_table(spark, [(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0)], "score double, is_real_fraud int")
     assert_same_rows(evaluation.ranking_metrics(labelled), [(4, 2, 3.5 / 4, (1 + 2 / 3) / 2)])

@@ -98,3 +98,11 @@ def test_a_stream_that_keeps_running(spark, tmp_path):
         stream.stop()
     assert_same_rows(monitors.tracked_volume(store), [(1, "PAYMENT", 2, 1, 150.0, 100.0)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_state_has_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    queries.stream_feed_ingest(session, tables.write(tmp_path / "data", txn_feed=[message(1)]), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
