@@ -58,7 +58,14 @@ def land_announced_files(
         files: A stream with one row per file, added once all its lines have been collected.
         lines: Opens the table of lines as it is now.
     """
-    return _land_files(files, lambda batch, version: Delivery(version.write("arrivals", batch), lines()), store, every)
+
+    def open_files(batch: DataFrame, version: Version) -> Delivery:
+        arrived = version.write("arrivals", batch)
+        # The range reaches the scan, which then skips what holds only the lines of other batches.
+        first, last = arrived.agg(F.min("file_id"), F.max("file_id")).first()
+        return Delivery(arrived, lines().where(F.col("file_id").between(first, last)))
+
+    return _land_files(files, open_files, store, every)
 
 
 def land_folder(

@@ -47,7 +47,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         for rows in (actual, expected)
     )
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=True):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} in place of {wanted}"
 
 

@@ -40,7 +40,8 @@ def shapley_values(trees: list[dict], row) -> tuple[list[float], float]:
     n = len(row)
     sets = [frozenset(chosen) for size in range(n + 1) for chosen in combinations(range(n), size)]
     known = np.array([[feature in chosen for chosen in sets] for feature in range(n)])
-    worth = dict(zip(sets, sum((_outcome(tree, 1, row, known) for tree in trees), np.zeros(len(sets))) / len(trees)))
+    totals = sum((_outcome(tree, 1, row, known) for tree in trees), np.zeros(len(sets)))
+    worth = dict(zip(sets, totals / len(trees), strict=True))
     values = [
         sum((worth[s | {feature}] - worth[s]) / (n * math.comb(n - 1, len(s))) for s in sets if feature not in s)
         for feature in range(n)

@@ -71,7 +71,7 @@ def line(**fields) -> str:
 
 def _arrow(table: str, rows) -> pa.Table:
     schema = pa.schema([(name, _TYPES[kind]) for name, kind in SCHEMAS[table].items()])
-    rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist([{"row_no": number} | row for number, row in enumerate(rows, 1)], schema)
 
 
@@ -171,7 +171,8 @@ def write_awkward(folder, forest_dir) -> str:
         *(txn("ALWAYS_THE_SAME", amount=0.1, step=step) for step in range(1, 200, 9)),
         *(txn("FOUR_OF_FIVE", kind=kind) for kind in ["CASH_OUT"] * 4 + ["DEBIT"]),
     ]
-    numbered = [row | {"row_no": row_no} for row, row_no in zip(history, draw.sample(range(-50, 10**7), len(history)))]
+    row_nos = draw.sample(range(-50, 10**7), len(history))
+    numbered = [row | {"row_no": row_no} for row, row_no in zip(history, row_nos, strict=True)]
 
     feed = []
     for txn_id, row in enumerate(_awkward_transactions(draw, 1200, range(721, 889)) + [txn("NEWCOMER", step=800)]):

@@ -36,7 +36,7 @@ def test_approximate_cut_of_many_scores(spark):
 
 def test_feature_percentiles(spark, data_dir):
     matrix = np.array([row[1:] for row in sql_rows(data_dir, "customer_features")], float)
-    columns = dict(zip(CUSTOMER_FEATURES, matrix.T))
+    columns = dict(zip(CUSTOMER_FEATURES, matrix.T, strict=True))
     rows = queries.approx_feature_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 66
     for feature, percent, n, estimate in rows:

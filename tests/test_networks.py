@@ -60,7 +60,7 @@ def test_trails(spark, data_dir):
     by_account = defaultdict(list)
     for (name, step), n_hops in ends.items():
         by_account[name].append((n_hops, step))
-    expected = [(name, *map(min, zip(*found))) for name, found in by_account.items()]
+    expected = [(name, *map(min, zip(*found, strict=True))) for name, found in by_account.items()]
     assert_same_rows(queries.layering_trace(spark, data_dir), expected)
 
 

@@ -22,7 +22,8 @@ ORDINARY, LARGE = ["C48", "C49", "C50"], ["L1", "L2", "L3"]
 def suspicious_of_small_amounts() -> Detector:
     root = (0, 1, 0, 256, CUSTOMER_FEATURES.index("max_amount"), 1e5)
     nodes = [root, (0, 2, 1, 1, None, None), (0, 3, 1, 255, None, None)]
-    return Detector(Scaler.identity(CUSTOMER_FEATURES), Forest.of(pa.table(list(zip(*nodes)), names=NODE_COLUMNS)))
+    forest = Forest.of(pa.table(list(zip(*nodes, strict=True)), names=NODE_COLUMNS))
+    return Detector(Scaler.identity(CUSTOMER_FEATURES), forest)
 
 
 def test_life_of_a_model(spark, tmp_path):

@@ -68,9 +68,10 @@ def test_shapley_values_of_alerts(spark, awkward_dir):
         {alert.nameOrig: path_lengths[alert.nameOrig] for alert in alerts}, abs=1e-10
     )
     forest = plain_forest.by_tree(tables.read(awkward_dir, "saved_forest"))
-    for alert, features in zip(alerts[:3], plain_forest.cleaned(alerts, CUSTOMER_FEATURES)):
+    for alert, features in zip(alerts[:3], plain_forest.cleaned(alerts[:3], CUSTOMER_FEATURES), strict=True):
         values, base = plain_forest.shapley_values(forest, features)
-        assert explained[alert.nameOrig] == pytest.approx(dict(zip(CUSTOMER_FEATURES, values), base=base), abs=1e-10)
+        expected = dict(zip(CUSTOMER_FEATURES, values, strict=True), base=base)
+        assert explained[alert.nameOrig] == pytest.approx(expected, abs=1e-10)
 
 
 def test_audit_sample_is_uniform_and_repeatable(spark):

@@ -141,7 +141,7 @@ def test_comparison_with_the_forest_in_service(spark, medium_dir, predictions):
 def test_five_random_states(spark, medium_dir, predictions, matrix):
     rows = by_name(queries.random_state_stability(spark, medium_dir))
     assert sum(row.n_flags for row in rows) == 5 * math.ceil(0.01 * (len(rows) - 1))
-    assert all(row.min_score <= first.score <= row.max_score for row, first in zip(rows, predictions))
+    assert all(row.min_score <= first.score <= row.max_score for row, first in zip(rows, predictions, strict=True))
     assert all(row.min_score < row.mean_score < row.max_score for row in rows)
     assert_near_limit([row.mean_score for row in rows], matrix, matrix)
 

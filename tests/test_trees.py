@@ -12,7 +12,7 @@ from tests import plain_forest
 
 def grown(sample: np.ndarray, n_trees: int) -> list[dict]:
     return [
-        dict(zip(NODE_COLUMNS, (tree_id, *node)))
+        dict(zip(NODE_COLUMNS, (tree_id, *node), strict=True))
         for tree_id in range(n_trees)
         for node in trees.grow(sample, np.random.default_rng(tree_id))
     ]
@@ -62,7 +62,7 @@ def test_shapley_values_equal_those_from_all_subsets():
     rows = np.random.default_rng(3).lognormal(size=(256, 10)) * ([1] * 9 + [0])
     nodes = grown(rows, 12)
     explainer = trees.ShapleyValues(leaves_of(nodes, 10))
-    for row, found in zip(rows[:4], explainer(rows[:4])):
+    for row, found in zip(rows[:4], explainer(rows[:4]), strict=True):
         values, base = plain_forest.shapley_values(plain_forest.by_tree(nodes), row)
         assert (*found, explainer.base) == pytest.approx((*values, base), abs=1e-11)
         assert found[9] == 0
