@@ -5,6 +5,7 @@ isn't so when one of them is an aggregate on the join key. These joins salt the
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from riskgrove.functions import sql
 from riskgrove.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from riskgrove.workspace import materialize
 
-_SALT = "_salt"
+# A name that no column of the joined tables has.
+_SALT = f"_salt_{uuid.uuid4().hex[:8]}"
 # Salts are hashed to partitions and collide there, so it takes many small ones to fill the partitions evenly.
 _SALTS_PER_PARTITION = 64
 # Hot keys are sought in a sample of about this size, or of this share of the rows if that is more.

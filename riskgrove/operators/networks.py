@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions import sql
 from riskgrove.functions.numbers import is_positive
+from riskgrove.operators.components import connected_components
 from riskgrove.operators.joins import lookup_join, repeated_join
 from riskgrove.operators.profiles import fraudulent_customers
 from riskgrove.operators.rules import transfers_between_accounts
@@ -42,42 +43,9 @@ def _fraud_accounts(transactions: DataFrame) -> DataFrame:
     return fraudulent_customers(transactions).selectExpr(f"{CUSTOMER} AS account", "true AS sent_fraud")
 
 
-def _choose_leaders(links: DataFrame) -> DataFrame:
-    """Each account's ``leader``: the one with the lowest hash among itself and its neighbours."""
-    payer, payee = (sql.struct(lot=f"xxhash64({end})", name=end) for end in ("payer", "payee"))
-    choices = links.selectExpr("explode(array(payer, payee)) AS account", f"least({payer}, {payee}) AS choice")
-    return choices.groupBy("account").agg(F.expr("min(choice).name AS leader"))
-
-
-def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        _at_both_ends(links, leaders, "leader")
-        .where("payer_leader != payee_leader")
-        .selectExpr("least(payer_leader, payee_leader) AS payer", "greatest(payer_leader, payee_leader) AS payee")
-        .distinct()
-    )
-
-
 def connected_accounts(links: DataFrame) -> DataFrame:
-    """Give all accounts that ``payer``-``payee`` links connect the same ``leader``.
-
-    In each pass an account joins the neighbour with the lowest hash, and the links are rewritten
-    between these leaders (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    ICDE 2020). The graph shrinks by a constant factor, so even a long chain takes few passes.
-    """
-    passes = []
-    links = materialize(links.select("payer", "payee").distinct(), "links")
-    while not links.isEmpty():
-        passes.append(materialize(_choose_leaders(links), "leaders"))
-        links = materialize(_links_between_leaders(links, passes[-1]), "links")
-    log.info("Networks settled after %d passes", len(passes))
-
-    # Going back from the last and smallest pass, every leader is replaced by the one that it went on to join.
-    final = passes.pop() if passes else links.toDF("account", "leader")
-    for leaders in reversed(passes):
-        onward = lookup_join(leaders, final.toDF("leader", "successor"), ["leader"], spread_by="account", how="left")
-        final = materialize(onward.selectExpr("account", "coalesce(successor, leader) AS leader"), "leaders")
-    return final
+    """Give all accounts that ``payer``-``payee`` links connect the same ``leader``."""
+    return connected_components(links.select("payer", "payee")).toDF("account", "leader")
 
 
 def networks(transactions: DataFrame) -> DataFrame:

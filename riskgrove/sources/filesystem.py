@@ -27,6 +27,10 @@ class SharedPath:
         """The path in the encoded form in which Spark's ``_metadata.file_path`` shows it."""
         return self._path.toUri().toString()
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
