@@ -6,7 +6,8 @@ Whatever a job reads more than once is written to the shared folder that the clu
 
 import tempfile
 import uuid
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from riskgrove.sources.filesystem import SharedPath
 Schema = str | StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OWN_NAME = f"riskgrove-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
 
@@ -56,6 +58,20 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as it ends, and not at some later garbage collection.
+
+    For a chain of ``materialize`` steps, the executors then need disk for the largest step and not for all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def checkpoint_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, float | int | None]:
     """Checkpoint one step of an iteration and evaluate an aggregate over it in the same pass."""
     shared_folder(df.sparkSession)
