@@ -1,17 +1,26 @@
 """The corpus operators applied to a data folder, each with a result that is compact enough to compare between runs."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrove.llm.corpus import read_corpus_table, read_documents, tokenizer_file
+from riskgrove.llm.corpus import in_fold, read_corpus_table, read_documents, tokenizer_file
 from riskgrove.llm.decontamination import contamination
+from riskgrove.llm.language_id import language_of, learn_languages
+from riskgrove.llm.lm_scoring import score_texts
 from riskgrove.llm.secret_scan import EXAMPLE, KINDS, LIVE, find_secrets
+from riskgrove.llm.segmentation import sample_segmentations
 from riskgrove.llm.simhash import near_duplicate_groups
+from riskgrove.llm.substring_dedup import remove_repeated_spans
 from riskgrove.llm.token_store import read_token_store, write_token_store
+from riskgrove.llm.toxicity import learn_toxicity, toxicity_of
 from riskgrove.workspace import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+REPEATED_SPAN_REMOVAL_SQL = (resources.files(__package__) / "repeated_span_removal.sql").read_text(encoding="utf-8")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,6 +37,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that never saw the fifth of them that is held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
+    language = language_of(spark, learn_languages(docs.where(~held_out)))
+    judged = docs.select("doc_id", held_out.alias("held_out"), language.alias("language"))
+    return judged.select("doc_id", "held_out", "language.*")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, which items, and the longest such passage."""
     found = contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -45,6 +62,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the fifth that is held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
+    model = learn_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(spark, model).alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of 20 words or more, and a digest of those that remain."""
+    cleaned = remove_repeated_spans(read_documents(spark, data_dir))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, counted by kind and by verdict."""
     base_kinds = [kind.name for kind in KINDS if kind.always_reported]
@@ -63,3 +94,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in (LIVE, EXAMPLE)),
         listed(having("verdict", LIVE)).alias("live_spans"),
     )
+
+
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under context trees and under word counts, both learned from six in seven."""
+    return score_texts(read_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different random SentencePiece encodings of each document, each checked by decoding it."""
+    return sample_segmentations(read_documents(spark, data_dir), tokenizer_file(PIECE_VOCABULARY))
