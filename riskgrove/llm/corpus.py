@@ -12,6 +12,8 @@ from riskgrove.sources.tables import read_parquet, require_columns
 
 _REQUIRED = {"documents": ("doc_id", "text"), "benchmark": ("item_id", "text"), "labels": ("doc_id", "toxic")}
 _TOKENIZER_VARIABLE = "TOKENIZER_DIR"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4_000_000
 _SMALLEST_TASK_BYTES = 1 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -38,6 +40,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts handed to Python 4 MB at a time from now on, unless the session has chosen a size.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap. No result changes.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def doc_id() -> Column:
     """The id as a long, whatever integer type it is stored in."""
     return F.col("doc_id").cast("long").alias("doc_id")

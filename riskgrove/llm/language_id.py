@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.llm.arrays import blocks
-from riskgrove.llm.corpus import whole_text
+from riskgrove.llm.corpus import prefer_small_batches, whole_text
 from riskgrove.llm.language_model import LanguageModel, LanguageSettings, Letters, fit_language_model
 from riskgrove.llm.sampling import SampleBound, labelled_sample
 
@@ -47,6 +47,7 @@ def language_of(spark: SparkSession, model: LanguageModel, min_probability: floa
     calls all texts ``und`` but rejects no other. Rows are judged singly, so repeated rows get equal
     results, and an empty table gives none.
     """
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ across the start of a word, so the lattice is built once for each distinct word
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from riskgrove.llm.arrays import SPACE, binary_array, bounds_of, flat_bytes, framed, numbered, ranges, sums
+from riskgrove.llm.arrays import SPACE, binary_array, bounds_of, flat_bytes, framed, numbered, ranges
 
 _SPACE_MARK = "▁"
 _PROBE = "  Ａﬁ①\t\n É "
@@ -113,6 +114,11 @@ class Lattice:
     """
 
     def __init__(self, texts: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
+        edge_bounds = self._weigh(*self._distinct_words(texts), trie, log_weights)
+        self._tabulate_odds(edge_bounds)
+
+    def _distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Their bytes, with the spaces before them, and their bounds. Each of these bytes is a node."""
         data, self.bounds = flat_bytes(framed(texts, b" ", b""))
         is_space = data == SPACE
         starts_word = is_space & ~np.roll(is_space, 1)
@@ -121,26 +127,29 @@ class Lattice:
         distinct, numbers = numbered(binary_array(data, word_bounds))
         spelled, spelled_bounds = flat_bytes(distinct)
         self._node_at = ranges(spelled_bounds[numbers], np.diff(word_bounds))
+        return spelled, spelled_bounds
 
-        found = trie.find(spelled, np.repeat(spelled_bounds[1:], np.diff(spelled_bounds)))
+    def _weigh(self, spelled: np.ndarray, bounds: np.ndarray, trie: PieceTrie, log_weights: np.ndarray) -> np.ndarray:
+        """Find the edges and their probabilities, and return the nodes' bounds among them."""
+        found = trie.find(spelled, np.repeat(bounds[1:], np.diff(bounds)))
         is_gate, distance = self._gates(found, len(spelled))
         self._gate_at = is_gate.take(self._node_at)
         by_distance = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
         edge_bounds = self._lay_out(found, by_distance)
-        degrees = np.diff(edge_bounds)
-        targets = np.repeat(by_distance, degrees) + self.size
+        targets = np.repeat(by_distance, np.diff(edge_bounds))
+        targets += self.size
         self._goes_on = ~is_gate.take(targets)
 
         # The backward pass: the total weight of all ways from each node to the next gate, nearest nodes first.
-        weights, onward, node_bounds = log_weights.take(self.piece_id), np.zeros(len(is_gate)), np.bincount(distance)
-        totals, node_bounds = np.empty(len(spelled)), np.cumsum(node_bounds).tolist()
-        for first, stop in zip(node_bounds, node_bounds[1:], strict=False):
-            edges, nodes = slice(edge_bounds[first], edge_bounds[stop]), by_distance[first:stop]
-            weights[edges] += onward.take(targets[edges])
-            totals[first:stop] = np.logaddexp.reduceat(weights[edges], edge_bounds[first:stop] - edges.start)
-            onward[nodes] = totals[first:stop] * ~is_gate.take(nodes)
-        self.log_taken = weights - np.repeat(totals, degrees)
-        self._tabulate_odds(edge_bounds)
+        self.log_taken, onward = log_weights.take(self.piece_id), np.zeros(len(is_gate))
+        for first, stop in pairwise(np.cumsum(np.bincount(distance)).tolist()):
+            nodes, firsts = by_distance[first:stop], edge_bounds[first : stop + 1]
+            weights = self.log_taken[firsts[0] : firsts[-1]]
+            weights += onward.take(targets[firsts[0] : firsts[-1]])
+            totals = np.logaddexp.reduceat(weights, firsts[:-1] - firsts[0])
+            weights -= totals.repeat(firsts[1:] - firsts[:-1])
+            onward[nodes] = totals * ~is_gate.take(nodes)
+        return edge_bounds
 
     @staticmethod
     def _gates(found: list, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,12 +180,13 @@ class Lattice:
         return bounds
 
     def _tabulate_odds(self, edge_bounds: np.ndarray) -> None:
-        taken, degrees = np.exp(self.log_taken), np.diff(edge_bounds)
+        taken = np.exp(self.log_taken)
         # One minus a probability near one would round to zero, so there the small ones are added up.
         is_minor = taken < 0.6
-        others = np.where(is_minor, 1 - taken, np.repeat(sums(taken * is_minor, edge_bounds), degrees))
+        others = np.add.reduceat(taken * is_minor, edge_bounds[:-1]).repeat(np.diff(edge_bounds))
+        np.subtract(1, taken, out=others, where=is_minor)
         with np.errstate(divide="ignore"):
-            self.log_passed = np.log(others)
+            self.log_passed = np.log(others, out=others)
         edges, stops = edge_bounds[:-1] + 1, edge_bounds[1:]
         while len(within := np.flatnonzero(edges < stops)):
             edges, stops = edges.take(within), stops.take(within)

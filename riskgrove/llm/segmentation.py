@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from riskgrove.errors import ConfigError
 from riskgrove.llm.arrays import blocks, bounds_of, list_array
-from riskgrove.llm.corpus import doc_id, whole_text
+from riskgrove.llm.corpus import doc_id, prefer_small_batches, whole_text
 from riskgrove.llm.lattice import Lattice, Pieces, PieceTrie, load_pieces
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 _SAMPLES = """
     doc_id long, sample_no long, piece_ids array<int>, n_pieces long,
     log_prob double, perturbed_score double, log_inclusion double, round_trip boolean
@@ -142,6 +142,7 @@ def sample_segmentations(
     """
     if k < 1:
         raise ConfigError(f"At least one segmentation must be drawn, not {k}.")
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.llm.arrays import blocks
-from riskgrove.llm.corpus import whole_text
+from riskgrove.llm.corpus import prefer_small_batches, whole_text
 from riskgrove.llm.sampling import SampleBound, labelled_sample
 from riskgrove.llm.toxicity_model import ToxicityModel, ToxicitySettings
 
@@ -34,6 +34,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Column:
     A null or wordless text scores 0. A model that saw only toxic texts scores all others 1, and one that
     saw none scores them 0. Rows are scored singly, so repeated rows score alike and an empty table gives nothing.
     """
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
