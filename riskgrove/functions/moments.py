@@ -8,12 +8,18 @@ from pyspark import cloudpickle
 # Tasks get this module inside their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SMALLEST_UNIT = sys.float_info.min
+
 
 class PairMoments:
-    """Count, mean, extremes and centred sums. Entry [a, b] describes column a where both a and b are finite."""
+    """Count, mean, extremes and centred sums. Entry [a, b] describes column a where both a and b are finite.
+
+    Means and sums are in multiples of ``unit``, a power of two near the largest value, so no square overflows.
+    """
 
     def __init__(self, n_columns: int):
         self.n, self.mean, self.squares, self.products = np.zeros((4, n_columns, n_columns))
+        self.unit = np.full_like(self.n, _SMALLEST_UNIT)
         self.low, self.high = np.full_like(self.n, np.inf), np.full_like(self.n, -np.inf)
 
     def add(self, columns: np.ndarray) -> None:
@@ -30,15 +36,22 @@ class PairMoments:
     def _add_alike(self, columns: np.ndarray) -> None:
         present = np.isfinite(columns[:, :1])
         both, values = present & present.T, np.where(present, columns, 0)
-        centre = values.mean(axis=1, keepdims=True)
-        centred = values - centre
+        _, exponent = np.frexp(np.abs(values).max(axis=1, keepdims=True, initial=_SMALLEST_UNIT))
+        own_unit = np.ldexp(0.5, exponent)
+        centred = values / own_unit
+        centre = centred.mean(axis=1, keepdims=True)
+        centred -= centre
         products = np.einsum("ik,jk->ij", centred, centred)
 
+        unit = np.maximum(self.unit, both * own_unit)
+        old, new, self.unit = self.unit / unit, both * own_unit / unit, unit
+        self.mean, self.squares, self.products = self.mean * old, self.squares * old * old, self.products * old * old.T
+
         # The gap between the old and the new means adds to the centred sums (Chan, Golub and LeVeque).
         more = both * values.shape[1]
-        gap, weight = centre - self.mean, more / np.maximum(self.n + more, 1)
-        self.products += products + self.n * weight * gap * gap.T
-        self.squares += np.where(both, products.diagonal()[:, None], 0) + self.n * weight * gap * gap
+        gap, weight = centre * new - self.mean, more / np.maximum(self.n + more, 1)
+        self.products += products * new * new.T + self.n * weight * gap * gap.T
+        self.squares += products.diagonal()[:, None] * new * new + self.n * weight * gap * gap
         self.mean += weight * gap
         self.n += more
         np.minimum(self.low, values.min(axis=1, keepdims=True), out=self.low, where=both)

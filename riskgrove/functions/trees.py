@@ -20,8 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EULER_GAMMA = 0.5772156649
 # Path lengths are added up as whole multiples of this, so that equal totals are equal to the last bit.
 PATH_UNIT = 2.0**-40
-# Values closer than this, relative to their size, differ only by the rounding of earlier arithmetic.
-NOISE = 1e-12
 
 _WORD_BITS = 64
 # Leaves and rows are taken in portions whose masks stay in the processor's cache.
@@ -45,7 +43,7 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
 def _draw_split(rows: np.ndarray, random: np.random.Generator) -> tuple[int, float] | tuple[None, None]:
     """A random feature among those that vary, and a random cut that leaves rows on both sides."""
     low, high = rows.min(axis=0), rows.max(axis=0)
-    (varying,) = (high - low > NOISE * np.abs(high)).nonzero()
+    (varying,) = (high > low).nonzero()
     if not len(varying):
         return None, None
     feature = int(varying[int(random.random() * len(varying))])

@@ -15,8 +15,9 @@ from riskgrove.workspace import local_table
 
 Pairs = Sequence[tuple[int, int]]
 
-_PARTIAL_COLUMNS = ("n", "ab", "aa", "mean_a", "min_a", "max_a", "bb", "mean_b", "min_b", "max_b")
+_PARTIAL_COLUMNS = ("n", "ab", "aa", "mean_a", "unit_a", "min_a", "max_a", "bb", "mean_b", "unit_b", "min_b", "max_b")
 _PARTIAL_SCHEMA = "pair bigint, " + ", ".join(f"{name} double" for name in _PARTIAL_COLUMNS)
+_TO_COMMON_UNITS = {"mean_a": "to_a", "mean_b": "to_b", "aa": "to_a * to_a", "bb": "to_b * to_b", "ab": "to_a * to_b"}
 
 
 def _partial_moments(profiles: DataFrame, features: Sequence[str], pairs: Pairs) -> DataFrame:
@@ -30,7 +31,7 @@ def _partial_moments(profiles: DataFrame, features: Sequence[str], pairs: Pairs)
             moments.add(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
         values = [np.arange(len(a)), moments.n[a, b], moments.products[a, b]]
         for side in ((a, b), (b, a)):
-            values += [moments.squares[side], moments.mean[side], moments.low[side], moments.high[side]]
+            values += [each[side] for each in (moments.squares, moments.mean, moments.unit, moments.low, moments.high)]
         yield pa.record_batch(values, names=["pair", *_PARTIAL_COLUMNS])
 
     doubles = profiles.selectExpr(*(f"double({sql.identifier(name)})" for name in features))
@@ -46,6 +47,8 @@ def _correlate(profiles: DataFrame, features: Sequence[str], pairs: Pairs) -> Da
     both_vary = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
     measured = (
         _partial_moments(profiles, features, pairs)
+        .selectExpr("*", *(f"unit_{side} / max(unit_{side}) {overall} AS to_{side}" for side in "ab"))
+        .withColumns({name: F.expr(f"{name} * {factor}") for name, factor in _TO_COMMON_UNITS.items()})
         .selectExpr(
             "*",
             f"mean_a - sum(n * mean_a) {overall} / sum(n) {overall} AS gap_a",

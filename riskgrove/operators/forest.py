@@ -4,12 +4,15 @@ Every random choice is a hash of the random state and the row's key, so a forest
 row order, partitioning or retried tasks.
 """
 
+import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,8 +25,11 @@ from riskgrove.operators.scaling import POPULATION, VECTOR
 
 NODE_SCHEMA = "tree_id bigint, node_no bigint, depth int, n_rows int, feature_index int, cut double"
 NODE_COLUMNS = ("tree_id", "node_no", "depth", "n_rows", "feature_index", "cut")
-# A tree has fewer than 2 * max_samples nodes whatever the data. This allows some 10,000 full default trees.
-MAX_NODES = 5_000_000
+# A forest is broadcast in blocks of whole trees, each with at most this many nodes besides its last tree.
+NODES_PER_BROADCAST = 1_000_000
+# The distribution function of a Poisson number with the mean _DRAWS_PER_RANGE.
+_DRAWS_PER_RANGE = 2
+_POISSON = list(accumulate(math.exp(-_DRAWS_PER_RANGE) * _DRAWS_PER_RANGE**n / math.factorial(n) for n in range(22)))
 
 
 def _lot(hash_column: str) -> str:
@@ -31,12 +37,31 @@ def _lot(hash_column: str) -> str:
     return f"shiftrightunsigned({hash_column}, 11) * {sql.number(2.0**-53)}"
 
 
+def _with_candidacies(pool: DataFrame, chance: str, n_trees: int) -> DataFrame:
+    """Repeat each row for the ``tree_id`` of some trees, each chosen independently and with at least that ``chance``.
+
+    The trees are cut into ranges, and in each range a row draws a Poisson number of them. The ranges
+    are as wide as gives that chance, so the work follows the rows made and not rows times trees.
+    """
+    width = f"IF({chance} < 0.6, floor(-{_DRAWS_PER_RANGE} / log1p(-{chance})), 1)"
+    draws = f"filter({sql.array(map(sql.number, _POISSON))}, share -> share <= _luck)"
+    offsets = f"array_distinct(transform({draws}, (share, draw) -> pmod(xxhash64(_hash, _first, draw), _width)))"
+    return (
+        pool.selectExpr("*", f"{width} AS _width")
+        .selectExpr("*", f"explode(sequence(0L, {n_trees - 1}L, _width)) AS _first")
+        .selectExpr("*", f"{_lot('xxhash64(_hash, _first, -1)')} AS _luck")
+        .selectExpr("*", f"explode(IF(_width = 1, array(0L), {offsets})) AS _offset")
+        .selectExpr(*map(sql.identifier, pool.columns), "_first + _offset AS tree_id")
+        .where(f"tree_id < {n_trees}")
+    )
+
+
 def draw_samples(rows: DataFrame, key: str, config: ScreeningConfig, by: Sequence[str] = ()) -> DataFrame:
     """Give each tree its own uniform sample without replacement, adding ``tree_id`` and ``slot``.
 
-    A first hash thins the rows out to a pool as large as all samples together, and each tree takes
-    the rows of the pool with its own lowest hashes. Rows that have no chance of that are filtered
-    out during the scan, so what is shuffled depends on the size of the forest and not of the data.
+    A first hash thins the rows out to a pool as large as all samples together, each row of the pool
+    stands for a few trees, and each tree takes the candidates with its own lowest hashes. All that
+    but the last step happens during the scan, so the shuffle follows the size of the forest and not of the data.
 
     Args:
         rows: One row per ``key``, with the size of its group in ``population``.
@@ -47,12 +72,10 @@ def draw_samples(rows: DataFrame, key: str, config: ScreeningConfig, by: Sequenc
     pool_size = max(config.n_estimators * config.max_samples, n_candidates)
     row_hash = f"xxhash64({sql.number(config.random_state)}, {sql.identifier(key)})"
     slots = Window.partitionBy(*by, "tree_id").orderBy("_lot", key)
+    pool = rows.selectExpr("*", f"{row_hash} AS _hash").where(f"{_lot('_hash')} * {POPULATION} < {pool_size}")
     return (
-        rows.selectExpr("*", f"{row_hash} AS _hash")
-        .where(f"{_lot('_hash')} * {POPULATION} < {pool_size}")
-        .selectExpr("*", f"explode(sequence(0L, {config.n_estimators - 1}L)) AS tree_id")
+        _with_candidacies(pool, f"try_divide({n_candidates}, least({POPULATION}, {pool_size}))", config.n_estimators)
         .selectExpr("*", f"{_lot('xxhash64(_hash, tree_id)')} AS _lot")
-        .where(f"_lot * least({POPULATION}, {pool_size}) < {n_candidates}")
         .withColumn("slot", F.row_number().over(slots))
         .where(f"slot <= {config.max_samples:d}")
         .drop("_hash", "_lot")
@@ -82,14 +105,6 @@ def grow_trees(rows: DataFrame, key: str, config: ScreeningConfig, by: Sequence[
     return samples.select(*tree_key, VECTOR).groupBy(*tree_key).applyInArrow(grow, schema)
 
 
-def collect_nodes(nodes: DataFrame) -> pa.Table:
-    """Fetch forest nodes so that they can be broadcast, unless there are more than ``MAX_NODES``."""
-    table = nodes.limit(MAX_NODES + 1).toArrow()
-    if table.num_rows > MAX_NODES:
-        raise ModelError(f"The forest has more than {MAX_NODES} nodes; use fewer trees.")
-    return table
-
-
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. Node k has children 2k and 2k + 1; a node without a feature or a cut is a leaf."""
@@ -109,8 +124,8 @@ class Forest:
 
     @classmethod
     def from_frame(cls, nodes: DataFrame, sample_size: int | None = None) -> "Forest":
-        """A forest from a table with one row per node."""
-        return cls.of(collect_nodes(nodes.select(*NODE_COLUMNS)), sample_size)
+        """A forest from a table with one row per node. Whatever the data, a tree has under ``2 * max_samples``."""
+        return cls.of(nodes.select(*NODE_COLUMNS).toArrow(), sample_size)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The forest as a table with one row per node."""
@@ -144,6 +159,17 @@ class Forest:
             "left": np.searchsorted(address, left_address),
         }
 
+    def broadcast(self) -> list[tuple[Broadcast, float]]:
+        """The ``arrays`` in blocks of whole trees, each with its share of the trees."""
+        roots = np.flatnonzero(self.nodes["node_no"].to_numpy() == 1)
+        _, firsts = np.unique(roots // NODES_PER_BROADCAST, return_index=True)
+        bounds, context = np.append(roots, self.nodes.num_rows), SparkSession.active().sparkContext
+        blocks = []
+        for first, stop in pairwise([*firsts, len(roots)]):
+            block = Forest(self.nodes[bounds[first] : bounds[stop]], self.sample_size)
+            blocks.append((context.broadcast(block.arrays()), (stop - first) / len(roots)))
+        return blocks
+
     def score(self, vector: Column) -> Column:
         """The isolation score in (0, 1] of a feature vector; higher is more suspicious."""
         return score_by_group({0: self}, F.lit(0), vector)
@@ -154,14 +180,18 @@ class Forest:
 
     def explain(self, vector: Column) -> Column:
         """A struct of the ``base_path_length`` and each feature's Shapley ``contributions`` to the mean path length."""
-        nodes = SparkSession.active().sparkContext.broadcast(self.arrays())
+        blocks = self.broadcast()
 
         @F.arrow_udf("struct<base_path_length: double, contributions: array<double>>")
         def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            explainer = None
+            parts = []
             for rows in map(trees.as_matrix, batches):
-                explainer = explainer or trees.ShapleyValues(trees.Leaves.of(nodes.value, rows.shape[1]))
-                fields = pa.repeat(explainer.base, len(rows)), pa.array(list(explainer(rows)))
+                parts = parts or [
+                    (trees.ShapleyValues(trees.Leaves.of(nodes.value, rows.shape[1])), share) for nodes, share in blocks
+                ]
+                base = sum(share * explainer.base for explainer, share in parts)
+                contributions = sum(share * explainer(rows) for explainer, share in parts)
+                fields = pa.repeat(base, len(rows)), pa.array(list(contributions))
                 yield pa.StructArray.from_arrays(fields, names=["base_path_length", "contributions"])
 
         return shapley_values(vector)
@@ -172,9 +202,7 @@ def score_by_group(forests: Mapping[Hashable, Forest], group: Column, vector: Co
 
     Several such columns in one projection share a single pass over the Arrow batches.
     """
-    models = SparkSession.active().sparkContext.broadcast(
-        {name: (forest.arrays(), trees.expected_depth(forest.sample_size)) for name, forest in forests.items()}
-    )
+    models = {name: (forest.broadcast(), trees.expected_depth(forest.sample_size)) for name, forest in forests.items()}
     # Each task fills its own copy of this, with the forests that its rows need.
     scorers = {}
 
@@ -183,14 +211,16 @@ def score_by_group(forests: Mapping[Hashable, Forest], group: Column, vector: Co
         rows, groups = trees.as_matrix(vectors), groups.dictionary_encode()
         lengths = np.ones(len(rows))
         for index, name in enumerate(groups.dictionary.to_pylist()):
-            nodes, expected_length = models.value[name]
+            blocks, expected_length = models[name]
             if not expected_length:
                 # A forest grown on one row can't tell rows apart; they keep the neutral length of 1.
                 continue
             if name not in scorers:
-                scorers[name] = trees.PathLengths(trees.Leaves.of(nodes, rows.shape[1]))
+                scorers[name] = [
+                    (trees.PathLengths(trees.Leaves.of(nodes.value, rows.shape[1])), share) for nodes, share in blocks
+                ]
             own = groups.indices.to_numpy() == index
-            lengths[own] = scorers[name](rows[own]) / expected_length
+            lengths[own] = sum(share * scorer(rows[own]) for scorer, share in scorers[name]) / expected_length
         return pa.array(lengths)
 
     return F.pow(0.5, relative_path_length(group, vector))

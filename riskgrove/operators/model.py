@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.errors import ModelError
-from riskgrove.operators.forest import Forest, collect_nodes, grow_trees, score_by_group
+from riskgrove.operators.forest import Forest, grow_trees, score_by_group
 from riskgrove.operators.grading import Cuts, find_cuts, find_thresholds, grade
 from riskgrove.operators.scaling import POPULATION, VECTOR, Scaler, fit_scaler, fit_scalers, with_group_vectors
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
@@ -98,7 +98,7 @@ def train_detectors(
 ) -> dict[Hashable, Detector]:
     """Train a separate detector for each of a few groups, however large, in the same two passes."""
     scalers = fit_scalers(rows, features, by)
-    nodes = collect_nodes(grow_trees(with_group_vectors(rows, scalers, by, features), key, config, [by]))
+    nodes = grow_trees(with_group_vectors(rows, scalers, by, features), key, config, [by]).toArrow()
     forests = {group: Forest.of(nodes.filter(pc.field(by) == group)) for group in scalers}
     return {group: Detector(scaler, forests[group]) for group, scaler in scalers.items()}
 

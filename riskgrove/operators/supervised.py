@@ -14,15 +14,14 @@ from riskgrove.functions.numbers import finite_sql
 from riskgrove.schema import KNOWN_TYPES, MONEY_COLUMNS
 from riskgrove.workspace import materialize
 
-# Money is described by its logarithm in steps of a quarter, up to that of about 10^13.
+# Money is described by its logarithm in steps of a quarter. The range of doubles has fewer than 3,000 of them.
 _STEPS_PER_UNIT = 4
-_LARGEST_LOG = 30
 
 
 def _inputs() -> dict[str, str]:
     """The model's inputs as SQL over a transaction's type, amount and balances."""
     amount, before, after, receiver_before, receiver_after = (finite_sql(name, "0") for name in MONEY_COLUMNS)
-    size = f"rint(least(ln(1 + greatest({amount}, 0)), {_LARGEST_LOG}) * {_STEPS_PER_UNIT}) / {_STEPS_PER_UNIT}"
+    size = f"rint(ln(1 + greatest({amount}, 0)) * {_STEPS_PER_UNIT}) / {_STEPS_PER_UNIT}"
     signs = {
         **{f"is_{kind.lower()}": f"type <=> '{kind}'" for kind in KNOWN_TYPES},
         "empties_account": f"{before} > 0 AND {after} = 0",

@@ -1,7 +1,8 @@
 """Screening each period with a model of the period before it."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import asdict
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.operators.grading import find_cuts_by
 from riskgrove.operators.model import RiskModel, score_groups, train_detectors
-from riskgrove.operators.scaling import POPULATION
+from riskgrove.operators.scaling import POPULATION, Scaler
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
 from riskgrove.sources.models import load_model, save_model
 from riskgrove.sources.store import Store
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 # This many weeks share their passes over the data. It bounds the models that are broadcast at once.
 WEEKS_AT_ONCE = 16
+_ORIGIN = "origin.json"
 _SCHEMA = f"""
     week_no int, {CUSTOMER} string, total_transactions bigint, n_training_customers bigint,
     score double, threshold double, is_anomaly int
@@ -30,8 +32,15 @@ def _label(week: int) -> str:
     return f"week{week}"
 
 
+def _origins(profiles: DataFrame, config: ScreeningConfig) -> dict[int, dict]:
+    """For each week, what its model depends on: the settings, and a fingerprint of the week's profiles."""
+    fingerprint = F.bit_xor(F.xxhash64(CUSTOMER, Scaler.identity(CUSTOMER_FEATURES).vector()))
+    weeks = profiles.groupBy("week_no").agg(F.count("*"), fingerprint).collect()
+    return {week: {"config": asdict(config), "n_customers": n, "fingerprint": mark} for week, n, mark in weeks}
+
+
 def _train_weeks(
-    profiles: DataFrame, weeks: Sequence[int], store: Store, config: ScreeningConfig
+    profiles: DataFrame, weeks: Mapping[int, dict], store: Store, config: ScreeningConfig
 ) -> dict[int, RiskModel]:
     """Train the given weeks' models in the same passes, and publish each as its own version."""
     rows = profiles.where(F.col("week_no").isin(*weeks))
@@ -42,16 +51,17 @@ def _train_weeks(
     for week, model in models.items():
         with store.publish(_label(week)) as version:
             save_model(model, version)
+            version.write_json(_ORIGIN, weeks[week])
         log.info("Stored the model of week %d in %s", week, version.folder)
     return models
 
 
 def _load_or_train(
-    profiles: DataFrame, weeks: Sequence[int], store: Store, config: ScreeningConfig
+    profiles: DataFrame, weeks: Mapping[int, dict], store: Store, config: ScreeningConfig
 ) -> dict[int, RiskModel]:
-    finished = {week: version for week in weeks if (version := store.find(_label(week)))}
-    models = {week: load_model(version) for week, version in finished.items()}
-    if unfinished := [week for week in weeks if week not in finished]:
+    stored = {week: version for week in weeks if (version := store.find(_label(week)))}
+    models = {week: load_model(kept) for week, kept in stored.items() if kept.read_json(_ORIGIN) == weeks[week]}
+    if unfinished := {week: origin for week, origin in weeks.items() if week not in models}:
         models |= _train_weeks(profiles, unfinished, store, config)
     return models
 
@@ -78,12 +88,12 @@ def screen_week_by_week(profiles: DataFrame, models: Store, config: ScreeningCon
 
     Args:
         profiles: Stored profiles per customer and ``week_no``.
-        models: Holds one version per trained week. Weeks that it already has aren't trained again.
+        models: Holds a version per trained week. A week is trained again only if its rows or the settings change.
     """
-    active = {row.week_no for row in profiles.select("week_no").distinct().collect()}
+    active = _origins(profiles, config)
     weeks = sorted(week for week in active if week + 1 in active)
     screened = local_table(models.spark, [], _SCHEMA)
     for some_weeks in batched(weeks, WEEKS_AT_ONCE):
-        trained = _load_or_train(profiles, some_weeks, models, config)
+        trained = _load_or_train(profiles, {week: active[week] for week in some_weeks}, models, config)
         screened = screened.unionByName(_screen_weeks_after(profiles, trained))
     return screened
