@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +14,12 @@ from riskgrove.plans.catalog import all_queries
 from riskgrove.plans.screening import job
 from riskgrove.session import build_session
 from riskgrove.sources.csv_files import require_valid_headers
+from riskgrove.sources.database import URL_SETTING, DatabaseTable
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
-from riskgrove.sources.tables import read_parquet
+from riskgrove.sources.tables import attach_tables, read_parquet
 from riskgrove.streaming.ingest import land_folder
-from riskgrove.workspace import release_scratch
+from riskgrove.workspace import materialize, release_scratch
 
 log = logging.getLogger("riskgrove")
 
@@ -48,8 +49,11 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
         job.screen_table(Store(spark, args.watched).appended(job.TRANSACTIONS), output, config)
     elif args.table:
         job.screen_table(read_parquet(spark, args.table), output, config)
+    elif args.database_table:
+        rows = replace(DatabaseTable.from_session(spark), name=args.database_table).read(spark)
+        job.screen_table(materialize(rows, "transactions"), output, config)
     else:
-        job.screen_table(job.stored_transactions(output), output, config)
+        job.screen_load(job.current_load(output), output, config)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,8 +61,13 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    job.stored_transactions(Store(spark, args.output)).createOrReplaceTempView(job.TRANSACTIONS)
-    spark.sql(args.statement).show(args.show, truncate=False)
+    for store in (Store(spark, folder) for folder in args.output):
+        if not attach_tables(store):
+            job.transactions_of(job.current_load(store)).createOrReplaceTempView(job.TRANSACTIONS)
+    result = spark.sql(args.statement)
+    if args.save:
+        result = Store(spark, args.save).replace(args.name, result)
+    result.show(args.show, truncate=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,6 +87,7 @@ def _add_screen_options(screen: argparse.ArgumentParser) -> None:
     source.add_argument("--csv", nargs="+", metavar="PATH", help="CSV files, folders or glob patterns")
     source.add_argument("--file-tables", metavar="DIR", help="data folder with txn_files and txn_file_lines")
     source.add_argument("--table", metavar="PATH", help="Parquet table of transactions")
+    source.add_argument("--database-table", metavar="NAME", help=f"a loaded table of the database in {URL_SETTING}")
     source.add_argument("--watched", metavar="DIR", help="the output folder of the watch command")
     source.add_argument("--loaded", action="store_true", help="the transactions that an earlier run stored in --output")
     screen.add_argument("--output", required=True, metavar="DIR")
@@ -111,9 +121,11 @@ def build_parser() -> argparse.ArgumentParser:
     score.add_argument("--output", required=True, metavar="DIR")
     score.set_defaults(action=_score)
 
-    sql = commands.add_parser("sql", help="query the table 'transactions' that a screening of files has stored")
+    sql = commands.add_parser("sql", help="query stored results, or the 'transactions' of a screening of files")
     sql.add_argument("statement")
-    sql.add_argument("--output", required=True, metavar="DIR", help="the output folder of that screening")
+    sql.add_argument("--output", required=True, action="append", metavar="DIR", help="an output folder to query")
+    sql.add_argument("--save", metavar="DIR", help="store the result in this output folder")
+    sql.add_argument("--name", default="result", help="the table name to store it under (default: result)")
     sql.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     sql.set_defaults(action=_run_sql)
 

@@ -33,8 +33,9 @@ MISSING_TOKENS = (
 )
 
 # All quantifiers are possessive, so that matching is linear and long fields can't overflow the stack.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'{_QUOTED}|(?!")[^,]*+'
+_NAME = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?+inf) *+\z"
 _PLAIN_FIELD = {
@@ -45,14 +46,21 @@ _PLAIN_FIELD = {
 }
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: str, field: str = _FIELD) -> str:
     """The fields of a line, still quoted; null if a quoted field isn't closed at its end."""
+    record = rf"\A(?:{field})(?:,(?:{field}))*+\z"
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_RECORD}' THEN regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)
+        WHEN {line} RLIKE r'{record}' THEN regexp_extract_all(concat({line}, ','), r'({field}),', 1)
     END"""
 
 
+def header_names(header: str) -> str:
+    """The names in a header; none if a quote is never closed. A name with text after its quotes is taken as written."""
+    name = rf"IF(name RLIKE r'\A{_QUOTED}\z', {unquote('name')}, name)"
+    return f"transform(coalesce({split_fields(header, _NAME)}, array()), name -> {name})"
+
+
 def is_plain_line(line: str, kinds: Iterable[str]) -> str:
     """Whether a line is plainly good: one unquoted field of each type, with numbers in their simplest form."""
     pattern = ",".join(_PLAIN_FIELD[kind] for kind in kinds)

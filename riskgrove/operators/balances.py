@@ -1,6 +1,6 @@
 """Balances that don't add up, within one transaction or from one to the next. Two zeros mean unrecorded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import is_finite, to_cents
@@ -10,15 +10,17 @@ from riskgrove.schema import CUSTOMER, KNOWN_TYPES, RECEIVER
 _LEDGER_ORDER = ("step", "row_no", "side_no")
 
 
+def balance_gap() -> Column:
+    """How far, in whole cents, the sender's balance moved other than by the amount; null if that can't be told."""
+    expected = "IF(type = 'CASH_IN', oldbalanceOrg + amount, oldbalanceOrg - amount)"
+    is_recorded = is_finite("oldbalanceOrg", "newbalanceOrig") & F.expr("oldbalanceOrg != 0 OR newbalanceOrig != 0")
+    can_tell = F.col("type").isin(*KNOWN_TYPES) & is_finite("amount") & is_recorded
+    return F.when(can_tell, to_cents(f"newbalanceOrig - {expected}"))
+
+
 def balance_mismatches(transactions: DataFrame) -> DataFrame:
     """Transactions whose sender's balance didn't move by the amount."""
-    expected = "IF(type = 'CASH_IN', oldbalanceOrg + amount, oldbalanceOrg - amount)"
-    return (
-        transactions.where(F.col("type").isin(*KNOWN_TYPES) & is_finite("amount", "oldbalanceOrg", "newbalanceOrig"))
-        .where("oldbalanceOrg != 0 OR newbalanceOrig != 0")
-        .select("row_no", CUSTOMER, "type", "amount", to_cents(f"newbalanceOrig - {expected}").alias("gap"))
-        .where("gap != 0")
-    )
+    return transactions.select("row_no", CUSTOMER, "type", "amount", balance_gap().alias("gap")).where("gap != 0")
 
 
 def _ledger_entries(transactions: DataFrame) -> DataFrame:

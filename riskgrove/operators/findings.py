@@ -1,53 +1,50 @@
 """The forest's alerts and the pattern rules' findings, side by side."""
 
-from collections.abc import Mapping
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.functions import sql
-from riskgrove.operators.balances import balance_mismatches
+from riskgrove.operators.balances import balance_gap
 from riskgrove.operators.grading import alerts_of
 from riskgrove.operators.joins import measured, narrowed_to
 from riskgrove.operators.profiles import with_sender
-from riskgrove.operators.rules import fan_out, mostly_cashouts, smurfing
+from riskgrove.operators.rules import fans_out, mostly_withdraws, smurfing
 from riskgrove.operators.tallies import tally, with_precision_and_recall
 from riskgrove.schema import CUSTOMER
 
-# Each pattern's name as a detector, the column that flags it on an alert, and its rule.
-PATTERNS = (
-    ("SMURFING", "is_smurfing", smurfing),
-    ("LAYERING", "is_layering", fan_out),
-    ("CASHOUT", "is_cashout_structuring", mostly_cashouts),
-    ("BALANCE", "is_balance_manipulation", balance_mismatches),
-)
+# Each pattern's name as a detector, and the column that flags it on an alert.
+PATTERNS = {
+    "SMURFING": "is_smurfing",
+    "LAYERING": "is_layering",
+    "CASHOUT": "is_cashout_structuring",
+    "BALANCE": "is_balance_manipulation",
+}
+
 
+def _patterns(transactions: DataFrame, **more: Column) -> DataFrame:
+    """A row per customer with a flag, true if it holds, for each pattern and for ``more`` aggregates.
 
-def _memberships(sets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per customer who appears in any of the sets, with a boolean column per set."""
-    tagged = (with_sender(sets[name]).selectExpr(CUSTOMER, f"{place} AS found_by") for place, name in enumerate(sets))
-    flags = (F.expr(f"bool_or(found_by = {place}) AS {name}") for place, name in enumerate(sets))
-    return reduce(DataFrame.union, tagged).groupBy(CUSTOMER).agg(*flags)
+    Only smurfing, which looks at the order in time, takes a scan of its own.
+    """
+    tests = {"LAYERING": fans_out(), "CASHOUT": mostly_withdraws(), "BALANCE": F.bool_or(balance_gap() != 0), **more}
+    flags = with_sender(transactions).groupBy(CUSTOMER).agg(*(test.alias(name) for name, test in tests.items()))
+    return flags.join(smurfing(transactions).selectExpr(CUSTOMER, "true AS SMURFING"), CUSTOMER, "left")
 
 
 def name_patterns(transactions: DataFrame, graded: DataFrame) -> DataFrame:
     """Each alert with the patterns that its customer shows. A rule needs only that customer's own rows."""
     alerts = measured(alerts_of(graded).select(CUSTOMER, "risk_score", "risk_level"))
-    sent = narrowed_to(transactions, alerts, [CUSTOMER])
-    found = {flag: rule(sent) for _, flag, rule in PATTERNS}
-    flagged = alerts.join(_memberships(found), CUSTOMER, "left").fillna(False, list(found))
-    return flagged.selectExpr("*", f"{sql.count_true(found)} AS n_patterns")
+    found = alerts.join(_patterns(narrowed_to(transactions, alerts, [CUSTOMER])), CUSTOMER, "left")
+    flagged = found.selectExpr(*alerts.columns, *(f"{name} IS TRUE AS {flag}" for name, flag in PATTERNS.items()))
+    return flagged.selectExpr("*", f"{sql.count_true(PATTERNS.values())} AS n_patterns")
 
 
 def backtest(transactions: DataFrame, graded: DataFrame) -> DataFrame:
     """Precision, recall and sole finds of the forest, each pattern rule and the source system's own flag."""
-    found = {
-        "FOREST": alerts_of(graded),
-        **{name: rule(transactions) for name, _, rule in PATTERNS},
-        "SOURCE_FLAG": transactions.where("isFlaggedFraud = 1"),
-    }
-    customers = _memberships({**found, "is_fraudulent": transactions.where("isFraud = 1")})
+    found = ["FOREST", *PATTERNS, "SOURCE_FLAG"]
+    labels = {"SOURCE_FLAG": F.expr("bool_or(isFlaggedFraud = 1)"), "is_fraudulent": F.expr("bool_or(isFraud = 1)")}
+    alerts = alerts_of(graded).selectExpr(CUSTOMER, "true AS FOREST")
+    customers = _patterns(transactions, **labels).join(alerts, CUSTOMER, "left").fillna(False)
     lines = (
         {
             "detector": sql.text(name),

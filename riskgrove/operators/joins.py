@@ -110,15 +110,14 @@ def lookup_join(
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Prepare a large ``table`` for a join that needs only its rows with the keys of ``wanted``.
+    """The rows of a large ``table`` that have a key of ``wanted``.
 
-    If those keys fit a broadcast, the other rows are dropped during the scan and never shuffled.
-    Otherwise the table is returned whole, and the join that follows drops them.
+    If those keys fit a broadcast, the other rows are dropped during the scan. Otherwise the keys are
+    stored, so that both sides come straight from a shuffle and adaptive execution splits the hot ones.
     """
     keys = wanted.select(*on)
-    if not fits_broadcast(keys):
-        return table
-    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+    keys = F.broadcast(keys.distinct()) if fits_broadcast(keys) else materialize(keys.distinct(), "keys")
+    return table.join(keys, list(on), "left_semi")
 
 
 @contextmanager

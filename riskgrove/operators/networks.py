@@ -5,6 +5,7 @@ hold a large share of the links.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from riskgrove.functions import sql
 from riskgrove.functions.numbers import is_positive
 from riskgrove.operators.components import connected_components
-from riskgrove.operators.joins import lookup_join, repeated_join
+from riskgrove.operators.joins import lookup_join, narrowed_to, repeated_join
 from riskgrove.operators.profiles import fraudulent_customers
 from riskgrove.operators.rules import transfers_between_accounts
 from riskgrove.schema import CUSTOMER, RECEIVER
@@ -67,30 +68,27 @@ def trace_fraud(transactions: DataFrame) -> DataFrame:
     """The accounts that money from fraudulent transfers can reach going forward in time, how directly and how early.
 
     Each pass adds a hop. It goes on only from accounts that it has reached earlier than any pass
-    before, since a later arrival by a longer trail can't lead anywhere new.
+    before, since a later arrival by a longer trail can't lead anywhere new. A pass stores only where it
+    arrives, and all passes are put together once, at the end.
     """
     transfers = _transfers(transactions, "step", "isFraud")
-    direct = transfers.where("isFraud = 1").groupBy("payee").agg(F.min("step").alias("first_step"))
-    reached = direct.selectExpr("payee AS account", "1 AS min_hops", "first_step", "true AS improved")
-    reached, n_improved = checkpoint_and_measure(reached, F.count("*"))
-    hops = 1
+
+    def arrivals(by: DataFrame, hops: int) -> DataFrame:
+        earliest = by.groupBy(F.expr("payee AS account")).agg(F.min("step").alias("first_step"))
+        return materialize(earliest.withColumn("hops", F.lit(hops)), "arrivals")
+
+    frontier = reached = arrivals(transfers.where("isFraud = 1"), 1)
     onward = materialize(transfers.selectExpr("payer AS account", "payee", "step").distinct(), "transfers")
     with repeated_join(onward, ["account"], spread_by="payee, step") as transfers_from:
-        while n_improved:
-            hops += 1
-            arrivals = transfers_from(reached.where("improved")).where("step >= first_step")
-            merged = (
-                reached.unionByName(arrivals.selectExpr("payee AS account", "step"), allowMissingColumns=True)
-                .groupBy("account")
-                .agg(
-                    F.expr(f"coalesce(min(min_hops), {hops}) AS min_hops"),
-                    F.expr("least(min(first_step), min(step)) AS first_step"),
-                    F.expr("coalesce(min(step) < min(first_step), min(first_step) IS NULL) AS improved"),
-                )
-            )
-            reached, n_improved = checkpoint_and_measure(merged, F.count_if("improved"))
+        for hops in count(2):
+            arrived = arrivals(transfers_from(frontier).where("step >= first_step"), hops)
+            if arrived.isEmpty():
+                break
+            earlier = narrowed_to(reached, arrived, ["account"]).selectExpr("account AS known", "first_step AS since")
+            frontier = arrived.join(earlier, F.expr("account = known AND first_step >= since"), "left_anti")
+            reached = reached.union(arrived)
     log.info("Trails ended after %d hops", hops - 1)
-    return reached.drop("improved")
+    return reached.groupBy("account").agg(F.min("hops").alias("min_hops"), F.min("first_step").alias("first_step"))
 
 
 def _accounts_on(flows: DataFrame, transactions: DataFrame) -> DataFrame:

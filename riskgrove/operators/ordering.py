@@ -23,23 +23,15 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     return df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{PLACE_IN_PARTITION} AS _place")
 
 
-def number_rows(df: DataFrame, part: str, place: str, name: str) -> DataFrame:
-    """Number rows from 1 that lie in ordered parts, such as files, and have consecutive places within each.
-
-    The rows are stored first, since places that come from Spark's partitions can differ from one pass to the next.
-    """
-    placed = materialize(df, "placed")
-    shifts, next_number = {}, 1
-    for which, first_place, n_rows in sorted(placed.groupBy(part).agg(F.min(place), F.count("*")).collect()):
-        shifts[which] = [next_number - first_place]
-        next_number += n_rows
-    shifted = with_group_values(placed, part, shifts, "_shift bigint")
-    return shifted.selectExpr(f"* EXCEPT ({part}, {place}, _shift)", f"{place} + _shift AS {name}")
-
-
 def with_rank(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows from 1 in the given order, which must have no ties."""
-    return number_rows(_sorted_slices(df, order), "_slice", "_place", name)
+    slices = materialize(_sorted_slices(df, order), "sorted")
+    first_numbers, next_number = {}, 1
+    for slice_no, n_rows in sorted(slices.groupBy("_slice").count().collect()):
+        first_numbers[slice_no] = [next_number]
+        next_number += n_rows
+    numbered = with_group_values(slices, "_slice", first_numbers, "_first bigint")
+    return numbered.selectExpr("* EXCEPT (_slice, _place, _first)", f"_first + _place AS {name}")
 
 
 def _carried_over(slices: DataFrame, amounts: Mapping[str, str], by: Sequence[str]) -> DataFrame:

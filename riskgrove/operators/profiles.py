@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgrove.functions import sql
 from riskgrove.functions.numbers import finite, finite_sql
 from riskgrove.functions.steps import day_no
-from riskgrove.operators.joins import lookup_join, measured
+from riskgrove.operators.joins import HotKeys, lookup_join, measured
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES, LABEL, MONEY_COLUMNS, RECEIVER
 
 PROFILE_INPUTS = (CUSTOMER, RECEIVER, "type", "amount", "oldbalanceOrg", "newbalanceOrig")
@@ -27,8 +28,11 @@ _ADDITIVE = (
     "transfer_count",
     *(f"{measure}_{part}" for measure in _MEASURES for part in ("n", "coarse", "fine")),
 )
-# amount_m2 is the sum of the squared deviations from the mean amount.
-SUMMARY_COLUMNS = (*_ADDITIVE, "amount_min", "amount_max", "amount_m2", "unique_destinations")
+# Sums of the squared deviations from the mean amount, each in its unit. The second serves where the first overflows.
+_SQUARES = {"amount_m2": sql.number(1.0), "amount_m2_scaled": sql.number(2.0**600)}
+SUMMARY_COLUMNS = (*_ADDITIVE, "amount_min", "amount_max", *_SQUARES, "unique_destinations")
+# The last bits of a deviation depend on the order of the rows. Without them, equal histories have equal features.
+_UNSTABLE_BITS = 16
 
 # An amount that moves by more than this, just over half a cent, no longer shows the same cents.
 _VISIBLE_CHANGE = 0.0051
@@ -39,15 +43,18 @@ def with_sender(transactions: DataFrame) -> DataFrame:
     return transactions.where(f"{CUSTOMER} IS NOT NULL")
 
 
-def _with_measures(transactions: DataFrame) -> DataFrame:
-    """Add what each transaction contributes to its sender's summary.
+def _with_values(transactions: DataFrame) -> DataFrame:
+    """The transactions that belong to a customer, with the value of each measure."""
+    values = (f"nanvl(double({source}), NULL) AS {measure}_value" for measure, source in _MEASURES.items())
+    return with_sender(transactions).selectExpr("*", *values)
+
+
+def _with_measures(values: DataFrame) -> DataFrame:
+    """Add what each row of ``_with_values`` contributes to its sender's summary.
 
     Money is split into a multiple of 1/1024 and a remainder. Both parts of ordinary amounts add up
     without rounding, so totals don't depend on row order, partitioning or batching.
     """
-    values = with_sender(transactions).selectExpr(
-        "*", *(f"nanvl(double({source}), NULL) AS {measure}_value" for measure, source in _MEASURES.items())
-    )
     parts = []
     for measure in _MEASURES:
         value = f"{measure}_value"
@@ -71,7 +78,10 @@ def _summary_aggregates(unique_destinations: str) -> list[Column]:
         *(F.expr(f"sum({name}) AS {name}") for name in _ADDITIVE),
         F.expr("min(amount_value) AS amount_min"),
         F.expr("max(amount_value) AS amount_max"),
-        F.expr("coalesce(var_pop(amount_value) * sum(amount_n), 0) AS amount_m2"),
+        *(
+            F.expr(f"coalesce(var_pop(amount_value / {unit}) * sum(amount_n), 0) AS {name}")
+            for name, unit in _SQUARES.items()
+        ),
         F.expr(f"{unique_destinations} AS unique_destinations"),
     ]
 
@@ -79,15 +89,23 @@ def _summary_aggregates(unique_destinations: str) -> list[Column]:
 def summarize(transactions: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """One summary per customer and value of ``by``.
 
-    Spark plans the distinct count as a partial aggregate per sender and receiver, followed by one
-    per sender. A very busy sender is thus spread over its receivers before it meets in one row.
+    The few raw columns of ordinary senders are shuffled once, which moves half the bytes that partial
+    aggregates would. Hot senders are aggregated apart: Spark plans their distinct count as a partial
+    aggregate per sender and receiver, so each is spread over its receivers before it meets in one row.
     """
-    aggregates = _summary_aggregates(f"count(DISTINCT {RECEIVER})")
-    return _with_measures(transactions).groupBy(CUSTOMER, *by).agg(*aggregates, *extra)
+
+    def summarized(rows: DataFrame) -> DataFrame:
+        aggregates = _summary_aggregates(f"count(DISTINCT {RECEIVER})")
+        return _with_measures(rows).groupBy(CUSTOMER, *by).agg(*aggregates, *extra)
+
+    values = _with_values(transactions)
+    hot = HotKeys.find(values, [CUSTOMER])
+    ordinary = summarized(values.where(f"NOT {hot.condition}").repartition(CUSTOMER))
+    return ordinary.union(summarized(values.where(hot.condition))) if hot.salts else ordinary
 
 
 def summarize_with_first_payments(
-    transactions: DataFrame, first_payments: DataFrame, by: Sequence[str] = ()
+    transactions: DataFrame, first_payments: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
     """Like ``summarize``, but ``unique_destinations`` counts the customer's rows in ``first_payments``.
 
@@ -95,8 +113,8 @@ def summarize_with_first_payments(
     Both inputs may be streams.
     """
     marks = first_payments.selectExpr(CUSTOMER, *by, "1 AS first_payment")
-    rows = _with_measures(transactions).unionByName(marks, allowMissingColumns=True)
-    return rows.groupBy(CUSTOMER, *by).agg(*_summary_aggregates("count(first_payment)"))
+    rows = _with_measures(_with_values(transactions)).unionByName(marks, allowMissingColumns=True)
+    return rows.groupBy(CUSTOMER, *by).agg(*_summary_aggregates("count(first_payment)"), *extra)
 
 
 def _total(measure: str, prefix: str = "") -> str:
@@ -107,13 +125,23 @@ def _mean(measure: str, prefix: str = "") -> str:
     return f"nanvl(try_divide({_total(measure, prefix)}, {prefix}{measure}_n), NULL)"
 
 
-def _spread_between(first: str, second: str) -> str:
+def _spread_between(first: str, second: str, unit: str) -> str:
     """What the gap between two summaries' means adds to their squared deviations (Chan, Golub and LeVeque)."""
-    gap = f"({_mean('amount', first)} - {_mean('amount', second)})"
+    gap = f"({_mean('amount', first)} / {unit} - {_mean('amount', second)} / {unit})"
     weight = f"try_divide(double({first}amount_n) * {second}amount_n, {first}amount_n + {second}amount_n)"
     return f"coalesce({gap} * {gap} * {weight}, 0)"
 
 
+def _deviation() -> str:
+    """The standard deviation of a summary's amounts, rounded by Veltkamp's splitting."""
+    attempts = []
+    for squares, unit in _SQUARES.items():
+        root = f"sqrt(try_divide({finite_sql(squares)}, amount_n))"
+        stretched = f"{root} * {2**_UNSTABLE_BITS + 1}"
+        attempts.append(f"({stretched} - ({stretched} - {root})) * {unit}")
+    return f"coalesce({', '.join(attempts)}, 0)"
+
+
 def features_of(summaries: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
     """Turn summaries into the eleven features. Columns that aren't part of a summary follow unchanged."""
     varies = "amount_min < amount_max AND amount_min > double('-inf') AND amount_max < double('inf')"
@@ -121,7 +149,7 @@ def features_of(summaries: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> Data
         "avg_amount": _mean("amount"),
         "max_amount": "amount_max",
         "total_amount": f"IF(amount_n > 0, nanvl({_total('amount')}, NULL), NULL)",
-        "std_amount": f"IF({varies}, nanvl(sqrt(try_divide(amount_m2, amount_n)), 0), 0)",
+        "std_amount": f"IF({varies}, {_deviation()}, 0)",
         "avg_balance_before": _mean("balance"),
         "avg_balance_delta": _mean("outflow"),
         "cashout_ratio": "cashout_count / total_transactions",
@@ -131,11 +159,15 @@ def features_of(summaries: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> Data
 
 
 def add_summaries(changes: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add to each summary in ``changes`` the same customer's ``earlier`` one; ``is_known`` tells if there was one.
+    """Add to each summary in ``changes`` the same customer's ``earlier`` one, whose other columns are kept.
 
     The ``unique_destinations`` of ``changes`` must count only receivers that ``earlier`` hasn't counted.
     """
     sums = (f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _ADDITIVE)
+    squares = (
+        f"new.{name} + coalesce(old.{name}, 0) + {_spread_between('new.', 'old.', unit)} AS {name}"
+        for name, unit in _SQUARES.items()
+    )
     return (
         changes.alias("new")
         .join(earlier.alias("old"), CUSTOMER, "left")
@@ -144,9 +176,9 @@ def add_summaries(changes: DataFrame, earlier: DataFrame) -> DataFrame:
             *sums,
             "least(new.amount_min, old.amount_min) AS amount_min",
             "greatest(new.amount_max, old.amount_max) AS amount_max",
-            f"new.amount_m2 + coalesce(old.amount_m2, 0) + {_spread_between('new.', 'old.')} AS amount_m2",
+            *squares,
             "new.unique_destinations + coalesce(old.unique_destinations, 0) AS unique_destinations",
-            "old.total_transactions IS NOT NULL AS is_known",
+            *(name for name in earlier.columns if name not in changes.columns),
         )
     )
 
@@ -204,7 +236,10 @@ def profiles_to_date(transactions: DataFrame) -> DataFrame:
         *(f"sum({name}) {to_date} AS {name}" for name in (*_ADDITIVE, "unique_destinations")),
         f"min(amount_min) {to_date} AS amount_min",
         f"max(amount_max) {to_date} AS amount_max",
-        f"sum(amount_m2 + {_spread_between('', 'earlier_')}) {to_date} AS amount_m2",
+        *(
+            f"sum({name} + {_spread_between('', 'earlier_', unit)}) {to_date} AS {name}"
+            for name, unit in _SQUARES.items()
+        ),
     )
     return features_of(running, (CUSTOMER, "day_no"))
 

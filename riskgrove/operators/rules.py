@@ -1,6 +1,6 @@
 """Explicit rules for known laundering patterns, which put a name to what the forest finds odd."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import finite_total, is_positive, share
@@ -10,11 +10,14 @@ from riskgrove.operators.profiles import with_sender
 from riskgrove.schema import CUSTOMER, RECEIVER
 
 REPORTING_LIMIT = 10_000
+_BETWEEN_ACCOUNTS = f"type = 'TRANSFER' AND {CUSTOMER} != {RECEIVER}"
+_CASHOUT_RATIO = "count_if(type = 'CASH_OUT') / count(*)"
+_N_DESTINATIONS = f"count(DISTINCT IF({_BETWEEN_ACCOUNTS}, {RECEIVER}, NULL))"
 
 
 def transfers_between_accounts(transactions: DataFrame) -> DataFrame:
     """The transfers from one named account to another."""
-    return transactions.where(f"type = 'TRANSFER' AND {CUSTOMER} != {RECEIVER}")
+    return transactions.where(_BETWEEN_ACCOUNTS)
 
 
 def small_transactions(transactions: DataFrame, limit: float = REPORTING_LIMIT) -> DataFrame:
@@ -48,53 +51,49 @@ def smurfing(
     )
 
 
-def bursts(hourly: DataFrame, max_gap: int = 6, min_count: int = 5) -> DataFrame:
-    """Runs of ``hourly_totals`` whose steps lie at most ``max_gap`` apart and that hold ``min_count`` transactions."""
-    in_time = Window.partitionBy(CUSTOMER).orderBy("step")
-    return (
-        hourly.withColumn("pause", F.col("step").cast("bigint") - F.lag("step").over(in_time))
-        .withColumn("burst", F.count_if(F.col("pause") > max_gap).over(in_time))
-        .groupBy(CUSTOMER, "burst")
-        .agg(
-            F.min("step").alias("first_step"),
-            F.max("step").alias("last_step"),
-            F.sum("n").alias("n_transactions"),
-            F.sum("amount").alias("total_amount"),
-        )
-        .where(F.col("n_transactions") >= min_count)
-        .drop("burst")
-    )
+def fans_out(min_destinations: int = 10) -> Column:
+    """Aggregate: whether a customer spreads transfers over at least ``min_destinations`` other accounts."""
+    return F.expr(_N_DESTINATIONS) >= min_destinations
+
+
+def mostly_withdraws(min_transactions: int = 3, above_ratio: float = 0.8) -> Column:
+    """Aggregate: whether more than ``above_ratio`` of a customer's transactions are withdrawals."""
+    return (F.count("*") >= min_transactions) & (F.expr(_CASHOUT_RATIO) > above_ratio)
 
 
-def fan_out(transactions: DataFrame, min_destinations: int = 10) -> DataFrame:
-    """Customers who spread transfers over at least ``min_destinations`` other accounts."""
+def fan_out(transactions: DataFrame, **limits: int) -> DataFrame:
+    """The transfers, in figures, of the customers for whom ``fans_out`` holds with these ``limits``."""
     return (
         transfers_between_accounts(transactions)
         .groupBy(CUSTOMER)
         .agg(
-            F.count_distinct(RECEIVER).alias("n_destinations"),
+            F.expr(_N_DESTINATIONS).alias("n_destinations"),
             F.count("*").alias("n_transfers"),
             finite_total("amount").alias("total_amount"),
             F.min("step").alias("first_step"),
             F.max("step").alias("last_step"),
+            fans_out(**limits).alias("holds"),
         )
-        .where(F.col("n_destinations") >= min_destinations)
+        .where("holds")
+        .drop("holds")
     )
 
 
-def mostly_cashouts(transactions: DataFrame, min_transactions: int = 3, above_ratio: float = 0.8) -> DataFrame:
-    """Customers of whose transactions more than ``above_ratio`` are withdrawals."""
+def mostly_cashouts(transactions: DataFrame, **limits: float) -> DataFrame:
+    """The withdrawals, in figures, of the customers for whom ``mostly_withdraws`` holds with these ``limits``."""
     return (
         with_sender(transactions)
         .groupBy(CUSTOMER)
         .agg(
             F.expr("count(*) AS total_transactions"),
             F.expr("count_if(type = 'CASH_OUT') AS cashout_count"),
-            F.expr("count_if(type = 'CASH_OUT') / count(*) AS cashout_ratio"),
+            F.expr(f"{_CASHOUT_RATIO} AS cashout_ratio"),
             finite_total("IF(type = 'CASH_OUT', amount, NULL)").alias("cashout_amount"),
             F.expr(f"count(DISTINCT IF(type = 'CASH_OUT', {RECEIVER}, NULL)) AS n_agents"),
+            mostly_withdraws(**limits).alias("holds"),
         )
-        .where((F.col("total_transactions") >= min_transactions) & (F.col("cashout_ratio") > above_ratio))
+        .where("holds")
+        .drop("holds")
     )
 
 

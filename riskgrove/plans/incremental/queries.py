@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.operators.model import calibrate
-from riskgrove.operators.profiles import PROFILE_INPUTS
+from riskgrove.operators.profiles import PROFILE_INPUTS, customer_profiles
 from riskgrove.registers.alerts import AlertRegister
 from riskgrove.registers.models import ModelRegistry
 from riskgrove.registers.profiles import ProfileTable
@@ -18,9 +18,9 @@ from riskgrove.schema import CUSTOMER, FEED_COLUMNS
 from riskgrove.sources.deliveries import FILE_SCHEMA
 from riskgrove.sources.models import load_model, read_detector_in_service, save_model
 from riskgrove.sources.store import Store
-from riskgrove.sources.tables import FILE_LINES, FILES, REVIEWS, read_feed, read_history, read_table
+from riskgrove.sources.tables import FEED, FILE_LINES, FILES, REVIEWS, read_history, read_table
 from riskgrove.streaming import detectors, ingest, monitors, promotion
-from riskgrove.streaming.runner import stream_feed, stream_table
+from riskgrove.streaming.runner import stream_feed, stream_history, stream_table
 
 _HISTORY = "history"
 
@@ -51,12 +51,14 @@ def stream_customer_features(spark: SparkSession, data_dir: str, output_dir: str
 def stream_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Regrade customers as their transactions arrive, with the forest in service and cuts fixed on the history."""
     store = Store.at(spark, output_dir, "risk")
-    profiles, models = _history_profiles(spark, data_dir, store.child("profiles")), store.child("model")
-    if not models.versions():
-        calibrated, _ = calibrate(read_detector_in_service(spark, data_dir), profiles.changed_by(_HISTORY), keep=())
+    models = store.child("model")
+    if not models.count():
+        profiles = customer_profiles(read_history(spark, data_dir))
+        calibrated, _ = calibrate(read_detector_in_service(spark, data_dir), profiles, keep=())
         with models.publish(_HISTORY) as version:
             save_model(calibrated, version)
-    monitors.track_risk(stream_feed(spark, data_dir), profiles, load_model(models.latest()), store).awaitTermination()
+    feed, history = stream_feed(spark, data_dir), stream_history(spark, data_dir)
+    monitors.track_risk(feed, history, load_model(models.latest()), store).awaitTermination()
     return monitors.tracked_risk(store)
 
 
@@ -89,35 +91,29 @@ def stream_profile_deviations(spark: SparkSession, data_dir: str, output_dir: st
     return store.appended("findings")
 
 
-def _history_profiles(spark: SparkSession, data_dir: str, store: Store) -> ProfileTable:
+def _merged_profiles(spark: SparkSession, data_dir: str, store: Store) -> ProfileTable:
     profiles = ProfileTable(store)
-    profiles.merge(read_history(spark, data_dir), _HISTORY)
+    profiles.start_from(read_history(spark, data_dir))
+    profiles.merge(read_table(spark, data_dir, FEED).select("txn_id", *PROFILE_INPUTS))
     return profiles
 
 
-def feature_table_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
-) -> DataFrame:
-    """Merge the feed into the stored profiles of the history, without reading the history's transactions again."""
-    profiles = _history_profiles(spark, data_dir, Store.at(spark, output_dir, "profiles"))
-    profiles.merge(read_feed(spark, data_dir, PROFILE_INPUTS), delivery)
-    return profiles.read()
+def feature_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the feed's new messages into the stored profiles, without reading the history's transactions again."""
+    return _merged_profiles(spark, data_dir, Store.at(spark, output_dir, "profiles")).read()
 
 
-def alert_register_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
-) -> DataFrame:
-    """Regrade everybody after the feed is merged in, and show in the register what is new, regraded or gone."""
+def alert_register_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Regrade everybody after new messages are merged in, and show in the register what is new, regraded or gone."""
     store = Store.at(spark, output_dir, "register")
     register, detector = AlertRegister(store), read_detector_in_service(spark, data_dir)
-    profiles = _history_profiles(spark, data_dir, store.child("profiles"))
-    if not store.find(_HISTORY):
-        _, graded = calibrate(detector, profiles.changed_by(_HISTORY), keep=[CUSTOMER])
+    profiles = _merged_profiles(spark, data_dir, store.child("profiles"))
+    if not store.count():
+        _, graded = calibrate(detector, profiles.of_history(), keep=[CUSTOMER])
         register.merge(graded, _HISTORY)
-    if not store.find(delivery):
-        profiles.merge(read_feed(spark, data_dir, PROFILE_INPUTS), delivery)
+    if store.latest().label != (run := f"profiles-{profiles.store.latest().number}"):
         _, graded = calibrate(detector, profiles.read(), keep=[CUSTOMER])
-        register.merge(graded, delivery)
+        register.merge(graded, run)
     return register.read()
 
 

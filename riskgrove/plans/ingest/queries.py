@@ -34,9 +34,8 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 def csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the delivered files into typed transactions, refusing and reporting any file with an unreadable line."""
     delivery = Delivery.from_tables(spark, data_dir)
-    with Store.at(spark, output_dir, "quarantine").publish("check") as version:
-        verdicts = csv_files.check_delivery(delivery, version)
-    return csv_files.typed_transactions(delivery.lines, verdicts).drop("line_id")
+    with Store.at(spark, output_dir, "loads").publish("load") as version:
+        return csv_files.load_delivery(delivery, version).drop("line_id")
 
 
 def transaction_table_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

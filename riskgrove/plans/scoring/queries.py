@@ -105,17 +105,18 @@ def review_sample(spark: SparkSession, data_dir: str, per_level: int = 50) -> Da
 def _export(graded: DataFrame, write: Callable[[DataFrame, str], None], name: str, output_dir: str | None) -> DataFrame:
     with Store.at(graded.sparkSession, output_dir, "export").publish(name) as version:
         write(graded, version.path(name))
-    log.info("Exported to %s", version.path(name))
-    return exports.read_export(graded.sparkSession, version.path(name), graded.schema)
+    path = version.deliver(name)
+    log.info("Exported to %s", path)
+    return exports.read_export(graded.sparkSession, path, graded.schema)
 
 
 def export_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the CSV export of the alerts, riskiest first, and read it back."""
+    """Replace the CSV export ``alerts`` in the output folder, riskiest first, and read it back."""
     return _export(scored_customers(spark, data_dir), exports.write_alerts, exports.ALERTS, output_dir)
 
 
 def export_full_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the CSV export of all customers, largest volume first, and read it back."""
+    """Replace the CSV export ``full_results`` of all customers, largest volume first, and read it back."""
     graded = scored_customers(spark, data_dir)
     log.info("Exporting %s", reports.summarize_risk(graded).first().asDict())
     return _export(graded, exports.write_full_results, exports.FULL_RESULTS, output_dir)

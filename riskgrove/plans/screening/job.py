@@ -2,6 +2,7 @@
 
 Everything that a run delivers is published together as one version of the output store, so readers
 see either the earlier run or the whole new one. A run that was stopped is simply started again.
+A load of files counts only through the run that names it, so stored transactions and alerts always agree.
 """
 
 import logging
@@ -19,11 +20,11 @@ from riskgrove.operators.grading import grade
 from riskgrove.operators.model import RiskModel, calibrate, score_and_store, train_detector
 from riskgrove.operators.ordering import first_rows
 from riskgrove.operators.profiles import customer_profiles, to_single_precision
-from riskgrove.operators.scaling import nonfinite_counts, warn_of_nonfinite
+from riskgrove.operators.scaling import describe_matrix, nonfinite_counts, warn_of_nonfinite
 from riskgrove.schema import CUSTOMER_FEATURES, LABEL, REQUIRED_COLUMNS
 from riskgrove.session import run_together
 from riskgrove.sources import exports
-from riskgrove.sources.csv_files import check_delivery, require_loadable, typed_transactions
+from riskgrove.sources.csv_files import load_delivery, loaded_transactions, refused_files, require_loadable
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.models import load_model, save_model
 from riskgrove.sources.store import Store, Version
@@ -33,6 +34,8 @@ from riskgrove.workspace import materialize
 log = logging.getLogger(__name__)
 
 TRANSACTIONS = "transactions"
+LOADS = "loads"
+EXPORTS = "exports"
 SUMMARY = "summary.json"
 REPORTS = {
     "cashout_boxplot": reports.cashout_box,
@@ -51,7 +54,7 @@ class Outcome:
     Attributes:
         graded: Every customer with features, fraud label, flag, risk score and level.
         summary: The figures of ``summary.json``.
-        published: Where exports, report tables, model and summary lie.
+        published: Where report tables, model and summary lie. The exports are in the store's ``exports`` folder.
     """
 
     graded: DataFrame
@@ -61,8 +64,13 @@ class Outcome:
 
 def screen_files(delivery: Delivery, output: Store, config: ScreeningConfig = DEFAULTS) -> Outcome:
     """Load CSV files and screen their customers."""
-    transactions = load_files(delivery, output, config.n_rows_to_load)
-    return screen_profiles(transactions, stored_profiles(transactions, config), output, config)
+    return screen_load(load_files(delivery, output, config.n_rows_to_load), output, config)
+
+
+def screen_load(load: Version, output: Store, config: ScreeningConfig = DEFAULTS) -> Outcome:
+    """Screen the customers of what ``load_files`` has stored in ``output``, without reading the files again."""
+    transactions = first_rows(transactions_of(load), config.n_rows_to_load, _FILE_ORDER)
+    return screen_profiles(transactions, stored_profiles(transactions, config), output, config, load=load)
 
 
 def screen_table(
@@ -85,21 +93,27 @@ def screen_like(earlier_run: Version, transactions: DataFrame, output: Store) ->
     return _publish(transactions, grade(scored, model.cuts), model, output, config, with_reports=True)
 
 
-def load_files(delivery: Delivery, output: Store, n_rows_to_load: int | None = None) -> DataFrame:
-    """Replace the stored transactions with the files that load. The others are reported and quarantined."""
-    with output.child("quarantine").publish("check") as version:
-        verdicts = check_delivery(delivery, version)
-    require_loadable(verdicts)
-    rows = typed_transactions(delivery.lines, verdicts)
-    if n_rows_to_load is not None:
-        # The ids of lines depend on how their file was split, so they are fixed before the passes that find the cap.
-        rows = first_rows(materialize(rows, "loaded"), n_rows_to_load, _FILE_ORDER)
-    return output.child(TRANSACTIONS).replace(TRANSACTIONS, rows)
+def load_files(delivery: Delivery, output: Store, n_rows_to_load: int | None = None) -> Version:
+    """Store the rows of the files that load. The others are reported, and their bad lines are kept for repair."""
+    with output.child(LOADS).publish("load") as load:
+        rows = load_delivery(delivery, load)
+        if n_rows_to_load is not None:
+            load.write("first_rows", first_rows(rows, n_rows_to_load, _FILE_ORDER))
+    require_loadable(load.read("files", "status string"))
+    return load
+
 
+def transactions_of(load: Version) -> DataFrame:
+    """The rows that ``load_files`` has stored."""
+    return load.read("first_rows") if load.has("first_rows") else loaded_transactions(load)
 
-def stored_transactions(output: Store) -> DataFrame:
-    """The transactions of the last finished load, for a run that doesn't read the files again."""
-    return output.child(TRANSACTIONS).latest().read(TRANSACTIONS)
+
+def current_load(output: Store) -> Version:
+    """The load behind the last finished screening of files; raises ``FileNotFoundError`` if there is none."""
+    for run in reversed(output.versions()):
+        if run.has(SUMMARY) and "load" in (summary := run.read_json(SUMMARY)):
+            return Version(output.child(LOADS), summary["load"])
+    raise FileNotFoundError(f"No screening of files has been published in {output.root}")
 
 
 def stored_profiles(transactions: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -108,11 +122,16 @@ def stored_profiles(transactions: DataFrame, config: ScreeningConfig) -> DataFra
 
 
 def screen_profiles(
-    transactions: DataFrame, profiles: DataFrame, output: Store, config: ScreeningConfig, with_reports: bool = True
+    transactions: DataFrame,
+    profiles: DataFrame,
+    output: Store,
+    config: ScreeningConfig,
+    with_reports: bool = True,
+    load: Version | None = None,
 ) -> Outcome:
     """Train on the ``stored_profiles`` of the transactions, grade them and publish the run."""
     model, graded = calibrate(train_detector(profiles, config), profiles, config.contamination_rate)
-    return _publish(transactions, graded, model, output, config, with_reports)
+    return _publish(transactions, graded, model, output, config, with_reports, load)
 
 
 def _labelled_profiles(transactions: DataFrame, config: ScreeningConfig) -> DataFrame:
@@ -127,6 +146,7 @@ def _publish(
     output: Store,
     config: ScreeningConfig,
     with_reports: bool,
+    load: Version | None = None,
 ) -> Outcome:
     with output.publish("run") as run:
 
@@ -134,33 +154,42 @@ def _publish(
             run.write(f"reports/{name}", build(graded))
 
         steps = [
-            partial(exports.write_full_results, graded, run.path(exports.FULL_RESULTS)),
-            partial(exports.write_alerts, graded, run.path(exports.ALERTS)),
+            partial(exports.write_full_results, graded, run.path(f"{EXPORTS}/{exports.FULL_RESULTS}")),
+            partial(exports.write_alerts, graded, run.path(f"{EXPORTS}/{exports.ALERTS}")),
             *(partial(write_report, name, build) for name, build in REPORTS.items() if with_reports),
             partial(save_model, model, run),
-            partial(_load_figures, transactions),
+            partial(_load_figures, transactions, load),
+            partial(_scaled_figures, graded, model),
             partial(_customer_figures, graded),
         ]
-        *_, load_figures, customer_figures = run_together(output.spark, steps, at_once=len(steps))
-        summary = load_figures | customer_figures
+        *_, loaded, scaled, screened = run_together(output.spark, steps, at_once=len(steps))
+        summary = loaded | scaled | screened
         run.write_json(SUMMARY, {"config": asdict(config), **summary})
+    run.deliver(EXPORTS)
     _log_summary(summary, run)
     return Outcome(graded, summary, run)
 
 
-def _load_figures(transactions: DataFrame) -> dict:
+def _load_figures(transactions: DataFrame, load: Version | None) -> dict:
     figures = transactions.agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(isFraud = 1) AS n_fraud"),
         F.expr("avg(isFraud) AS fraud_rate"),
     )
-    return {"columns": transactions.columns, **figures.first().asDict()}
+    of_files = {"load": load.number, "n_refused_files": refused_files(load.read("files")).count()} if load else {}
+    return {**of_files, "columns": transactions.columns, **figures.first().asDict()}
+
+
+def _scaled_figures(graded: DataFrame, model: RiskModel) -> dict:
+    matrix = describe_matrix(model.detector.scaler.transform(graded, keys=()), CUSTOMER_FEATURES).first()
+    return {"scaled_mean": matrix.cell_mean, "scaled_std": matrix.cell_std}
 
 
 def _customer_figures(graded: DataFrame) -> dict:
     figures = graded.agg(
         *(F.expr(f"{count} AS {name}") for name, count in nonfinite_counts(CUSTOMER_FEATURES).items()),
         *reports.level_counts(),
+        F.expr("avg(is_anomaly) AS flagged_share"),
         F.expr(f"count_if(is_anomaly = 1 AND {LABEL} = 1) AS n_true_positives"),
         F.expr(f"avg(IF(is_anomaly = 1, {LABEL}, NULL)) AS precision"),
     )
@@ -169,9 +198,13 @@ def _customer_figures(graded: DataFrame) -> dict:
 
 def _log_summary(summary: dict, run: Version) -> None:
     log.info("Loaded %(n_rows)d transactions, %(n_fraud)d of them labelled as fraud", summary)
+    if summary.get("n_refused_files"):
+        log.warning("Refused %(n_refused_files)d files", summary)
     log.info("Screened %(n_customers)d customers", summary)
+    log.info("Scaled features have the mean %(scaled_mean)s and the deviation %(scaled_std)s", summary)
     warn_of_nonfinite(summary)
     log.info("Raised %(n_alerts)d alerts: %(n_high)d HIGH, %(n_medium)d MEDIUM, %(n_low)d LOW", summary)
     if summary["n_alerts"]:
+        log.info("Flagged a share of %(flagged_share).4f", summary)
         log.info("Precision %(precision).4f: %(n_true_positives)d alerted customers have a fraud label", summary)
-    log.info("Published in %s", run.folder)
+    log.info("Published in %s, with the exports in %s/%s", run.folder, run.store.root, EXPORTS)

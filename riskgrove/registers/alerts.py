@@ -21,16 +21,17 @@ class AlertRegister:
         self.store = store
 
     def merge(self, graded: DataFrame, run: str) -> None:
-        """Upsert the outcome of a run that graded all customers, unless a run of this name has been merged."""
-        if self.store.find(run):
+        """Upsert the outcome of a run that graded all customers, unless it is the run that was merged last."""
+        last = self.store.versions()[-1:]
+        if last and last[0].label == run:
             return
         levels = graded.select(CUSTOMER, "risk_level")
-        previous = self.store.read("levels", self.store.versions()[-1:], levels.schema).toDF(CUSTOMER, "previous_level")
+        previous = self.store.read([version.path("levels") for version in last], levels.schema)
         registered = self.read().selectExpr(CUSTOMER, "true AS is_registered")
         entries = (
             graded.join(registered, CUSTOMER, "full")
             .where("is_anomaly = 1 OR is_registered")
-            .join(previous, CUSTOMER, "left")
+            .join(previous.toDF(CUSTOMER, "previous_level"), CUSTOMER, "left")
             .selectExpr(
                 CUSTOMER,
                 f"{_STATUS} AS status",

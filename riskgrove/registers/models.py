@@ -61,11 +61,11 @@ class ModelRegistry:
 
     def model(self, number: int) -> RiskModel:
         """Load a model."""
-        return load_model(self._models.versions()[number])
+        return load_model(Version(self._models, number))
 
     def baseline(self, number: int) -> DataFrame:
         """The profiles that a model was calibrated on, from which drift is measured."""
-        return self._models.versions()[number].read("baseline")
+        return Version(self._models, number).read("baseline")
 
     def record(self, decision: Decision) -> Decision:
         """Publish a decision, which takes effect at once, and return it."""
@@ -76,8 +76,7 @@ class ModelRegistry:
 
     def standing(self) -> Decision | None:
         """The latest decision, if any."""
-        versions = self._log.versions()
-        return _read_decision(versions[-1]) if versions else None
+        return _read_decision(self._log.latest()) if self._log.count() else None
 
     def decisions(self) -> DataFrame:
         """All decisions so far, numbered from 0."""

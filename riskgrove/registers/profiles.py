@@ -1,45 +1,56 @@
 """The standing table of customer profiles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskgrove.operators import profiles
 from riskgrove.operators.joins import narrowed_to
 from riskgrove.schema import CUSTOMER, CUSTOMER_FEATURES
-from riskgrove.sources.store import WRITTEN_IN, Store
+from riskgrove.sources.store import WRITTEN_IN, Store, Version
+from riskgrove.workspace import local_table, materialize
+
+_MERGED_IDS = "txn_id bigint"
 
 
 class ProfileTable:
-    """Customer profiles that grow delivery by delivery, without rereading earlier transactions.
+    """Customer profiles that start from a history and grow message by message, without rereading either.
 
-    Besides each customer's summary it keeps one row per sender and receiver, which is what an exact
-    count of destinations needs.
+    Besides each customer's summary it keeps the id of every merged message, and one row per sender
+    and receiver, which is what an exact count of destinations needs.
     """
 
     def __init__(self, store: Store):
         self.store = store
 
-    def merge(self, transactions: DataFrame, delivery: str) -> None:
-        """Add transactions that no other delivery holds, unless a delivery of this name has been merged."""
-        if self.store.find(delivery):
-            return
-        pairs = profiles.sender_receiver_pairs(transactions)
-        seen = narrowed_to(self.store.appended("pairs", pairs.schema), pairs, pairs.columns)
-        with self.store.publish(delivery) as version:
-            unseen = version.write("pairs", pairs.distinct().join(seen, pairs.columns, "left_anti"))
-            changes = profiles.summarize_with_first_payments(transactions, unseen)
-            stored = self.store.upserted("summaries", [CUSTOMER], changes.schema)
-            merged = profiles.add_summaries(changes, narrowed_to(stored, transactions, [CUSTOMER]))
-            version.upsert("summaries", merged, [CUSTOMER])
-
-    def changed_by(self, delivery: str) -> DataFrame:
-        """The profiles of a merged delivery's customers, as that merge left them."""
-        version = self.store.find(delivery)
-        changed = version.read("summaries").where(f"{WRITTEN_IN} = {version.number}")
-        return profiles.features_of(changed).select(CUSTOMER, *CUSTOMER_FEATURES)
+    def start_from(self, history: DataFrame) -> None:
+        """Store the profiles of the history, unless the table has been started before."""
+        if not self.store.count():
+            with self.store.publish("history") as version:
+                version.append("merged", local_table(self.store.spark, [], _MERGED_IDS))
+                pairs = version.append("pairs", profiles.sender_receiver_pairs(history).distinct())
+                summaries = profiles.summarize_with_first_payments(history, pairs)
+                version.upsert("summaries", summaries.withColumn("in_history", F.lit(True)), [CUSTOMER])
+
+    def merge(self, messages: DataFrame) -> None:
+        """Add each message whose ``txn_id`` no earlier merge has added. If there is none, nothing is published."""
+        merged = self.store.appended("merged", _MERGED_IDS)
+        fresh = materialize(messages.join(merged, "txn_id", "left_anti").dropDuplicates(["txn_id"]), "messages")
+        if not fresh.isEmpty():
+            pairs = profiles.sender_receiver_pairs(fresh)
+            seen = narrowed_to(self.store.appended("pairs"), pairs, pairs.columns)
+            stored = narrowed_to(self.store.upserted("summaries", [CUSTOMER]).drop(WRITTEN_IN), fresh, [CUSTOMER])
+            with self.store.publish("messages") as version:
+                version.append("merged", fresh.select("txn_id"))
+                unseen = version.append("pairs", pairs.distinct().join(seen, pairs.columns, "left_anti"))
+                changes = profiles.summarize_with_first_payments(fresh, unseen)
+                version.upsert("summaries", profiles.add_summaries(changes, stored), [CUSTOMER])
+
+    def of_history(self) -> DataFrame:
+        """The profiles as they were before the first merge."""
+        return profiles.features_of(Version(self.store, 0).read("summaries")).select(CUSTOMER, *CUSTOMER_FEATURES)
 
     def read(self) -> DataFrame:
-        """The current profiles, with what the latest merge did to each: INSERTED, UPDATED or UNCHANGED."""
-        touched = f"{WRITTEN_IN} = {self.store.latest().number}"
-        action = f"IF({touched}, IF(is_known, 'UPDATED', 'INSERTED'), 'UNCHANGED') AS merge_action"
+        """The current profiles, with what the messages have done to each: INSERTED, UPDATED or UNCHANGED."""
+        action = f"IF(in_history, IF({WRITTEN_IN} > 0, 'UPDATED', 'UNCHANGED'), 'INSERTED') AS merge_action"
         summaries = self.store.upserted("summaries", [CUSTOMER])
         return profiles.features_of(summaries).selectExpr(CUSTOMER, action, *CUSTOMER_FEATURES)

@@ -17,8 +17,8 @@ class VerdictTable:
         """Apply the reviews that no earlier delivery held, and set the unusable ones aside."""
         seen = self.store.appended("reviews", reviews.select("review_id").schema)
         with self.store.publish("reviews") as version:
-            fresh = version.write("reviews", reviews.distinct().join(seen, "review_id", "left_anti"))
-            version.write("unusable", unusable_reviews(fresh))
+            fresh = version.append("reviews", reviews.distinct().join(seen, "review_id", "left_anti"))
+            version.append("unusable", unusable_reviews(fresh))
             arriving = current_verdicts(fresh)
             stored = self.store.upserted("verdicts", [CUSTOMER], arriving.schema).drop(WRITTEN_IN)
             rivals = arriving.unionByName(stored.join(arriving, CUSTOMER, "left_semi"))

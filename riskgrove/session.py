@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and what they need to know about any session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process, and so see its disk and memory."""
     master = spark.sparkContext.master
@@ -61,7 +78,13 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Submit independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Submit independent Spark actions side by side, so that the tail of one doesn't idle the cluster.
+
+    If one fails or the caller is interrupted, none is still running when the error is raised.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 # Why a line can be bad, gravest first.
 _REASONS = ("MALFORMED", "BAD_INTEGER", "BAD_NUMBER")
+_LOADED = "file_id bigint, line_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in TRANSACTION_COLUMNS.items())
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     ``names``. Names must match exactly; their order, repeats and extra columns don't matter.
     """
     required = sql.text_array(REQUIRED_COLUMNS)
-    names = f"transform(coalesce({csv_fields.split_fields('header')}, array()), name -> {csv_fields.unquote('name')})"
+    names = csv_fields.header_names("header")
     return (
         files.selectExpr("file_id", "file_name", r"regexp_replace(header_line, r'\A\x{FEFF}', '') AS header")
         .selectExpr("file_id", "file_name", f"IF(header IS NULL, NULL, {names}) AS names")
@@ -91,16 +92,20 @@ def _first_fault() -> str:
     return f"least({', '.join(faults)})"
 
 
+def _lines_to_check(delivery: Delivery) -> DataFrame:
+    """The lines of the files with good headers. One pattern shows for most of them that each ``is_plain``."""
+    lines = _with_layout(delivery.lines, check_headers(delivery.files).where("status = 'OK'"))
+    is_plain = csv_fields.is_plain_line("line_text", TRANSACTION_COLUMNS.values())
+    return lines.selectExpr("*", f"has_usual_header AND {is_plain} AS is_plain")
+
+
 def bad_lines(delivery: Delivery) -> DataFrame:
     """The lines that stop a file with a good header from loading.
 
     ``reason`` is the first that applies of MALFORMED (surplus fields or broken quoting), BAD_INTEGER
     and BAD_NUMBER, and ``column_name`` is the leftmost column with that fault.
     """
-    lines = _with_layout(delivery.lines, check_headers(delivery.files).where("status = 'OK'"))
-    # One pattern clears most lines, and only the others are taken apart.
-    is_plain = csv_fields.is_plain_line("line_text", TRANSACTION_COLUMNS.values())
-    fields = _with_fields(lines.where(f"NOT (has_usual_header AND {is_plain})"))
+    fields = _with_fields(_lines_to_check(delivery).where("NOT is_plain"))
     checked = fields.selectExpr("line_id", "file_id", "line_text", f"{_first_fault()} AS fault")
     # A filter would be pushed below the projections and split the line anew for every test; a generator isn't.
     kept = checked.selectExpr("line_id", "file_id", "line_text", "inline(IF(fault IS NULL, NULL, array(fault)))")
@@ -131,31 +136,38 @@ def judge_files(files: DataFrame, quarantined: DataFrame) -> DataFrame:
             "IF(status != 'OK', status, IF(n_bad_lines > 0, 'BAD_VALUES', 'LOADED')) AS status",
             "coalesce(n_bad_lines, 0) AS n_bad_lines",
             f"{cause} AS cause",
-            "names",
         )
     )
 
 
-def check_delivery(delivery: Delivery, version: Version) -> DataFrame:
-    """Check every file, store the ``bad_lines`` and the verdicts on the ``files``, and return the verdicts.
+def load_delivery(delivery: Delivery, version: Version) -> DataFrame:
+    """Parse every line once, and return the ``loaded_transactions``. Each refused file is logged with its cause.
 
-    Each refused file is logged with its cause.
+    The version gets the ``parsed`` lines, the ``bad_lines`` among them, and the verdicts on the ``files``.
     """
-    quarantined = version.write("bad_lines", bad_lines(delivery))
-    verdicts = version.write("files", judge_files(delivery.files, quarantined))
-    for refused in verdicts.where("status != 'LOADED'").select("file_name", "cause").toLocalIterator():
+    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in TRANSACTION_COLUMNS.items())
+    checked = _with_fields(_lines_to_check(delivery)).selectExpr("*", f"IF(is_plain, NULL, {_first_fault()}) AS fault")
+    parsed = checked.selectExpr("file_id", "line_id", *typed, "fault", "nvl2(fault, line_text, NULL) AS line_text")
+    faulty = version.write("parsed", parsed).where("line_text IS NOT NULL")
+    quarantined = faulty.select("line_id", "file_id", "fault.reason", "fault.column_name", "line_text")
+    verdicts = version.append("files", judge_files(delivery.files, version.write("bad_lines", quarantined)))
+    for refused in refused_files(verdicts).select("file_name", "cause").toLocalIterator():
         log.warning("Refused %s: %s", refused.file_name, refused.cause)
-    return verdicts
+    return loaded_transactions(version)
+
+
+def refused_files(verdicts: DataFrame) -> DataFrame:
+    """The verdicts of ``judge_files`` on the files that don't load."""
+    return verdicts.where("status != 'LOADED'")
+
+
+def loaded_transactions(version: Version) -> DataFrame:
+    """``file_id``, ``line_id`` and the eleven typed fields of every line of the files that a load has accepted."""
+    refused = refused_files(version.read("files", "file_id bigint, status string"))
+    return lookup_join(version.read("parsed", _LOADED), refused, ["file_id"], spread_by="line_id", how="left_anti")
 
 
 def require_loadable(verdicts: DataFrame) -> None:
     """Raise ``LoadError`` if every file was refused."""
     if verdicts.where("status = 'LOADED'").isEmpty():
         raise LoadError("No transaction file could be loaded, so there are no customers to screen.")
-
-
-def typed_transactions(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``file_id``, ``line_id`` and the eleven typed fields of every line of the files that ``judge_files`` accepts."""
-    fields = _with_fields(_with_layout(lines, verdicts.where("status = 'LOADED'")))
-    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in TRANSACTION_COLUMNS.items())
-    return fields.selectExpr("file_id", "line_id", *typed)

@@ -4,11 +4,15 @@ An export is a folder of part files, each with a header. Read in name order they
 list, so no single task ever writes all of it.
 """
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskgrove.operators.grading import alerts_of, by_risk
-from riskgrove.operators.ordering import number_rows
 from riskgrove.operators.reports import by_volume, with_volume
 from riskgrove.schema import CUSTOMER, RESULT_COLUMNS
 
@@ -39,7 +43,19 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read an export back, with each record's place in it as ``record_no``."""
     # A quoted name may span lines. In this mode each part file is read by one task, in order.
     records = spark.read.schema(schema).csv(path, multiLine=True, mode="FAILFAST", **_DIALECT)
-    placed = records.selectExpr("*", "_metadata.file_name AS part", "monotonically_increasing_id() AS position")
-    numbered = number_rows(placed, "part", "position", "record_no").select("record_no", *schema.names)
+    placed = records.selectExpr("_metadata.file_name AS part", "*")
+    sizes = dict(sorted(placed.groupBy("part").count().collect()))
+    first_numbers = dict(zip(sizes, accumulate(sizes.values(), initial=1), strict=False))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_numbers = dict(first_numbers)
+        for batch in batches:
+            numbers = []
+            for part, n_records in (run.values() for run in batch["part"].value_counts().to_pylist()):
+                numbers.append(next_numbers[part] + np.arange(n_records))
+                next_numbers[part] += n_records
+            yield batch.set_column(0, "record_no", pa.array(np.concatenate(numbers)))
+
+    numbered = placed.mapInArrow(number, records.selectExpr("0L AS record_no", "*").schema)
     # The reader can't tell an empty name from a missing one, and no customer's name is missing.
     return numbered.fillna({CUSTOMER: ""})

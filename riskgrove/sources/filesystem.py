@@ -35,17 +35,6 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
-    def _entries(self):
-        return self._fs.listStatus(self._path) if self.exists() else []
-
-    def count_names(self) -> int:
-        """The number of names in this folder, without fetching them."""
-        return len(self._entries())
-
-    def names(self) -> list[str]:
-        """The names in this folder; none if it doesn't exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
     def data_files(self) -> list[str]:
         """The full paths of the visible files that this file, folder or glob pattern stands for."""
         matches = self._fs.globStatus(self._path) or []
@@ -81,6 +70,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, path: str) -> None:
+        """Rename to a path on the same file system; it is an error if that exists."""
+        target = self._java("org.apache.hadoop.fs.Path")(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"{self._path.toString()} could not be moved to {path}")
+
     def remove(self) -> None:
         """Delete the path and all below it. Only for folders that this run made under a name of its own."""
         self._fs.delete(self._path, True)

@@ -1,15 +1,14 @@
 """Outputs that are replaced, appended to or upserted without ever being seen half-written.
 
-Every write goes to a new folder, a *version*, which may hold several tables. It counts only once
-an empty marker of the same name exists under ``_published``. A job that is stopped therefore
+Every write goes to the next numbered folder, a *version*, which may hold several tables. It counts
+only once a marker with its number exists under ``_published``. A job that is stopped therefore
 leaves the store as it was, and one that is repeated can tell from the version's label that its
 work is done. Superseded versions stay on disk as the audit trail. A store has one writer at a time.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskgrove.errors import ConfigError
 from riskgrove.sources.filesystem import SharedPath
 from riskgrove.workspace import Schema, as_struct, local_table, scratch_path
 
 # The column of an upserted table that holds the number of the version which last wrote the row.
 WRITTEN_IN = "written_in"
-# Every so many versions an upserted table is written in full, which bounds what a reader must merge.
-SNAPSHOT_EVERY = 16
+# Every 16th version also gathers the rows of the last 16, every 256th those of the last 256, and so on.
+# A reader of a million versions thus opens at most 75 folders, and no row is written more than five times.
+GATHER_EVERY = 16
 
-_FOLDER_NAME = re.compile(r"v(\d+)_([\w.-]+)_[0-9a-f]{8}", re.ASCII)
+_DELIVERED_BY = "_version"
 
 
 @dataclass(frozen=True)
@@ -35,13 +34,24 @@ class Version:
 
     store: "Store"
     number: int
-    label: str
-    folder: str
 
     @property
-    def is_snapshot(self) -> bool:
-        """Whether this version repeats the earlier rows of its upserted tables, and so holds them in full."""
-        return self.number > 0 and self.number % SNAPSHOT_EVERY == 0
+    def folder(self) -> str:
+        """Where this version lies."""
+        return f"{self.store.root}/v{self.number:08d}"
+
+    @property
+    def label(self) -> str:
+        """What it was published as."""
+        return self.store.marker(self.number).read_text()
+
+    @property
+    def span(self) -> int:
+        """The number of versions, up to this one, whose appended and upserted rows it holds."""
+        span = 1
+        while (self.number + 1) % (span * GATHER_EVERY) == 0:
+            span *= GATHER_EVERY
+        return span
 
     def path(self, name: str) -> str:
         """Where a table or file of this version lies."""
@@ -66,14 +76,35 @@ class Version:
 
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         """The rows that this version wrote. A ``schema`` saves the job that would infer it."""
-        return self.store.read(table, [self], schema)
+        return self.store.read([self.path(table)], schema)
+
+    def append(self, table: str, df: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Write and return rows that add to earlier ones. Every version of the store must call it."""
+        own = self.write(table, df)
+        if self.span > 1:
+            earlier = self.store.paths(table, self.number + 1 - self.span, self.number)
+            gathered = self.store.read([*earlier, self.path(table)], df.schema)
+            self.write(f"{table}.gathered", condense(gathered) if condense else gathered)
+        return own
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write and return rows that replace earlier ones with their keys. Every version of the store must call it."""
         rows = changes.withColumn(WRITTEN_IN, F.lit(self.number).cast("bigint"))
-        if self.is_snapshot:
-            rows = _last_written(rows.unionByName(self.store.upserted(table, keys, changes.schema)), keys)
-        return self.write(table, rows).where(f"{WRITTEN_IN} = {self.number}").drop(WRITTEN_IN)
+        return self.append(table, rows, lambda gathered: _last_written(gathered, keys)).drop(WRITTEN_IN)
+
+    def deliver(self, name: str) -> str:
+        """Move a folder of this published version to the fixed path ``<root>/<name>``, and return that path.
+
+        The folder that was there goes back into the version that delivered it.
+        """
+        spark, fixed = self.store.spark, f"{self.store.root}/{name}"
+        SharedPath(spark, self.path(f"{name}/{_DELIVERED_BY}")).write_text(str(self.number))
+        if SharedPath(spark, fixed).exists():
+            if not (origin := SharedPath(spark, f"{fixed}/{_DELIVERED_BY}")).exists():
+                raise FileExistsError(f"{fixed} is in the way; the new output stays in {self.path(name)}")
+            SharedPath(spark, fixed).move_to(Version(self.store, int(origin.read_text())).path(name))
+        SharedPath(spark, self.path(name)).move_to(fixed)
+        return fixed
 
 
 class Store:
@@ -82,7 +113,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._names: list[str] = []
+        self._n_known = 0
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, purpose: str) -> "Store":
@@ -93,21 +124,28 @@ class Store:
         """A separate store in a subfolder."""
         return Store(self.spark, f"{self.root}/{name}")
 
+    def marker(self, number: int) -> SharedPath:
+        """The file that publishes a version. It holds the label."""
+        return SharedPath(self.spark, f"{self.root}/_published/{number:08d}")
+
+    def count(self) -> int:
+        """The number of published versions. Their numbers have no gaps, so a few probes find it without a listing."""
+        while self.marker(self._n_known).exists():
+            step = 1
+            while self.marker(self._n_known + 2 * step - 1).exists():
+                step *= 2
+            self._n_known += step
+        return self._n_known
+
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        markers = SharedPath(self.spark, f"{self.root}/_published")
-        # Markers are only ever added, so the names need fetching only if their number has changed.
-        if markers.count_names() != len(self._names):
-            self._names = markers.names()
-        names = map(_FOLDER_NAME.fullmatch, self._names)
-        return [Version(self, int(name[1]), name[2], f"{self.root}/{name[0]}") for name in names if name]
+        return [Version(self, number) for number in range(self.count())]
 
     def latest(self) -> Version:
         """The version published last; raises ``FileNotFoundError`` if there is none."""
-        versions = self.versions()
-        if not versions:
+        if not (count := self.count()):
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return versions[-1]
+        return Version(self, count - 1)
 
     def find(self, label: str) -> Version | None:
         """The last version published under ``label``, if any."""
@@ -115,47 +153,55 @@ class Store:
 
     @contextmanager
     def publish(self, label: str) -> Iterator[Version]:
-        """Open a new version, which readers see only if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=-1) + 1
-        name = f"v{number:08d}_{label}_{uuid.uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ConfigError(f"A label may hold only letters, digits, '.', '-' and '_', unlike {label!r}")
-        version = Version(self, number, label, f"{self.root}/{name}")
+        """Open a new version, which readers see only if the block ends without an error or an interrupt.
+
+        What a killed process left of the same version is first set aside under ``_abandoned``.
+        """
+        version = Version(self, self.count())
+        folder = SharedPath(self.spark, version.folder)
+        if folder.exists():
+            folder.move_to(f"{self.root}/_abandoned/{version.number:08d}-{uuid.uuid4().hex[:8]}")
         try:
             yield version
-        except Exception:
-            SharedPath(self.spark, version.folder).remove()
+            (marker := SharedPath(self.spark, version.path("_label"))).write_text(label)
+        except BaseException:
+            folder.remove()
             raise
-        SharedPath(self.spark, f"{self.root}/_published/{name}").write_text("")
-        self._names = sorted({*self._names, name})
+        marker.move_to(self.marker(version.number).qualified())
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the whole new content of ``table``, and return the stored rows."""
         with self.publish(table) as version:
             return version.write(table, df)
 
-    def read(self, table: str, versions: Sequence[Version], schema: Schema | None = None) -> DataFrame:
-        """The rows that the given versions wrote. With a ``schema``, no versions make an empty table."""
-        if not versions:
+    def read(self, paths: Sequence[str], schema: Schema | None = None) -> DataFrame:
+        """The rows of some Parquet folders. With a ``schema``, no folders make an empty table."""
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been published in {self.root}")
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(version.path(table) for version in versions))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+    def paths(self, table: str, first: int, stop: int) -> list[str]:
+        """The fewest folders that hold what the versions from ``first`` up to ``stop`` added to a table."""
+        paths = []
+        while stop > first:
+            version = Version(self, stop - 1)
+            paths.append(version.path(table if version.span == 1 else f"{table}.gathered"))
+            stop -= version.span
+        return paths
 
     def appended(self, table: str, schema: Schema | None = None) -> DataFrame:
-        """A table to which every version adds rows."""
-        return self.read(table, self.versions(), schema)
+        """A table kept by ``Version.append``."""
+        return self.read(self.paths(table, 0, self.count()), schema)
 
     def upserted(self, table: str, keys: Sequence[str], schema: Schema | None = None) -> DataFrame:
         """A table kept by ``Version.upsert``: the last row written for each key, with ``written_in``."""
-        versions = self.versions()
-        last_snapshot = max((version.number for version in versions if version.is_snapshot), default=0)
-        recent = [version for version in versions if version.number >= last_snapshot]
+        paths = self.paths(table, 0, self.count())
         if schema:
             schema = StructType([*as_struct(schema), StructField(WRITTEN_IN, LongType())])
-        rows = self.read(table, recent, schema)
-        return _last_written(rows, keys) if len(recent) > 1 else rows
+        rows = self.read(paths, schema)
+        return _last_written(rows, keys) if len(paths) > 1 else rows
 
 
 def _last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -69,8 +69,20 @@ def read_run_configs(spark: SparkSession, data_dir: str) -> list[Row]:
 
 
 def replace_table(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a stored table with a fresh load, and make it available to SQL under ``name``."""
+    """Replace a stored table with a fresh load, and make it available to SQL under ``name``.
+
+    A later session finds it again with ``attach_tables``.
+    """
     stored = store.replace(name, rows)
     stored.createOrReplaceTempView(name)
     log.info("Table %s now holds %d rows", name, stored.count())
     return stored
+
+
+def attach_tables(store: Store) -> list[str]:
+    """Make the current content of every table that was replaced in ``store`` available to SQL; returns their names."""
+    current = {version.label: version for version in store.versions()}
+    tables = {name: version.read(name) for name, version in current.items() if version.has(name)}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return list(tables)

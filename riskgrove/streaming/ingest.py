@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskgrove.functions.steps import STEPS_PER_DAY, step_at
 from riskgrove.schema import CUSTOMER
-from riskgrove.sources.csv_files import check_delivery, typed_transactions
+from riskgrove.sources.csv_files import load_delivery
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store, Version
 from riskgrove.streaming.runner import arriving_files, first_deliveries, start
@@ -30,8 +30,8 @@ def land_feed(
     def write(batch: DataFrame, version: Version) -> None:
         batch.persist()
         try:
-            version.write("accepted", batch.where("status != 'REJECTED'"))
-            version.write("rejected", batch.where("status = 'REJECTED'"))
+            version.append("accepted", batch.where("status != 'REJECTED'"))
+            version.append("rejected", batch.where("status = 'REJECTED'"))
         finally:
             batch.unpersist()
 
@@ -42,9 +42,7 @@ def _land_files(
     arrivals: DataFrame, open_files: Callable[[DataFrame, Version], Delivery], store: Store, every: str | None
 ) -> StreamingQuery:
     def write(batch: DataFrame, version: Version) -> None:
-        delivery = open_files(batch, version)
-        verdicts = check_delivery(delivery, version)
-        version.write("transactions", typed_transactions(delivery.lines, verdicts))
+        version.append("transactions", load_delivery(open_files(batch, version), version))
 
     return start(arrivals, store, write, every=every)
 

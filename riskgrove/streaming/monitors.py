@@ -1,6 +1,6 @@
 """Tables that follow the live feed. Each counts a message once, and a late one at the time it happened."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,23 +12,26 @@ from riskgrove.operators.profiles import (
     sender_receiver_pairs,
     summarize_with_first_payments,
 )
-from riskgrove.registers.profiles import ProfileTable
 from riskgrove.schema import CUSTOMER, RECEIVER
 from riskgrove.sources.store import WRITTEN_IN, Store, Version
-from riskgrove.streaming.runner import first_deliveries, start
+from riskgrove.streaming.runner import first_deliveries, first_occurrences, start
 
 _HOUR = ("step", "type")
+_SUMMED = [name for name in PROFILE_INPUTS if name != RECEIVER]
 
 
-def track_profiles(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert the profiles of the customers in each batch.
+def _running_profiles(transactions: DataFrame, pairs: DataFrame, *extra: Column) -> DataFrame:
+    """The profiles of a stream of transactions, whose senders and receivers are in the stream of ``pairs``.
 
-    The state has one row per message, per sender and receiver, and per customer. None of them
-    grows, so the exact count of destinations needs no list of a busy sender's receivers.
+    The state has one row per sender and receiver, and one per customer. Neither of them grows, so
+    the exact count of destinations needs no list of a busy sender's receivers.
     """
-    transactions = first_deliveries(feed.select("txn_id", *PROFILE_INPUTS).drop(RECEIVER))
-    first_payments = first_deliveries(sender_receiver_pairs(feed), [CUSTOMER, RECEIVER])
-    profiles = features_of(summarize_with_first_payments(transactions, first_payments))
+    return features_of(summarize_with_first_payments(transactions, first_occurrences(pairs), extra=extra))
+
+
+def track_profiles(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Upsert the profiles of the customers in each batch."""
+    profiles = _running_profiles(first_deliveries(feed.select("txn_id", *_SUMMED)), sender_receiver_pairs(feed))
     return start(profiles, store, lambda batch, version: version.upsert("profiles", batch, [CUSTOMER]), "update", every)
 
 
@@ -38,17 +41,24 @@ def tracked_profiles(store: Store) -> DataFrame:
 
 
 def track_risk(
-    feed: DataFrame, profiles: ProfileTable, model: RiskModel, store: Store, every: str | None = None
+    feed: DataFrame, history: DataFrame, model: RiskModel, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch into the standing ``profiles``, and upsert its customers as a fixed ``model`` grades them."""
+    """Upsert the customers of each batch as a fixed ``model`` grades them on all their transactions.
+
+    Args:
+        history: A stream of the stored transactions. It fills the state once, and no later batch reads it again.
+    """
+    messages = first_deliveries(feed.select("txn_id", *_SUMMED))
+    transactions = messages.unionByName(history.select(*_SUMMED), allowMissingColumns=True)
+    pairs = sender_receiver_pairs(feed).union(sender_receiver_pairs(history))
+    profiles = _running_profiles(transactions, pairs, F.count("txn_id").alias("n_messages"))
 
     def write(batch: DataFrame, version: Version) -> None:
-        profiles.merge(version.write("transactions", batch), version.label)
-        graded = model.grade(profiles.changed_by(version.label))
+        graded = model.grade(batch.where("n_messages > 0"))
         risk = graded.select(CUSTOMER, "total_transactions", "risk_score", "is_anomaly", "risk_level")
         version.upsert("risk", risk, [CUSTOMER])
 
-    return start(first_deliveries(feed.select("txn_id", *PROFILE_INPUTS)), store, write, every=every)
+    return start(profiles, store, write, "update", every)
 
 
 def tracked_risk(store: Store) -> DataFrame:

@@ -4,10 +4,12 @@ Two jobs share a registry. ``serve`` is a stream that grades customers with whic
 registry names at the start of each batch. ``supervise`` runs on its own schedule: it measures
 drift, retrains, and promotes or rolls back by publishing one small record. Scoring never waits for it.
 
-Profiles always cover the trailing week, so that counts and totals are comparable over time.
+Profiles always cover one week, so that counts and totals are comparable over time. For grading it ends
+with the customer's own latest transaction, so no other customer's clock, right or wrong, has a say in it.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.functions.steps import STEPS_PER_WEEK, step_at
 from riskgrove.operators.drift import drift_between_periods
 from riskgrove.operators.evaluation import ranking_metrics
-from riskgrove.operators.joins import narrowed_to
+from riskgrove.operators.joins import lookup_join, narrowed_to
 from riskgrove.operators.model import Detector, RiskModel, calibrate, score_and_store, train_detector
 from riskgrove.operators.profiles import PROFILE_INPUTS, customer_profiles
 from riskgrove.operators.verdicts import current_verdicts
@@ -36,12 +38,14 @@ class Policy:
         max_drift: Retrain once a feature is further than this (Kolmogorov-Smirnov) from the model's baseline.
         margin: A model counts as worse than another if its ROC AUC on the verdicts is lower by more than this.
         min_verdicts: Models are compared only with this many confirmed and this many cleared customers.
+        quorum: An hour has come only when the messages of this many senders say so.
         training: How new models are trained.
     """
 
     max_drift: float = 0.05
     margin: float = 0.02
     min_verdicts: int = 3
+    quorum: int = 10
     training: ScreeningConfig = DEFAULTS
 
     def calls_for_retraining(self, drift: float | None) -> bool:
@@ -52,15 +56,32 @@ class Policy:
 DEFAULT_POLICY = Policy()
 
 
-def _week_up_to(step: int, history: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    rows = history.select("step", *PROFILE_INPUTS)
-    if landed is not None:
-        rows = rows.union(landed.select(F.coalesce("step", "arrival_step"), *PROFILE_INPUTS))
-    return rows.where(F.col("step").between(step - STEPS_PER_WEEK + 1, step))
+def _dated(history: DataFrame, *landed: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select("step", *PROFILE_INPUTS) for rows in (history, *landed)))
 
 
-def _latest_arrival(landed: DataFrame, standing: Decision) -> int:
-    return max(landed.agg(F.max("arrival_step")).first()[0] or 0, standing.as_of_step)
+def _week_up_to(step: int, history: DataFrame, *landed: DataFrame) -> DataFrame:
+    return _dated(history, *landed).where(F.col("step").between(step - STEPS_PER_WEEK + 1, step))
+
+
+def _own_last_weeks(transactions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each sender of the ``arrived`` messages, the week of transactions that ends with their latest.
+
+    None of these weeks begins more than a week before the oldest message, and the scans skip what is older.
+    """
+    oldest = arrived.agg(F.min("step")).first()[0] or 0
+    recent = narrowed_to(transactions.where(F.col("step") > oldest - STEPS_PER_WEEK), arrived, [CUSTOMER])
+    recent = materialize(recent, "recent")
+    latest = recent.groupBy(CUSTOMER).agg(F.max("step").alias("latest_step"))
+    dated = lookup_join(recent, latest, [CUSTOMER], spread_by=", ".join(PROFILE_INPUTS))
+    return dated.where(f"step > latest_step - {STEPS_PER_WEEK}")
+
+
+def _present_step(landed: DataFrame, standing: Decision, policy: Policy) -> int:
+    newer = landed.where(F.col("arrival_step") > standing.as_of_step)
+    last_heard = newer.groupBy(CUSTOMER).agg(F.max("arrival_step").alias("step"))
+    latest = last_heard.orderBy(F.desc("step")).take(policy.quorum)
+    return latest[-1].step if len(latest) == policy.quorum else standing.as_of_step
 
 
 def install(registry: ModelRegistry, detector: Detector, history: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
@@ -75,15 +96,19 @@ def install(registry: ModelRegistry, detector: Detector, history: DataFrame, pol
 def serve(
     feed: DataFrame, history: DataFrame, registry: ModelRegistry, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Land the feed in ``transactions``, and upsert each batch's customers into ``risk`` with their model's number."""
-    messages = feed.select("txn_id", "step", step_at("received_at").alias("arrival_step"), *PROFILE_INPUTS)
+    """Land the feed in ``transactions``, and upsert every sender of each batch into ``risk`` with the model's number.
+
+    A message without a step is taken to have happened when it arrived.
+    """
+    arrival = step_at("received_at")
+    dates = [F.coalesce("step", arrival).alias("step"), arrival.alias("arrival_step")]
+    messages = feed.select("txn_id", *dates, *PROFILE_INPUTS)
 
     def write(batch: DataFrame, version: Version) -> None:
         standing = registry.standing()
-        arrived = version.write("transactions", batch)
-        landed = store.appended("transactions", arrived.schema).union(arrived)
-        week = narrowed_to(_week_up_to(_latest_arrival(landed, standing), history, landed), arrived, [CUSTOMER])
-        profiles = customer_profiles(week).join(arrived.select(CUSTOMER).distinct(), CUSTOMER)
+        arrived = version.append("transactions", batch)
+        transactions = _dated(history, store.appended("transactions", arrived.schema), arrived)
+        profiles = customer_profiles(_own_last_weeks(transactions, arrived))
         graded = registry.model(standing.model_in_service).grade(profiles)
         risk = graded.selectExpr(CUSTOMER, "risk_score", "risk_level", f"{standing.model_in_service} AS model")
         version.upsert("risk", risk, [CUSTOMER])
@@ -137,7 +162,7 @@ def supervise(
         landed: The ``transactions`` that ``serve`` has stored so far.
     """
     standing = registry.standing()
-    now = _latest_arrival(landed, standing)
+    now = _present_step(landed, standing, policy)
     profiles = materialize(customer_profiles(_week_up_to(now, history, landed)), "profiles")
     drift, feature = _largest_drift(registry.baseline(standing.model_in_service), profiles)
     judged = materialize(_with_verdicts(profiles, reviews, now), "judged")

@@ -1,16 +1,21 @@
 """Reading tables as streams, and writing streams to stores exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from riskgrove.schema import FEED_SCHEMA
+from riskgrove.session import changed_settings, is_local
 from riskgrove.sources.store import Store, Version
-from riskgrove.sources.tables import FEED, read_table
+from riskgrove.sources.tables import FEED, HISTORY, read_history, read_table
+from riskgrove.workspace import Schema
+
+# The number of partitions of a new stream's state. It is fixed for good at the first start.
+STATE_PARTITIONS_SETTING = "spark.riskgrove.state.partitions"
+_SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A message may be late or repeated at any distance, so no watermark can bound the state. Unless the
 # session chooses otherwise it is kept on disk rather than on the heap, and checkpointed as changes.
@@ -20,6 +25,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each of the many small databases reserves some 70 MB of disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -28,13 +35,27 @@ def arriving_files(spark: SparkSession, schema: str, max_files: int) -> DataStre
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
 
 
+def _as_pattern(path: str) -> str:
+    """A stream must be given a folder or a glob pattern, and a pattern also matches a table that is a single file."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, schema: str, max_files: int = 1000) -> DataFrame:
     """A Parquet table as a stream of its files, including those that are added later."""
     # A stream would wait for an absent table and read absent columns as null; opening it as a batch fails at once.
     read_table(spark, data_dir, table)
-    # A glob pattern matches the table whether it is a folder or a single file.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return arriving_files(spark, schema, max_files).parquet(pattern)
+    return arriving_files(spark, schema, max_files).parquet(_as_pattern(f"{data_dir}/{table}.parquet"))
+
+
+def stream_at_once(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet table as a stream whose first batch holds all its files, to fill a state before it is asked."""
+    return spark.readStream.schema(schema).parquet(_as_pattern(path))
+
+
+def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions, all in the first batch."""
+    return stream_at_once(spark, f"{data_dir}/{HISTORY}.parquet", read_history(spark, data_dir).schema)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, max_files: int = 1000) -> DataFrame:
@@ -42,37 +63,37 @@ def stream_feed(spark: SparkSession, data_dir: str, max_files: int = 1000) -> Da
     return stream_table(spark, data_dir, FEED, FEED_SCHEMA, max_files)
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str] = ("txn_id",)) -> DataFrame:
-    """Keep one row per key, however far apart its copies arrive.
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Keep one row per ``txn_id``, however far apart its copies arrive."""
+    return messages.dropDuplicates(["txn_id"])
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Keep each distinct row once, where a single one may make up much of the stream.
 
-    Streaming deduplication has no partial step, so a flood of copies would all be shuffled to one
-    task. They are therefore first thinned out within each Arrow batch, where they are read.
+    Streaming deduplication has no partial step, so all its copies would be shuffled to one task.
+    They are therefore first thinned out within each Arrow batch, where they are read.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = pa.table(batch.select(list(keys))).append_column("_place", [np.arange(batch.num_rows)])
-            firsts = places.group_by(list(keys), use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes a starting stream to copy them."""
+    """Apply the settings of the state for as long as it takes a starting stream to copy them."""
     defaults = dict(_STATE_DEFAULTS)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        # Every partition of state is a database that each batch commits, and Spark can't merge small ones.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    if is_local(spark):
+        # Every partition of state is a database that each batch commits. Unlike a cluster, one machine won't grow.
+        defaults[_SHUFFLE_PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if chosen := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+        settings[_SHUFFLE_PARTITIONS_SETTING] = chosen
+    with changed_settings(spark, settings):
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start(
@@ -94,7 +115,7 @@ def start(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if store.find(label):
+        if store.count() and store.latest().label == label:
             # The batch still has to run, for stateful operators to commit their state.
             batch.write.format("noop").mode("append").save()
         else:

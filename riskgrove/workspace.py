@@ -4,10 +4,12 @@ Whatever a job reads more than once is written to the shared folder that the clu
 ``spark.checkpoint.dir``. That cuts the lineage, and every later pass sees exactly the same rows.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskgrove.errors import ConfigError
-from riskgrove.session import is_local
+from riskgrove.session import changed_settings, is_local
 from riskgrove.sources.filesystem import SharedPath
 
 Schema = str | StructType
@@ -27,6 +29,13 @@ _OWN_NAME = f"riskgrove-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
 
 
+def _local_folder() -> str:
+    """A new folder on this machine, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="riskgrove-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -34,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not configured and not is_local(spark):
             raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskgrove-"))
+        context.setCheckpointDir(configured or _local_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -58,18 +67,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free each query's shuffle files as soon as it ends, and not at some later garbage collection.
 
     For a chain of ``materialize`` steps, the executors then need disk for the largest step and not for all.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return changed_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def checkpoint_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, float | int | None]:

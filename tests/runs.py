@@ -8,9 +8,10 @@ from riskgrove.schema import RESULT_COLUMNS
 
 
 def exported(version, name: str) -> list[dict]:
-    """An export as a standard CSV reader sees it."""
+    """An export as a standard CSV reader sees it. That of the latest run lies at the fixed path."""
     records = []
-    for part in sorted(Path(version.path(name)).glob("*.csv")):
+    folder = version.store.root if version == version.store.latest() else version.folder
+    for part in sorted(Path(folder, "exports", name).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             reader = csv.DictReader(text)
             assert tuple(reader.fieldnames) == RESULT_COLUMNS

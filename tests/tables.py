@@ -45,6 +45,8 @@ HEADER = ",".join(TRANSACTION_COLUMNS)
 ODD_NAMES = ["", " ", " C1", "C1 ", "c1", "Ｃ1", "C𝟚", "é", "é"]
 ODD_NAMES += ['C,"old"', '"', "a\\", "two\nlines", "cr\r\nlf", "#7", "NA"]
 ODD_MONEY = [None, nan, inf, -inf, 0.0, -0.0, -1.0, -250.75, 123_456_789.12]
+# A forest of one tree, which isolates the customers whose largest amount is over 1000.
+STUMP = [(0, 1, 0, 256, 2, 1000.0), (0, 2, 1, 255, None, None), (0, 3, 1, 1, None, None)]
 
 
 def txn(sender="A", receiver="X", kind="PAYMENT", amount=100.0, step=1, **others) -> dict:

@@ -4,16 +4,18 @@ import os
 import shutil
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import riskgrove
 from riskgrove import cli
 from riskgrove.plans.catalog import all_queries
+from riskgrove.sources.database import DatabaseTable
 from riskgrove.sources.store import Store
 from tests import tables
 from tests.compare import assert_same_rows, sql_rows
 from tests.runs import exported, summary_of
-from tests.tables import HEADER, line, txn
+from tests.tables import HEADER, frame, line, message, txn
 
 
 def command(spark, *words) -> int:
@@ -49,6 +51,25 @@ def test_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys)
     assert_same_rows(Store(spark, tmp_path).latest().read("csv_quarantine"), sql_rows(small_dir, "csv_quarantine"))
 
 
+def test_a_scheduled_merge_counts_each_message_once_and_sql_finds_its_result(spark, tmp_path):
+    data, output, saved = tmp_path / "data", tmp_path / "out", tmp_path / "saved"
+    tables.write(data, wallet_txns=[txn("A"), txn("C"), txn("D")])
+    for messages in ([message(1, "A"), message(2, "C")], [message(1, "A"), message(3, "A"), message(4, "B")]):
+        tables.write(data, txn_feed=messages)
+        assert command(spark, "run", "feature_table_merge", "--data", data, "--output", output) == 0
+    statement = "SELECT nameOrig, merge_action, total_transactions FROM feature_table_merge"
+    assert command(spark.newSession(), "sql", "--output", output, "--save", saved, statement) == 0
+    expected = [("A", "UPDATED", 3), ("B", "INSERTED", 1), ("C", "UPDATED", 2), ("D", "UNCHANGED", 1)]
+    assert_same_rows(Store(spark, saved).latest().read("result"), expected)
+
+
+def test_screening_a_database_table(spark, tmp_path):
+    replace(DatabaseTable.from_session(spark), name="march").replace(frame(spark, [txn("A"), txn("A"), txn("B")]))
+    assert command(spark, "screen", "--database-table", "march", "--output", tmp_path, "--n-estimators", 2) == 0
+    summary = summary_of(Store(spark, tmp_path).latest())
+    assert (summary["n_rows"], summary["n_customers"]) == (3, 2)
+
+
 def test_scoring_new_transactions_reuses_the_earlier_cuts(spark, tmp_path):
     march = [txn(f"C{n}", amount=100.0 + n) for n in range(60)] + [txn("large", amount=1e6)]
     for month, rows in (("march", march), ("april", march[-2:])):

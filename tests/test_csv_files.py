@@ -7,8 +7,8 @@ import pytest
 
 from riskgrove.errors import LoadError, MissingColumnsError
 from riskgrove.plans.ingest.queries import csv_load
-from riskgrove.plans.screening.job import load_files
-from riskgrove.sources.csv_files import bad_lines, require_valid_headers
+from riskgrove.plans.screening.job import current_load, load_files, transactions_of
+from riskgrove.sources.csv_files import bad_lines, check_headers, require_valid_headers
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
 from tests import tables
@@ -73,9 +73,9 @@ def test_a_folder_of_mixed_files(spark, tmp_path, caplog):
     for name, content in files.items():
         (folder / name).write_bytes(content)
     output = Store(spark, tmp_path / "out")
-    loaded = load_files(Delivery.from_paths(spark, [folder, tmp_path / "late.csv"]), output)
+    loaded = transactions_of(load_files(Delivery.from_paths(spark, [folder, tmp_path / "late.csv"]), output))
     assert [row.nameOrig for row in loaded.orderBy("file_id").collect()] == ["ação", "reordered", "packed"]
-    assert [row.line_text for row in output.child("quarantine").latest().read("bad_lines").collect()] == [HEADER]
+    assert [row.line_text for row in output.child("loads").latest().read("bad_lines").collect()] == [HEADER]
     for refusal in (
         "d.csv: 1 unreadable line(s), first BAD_INTEGER in step",
         "e.csv: the header lacks step,",
@@ -90,7 +90,7 @@ def test_row_cap_follows_file_order_across_splits(spark, tmp_path, configure):
         (tmp_path / name).write_text("\n".join([HEADER, *(line(step=step) for step in steps)]))
     delivery = Delivery.from_paths(spark, [tmp_path / "*.csv"])
     assert delivery.lines.rdd.getNumPartitions() > 8
-    loaded = load_files(delivery, Store(spark, tmp_path / "out"), n_rows_to_load=1777)
+    loaded = transactions_of(load_files(delivery, Store(spark, tmp_path / "out"), n_rows_to_load=1777))
     assert [row.step for row in loaded.orderBy("file_id", "line_id").collect()] == list(range(1777))
 
 
@@ -99,4 +99,25 @@ def test_nothing_is_stored_when_no_file_loads(spark, tmp_path):
     output = Store(spark, tmp_path / "out")
     with pytest.raises(LoadError):
         load_files(Delivery.from_paths(spark, [tmp_path / "a.csv"]), output)
-    assert not output.child("transactions").versions() and output.child("quarantine").versions()
+    assert output.child("loads").latest().read("bad_lines").count() == 1
+    with pytest.raises(FileNotFoundError):
+        current_load(output)
+
+
+def test_a_load_reads_each_line_once(spark, tmp_path, recorded):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[line()] * 5000]))
+    with recorded() as work:
+        load_files(Delivery.from_paths(spark, [tmp_path / "a.csv"]), Store(spark, tmp_path / "out"))
+    assert 5000 <= work.rows_read < 5100
+
+
+def test_only_an_unclosed_quote_spoils_a_whole_header(spark):
+    missing = {
+        f'{HEADER},"memo" ': "",
+        f'"a,b"c,{HEADER},me"mo': "",
+        HEADER.replace("amount", '"amount"'): "",
+        HEADER.replace("amount", '"amount" '): "amount",
+        f'{HEADER},"memo': HEADER.removesuffix(",isFlaggedFraud"),
+    }
+    files = frame(spark, [(number, "a.csv", header) for number, header in enumerate(missing)], "txn_files")
+    assert [row.missing_columns for row in check_headers(files).orderBy("file_id").collect()] == list(missing.values())

@@ -65,10 +65,14 @@ def test_repeated_join_releases_its_cache(spark, facts, lookup):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
-def test_only_small_sides_are_broadcast(spark, facts, lookup):
+def test_only_small_sides_are_broadcast(spark, lookup):
     huge = spark.range(10**12).selectExpr("id AS key")
     assert fits_broadcast(lookup) and not fits_broadcast(huge)
-    assert narrowed_to(facts, huge, ["key"]) is facts
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_narrowing_is_a_semi_join_at_any_size(facts, lookup, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     assert_same_rows(narrowed_to(facts, lookup, ["key"]), facts.join(lookup, "key", "left_semi"))
 
 

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from riskgrove.operators.findings import backtest, name_patterns
+from riskgrove.operators.networks import trace_fraud
 from riskgrove.operators.ordering import first_rows
 from riskgrove.plans.catalog import all_queries
 from riskgrove.sources.tables import read_history
+from tests.tables import frame, txn
 
 
 @pytest.fixture
@@ -22,16 +25,18 @@ def count(plan: str, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
-def test_profiles_take_one_pruned_scan_and_no_join(plan_of):
+def test_profiles_shuffle_ordinary_senders_once_and_split_the_hot_ones(plan_of):
     plan = plan_of("customer_features")
-    assert (count(plan, "Scan"), count(plan, "Exchange"), count(plan, "HashAggregate")) == (1, 2, 4)
+    assert (count(plan, "Scan"), count(plan, "Exchange")) == (2, 3)
+    assert re.search(r"hashpartitioning\(nameOrig#\d+, nameDest#", plan)
     assert "PushedFilters: [IsNotNull(nameOrig)]" in plan
     assert not re.search("Join|oldbalanceDest|isFraud", plan)
 
 
-def test_scoring_takes_one_python_step_and_no_further_shuffle(plan_of):
+def test_scoring_takes_one_python_step_per_row_and_no_further_shuffle(plan_of):
     plan = plan_of("forest_score")
-    assert (count(plan, "ArrowEvalPython"), count(plan, "Exchange")) == (1, 2)
+    assert count(plan, "ArrowEvalPython") == count(plan, "Scan")
+    assert count(plan, "Exchange") == count(plan_of("customer_features"), "Exchange")
 
 
 def test_sampling_and_growing_share_one_shuffle(plan_of):
@@ -46,10 +51,36 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of, query):
 @pytest.mark.parametrize(
     "query", ["customers_by_volume", "precision_at_k", "export_full_results", "balance_continuity"]
 )
-def test_global_orders_use_no_single_partition(plan_of, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query))
+def test_global_orders_use_no_single_partition(spark, small_dir, recorded, query):
+    with recorded() as work:
+        all_queries()[query](spark, small_dir).collect()
+    assert not re.search("Cartesian|NestedLoop", work.plans)
+    assert all("Aggregate" in source for source in work.sources_of_single_partitions)
 
 
 def test_a_row_cap_is_a_pushed_filter(spark, small_dir, plan_of):
     plan = plan_of(first_rows(read_history(spark, small_dir), 100, ["row_no"]))
     assert "LessThanOrEqual(row_no" in plan and count(plan, "Exchange") == 0
+
+
+def test_profiles_shuffle_few_bytes_per_row(spark, medium_dir, recorded):
+    with recorded() as work:
+        all_queries()["customer_features"](spark, medium_dir).collect()
+    assert work.bytes_shuffled < 45 * read_history(spark, medium_dir).count()
+
+
+@pytest.mark.parametrize("apply_rules", [name_patterns, backtest])
+def test_all_rules_together_scan_the_history_twice(spark, small_dir, as_if_large, recorded, apply_rules):
+    history = read_history(spark, small_dir)
+    graded = spark.range(1).selectExpr("'C1' AS nameOrig", "1 AS is_anomaly", "1D AS risk_score", "'LOW' AS risk_level")
+    with recorded() as work:
+        apply_rules(history, graded).collect()
+    assert work.rows_read < 2.1 * history.count()
+
+
+def test_a_hop_of_a_trail_stores_only_where_it_arrives(spark, recorded):
+    dead_ends = [txn("F", f"D{n}", "TRANSFER", isFraud=1) for n in range(500)]
+    chain = [txn("D0" if n == 0 else f"L{n}", f"L{n + 1}", "TRANSFER") for n in range(5)]
+    with recorded() as work:
+        assert trace_fraud(frame(spark, dead_ends + chain)).where("account = 'L5'").first().min_hops == 6
+    assert work.rows_written == 2 * 505

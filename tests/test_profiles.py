@@ -7,6 +7,7 @@ import statistics
 import pytest
 
 from riskgrove.operators import profiles, scaling
+from riskgrove.operators.correlation import correlation_matrix
 from riskgrove.operators.reports import rank_by_volume
 from riskgrove.schema import CUSTOMER_FEATURES
 from tests.compare import assert_same_rows
@@ -78,6 +79,23 @@ def test_deviation_survives_a_large_mean(spark):
     assert [row.std_amount for row in to_date] == pytest.approx(expected, abs=1e-6)
 
 
+def test_huge_amounts_keep_their_deviation_and_correlation(spark):
+    amounts = [("A", 1e200, 1), ("A", 3e200, 30), ("B", 1e200, 1), ("C", 0.0, 1)]
+    rows = frame(spark, [txn(name, amount=amount, step=step) for name, amount, step in amounts])
+    whole, to_date = profiles.customer_profiles(rows), profiles.profiles_to_date(rows)
+    assert whole.where("nameOrig = 'A'").first().std_amount == pytest.approx(1e200)
+    assert to_date.where("day_no = 2").first().std_amount == pytest.approx(1e200)
+    correlations = correlation_matrix(whole.repartition(2), ["avg_amount", "total_transactions"]).collect()
+    assert sorted(row.correlation for row in correlations) == pytest.approx([3**0.5 / 2, 3**0.5 / 2, 1, 1])
+
+
+def test_the_same_amounts_in_any_order_have_the_same_deviation(spark):
+    draw = random.Random(0)
+    amounts = [round(draw.lognormvariate(6, 2), 2) for _ in range(30)]
+    rows = frame(spark, [txn(f"C{n}", amount=amount) for n in range(50) for amount in draw.sample(amounts, 30)])
+    assert profiles.customer_profiles(rows).select("std_amount").distinct().count() == 1
+
+
 def test_equal_amounts_have_a_deviation_of_exactly_zero(spark):
     rows = frame(spark, [txn(receiver=f"X{number % 7}", amount=0.1) for number in range(100)])
     assert profiles.customer_profiles(rows).first().std_amount == 0

@@ -57,3 +57,23 @@ def test_life_of_a_model(spark, tmp_path):
     assert supervise(ORDINARY, LARGE) == ("REJECTED", 0)
     actions = [row.action for row in registry.decisions().collect()]
     assert actions == ["INSTALLED", "KEPT", "DEFERRED", "PROMOTED", "ROLLED_BACK", "REJECTED"]
+
+
+def test_every_sender_is_graded_whatever_the_clocks_say(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    history = frame(spark, [txn(f"C{n}", amount=1e6, step=300) for n in range(200)])
+    store, registry = Store(spark, tmp_path / "scores"), ModelRegistry(Store(spark, tmp_path / "registry"))
+    promotion.install(registry, suspicious_of_small_amounts(), history, POLICY)
+    deliveries = [
+        [message(1, "late", step=120, hours_late=180), message(2, "wrong clock", step=301, hours_late=90_000)],
+        [message(3, "undated", step=None, hours_late=302), message(4, "C1", step=467), message(5, "C2", step=468)],
+    ]
+    for messages in deliveries:
+        feed = stream_feed(spark, tables.write(tmp_path / "data", txn_feed=messages))
+        promotion.serve(feed, history, registry, store).awaitTermination()
+
+    # Only the week of C1 still reaches back to a large amount.
+    flagged = {row.nameOrig: row.risk_score > 0 for row in tracked_risk(store).collect()}
+    assert flagged == dict.fromkeys(["late", "wrong clock", "undated", "C2"], True) | {"C1": False}
+    no_reviews = frame(spark, [], "case_reviews")
+    assert promotion.supervise(registry, history, store.appended("transactions"), no_reviews, POLICY).as_of_step == 300

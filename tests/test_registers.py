@@ -9,13 +9,15 @@ from riskgrove.sources.store import Store
 from riskgrove.workspace import local_table
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import frame
+from tests.tables import frame, message, txn
 
 
 def test_profiles_merged_in_parts_equal_those_of_the_whole(spark, awkward_dir, tmp_path):
     history, table = tables.read(awkward_dir, "wallet_txns"), ProfileTable(Store(spark, tmp_path))
-    for part in (0, 1, 0, 2, 2):
-        table.merge(frame(spark, history[part::3]), f"part-{part}")
+    table.start_from(frame(spark, history[0::3]))
+    for delivery in (history[1::3], history[1::6] + history[2::3] * 2, history[2::3]):
+        table.merge(frame(spark, delivery).withColumnRenamed("row_no", "txn_id"))
+    assert table.store.count() == 3
     assert_same_rows(table.read().drop("merge_action"), customer_profiles(frame(spark, history)))
 
 
@@ -25,6 +27,15 @@ def test_repeating_the_register_merge_changes_nothing(spark, small_dir, tmp_path
     assert len(Store(spark, tmp_path).versions()) == 2
 
 
+def test_the_register_follows_a_growing_feed(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "data", str(tmp_path / "out")
+    tables.write(data_dir, wallet_txns=[txn(f"C{n}") for n in range(300)], txn_feed=[], saved_forest=tables.STUMP)
+    assert queries.alert_register_merge(spark, data_dir, output_dir).count() == 0
+    tables.write(data_dir, txn_feed=[message(1, "C7", amount=5000.0)])
+    register = queries.alert_register_merge(spark, data_dir, output_dir)
+    assert_same_rows(register.drop("current_risk_score"), [("C7", "NEW", "NORMAL", "HIGH")])
+
+
 def test_the_register_forgets_nobody(spark, tmp_path):
     register = AlertRegister(Store(spark, tmp_path))
     runs = [

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 
 from riskgrove import workspace
-from riskgrove.errors import ConfigError
 from riskgrove.sources import store as stores
 from riskgrove.sources.store import Store
-from riskgrove.sources.tables import replace_table
+from riskgrove.sources.tables import attach_tables, replace_table
 from tests.compare import assert_same_rows
 
 
@@ -21,19 +20,37 @@ def test_replacing_leaves_nothing_of_the_earlier_load(spark, store):
     replace_table(store, "numbers", spark.range(10))
     replace_table(store, "numbers", spark.range(20, 23))
     assert_same_rows(spark.sql("WITH n AS (SELECT * FROM numbers) SELECT id FROM n"), [(20,), (21,), (22,)])
-    assert Store(spark, store.root).latest().read("numbers").count() == 3
+    later = spark.newSession()
+    assert attach_tables(Store(later, store.root)) == ["numbers"] and later.table("numbers").count() == 3
 
 
-def test_a_failed_write_is_removed_and_an_abandoned_one_is_invisible(spark, store):
+@pytest.mark.parametrize("stop", [RuntimeError, KeyboardInterrupt, SystemExit])
+def test_a_stopped_write_is_removed(spark, store, stop):
     store.replace("numbers", spark.range(3))
-    with pytest.raises(RuntimeError), store.publish("failed") as failed:
-        failed.write("numbers", spark.range(5))
-        raise RuntimeError
-    with pytest.raises(KeyboardInterrupt), store.publish("abandoned") as abandoned:
-        abandoned.write("numbers", spark.range(7))
-        raise KeyboardInterrupt
-    assert not Path(failed.folder).exists()
-    assert store.appended("numbers").count() == 3 and store.find("abandoned") is None
+    with pytest.raises(stop), store.publish("stopped") as stopped:
+        stopped.write("numbers", spark.range(5))
+        raise stop
+    assert not Path(stopped.folder).exists()
+    assert store.appended("numbers").count() == 3 and store.find("stopped") is None
+
+
+def test_what_a_killed_process_left_is_set_aside(spark, store):
+    spark.range(7).write.parquet(f"{store.root}/v00000000/half")
+    store.replace("numbers", spark.range(3))
+    assert not store.latest().has("half") and len(list(Path(store.root).glob("_abandoned/*/half"))) == 1
+
+
+def test_delivering_swaps_the_fixed_folder_and_spares_a_foreign_one(store):
+    def deliver(name: str, content: int) -> str:
+        with store.publish("report") as version:
+            version.write_json(f"{name}/figure", content)
+        return version.deliver(name)
+
+    assert deliver("today", 1) == deliver("today", 2) == f"{store.root}/today"
+    assert Path(store.root, "today/figure").read_text() == "2" and store.versions()[0].read_json("today/figure") == 1
+    Path(store.root, "foreign").mkdir()
+    with pytest.raises(FileExistsError):
+        deliver("foreign", 3)
 
 
 def test_readers_see_what_another_writer_publishes(spark, store):
@@ -44,23 +61,28 @@ def test_readers_see_what_another_writer_publishes(spark, store):
     assert reader.latest().label == "numbers"
 
 
-def test_upserts_across_snapshots(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "SNAPSHOT_EVERY", 3)
+def test_appends_and_upserts_are_gathered_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "GATHER_EVERY", 2)
     expected = {}
-    for number in range(5):
+    for number in range(7):
         changes = {number: "new", number // 2: None if number == 4 else f"changed by {number}"}
         expected |= changes
         with store.publish("changes") as version:
             rows = workspace.local_table(spark, changes.items(), "id int, text string")
             written = version.upsert("rows", rows, ["id"])
+            version.append("log", spark.range(number, number + 1, numPartitions=1))
         assert dict(written.collect()) == changes
         assert_same_rows(store.upserted("rows", ["id"]).select("id", "text"), expected.items())
-    assert all("v00000003" in path or "v00000004" in path for path in store.upserted("rows", ["id"]).inputFiles())
+    assert_same_rows(store.appended("log"), [(number,) for number in range(7)])
+    assert [Path(path).parent.name for path in store.paths("log", 0, 7)] == ["v00000006", "v00000005", "v00000003"]
 
 
-def test_a_label_cannot_leave_the_store(store):
-    with pytest.raises(ConfigError), store.publish("../elsewhere"):
-        pass
+def test_versions_are_counted_without_a_listing_and_labels_are_only_text(spark, store):
+    for number in range(13):
+        assert Store(spark, store.root).count() == number
+        with store.publish(f"../{number}"):
+            pass
+    assert store.find("../5").number == 5 and [path.name for path in Path(store.root).parent.iterdir()] == ["a store"]
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure, monkeypatch):

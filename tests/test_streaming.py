@@ -12,11 +12,11 @@ from riskgrove.plans.catalog import all_queries
 from riskgrove.plans.incremental import queries
 from riskgrove.sources import store as stores
 from riskgrove.sources.store import Store
-from riskgrove.streaming import ingest, monitors
-from riskgrove.streaming.runner import stream_feed
+from riskgrove.streaming import detectors, ingest, monitors
+from riskgrove.streaming.runner import STATE_PARTITIONS_SETTING, stream_feed
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.tables import HEADER, line, message
+from tests.tables import HEADER, frame, line, message, txn
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -43,7 +43,7 @@ def crash(monkeypatch, root: str, after_publishing: bool):
 @pytest.mark.parametrize("name", STREAMS)
 def test_three_deliveries_with_crashes(spark, awkward_dir, tmp_path, monkeypatch, configure, name):
     configure({"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Kolkata"})
-    monkeypatch.setattr(stores, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(stores, "GATHER_EVERY", 2)
     table = "txn_files" if name == "stream_file_ingest" else "txn_feed"
     data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "out")
     shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns(f"{table}.parquet"))
@@ -100,9 +100,38 @@ def test_a_stream_that_keeps_running(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_state_has_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
+def test_local_state_has_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
     queries.stream_feed_ingest(session, tables.write(tmp_path / "data", txn_feed=[message(1)]), str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_state_partitions_can_be_set_apart_from_other_shuffles(spark, tmp_path, configure):
+    configure({STATE_PARTITIONS_SETTING: "3"})
+    queries.stream_feed_ingest(spark, tables.write(tmp_path / "data", txn_feed=[message(1)]), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_risk_alerts", "stream_smurfing_bursts", "stream_pass_through", "stream_profile_deviations"]
+)
+def test_a_batch_reads_neither_the_history_nor_earlier_batches(spark, tmp_path, configure, recorded, name):
+    configure({STATE_PARTITIONS_SETTING: "1"})
+    rows = [(f"C{n % 50}", f"C{n % 7}", ("TRANSFER", "CASH_OUT")[n % 2], float(n % 9 + 1)) for n in range(2000)]
+    feed = [message(number, *row) for number, row in enumerate(rows)]
+    data_dir, output_dir = tmp_path / "data", str(tmp_path / "out")
+    tables.write(data_dir, wallet_txns=[txn(*row) for row in rows], txn_feed=feed, saved_forest=tables.STUMP)
+    STREAMS[name](spark, data_dir, output_dir)
+    tables.write(data_dir, txn_feed=[message(-1, *rows[0])])
+    with recorded() as work:
+        STREAMS[name](spark, data_dir, output_dir)
+    assert Store(spark, output_dir).count() == 2 and 0 < work.rows_read < 20
+
+
+def test_habits_are_the_same_without_broadcasts(spark, tmp_path, as_if_large):
+    history = frame(spark, [txn("watched", f"X{n % 2}", amount=float(n)) for n in range(5)] + [txn("other")])
+    habits = detectors.learn_habits(history, Store(spark, tmp_path))
+    assert_same_rows(habits.read("receivers"), [("watched", "X0"), ("watched", "X1")])
