@@ -172,7 +172,8 @@ def _circles_of_three(flows: DataFrame) -> DataFrame:
     legs = materialize(ranked.selectExpr("payer", "payee", "amount", "payer_rank < payee_rank AS rises"), "legs")
     leaving = legs.where("rises").selectExpr("payer AS pivot", "payee AS payer", "amount AS amount_out")
     arriving = legs.where("NOT rises").selectExpr("payee AS pivot", "payer AS payee", "amount AS amount_in")
-    closed = lookup_join(leaving.join(arriving, "pivot"), legs, ["payer", "payee"], spread_by="pivot")
+    # Both sides of each join come straight from a shuffle, so adaptive execution splits their hot keys.
+    closed = leaving.join(arriving, "pivot").join(legs, ["payer", "payee"])
     return closed.selectExpr(
         "least(array(pivot, payer, payee), array(payer, payee, pivot), array(payee, pivot, payer)) AS circle",
         "3 AS n_accounts",

@@ -1,9 +1,13 @@
 """Deliveries of CSV files, whether they lie on a file system or have been collected into tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import io
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from pathlib import Path
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.operators.joins import lookup_join
@@ -16,6 +20,8 @@ from riskgrove.workspace import local_table
 FILE_SCHEMA = "file_id bigint, file_name string, header_line string"
 # Fetching a header is mostly waiting for the file system, so many are fetched at once.
 _HEADERS_AT_ONCE = 32
+# Compressed formats that only Hadoop's codecs read.
+_HADOOP_ONLY = (".deflate", ".snappy", ".lz4", ".lzo")
 
 
 @dataclass(frozen=True)
@@ -47,13 +53,41 @@ class Delivery:
         cls, spark: SparkSession, paths: Sequence[str], absent: Iterable[str] = (), first_file_id: int = 1
     ) -> "Delivery":
         """Existing files by their full paths, numbered in the order given, and the names of ``absent`` ones."""
-        first_lines = run_together(spark, (SharedPath(spark, path).first_line for path in paths), _HEADERS_AT_ONCE)
-        headers = dict(zip(paths, first_lines, strict=True)) | dict.fromkeys(absent)
+        headers = _read_headers(spark, paths) | dict.fromkeys(absent)
         rows = [(file_id, *header) for file_id, header in enumerate(headers.items(), first_file_id)]
         files = local_table(spark, rows, FILE_SCHEMA)
         return cls(files, _read_lines(spark, {path: file_id for file_id, path, header in rows if header}))
 
 
+def _read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first line of each file that isn't blank, fetched by tasks without reading on.
+
+    Spark's own readers can't stop after a line, so the tasks use PyArrow. Only a file that it can't
+    reach or unpack is opened by this process, through Hadoop.
+    """
+
+    def first_line(uri: str) -> str | None:
+        if uri.endswith(_HADOOP_ONLY):
+            return None
+        try:
+            place = Path(uri.removeprefix("file:")) if uri.startswith("file:") else uri.replace("s3a:", "s3:", 1)
+            files, path = FileSystem.from_uri(place)
+            with io.TextIOWrapper(files.open_input_stream(path), "utf-8", "replace") as text:
+                return next((line.rstrip("\n") for line in text if line.strip(" \t\n")), "")
+        except (OSError, pa.ArrowException):
+            return None
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
+
+    listed = local_table(spark, ([path] for path in paths), "path string")
+    headers = dict(listed.mapInArrow(fetch, "path string, header string").collect())
+    unread = [path for path in paths if headers[path] is None]
+    lines = run_together(spark, (SharedPath(spark, path).first_line for path in unread), _HEADERS_AT_ONCE)
+    return {path: headers[path] for path in paths} | dict(zip(unread, lines, strict=True))
+
+
 def _read_lines(spark: SparkSession, file_ids: Mapping[str, int]) -> DataFrame:
     if not file_ids:
         return local_table(spark, [], "line_id bigint, file_id bigint, line_text string")

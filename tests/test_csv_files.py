@@ -1,6 +1,7 @@
 """All lines here are made up, many of them damaged on purpose."""
 
 import gzip
+import zlib
 from math import inf
 
 import pytest
@@ -10,6 +11,7 @@ from riskgrove.plans.ingest.queries import csv_load
 from riskgrove.plans.screening.job import current_load, load_files, transactions_of
 from riskgrove.sources.csv_files import bad_lines, check_headers, require_valid_headers
 from riskgrove.sources.deliveries import Delivery
+from riskgrove.sources.filesystem import SharedPath
 from riskgrove.sources.store import Store
 from tests import tables
 from tests.tables import HEADER, frame, line
@@ -111,6 +113,15 @@ def test_a_load_reads_each_line_once(spark, tmp_path, recorded):
     assert 5000 <= work.rows_read < 5100
 
 
+def test_headers_are_read_by_tasks_unless_only_hadoop_can(spark, tmp_path, monkeypatch):
+    for name, pack in {"a.csv": bytes, "b.csv.gz": gzip.compress, "c.csv.deflate": zlib.compress}.items():
+        (tmp_path / name).write_bytes(pack(f" \r\n{HEADER}\r{line()}".encode()))
+    opened, first_line = [], SharedPath.first_line
+    monkeypatch.setattr(SharedPath, "first_line", lambda path: opened.append(path.uri()) or first_line(path))
+    assert [row.header_line for row in Delivery.from_paths(spark, [tmp_path]).files.collect()] == [HEADER] * 3
+    assert opened == [f"file:{tmp_path}/c.csv.deflate"]
+
+
 def test_only_an_unclosed_quote_spoils_a_whole_header(spark):
     missing = {
         f'{HEADER},"memo" ': "",
