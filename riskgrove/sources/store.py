@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ class Version:
 
     store: "Store"
     number: int
+    opened_as: str | None = field(default=None, compare=False)
 
     @property
     def folder(self) -> str:
@@ -42,8 +43,8 @@ class Version:
 
     @property
     def label(self) -> str:
-        """What it was published as."""
-        return self.store.marker(self.number).read_text()
+        """What it is published as."""
+        return self.opened_as or self.store.marker(self.number).read_text()
 
     @property
     def span(self) -> int:
@@ -157,7 +158,7 @@ class Store:
 
         What a killed process left of the same version is first set aside under ``_abandoned``.
         """
-        version = Version(self, self.count())
+        version = Version(self, self.count(), label)
         folder = SharedPath(self.spark, version.folder)
         if folder.exists():
             folder.move_to(f"{self.root}/_abandoned/{version.number:08d}-{uuid.uuid4().hex[:8]}")

@@ -9,9 +9,10 @@ import math
 import pytest
 
 from riskgrove.plans.catalog import all_queries
+from riskgrove.streaming.runner import STATE_PARTITIONS_SETTING
 from tests import tables
 from tests.compare import assert_same_rows
-from tests.tables import review, txn
+from tests.tables import message, review, txn
 
 
 def usual_depth(n_rows: int) -> float:
@@ -116,6 +117,15 @@ def test_a_smaller_forest_misses_what_only_later_trees_see(spark, tmp_path):
     assert_same_rows(all_queries()["forest_size_stability"](spark, data_dir), expected)
 
 
+def test_arriving_customers_are_graded_under_the_cuts_of_the_history(spark, tmp_path, configure):
+    configure({STATE_PARTITIONS_SETTING: "1"})
+    feed = [message(1, "a"), message(2, "N003", amount=1000.0), message(3, "new", amount=1e6), message(4, None)]
+    data_dir = tables.write(tmp_path, wallet_txns=HISTORY, saved_forest=FOREST, txn_feed=feed * 2)
+    expected = [("a", 11, TIED - NORMAL, 1, "MEDIUM"), ("new", 1, TOP - NORMAL, 1, "HIGH")]
+    expected += [("N003", 2, 0.0, 0, "NORMAL")]
+    assert_same_rows(all_queries()["stream_risk_alerts"](spark, data_dir), expected)
+
+
 def test_without_alerts(spark, tmp_path):
     data_dir = tables.write(tmp_path, wallet_txns=[txn("A", isFraud=1), txn("B")], saved_forest=FOREST)
     assert_same_rows(all_queries()["risk_summary"](spark, data_dir), [(2, 2, 0, 0, 0, 0, 0.0)])
