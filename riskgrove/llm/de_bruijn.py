@@ -84,7 +84,8 @@ def repeated_walks(texts: DataFrame, k: int, routing: Routing) -> DataFrame:
         for block in blocks(batches, BLOCK_BYTES):
             edges = _edges(block, k)
             later, links = _later_occurrences(edges)
-            yield from routing.send(np.delete(edges, later, axis=1)).to_batches()
+            edges = edges.take(np.delete(np.arange(edges.shape[1]), later), axis=1)
+            yield from routing.send(edges).to_batches()
             yield from routing.send(links, held=True).to_batches()
 
     parcels = texts.select("doc", "variant", "text").mapInArrow(ship, PARCELS)

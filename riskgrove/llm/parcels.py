@@ -26,7 +26,8 @@ def pack(records: np.ndarray) -> bytes:
     """Compress the differences between neighbours byte plane by byte plane; sorted fields shrink to next to nothing."""
     steps = np.diff(records, prepend=0)
     unsigned = np.ascontiguousarray((steps << 1) ^ (steps >> 63))
-    return bytes([len(records)]) + zstandard.compress(unsigned.view(np.uint8).reshape(*steps.shape, 8).mT.tobytes(), 1)
+    planes = np.ascontiguousarray(unsigned.view(np.uint8).reshape(*steps.shape, 8).mT)
+    return bytes([len(records)]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(parcel: bytes) -> np.ndarray:
@@ -63,9 +64,9 @@ class Routing:
         span = self._spans()[hop]
         ranges = (scrambled(records[0]) % self.n_buckets // span).astype(np.min_scalar_type(self.n_buckets // span))
         order = np.argsort(ranges, kind="stable")
-        rows = []
+        records, rows = records.take(order, axis=1), []
         for first, stop in pairwise([*np.flatnonzero(changes(ranges.take(order))), len(order)]):
-            contents, lowest = records.take(order[first:stop], axis=1), int(ranges[order[first]]) * span
+            contents, lowest = records[:, first:stop], int(ranges[order[first]]) * span
             # The bucket within the range follows from the contents, so a retried task chooses the same.
             lane = int(scrambled(contents.sum(keepdims=True))[0, 0]) % min(span, self.n_buckets - lowest)
             rows.append({"address": lowest + lane, "held": held, "parcel": pack(contents)})
