@@ -44,9 +44,10 @@ def with_sender(transactions: DataFrame) -> DataFrame:
 
 
 def _with_values(transactions: DataFrame) -> DataFrame:
-    """The transactions that belong to a customer, with the value of each measure."""
+    """The transactions that belong to a customer, with what their types count for and the value of each measure."""
     values = (f"nanvl(double({source}), NULL) AS {measure}_value" for measure, source in _MEASURES.items())
-    return with_sender(transactions).selectExpr("*", *values)
+    counts = ["int(type <=> 'CASH_OUT') AS cashout_count", "int(type <=> 'TRANSFER') AS transfer_count"]
+    return with_sender(transactions).selectExpr("*", *counts, *values)
 
 
 def _with_measures(values: DataFrame) -> DataFrame:
@@ -64,13 +65,7 @@ def _with_measures(values: DataFrame) -> DataFrame:
             f"coalesce({value} - {fine}, 0) AS {measure}_coarse",
             f"{fine} AS {measure}_fine",
         ]
-    return values.selectExpr(
-        "*",
-        "1 AS total_transactions",
-        "int(type <=> 'CASH_OUT') AS cashout_count",
-        "int(type <=> 'TRANSFER') AS transfer_count",
-        *parts,
-    )
+    return values.selectExpr("*", "1 AS total_transactions", *parts)
 
 
 def _summary_aggregates(unique_destinations: str) -> list[Column]:
