@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.llm.arrays import binary_array, blocks, bounds_of, even_runs, list_array
-from riskgrove.llm.corpus import doc_id, whole_text
+from riskgrove.llm.corpus import doc_id, prefer_small_batches, whole_text
 from riskgrove.llm.elias_fano import EliasFano
 from riskgrove.llm.tokenizing import TextEncoder
 from riskgrove.operators.ordering import with_running_totals
@@ -122,14 +122,15 @@ def write_token_store(
     if SharedPath(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds a token store")
     root = SharedPath(spark, folder).qualified()
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    prefer_small_batches(spark)
+    # A worker keeps a broadcast from task to task, and with it the words that the encoder has come to know.
+    encoder = spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, encoder = blocks(batches, _BLOCK_BYTES), None
+        pending = blocks(batches, _BLOCK_BYTES)
         for number, block in enumerate(pending):
-            encoder = encoder or TextEncoder(definition.value, end_id)
             shard = f"shard-{block['part'][0].as_py():07d}-{number:05d}-{uuid.uuid4().hex[:8]}"
-            sizes = _write_shard(f"{root}/{shard}", chain([block], pending), encoder, end_id, shard_tokens)
+            sizes = _write_shard(f"{root}/{shard}", chain([block], pending), encoder.value, end_id, shard_tokens)
             yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes}])
 
     ordered = docs.select(doc_id(), whole_text()).orderBy("doc_id", F.xxhash64("text"))

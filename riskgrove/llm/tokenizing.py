@@ -1,5 +1,6 @@
 """Token ids of blocks of text, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from array import array
 
 import numpy as np
@@ -45,13 +46,17 @@ class TextEncoder:
         return data.view(self.dtype), bounds // self.dtype.itemsize
 
     def _word_ids(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         new = [word for word in words if word not in self._known]
         self._known.update(zip(new, self._packed_ids(new), strict=True))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+        packed = pa.array([self._known[word] for word in words], pa.large_binary())
+        # Common words turn up early, so the latest arrivals are the ones to forget.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
+        return packed
 
     def _packed_ids(self, strings: list[str]) -> list[bytes]:
+        # A task has one core. The library would start a thread, with a cache of its own, for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         packed, code = [], self.dtype.char
         for first in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings[first : first + _STRINGS_PER_CALL]
