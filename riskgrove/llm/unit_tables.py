@@ -85,6 +85,8 @@ def sums_over_units(texts: DataFrame, tables: Mapping[str, UnitTable], broadcast
             for name, (split, commonest) in shared.items():
                 totals, columns[name] = _look_up(block["text"], split, commonest.value)
                 columns |= totals
+                # Arrow would keep the memory of its hash tables, where NumPy can't use it.
+                pa.default_memory_pool().release_unused()
             yield pa.record_batch(columns)
 
     fields = [carried.schema.toDDL()]
