@@ -5,13 +5,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.errors import ScreeningError
 from riskgrove.plans.catalog import all_queries
-from riskgrove.plans.screening import job
+from riskgrove.plans.screening import audit, job
 from riskgrove.session import build_session
 from riskgrove.sources.csv_files import require_valid_headers
 from riskgrove.sources.database import URL_SETTING, DatabaseTable
@@ -42,9 +43,9 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     config = ScreeningConfig(**{field.name: getattr(args, field.name) for field in fields(ScreeningConfig)})
     output = Store(spark, args.output)
     if args.csv:
-        job.screen_files(Delivery.from_paths(spark, args.csv), output, config)
+        audit.screen_on_record(partial(Delivery.from_paths, spark, args.csv), output, config)
     elif args.file_tables:
-        job.screen_files(Delivery.from_tables(spark, args.file_tables), output, config)
+        audit.screen_on_record(partial(Delivery.from_tables, spark, args.file_tables), output, config)
     elif args.watched:
         job.screen_table(Store(spark, args.watched).appended(job.TRANSACTIONS), output, config)
     elif args.table:
@@ -70,6 +71,12 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show(args.show, truncate=False)
 
 
+def _show_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    entries = audit.run_log(Store(spark, args.output))
+    rows = entries.refused_files() if args.refused else entries.runs()
+    rows.orderBy("entry_no", ascending=False).show(args.show, truncate=False, vertical=not args.refused)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     land_folder(spark, args.folder, Store(spark, args.output), args.every).awaitTermination()
 
@@ -129,6 +136,12 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     sql.set_defaults(action=_run_sql)
 
+    entries = commands.add_parser("log", help="show the audit log of the screenings of files, latest first")
+    entries.add_argument("--output", required=True, metavar="DIR", help="the output folder of those screenings")
+    entries.add_argument("--refused", action="store_true", help="list the refused files instead of the runs")
+    entries.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
+    entries.set_defaults(action=_show_log)
+
     watch = commands.add_parser("watch", help="check and load CSV files as they are moved into a folder")
     watch.add_argument("folder")
     watch.add_argument("--output", required=True, metavar="DIR")

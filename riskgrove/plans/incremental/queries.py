@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskgrove.operators.model import calibrate
 from riskgrove.operators.profiles import PROFILE_INPUTS, customer_profiles
 from riskgrove.registers.alerts import AlertRegister
+from riskgrove.registers.history import DailyHistory
 from riskgrove.registers.models import ModelRegistry
 from riskgrove.registers.profiles import ProfileTable
 from riskgrove.registers.verdicts import VerdictTable
@@ -91,6 +92,14 @@ def stream_profile_deviations(spark: SparkSession, data_dir: str, output_dir: st
     return store.appended("findings")
 
 
+def history_day_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold the feed's new messages into the stored history, rewriting only the days that gain rows."""
+    history = DailyHistory(Store.at(spark, output_dir, _HISTORY))
+    history.start_from(read_history(spark, data_dir))
+    history.merge(read_table(spark, data_dir, FEED))
+    return history.read()
+
+
 def _merged_profiles(spark: SparkSession, data_dir: str, store: Store) -> ProfileTable:
     profiles = ProfileTable(store)
     profiles.start_from(read_history(spark, data_dir))

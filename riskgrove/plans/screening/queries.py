@@ -1,11 +1,15 @@
 """Whole screening runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.config import DEFAULTS, ScreeningConfig
 from riskgrove.operators.grading import with_alert_rank
+from riskgrove.plans.screening.audit import screen_on_record
 from riskgrove.plans.screening.configured import screen_per_configuration
 from riskgrove.plans.screening.job import screen_files, screen_table
+from riskgrove.registers.runs import RUN_FIGURES
 from riskgrove.schema import LABEL, RESULT_COLUMNS
 from riskgrove.sources.deliveries import Delivery
 from riskgrove.sources.store import Store
@@ -20,6 +24,14 @@ def screening_run(
     return outcome.graded.select(*RESULT_COLUMNS)
 
 
+def screening_run_record(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ScreeningConfig = DEFAULTS
+) -> DataFrame:
+    """Run the whole job on delivered CSV files, add it to the audit log, and return the figures logged."""
+    output = Store.at(spark, output_dir, "screening")
+    return screen_on_record(partial(Delivery.from_tables, spark, data_dir), output, config).select(*RUN_FIGURES)
+
+
 def screening_run_stored_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ScreeningConfig = DEFAULTS
 ) -> DataFrame:

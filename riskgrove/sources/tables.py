@@ -1,7 +1,7 @@
 """The service's Parquet tables, kept as ``<name>.parquet`` in one data folder."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -79,9 +79,16 @@ def replace_table(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def replace_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Replace several named tables in one step, so that no reader sees new rows of one beside old rows of another."""
+    with store.publish(",".join(tables)) as version:
+        for name, rows in tables.items():
+            version.write(name, rows)
+
+
 def attach_tables(store: Store) -> list[str]:
     """Make the current content of every table that was replaced in ``store`` available to SQL; returns their names."""
-    current = {version.label: version for version in store.versions()}
+    current = {name: version for version in store.versions() for name in version.label.split(",")}
     tables = {name: version.read(name) for name, version in current.items() if version.has(name)}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
