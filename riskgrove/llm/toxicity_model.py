@@ -15,7 +15,8 @@ from riskgrove.llm.hashing import word_hashes
 from riskgrove.llm.recurrent import PADDING, Adam, Network, gradients, random_network, sigmoid, window_logits
 from riskgrove.llm.subwords import NO_SUBWORD, code_points, subword_buckets
 
-_SUBWORD_LENGTHS = range(3, 5)
+# The long n-grams tell an abusive stem from harmless words that share a few of its letters.
+_SUBWORD_LENGTHS = range(3, 8, 2)
 _WINDOWS_AT_ONCE = 512
 _WORDS_AT_ONCE = 2048
 _TEXTS_PER_LABEL = 16
