@@ -35,8 +35,8 @@ def test_the_record_agrees_with_the_exports_and_a_rerun_adds_an_equal_one(spark,
     assert first.alerts_path == second.alerts_path == f"{output.root}/exports/alerts"
     assert spark.read.csv(second.full_results_path, header=True).count() == 49
     refused = run_log(output).refused_files().select("entry_no", "file_name", "cause")
-    causes = [("absent.csv", "the file does not exist"), ("bad.csv", "1 unreadable line(s), first BAD_NUMBER in amount")]
-    assert sorted(refused.collect()) == [(entry_no, *cause) for entry_no in (0, 1) for cause in causes]
+    causes = {"absent.csv": "the file does not exist", "bad.csv": "1 unreadable line(s), first BAD_NUMBER in amount"}
+    assert sorted(refused.collect()) == [(entry_no, *cause) for entry_no in (0, 1) for cause in causes.items()]
 
 
 def test_failures_are_logged_with_their_causes(spark, tmp_path, capsys):
