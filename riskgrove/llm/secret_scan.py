@@ -24,7 +24,7 @@ class Kind:
 
     Attributes:
         name: What findings call it.
-        pattern: A Java regular expression that ends with the secret value.
+        pattern: A Java regular expression that matches only ASCII and ends with the secret value.
         value_group: The group that holds the value.
         min_length: Matches with a shorter value are dropped.
         always_reported: If not, a match counts only if it is judged to be live.
@@ -67,7 +67,7 @@ class Ownership:
 
 
 def _described(kind_no: int, text: Column, found: Column) -> Column:
-    """The matches ``found`` of one kind, each with the number of characters from the end of the last to its own."""
+    """The matches ``found`` of one kind, each with the characters and bytes from the end of the last to its own."""
     kind = KINDS[kind_no]
 
     def describe(pair: Column) -> Column:
@@ -76,6 +76,7 @@ def _described(kind_no: int, text: Column, found: Column) -> Column:
         return F.struct(
             F.lit(kind_no).alias("kind_no"),
             (F.length(pair["gap"]) + F.length(pair["found"])).alias("advance"),
+            (F.octet_length(pair["gap"]) + F.octet_length(pair["found"])).alias("byte_advance"),
             F.length(pair["found"]).alias("length"),
             F.length(value).alias("value_length"),
             F.when(F.length(value) >= kind.min_length, F.unhex(F.sha2(value, 256))).alias("value_hash"),
@@ -108,10 +109,11 @@ def _judged(scanned: DataFrame, example_owners: int) -> DataFrame:
         .groupBy("value_hash")
         .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
     )
+    along = Window.partitionBy("key", "kind_no").orderBy("place")
     candidates = (
         matches.select("key", "place", "found.*")
         .distinct()
-        .withColumn("stop", F.sum("advance").over(Window.partitionBy("key", "kind_no").orderBy("place")))
+        .withColumns({"stop": F.sum("advance").over(along), "byte_stop": F.sum("byte_advance").over(along)})
         .where("value_hash IS NOT NULL")
     )
     verdict = (
@@ -150,11 +152,13 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
     All rows and columns stay, and a text without such a secret, a null one too, stays as it is. If there
     is a column ``n_chars``, it is brought up to date where the text changes.
     """
-    key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
+    key, cuts, encoded = (unused_name(docs, name) for name in ("key", "cuts", "encoded"))
     earlier = Window.partitionBy("key").orderBy("value_start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
+    # Cuts count bytes. To find a code point, Spark would walk the text from its start for each of them.
     to_hide = (
         _judged(_scan(docs, ownership), ownership.example_owners)
         .where(F.col("verdict") != EXAMPLE)
+        .selectExpr("key", "kind_no", "byte_stop - value_length AS value_start", "byte_stop AS stop")
         .withColumn("hidden_to", F.coalesce(F.max("stop").over(earlier), F.lit(0)))
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_list(F.struct("value_start", "hidden_to", "stop"))).alias(cuts))
@@ -162,14 +166,15 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
 
     def up_to_mask(cut: Column) -> Column:
         n_clear = cut.value_start - cut.hidden_to
-        return F.when(n_clear >= 0, F.concat(F.substr(whole_text(), cut.hidden_to + 1, n_clear), F.lit(mask)))
+        return F.when(n_clear >= 0, F.concat(F.substr(encoded, cut.hidden_to + 1, n_clear).cast("string"), F.lit(mask)))
 
-    rest = F.substr(whole_text(), F.array_max(F.col(cuts).stop) + 1)
+    rest = F.substr(encoded, F.array_max(F.col(cuts).stop) + 1).cast("string")
     redacted = F.concat(F.array_join(F.transform(cuts, up_to_mask), ""), rest)
     is_changed = F.col(cuts).isNotNull()
     rows = lookup_join(docs.withColumn(key, row_key()), materialize(to_hide, "cuts"), [key], spread_by=key, how="left")
+    rows = rows.withColumn(encoded, F.when(is_changed, whole_text().cast("binary")))
     rows = rows.withColumn("text", F.when(is_changed, redacted).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
-    return rows.drop(key, cuts)
+    return rows.drop(key, cuts, encoded)

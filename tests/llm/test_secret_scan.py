@@ -82,3 +82,10 @@ def test_query_matches_plain_patterns(spark, medium_dir):
         expected.append((doc["doc_id"], *counts, sha256(listed.encode()).hexdigest()))
     found = tuples(secret_findings(spark, medium_dir), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
     assert found == in_order(expected)
+
+
+def test_a_long_dump_of_credentials_is_masked_between_wide_characters(spark):
+    # The credentials are made up for the test.
+    dump = "".join(f"语言 🙂 token={number:016x} é\n" for number in range(50_000))
+    [row] = redact_secrets(documents(spark, [(1, dump)]), Ownership("'repository'", "'owner'")).collect()
+    assert row.text.splitlines() == ["语言 🙂 token=<SECRET> é"] * 50_000
