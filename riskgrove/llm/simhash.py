@@ -82,5 +82,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     keepers = _keepers(_fingerprints(docs, shingle_words), max_distance).where("key = keeper")
-    single = top_per_group(docs.withColumn(key, row_key()), [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, copy)
-    return single.join(keepers.select(F.col("key").alias(key)), key, "left_semi").drop(key, copy)
+    # The join reuses the window's shuffle of the texts. It couldn't with struct keys, which Spark would cast first.
+    keyed = docs.withColumn(key, row_key().cast("string"))
+    single = top_per_group(keyed, [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, copy)
+    return single.join(keepers.select(F.col("key").cast("string").alias(key)), key).drop(key, copy)

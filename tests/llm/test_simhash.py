@@ -90,6 +90,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "key", "copy") == in_order(firsts.values())
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large, recorded, tmp_path):
+    texts = [random.Random(n).randbytes(10_000).hex() for n in range(100)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    with recorded() as work:
+        assert len(kept.collect()) == len(texts)
+    assert work.bytes_shuffled < 1.2 * sum(map(len, texts))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [])).count() == 0
