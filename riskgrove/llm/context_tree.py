@@ -83,7 +83,9 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
         "left * (1 - own) AS left",
     ]
     mixed = levels[0].selectExpr("*", "0D AS p_zero", "0D AS p_one", "1D AS left").selectExpr(*mixing)
+    # Left to itself, Spark would broadcast these tables by the size of their compressed files. In memory they
+    # are many times that, above all the decisions, which it estimates as if each gram had one and not eight.
     for level in range(1, depth + 1):
-        mixed = levels[level].select("*", _parent(level)).join(mixed, "parent").selectExpr(*mixing)
-    predicted = decisions.join(mixed.withColumnRenamed("parent", "node"), "node")
+        mixed = levels[level].select("*", _parent(level)).join(mixed.hint("merge"), "parent").selectExpr(*mixing)
+    predicted = decisions.join(mixed.withColumnRenamed("parent", "node").hint("merge"), "node")
     return predicted.groupBy("unit", "n_all").agg(F.expr("sum(ln(IF(bit = 1, p_one, p_zero))) AS log_prob"))

@@ -98,7 +98,8 @@ def sums_over_units(texts: DataFrame, tables: Mapping[str, UnitTable], broadcast
 
     terms = partial.drop(*tables)
     for name, table in tables.items():
-        rare = partial.select("row", F.explode(name).alias("unit")).join(table.rows, "unit")
+        # Neither side may be broadcast: both are far larger in memory than the files that Spark would judge them by.
+        rare = partial.select("row", F.explode(name).alias("unit")).join(table.rows.hint("merge"), "unit")
         terms = terms.unionByName(rare.select("row", *table.values), allowMissingColumns=True)
     totals = [F.sum(value).alias(value) for table in tables.values() for value in table.values]
     return terms.groupBy("row").agg(*(F.max(name).alias(name) for name in carried.columns), *totals).drop("row")

@@ -69,6 +69,14 @@ def test_scores_match_the_definition(spark, depth, broadcast_bytes):
         assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == pytest.approx(expected, rel=1e-12)
 
 
+def test_no_join_broadcasts_a_table_that_grows_with_the_corpus(spark, configure, recorded):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    docs = documents(spark, [(number, prose(number, 50)) for number in range(20)])
+    with recorded() as work:
+        assert len(score_texts(docs, F.col("doc_id") >= 15, depth=2, broadcast_bytes=300).collect()) == 20
+    assert "Join" in work.plans and "BroadcastExchange" not in work.plans
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     rows = score_texts(documents(spark, awkward_rows()), F.lit(None).cast("boolean"), depth=1).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in awkward_rows())
