@@ -26,6 +26,11 @@ class Work:
     def bytes_shuffled(self) -> int:
         return self._total("Shuffle Write Metrics", "Shuffle Bytes Written")
 
+    @property
+    def most_rows_shuffled_to_a_task(self) -> int:
+        tasks = (event["Task Metrics"] for event in self.events if "Task Metrics" in event)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
     @property
     def plans(self) -> str:
         return "\n".join(event.get("physicalPlanDescription", "") for event in self.events)
