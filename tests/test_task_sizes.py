@@ -5,6 +5,7 @@ import pytest
 from riskgrove.functions.steps import week_no
 from riskgrove.operators.joins import HotKeys
 from riskgrove.operators.profiles import customer_profiles
+from riskgrove.plans.modelling.queries import weekly_retraining
 from riskgrove.sources.tables import read_history
 from tests.tables import frame
 
@@ -46,3 +47,11 @@ def test_partitions_follow_the_rows_and_keys_are_judged_against_them(spark):
     sized = HotKeys.find(keys, ["key"], partition_rows=500)
     assert (sized.partitions_needed, keys.where(sized.condition).count()) == (20, 1000)
     assert HotKeys.find(keys.where("key < -1"), ["key"], partition_rows=500) == HotKeys(["key"], {}, 1)
+
+
+def test_weekly_retraining_gives_a_task_a_bounded_number_of_rows(spark, long_history_dir, recorded):
+    with recorded() as work:
+        rows = weekly_retraining(spark, long_history_dir).collect()
+    assert work.most_rows_shuffled_to_a_task < 300_000
+    found = [(row.nameOrig, row.week_no, row.total_transactions, row.n_training_customers) for row in rows]
+    assert sorted(found) == sorted((f"C{n}", 2, 200, N_SENDERS) for n in range(N_SENDERS))
