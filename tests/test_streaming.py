@@ -3,6 +3,9 @@
 import os
 import shutil
 from contextlib import contextmanager
+from functools import reduce
+from math import inf, nan
+from operator import add
 from pathlib import Path
 
 import pytest
@@ -68,6 +71,38 @@ def test_a_late_message_joins_two_bursts(spark, tmp_path):
     assert_same_rows(queries.stream_smurfing_bursts(spark, data_dir, output_dir), [("A", 1, 13, 11, 1100.0)])
 
 
+def test_bursts_of_odd_and_repeated_messages(spark, tmp_path, configure):
+    configure({STATE_PARTITIONS_SETTING: "2"})
+    data_dir, output_dir, last = tmp_path / "data", str(tmp_path / "out"), 2**31 - 1
+    steps = {"": [1, 7, 13, 19, 25], "paused": [1, 7, 14, 15, 16], "ends": [-last] * 5 + [last] * 5, None: [1] * 5}
+    rows = [txn(name, step=step) for name in steps for step in steps[name]] + [txn("undated", step=None)] * 5
+    rows += [txn("four", amount=amount) for amount in (1.0, 1.0, 1.0, 9999.99, 10000.0, 0.0, -1.0, None, nan, inf)]
+    feed = [message(number) | row for number, row in enumerate(rows)]
+    for delivery in ([], feed[::2] * 2, feed):
+        bursts = queries.stream_smurfing_bursts(spark, tables.write(data_dir, txn_feed=delivery), output_dir)
+    assert_same_rows(bursts, [("", 1, 25, 5, 500.0), ("ends", -last, -last, 5, 500.0), ("ends", last, last, 5, 500.0)])
+
+
+def test_a_burst_is_summed_in_step_order(spark, tmp_path, configure):
+    configure({STATE_PARTITIONS_SETTING: "2"})
+    amounts = [step * 91.37 for step in range(1, 100)]
+    feed = [message(step, amount=amount, step=step) for step, amount in enumerate(amounts)]
+    bursts = queries.stream_smurfing_bursts(spark, tables.write(tmp_path / "data", txn_feed=feed[::-1]))
+    assert bursts.first().total_amount == reduce(add, amounts)
+
+
+def test_a_batch_leaves_a_busy_sender_one_run_in_a_built_in_state(spark, tmp_path, configure, recorded):
+    configure({STATE_PARTITIONS_SETTING: "4"})
+    feed = [message(number, step=number % 500) for number in range(8000)] + [message(-1, "once")]
+    with recorded() as work:
+        bursts = queries.stream_smurfing_bursts(spark, tables.write(tmp_path, txn_feed=feed), str(tmp_path / "out"))
+    assert_same_rows(bursts, [("A", 0, 499, 8000, 800_000.0)])
+    assert "InPandasWithState" not in work.plans
+    state = spark.read.format("statestore").load(str(tmp_path / "out/_checkpoint"))
+    sizes = dict(state.selectExpr("key.nameOrig", "length(value.buf)").collect())
+    assert sizes["A"] == sizes["once"]
+
+
 def test_streamed_files_end_up_as_the_batch_load(spark, small_dir, tmp_path):
     queries.stream_file_ingest(spark, small_dir, str(tmp_path))
     assert_same_rows(Store(spark, tmp_path).appended("transactions").drop("line_id"), sql_rows(small_dir, "csv_load"))
