@@ -26,6 +26,10 @@ class Work:
     def bytes_shuffled(self) -> int:
         return self._total("Shuffle Write Metrics", "Shuffle Bytes Written")
 
+    @property
+    def rows_shuffled(self) -> int:
+        return self._total("Shuffle Write Metrics", "Shuffle Records Written")
+
     @property
     def most_rows_shuffled_to_a_task(self) -> int:
         tasks = (event["Task Metrics"] for event in self.events if "Task Metrics" in event)

@@ -4,6 +4,7 @@ import os
 import shutil
 from contextlib import contextmanager
 from functools import reduce
+from itertools import product
 from math import inf, nan
 from operator import add
 from pathlib import Path
@@ -103,6 +104,44 @@ def test_a_batch_leaves_a_busy_sender_one_run_in_a_built_in_state(spark, tmp_pat
     assert sizes["A"] == sizes["once"]
 
 
+def test_a_transfer_that_nobody_withdraws_is_shuffled_once(spark, tmp_path, configure, recorded):
+    configure({STATE_PARTITIONS_SETTING: "2"})
+    feed = [message(number, "S", f"M{number}", "TRANSFER", step=10) for number in range(1000)]
+    data_dir = tables.write(tmp_path, txn_feed=[*feed, message(-1, "M7", kind="CASH_OUT", step=30)])
+    with recorded() as work:
+        pairs = queries.stream_pass_through(spark, data_dir)
+    assert_same_rows(pairs, [(7, -1, "M7", "S", 100.0, 20)])
+    assert work.rows_shuffled < 1100
+
+
+def test_the_withdrawals_of_one_account_and_amount_are_spread_over_tasks(spark, tmp_path, configure, recorded):
+    configure({STATE_PARTITIONS_SETTING: "8"})
+    feed = [message(number, "mule", kind="CASH_OUT") for number in range(4000)] + [message(-1, "S", "mule", "TRANSFER")]
+    with recorded() as work:
+        pairs = queries.stream_pass_through(spark, tables.write(tmp_path, txn_feed=feed))
+    assert pairs.count() == 4000 and work.most_rows_shuffled_to_a_task < 2000
+
+
+@pytest.mark.parametrize("max_hours", [0, 24])
+def test_odd_and_repeated_legs_pair_up_once_in_either_order(spark, tmp_path, configure, max_hours):
+    configure({STATE_PARTITIONS_SETTING: "1"})
+    steps = [None, -(2**31), -24, 0, 1, 2, 25, 26, 50, 2**31 - 1]
+    legs = list(enumerate(product(["", "mule", None], [5.0, 0.0, None, nan, inf], steps), 1))
+    transfers = [message(n) | txn(None, account, "TRANSFER", amount, step) for n, (account, amount, step) in legs]
+    cashouts = [message(-n) | txn(account, None, "CASH_OUT", amount, step) for n, (account, amount, step) in legs]
+    store = Store(spark, tmp_path / "out")
+    for delivery in ([], (transfers[::2] + cashouts[::3]) * 2, transfers[1::2] + transfers[::4] + cashouts):
+        feed = stream_feed(spark, tables.write(tmp_path, txn_feed=delivery))
+        detectors.watch_pass_through(feed, store, max_hours=max_hours).awaitTermination()
+    usable = [(n, account, step) for n, (account, amount, step) in legs if amount == 5 and None not in (account, step)]
+    expected = [
+        (transfer, -cashout, account, None, 5.0, step - since)
+        for (transfer, receiver, since), (cashout, account, step) in product(usable, usable)
+        if receiver == account and 0 <= step - since <= max_hours
+    ]
+    assert_same_rows(store.appended("findings"), expected)
+
+
 def test_streamed_files_end_up_as_the_batch_load(spark, small_dir, tmp_path):
     queries.stream_file_ingest(spark, small_dir, str(tmp_path))
     assert_same_rows(Store(spark, tmp_path).appended("transactions").drop("line_id"), sql_rows(small_dir, "csv_load"))
