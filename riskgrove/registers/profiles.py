@@ -37,8 +37,9 @@ class ProfileTable:
         fresh = materialize(messages.join(merged, "txn_id", "left_anti").dropDuplicates(["txn_id"]), "messages")
         if not fresh.isEmpty():
             pairs = profiles.sender_receiver_pairs(fresh)
-            seen = narrowed_to(self.store.appended("pairs"), pairs, pairs.columns)
-            stored = narrowed_to(self.store.upserted("summaries", [CUSTOMER]).drop(WRITTEN_IN), fresh, [CUSTOMER])
+            seen = narrowed_to(self.store.appended("pairs", pairs.schema), pairs, pairs.columns, if_cheaper=True)
+            summaries = self.store.upserted("summaries", [CUSTOMER]).drop(WRITTEN_IN)
+            stored = narrowed_to(summaries, fresh, [CUSTOMER], if_cheaper=True)
             with self.store.publish("messages") as version:
                 version.append("merged", fresh.select("txn_id"))
                 unseen = version.append("pairs", pairs.distinct().join(seen, pairs.columns, "left_anti"))

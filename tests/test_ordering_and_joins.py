@@ -76,6 +76,12 @@ def test_narrowing_is_a_semi_join_at_any_size(facts, lookup, configure, limit):
     assert_same_rows(narrowed_to(facts, lookup, ["key"]), facts.join(lookup, "key", "left_semi"))
 
 
+def test_optional_narrowing_stores_keys_only_for_a_far_larger_table(spark, as_if_large):
+    table = spark.range(1000)
+    assert narrowed_to(table, spark.range(500), ["id"], if_cheaper=True) is table
+    assert narrowed_to(table, spark.range(5), ["id"], if_cheaper=True).count() == 5
+
+
 def test_hot_keys_are_found_in_a_sample(spark):
     hot = HotKeys.find(spark.range(20_000_000).selectExpr("IF(id % 3 = 0, 7, id) AS key"), ["key"])
     assert spark.range(100).toDF("key").where(hot.condition).collect() == [(7,)]

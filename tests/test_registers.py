@@ -1,5 +1,7 @@
 """Standing tables must not depend on how deliveries are cut, ordered or repeated."""
 
+import pytest
+
 from riskgrove.operators.profiles import customer_profiles
 from riskgrove.plans.incremental import queries
 from riskgrove.registers.alerts import AlertRegister
@@ -21,6 +23,21 @@ def test_profiles_merged_in_parts_equal_those_of_the_whole(spark, awkward_dir, t
     assert_same_rows(table.read().drop("merge_action"), customer_profiles(frame(spark, history)))
 
 
+def test_a_large_delivery_of_odd_and_repeated_messages(spark, awkward_dir, tmp_path, as_if_large):
+    assert_matches_sql(queries.alert_register_merge(spark, awkward_dir, tmp_path), "alert_register_merge", awkward_dir)
+    assert_matches_sql(ProfileTable(Store(spark, tmp_path / "profiles")).read(), "feature_table_merge", awkward_dir)
+
+
+def test_a_large_delivery_is_joined_to_each_stored_table_once(spark, tmp_path, as_if_large, recorded):
+    table = ProfileTable(Store(spark, tmp_path))
+    table.start_from(frame(spark, [txn(f"C{n}") for n in range(1000)]))
+    with recorded() as work:
+        table.merge(frame(spark, [message(n, f"C{n}") for n in range(500, 1500)], "txn_feed"))
+    assert "LeftSemi" not in work.plans
+    actions = table.read().groupBy("merge_action", "total_transactions", "unique_destinations").count()
+    assert_same_rows(actions, [("UNCHANGED", 1, 1, 500), ("UPDATED", 2, 1, 500), ("INSERTED", 1, 1, 500)])
+
+
 def test_repeating_the_register_merge_changes_nothing(spark, small_dir, tmp_path):
     queries.alert_register_merge(spark, small_dir, str(tmp_path))
     assert_matches_sql(queries.alert_register_merge(spark, small_dir, str(tmp_path)), "alert_register_merge", small_dir)
@@ -60,6 +77,24 @@ def test_the_register_forgets_nobody(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("n_alerts", [0, 10])
+def test_the_register_reads_a_run_once(spark, tmp_path, recorded, n_alerts):
+    register = AlertRegister(Store(spark, tmp_path))
+    graded = spark.range(1000).selectExpr(
+        "string(id) AS nameOrig",
+        f"int(id < {n_alerts}) AS is_anomaly",
+        "0.5D AS risk_score",
+        f"IF(id < {n_alerts}, 'LOW', 'NORMAL') AS risk_level",
+    )
+    with recorded() as work:
+        register.merge(graded, "everybody")
+    assert work.rows_read == 1000 + n_alerts and "Sort" not in work.plans
+    register.merge(graded.limit(0), "nobody")
+    assert_same_rows(register.read(), [(str(n), "DROPPED", "LOW", None, None) for n in range(n_alerts)])
+    register.merge(graded, "everybody again")
+    assert_same_rows(register.read(), [(str(n), "NEW", None, "LOW", 0.5) for n in range(n_alerts)])
+
+
 def test_verdicts_from_overlapping_deliveries_in_any_order(spark, awkward_dir, tmp_path):
     reviews, table = tables.read(awkward_dir, "case_reviews"), VerdictTable(Store(spark, tmp_path))
     for delivery in (reviews[60:], reviews[:30], reviews[20:70]):
